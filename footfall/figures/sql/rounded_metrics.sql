@@ -1,2 +1 @@
-SELECT user_pseudo_id, total_revenue_usd, total_engagement_sec, avg_session_number
-FROM (${marts/dim_visitor_profile})
+SELECT user_pseudo_id, total_revenue_usd, total_engagement_sec FROM (${marts/dim_visitor_profile})

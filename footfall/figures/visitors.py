@@ -1,6 +1,6 @@
 """Groups of columns of the two visitor marts, each built from only the parts it needs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
@@ -11,76 +11,83 @@ from footfall.operators.relational import overall
 from footfall.sources import dataset
 
 
-def _session_figures(events: DataFrame) -> DataFrame:
-    return profile.session_part(events).groupBy(VISITOR).agg(*profile.session_figures())
+def _from_sessions(events: DataFrame, *columns: str) -> DataFrame:
+    """Profile columns that the session grain alone decides."""
+    derived = profile.segment_labels() | profile.rounded_totals() | profile.per_session_ratios()
+    totals = profile.session_part(events).groupBy(VISITOR).agg(*profile.session_figures())
+    return _declared(totals.withColumns(derived), *columns)
 
 
-def _derived_from_sessions(events: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    declared = profile.declared_columns()
-    derived = _session_figures(events).withColumns(columns)
-    return derived.select(VISITOR, *[declared[name] for name in columns])
+def _from_days(events: DataFrame, *columns: str) -> DataFrame:
+    """Profile columns that the day grain alone decides."""
+    spans = profile.day_spans(overall(events, F.max("event_date")))
+    journeys = profile.day_part(events).groupBy(VISITOR).agg(*profile.day_figures())
+    return _declared(journeys.withColumns(spans), *columns)
 
 
-def _day_figures(events: DataFrame) -> DataFrame:
-    spans = profile.day_spans(overall(events, F.max("event_date")))
-    return profile.day_part(events).groupBy(VISITOR).agg(*profile.day_figures()).withColumns(spans)
+def _declared(visitors: DataFrame, *columns: str) -> DataFrame:
+    declared = profile.declared_columns()
+    return visitors.select(VISITOR, *[declared[name] for name in columns])
 
 
 def query_seen_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's first and last date."""
-    days = _day_figures(dataset.events(spark, data_dir))
-    return days.select(VISITOR, "first_seen_date", "last_seen_date")
+    return _from_days(dataset.events(spark, data_dir), "first_seen_date", "last_seen_date")
 
 
 def query_day_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from each visitor's first date to their last, and on how many they came."""
-    days = _day_figures(dataset.events(spark, data_dir))
-    return days.select(VISITOR, "days_since_first_visit", "active_days")
+    return _from_days(dataset.events(spark, data_dir), "days_since_first_visit", "active_days")
 
 
 def query_visitor_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from each visitor's last date to the latest date of all events."""
-    days = _day_figures(dataset.events(spark, data_dir))
-    return days.select(VISITOR, "last_seen_date", "days_since_last_visit")
+    return _from_days(dataset.events(spark, data_dir), "last_seen_date", "days_since_last_visit")
 
 
 def query_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source, medium and campaign of each visitor's first event."""
-    return _day_figures(dataset.events(spark, data_dir)).select(VISITOR, *measures.ACQUISITION)
+    return _from_days(dataset.events(spark, data_dir), *measures.ACQUISITION)
 
 
 def query_pageview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's events, and how many of them are page views."""
-    totals = _session_figures(dataset.events(spark, data_dir))
-    return totals.select(VISITOR, "total_events", "total_pageviews")
+    return _from_sessions(dataset.events(spark, data_dir), "total_events", "total_pageviews")
 
 
 def query_bounce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's sessions and bounces."""
-    totals = _session_figures(dataset.events(spark, data_dir))
-    return totals.select(VISITOR, "total_sessions", "bounce_sessions")
+    return _from_sessions(dataset.events(spark, data_dir), "total_sessions", "bounce_sessions")
 
 
 def query_conversion_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each visitor is new, has converted and is of high value."""
-    return _derived_from_sessions(dataset.events(spark, data_dir), profile.segment_labels())
+    return _from_sessions(dataset.events(spark, data_dir), *profile.segment_labels())
 
 
-def query_null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's revenue and engagement before rounding: 0, not null, if they have none."""
-    totals = _session_figures(dataset.events(spark, data_dir))
-    revenue = F.col("revenue").cast("double").alias("revenue_usd")
-    return totals.select(VISITOR, revenue, "engagement_msec")
+def query_avg_session_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean session number over each visitor's events."""
+    return _from_sessions(dataset.events(spark, data_dir), "avg_session_number")
 
 
 def query_rounded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's revenue, engagement and mean session number at two decimals."""
-    return _derived_from_sessions(dataset.events(spark, data_dir), profile.rounded_totals())
+    """Each visitor's revenue and engagement, rounded to two decimals."""
+    events = dataset.events(spark, data_dir)
+    return _from_sessions(events, "total_revenue_usd", "total_engagement_sec")
 
 
 def query_per_session_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's revenue, pages, bounces and engagement per session; null without sessions."""
-    return _derived_from_sessions(dataset.events(spark, data_dir), profile.per_session_ratios())
+    return _from_sessions(dataset.events(spark, data_dir), *profile.per_session_ratios())
+
+
+def query_null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's revenue and engagement before rounding: 0, not null, if they have none."""
+    events = dataset.events(spark, data_dir)
+    return events.groupBy(VISITOR).agg(
+        measures.revenue().cast("double").alias("revenue_usd"),
+        measures.engagement_msec().alias("engagement_msec"),
+    )
 
 
 def query_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +111,6 @@ def query_max_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_visitor_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the profile knows beyond totals: bounces, first touch, top page and habits."""
-    return profile.dim_visitor_profile(dataset.events(spark, data_dir)).select(
-        VISITOR, "bounce_sessions", *measures.ACQUISITION, "most_visited_page_title", *profile.HABITS
-    )
+    traits = (*measures.ACQUISITION, "most_visited_page_title", *profile.HABITS)
+    profiles = profile.dim_visitor_profile(dataset.events(spark, data_dir))
+    return profiles.select(VISITOR, "bounce_sessions", *traits)

@@ -32,12 +32,12 @@ def site_section(url: Column | str) -> Column:
     return F.regexp_extract(url, "://([^/?#]*(?:/[^/?#]*/)?)", 1)
 
 
-def query_string(url: Column | str) -> Column:
+def url_query(url: Column | str) -> Column:
     """What follows the first ``?``, up to the fragment; empty text if there is no query."""
     return F.regexp_extract(url, r"\A[^?#]*+\?([^#]*)", 1)
 
 
-def query_value(query: Column | str, name: str) -> Column:
+def url_parameter(query: Column | str, name: str) -> Column:
     """The value of the first ``name=value`` piece of a query string, as written, or null."""
     piece = rf"(?:\A|&){re.escape(name)}=([^&]*)"
     return F.get(F.regexp_extract_all(query, F.lit(piece), 1), 0)

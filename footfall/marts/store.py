@@ -4,7 +4,7 @@ New content goes to a new folder, ``<location>/<table>/<number>``, and readers s
 it is published. A build that fails or is stopped therefore changes nothing and needs no cleanup.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +41,8 @@ class Version:
 class MartStore:
     """The marts under ``location``, and their names in the catalog's ``namespace``.
 
-    With ``daily_by_date`` the daily marts get one folder per date, so that single dates can be
-    refreshed. The catalog then lists ``event_date`` as their last column.
+    With ``daily_by_date`` the daily marts get one folder per date, so that a date can be replaced
+    without rewriting the others. The catalog then lists ``event_date`` as their last column.
     """
 
     spark: SparkSession
@@ -85,13 +85,19 @@ class MartStore:
         self.publish([self.stage(mart, rows)])
         return self.read(mart)
 
-    def replace_dates(self, mart: Mart, rows: DataFrame) -> None:
-        """Replace, in the current version, the dates that occur in ``rows``."""
+    def replace_dates(self, mart: Mart, dates: Collection, rows: DataFrame) -> None:
+        """Make ``rows`` a daily mart's content for ``dates``, which may grow but not become empty.
+
+        If the mart is stored by date, only those folders change, in place. Otherwise the other
+        dates are copied into a new version.
+        """
         version = self.current(mart)
-        if version is None or not _is_by_date(version):
-            raise ValueError(f"{mart.name} must first be refreshed in full with daily_by_date")
-        partitions.replace_some(rows, version.folder.path, DATE)
-        self._register(version)
+        if version and _is_by_date(version):
+            partitions.replace_some(rows, version.folder.path, DATE)
+            self._register(version)
+        else:
+            others = self.read(mart).where(~partitions.is_among(DATE, dates))
+            self.replace(mart, others.unionByName(rows))
 
     def current(self, mart: Mart) -> Version | None:
         """The version published last, by this or an earlier application."""

@@ -1,80 +1,39 @@
-"""Bringing stored tables up to date after an arrival without rebuilding them.
+"""Bringing the marts up to date after an arrival without rebuilding them.
 
-None of these jobs adds figures to stored ones. Each works out from the events themselves what is
-missing or touched, so repeating an arrival, also after a stop, counts nothing twice.
+Throughout, ``events`` is the curated table with the ``arrival`` already in it. No job adds figures
+to stored ones. Each recomputes the touched rows from the events, so distinct counts stay exact and
+repeating an arrival, also after a stop, counts nothing twice.
+
+The touched keys are written down first, which shows the planner their size. If they are few it
+broadcasts them, and neither the events nor the marts are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions import measures
 from footfall.functions.events import SESSION_KEY, VISITOR
 from footfall.functions.numbers import total
 from footfall.functions.text import names_where
+from footfall.marts.admission import REFUSED_PROFILES, stage_profiles
 from footfall.marts.daily import FACT_DAILY_EVENTS
-from footfall.marts.profile import dim_visitor_profile
+from footfall.marts.profile import DIM_VISITOR_PROFILE, day_spans, dim_visitor_profile
 from footfall.marts.sessions import DIM_SESSIONS, dim_sessions
-from footfall.marts.store import MartStore
-from footfall.operators.relational import null_safe_join, stack
-from footfall.plans.refresh import BUILDERS
+from footfall.marts.store import Mart, MartStore
+from footfall.operators.relational import null_safe_join, overall, stack
+from footfall.plans.refresh import BUILDERS, STORED_TABLES, control_totals, refresh_marts
+from footfall.plans.stages import Reporter, log_report, stage
 from footfall.sources import dataset, partitions
-from footfall.sources.curated import DATE, CuratedTable
+from footfall.sources.curated import DATE, VIEW_COLUMNS
 from footfall.sources.scratch import materialize
 
 DAILY_BUILDERS = {mart: build for mart, build in BUILDERS.items() if mart.is_daily}
-
-
-def unseen_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each offered row that ``stored`` lacks. Rows are equal if all columns are.
-
-    A fingerprint picks out the few stored rows that could match, and whole rows decide, so a
-    hash collision loses no event.
-    """
-    columns = offered.columns
-    fingerprint = F.xxhash64(*columns).alias("fingerprint")
-    suspects = _touched_by(offered.select(fingerprint), stored.select("*", fingerprint))
-    return (
-        stack(offered, suspects)
-        .groupBy(*columns)
-        .agg(F.count("fingerprint").alias("stored_copies"))
-        .where(F.col("stored_copies") == 0)
-        .select(*columns)
-    )
-
-
-def merge_arrivals(curated: CuratedTable, offered: DataFrame) -> DataFrame:
-    """Add the offered events that were not delivered before, and return a balance per date.
-
-    Only the offered dates are compared, and only dates with something new get a file.
-    """
-    before = curated.read()
-    same_dates = before.where(partitions.is_among(DATE, partitions.touched(offered, DATE)))
-    inserts = materialize(unseen_events(offered, same_dates))
-    counted = {"rows_before": before, "offered": offered, "inserted": inserts}
-    balance = materialize(
-        stack(*[rows.groupBy(DATE).agg(F.count("*").alias(name)) for name, rows in counted.items()])
-    )
-    curated.append(inserts)
-    after = (
-        curated.read()
-        .groupBy(DATE)
-        .agg(F.count("*").alias("rows_after"), measures.revenue().alias("revenue"))
-    )
-    return (
-        stack(balance, after)
-        .groupBy(DATE)
-        .agg(
-            *[total(name).alias(name) for name in (*counted, "rows_after")],
-            total("revenue").cast("double").alias("revenue_after_usd"),
-        )
-    )
+VISITOR_BUILDERS = {mart: build for mart, build in BUILDERS.items() if not mart.is_daily}
 
 
 def upsert_sessions(store: MartStore, events: DataFrame, arrival: DataFrame) -> DataFrame:
     """Recompute the sessions that ``arrival`` touches and carry the others over unchanged.
 
-    ``events`` is the curated table with the arrival already in it. Returns the stored mart with
-    ``change_type``: inserted, updated or kept.
+    Returns the stored mart with ``change_type``: inserted, updated or kept.
     """
     touched = materialize(arrival.groupBy(*SESSION_KEY).agg(F.count("*").alias("new_events")))
     recomputed = dim_sessions(null_safe_join(events, touched, SESSION_KEY, "left_semi"))
@@ -90,29 +49,77 @@ def upsert_sessions(store: MartStore, events: DataFrame, arrival: DataFrame) ->
 
 
 def refresh_touched_dates(store: MartStore, events: DataFrame, arrival: DataFrame) -> list:
-    """Rebuild both daily marts for the dates in ``arrival``, and return those dates.
-
-    ``events`` is the curated table with the arrival already in it. Other dates are neither read
-    nor written.
-    """
+    """Rebuild both daily marts from the events of the dates in ``arrival``, and return these."""
     dates = partitions.touched(arrival, DATE)
     of_those_dates = events.where(partitions.is_among(DATE, dates))
     for mart, build in DAILY_BUILDERS.items():
-        store.replace_dates(mart, build(of_those_dates))
+        store.replace_dates(mart, dates, build(of_those_dates))
     return dates
 
 
+def update_marts(
+    store: MartStore,
+    events: DataFrame,
+    arrival: DataFrame,
+    strict: bool = False,
+    report: Reporter = log_report,
+) -> None:
+    """Make all five marts equal a full refresh, recomputing only touched visitors and dates.
+
+    The history is read once, for the arrival's visitors. If the marts lack more than this
+    arrival, or were never filled, they are refreshed in full instead.
+    """
+    if not _lacks_only(store, events, arrival):
+        refresh_marts(events, store, strict, report)
+        return
+
+    with stage("select touched visitors", report):
+        visitors = materialize(arrival.select(VISITOR).distinct())
+        used = events.select(*VIEW_COLUMNS, "event_timestamp")
+        theirs = materialize(null_safe_join(used, visitors, [VISITOR], "left_semi"))
+
+    def kept(mart: Mart) -> DataFrame:
+        return null_safe_join(store.read(mart), visitors, [VISITOR], "left_anti")
+
+    with stage(f"update {DIM_VISITOR_PROFILE.name}", report):
+        profiles = stack(dim_visitor_profile(theirs), kept(DIM_VISITOR_PROFILE), kept(REFUSED_PROFILES))
+        recency = day_spans(overall(events, F.max(DATE)))
+        versions = stage_profiles(store, profiles.withColumns(recency), strict)
+    for mart, build in VISITOR_BUILDERS.items():
+        with stage(f"update {mart.name}", report):
+            versions.append(store.stage(mart, stack(build(theirs), kept(mart))))
+    with stage("update daily marts", report):
+        refresh_touched_dates(store, events, arrival)
+    with stage("publish marts", report):
+        store.publish(versions)
+
+
+def _lacks_only(store: MartStore, events: DataFrame, arrival: DataFrame) -> bool:
+    """Whether the marts that count every event account for all of them but the arrival."""
+    if not all(store.current(mart) for mart in STORED_TABLES):
+        return False
+    profiles = stack(store.read(DIM_VISITOR_PROFILE), store.read(REFUSED_PROFILES))
+    counters = (profiles, store.read(DIM_SESSIONS), store.read(FACT_DAILY_EVENTS))
+    earlier_events = events.count() - arrival.count()
+    return all(rows.agg(total("total_events")).first()[0] == earlier_events for rows in counters)
+
+
 def profile_changes(history: DataFrame, arrival: DataFrame) -> DataFrame:
     """The profiles that ``arrival`` adds to or changes in ``history``, and in which columns.
 
     Only the arrival's visitors are profiled, and each of them differs at least in its events.
     ``days_since_last_visit`` is left out, because a later date moves it for everyone.
     """
-    earlier = _touched_by(arrival.select(VISITOR), history)
-    old = dim_visitor_profile(earlier).drop("days_since_last_visit")
-    new = dim_visitor_profile(earlier.unionByName(arrival))
-    compared = [name for name in old.columns if name != VISITOR]
-    pairs = null_safe_join(new, old.select(VISITOR, F.struct(*compared).alias("old")), [VISITOR], "left")
+    visitors = materialize(arrival.select(VISITOR).distinct())
+    earlier = null_safe_join(history, visitors, [VISITOR], "left_semi")
+    theirs = materialize(
+        stack(earlier.withColumn("is_old", F.lit(True)), arrival).select(
+            *VIEW_COLUMNS, "event_timestamp", "is_old"
+        )
+    )
+    old, new = dim_visitor_profile(theirs.where("is_old")), dim_visitor_profile(theirs)
+    compared = [name for name in new.columns if name not in (VISITOR, "days_since_last_visit")]
+    before = old.select(VISITOR, F.struct(*compared).alias("old"))
 
     is_known = F.col("old").isNotNull()
     differences = {name: ~F.col(name).eqNullSafe(F.col("old")[name]) for name in compared}
@@ -120,7 +127,7 @@ def profile_changes(history: DataFrame, arrival: DataFrame) -> DataFrame:
         F.col(name) - F.coalesce(F.col("old")[name], F.lit(0))
         for name in ("total_events", "total_revenue_usd")
     )
-    return pairs.select(
+    return null_safe_join(new, before, [VISITOR], "left").select(
         VISITOR,
         F.when(is_known, "changed").otherwise("added").alias("change_type"),
         F.when(is_known, names_where(differences)).alias("changed_columns"),
@@ -129,22 +136,6 @@ def profile_changes(history: DataFrame, arrival: DataFrame) -> DataFrame:
     )
 
 
-def _touched_by(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows that have one of the keys.
-
-    Writing the keys down shows the planner their size. If they are few it broadcasts them and
-    ``rows`` is not shuffled at all.
-    """
-    return null_safe_join(rows, materialize(keys.distinct()), keys.columns, "left_semi")
-
-
-def query_merge_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the curated events, merge the arrivals into them, and return the balance per date."""
-    curated = CuratedTable.in_scratch(spark)
-    curated.replace(dataset.events(spark, data_dir))
-    return merge_arrivals(curated, dataset.new_events(spark, data_dir))
-
-
 def query_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions mart, upsert the arrivals, and return it with each row's change."""
     history, arrival = dataset.events(spark, data_dir), dataset.new_events(spark, data_dir)
@@ -160,8 +151,16 @@ def query_refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame
     for mart, build in DAILY_BUILDERS.items():
         store.replace(mart, build(history))
     dates = refresh_touched_dates(store, history.unionByName(arrival), arrival)
-    refreshed = F.coalesce(partitions.is_among(DATE, dates), F.lit(False))
-    return store.read(FACT_DAILY_EVENTS).withColumn("refreshed", refreshed)
+    return store.read(FACT_DAILY_EVENTS).withColumn("refreshed", partitions.is_among(DATE, dates))
+
+
+def query_update_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill all five marts, update them for the arrivals, and return their control totals."""
+    history, arrival = dataset.events(spark, data_dir), dataset.new_events(spark, data_dir)
+    store = MartStore.in_scratch(spark)
+    refresh_marts(history, store)
+    update_marts(store, history.unionByName(arrival), arrival)
+    return control_totals(store)
 
 
 def query_profile_changes_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH profiles AS (
     FROM (${marts/dim_visitor_profile}) AS profile
-    JOIN (${marts/profile_admission}) AS admission
+    JOIN (${marts/typed_profile_sink}) AS admission
       ON profile.user_pseudo_id IS NOT DISTINCT FROM admission.user_pseudo_id
 )
 SELECT 'dim_users' AS table_name, count(*) AS row_count, 0::BIGINT AS refused_rows,

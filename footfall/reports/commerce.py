@@ -134,27 +134,31 @@ def purchase_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFra
     as-of joins, each from where the last one arrived.
     """
     timed = events.where(has(*SESSION_KEY, "event_timestamp"))
-    entered = F.min(F.when(is_named(steps[0]), moment())).alias("moment")
-    columns = (*SESSION_KEY, "device_category")
-    reached = [
-        materialize(sessions(timed, entered, attributes=["device_category"]).select(*columns, "moment"))
-    ]
+    carried = (*SESSION_KEY, "device_category")
+    entered_at = F.min(F.when(is_named(steps[0]), moment())).alias("moment")
+    entrants = sessions(timed, entered_at, attributes=["device_category"])
+    # One table per step, with the moment at which each session got there, or null.
+    arrivals = [materialize(entrants.select(*carried, "moment"))]
     for name in steps[1:]:
         chances = timed.where(is_named(name)).select(*SESSION_KEY, moment()).distinct()
-        under_way = reached[-1].where(has("moment"))
+        under_way = arrivals[-1].where(has("moment"))
         moved_on = asof_join(under_way, chances, SESSION_KEY, "moment", forward=True)
-        reached.append(materialize(moved_on.select(*columns, "match.moment")))
+        arrivals.append(materialize(moved_on.select(*carried, "match.moment")))
 
-    step_before = F.lag("sessions").over(Window.partitionBy("device_category").orderBy("step"))
-    labelled = [
-        rows.withColumns({"step": F.lit(number), "event_name": F.lit(name)})
-        for number, (name, rows) in enumerate(zip(steps, reached), start=1)
-    ]
+    counts = [F.count(F.when(F.col("index") == i, F.col("moment"))) for i in range(len(steps))]
+    index, reached = F.col("index"), F.col("reached")
     return (
-        stack(*labelled)
-        .groupBy("device_category", "step", "event_name")
-        .agg(F.count("moment").alias("sessions"))
-        .withColumn("share_of_previous", ratio("sessions", step_before))
+        stack(*[rows.withColumn("index", F.lit(i)) for i, rows in enumerate(arrivals)])
+        .groupBy("device_category")
+        .agg(F.array(*counts).alias("reached"))
+        .select("*", F.posexplode(F.lit(list(steps))).alias("index", "event_name"))
+        .select(
+            "device_category",
+            (index + 1).alias("step"),
+            "event_name",
+            F.get(reached, index).alias("sessions"),
+            ratio(F.get(reached, index), F.get(reached, index - 1)).alias("share_of_previous"),
+        )
     )
 
 

@@ -48,13 +48,13 @@ def referrer_hosts(events: DataFrame) -> DataFrame:
 
 def campaign_link_tags(events: DataFrame) -> DataFrame:
     """Page views by the campaign tags in their URL, and how often the recorded channel differs."""
-    query = urls.query_string("page_location")
+    query = urls.url_query("page_location")
     disagreements = [
         has(tag) & ~F.col(tag).eqNullSafe(F.col(recorded)) for tag, recorded in LINK_TAGS.items()
     ]
     return (
         events.where(is_page_view() & F.col("page_location").contains("utm_"))
-        .withColumns({tag: urls.query_value(query, tag) for tag in LINK_TAGS})
+        .withColumns({tag: urls.url_parameter(query, tag) for tag in LINK_TAGS})
         .withColumns({tag: urls.percent_decode(F.col(tag)) for tag in LINK_TAGS})
         .groupBy(*LINK_TAGS)
         .agg(

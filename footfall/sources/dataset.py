@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.flatten import flatten
 from footfall.schemas import CURATED_SCHEMA, DELIVERY_SCHEMA, NOTICE_SCHEMA, RAW_SCHEMA
-from footfall.sources.raw import is_export
+from footfall.sources.raw import is_export, read_raw
 
 SCHEMAS = {
     "raw_events": RAW_SCHEMA,
@@ -32,7 +32,7 @@ def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested exports, as the flatten job gets them."""
-    return read(spark, data_dir, "raw_events")
+    return read_raw(spark, path(data_dir, "raw_events"))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

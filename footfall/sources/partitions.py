@@ -39,9 +39,10 @@ def touched(rows: DataFrame, partition: Column | str) -> list:
 
 
 def is_among(partition: str, values: Collection) -> Column:
-    """A filter on literal partition values, null included, which lets Spark skip other folders."""
-    listed = F.col(partition).isin([value for value in values if value is not None])
-    return listed | F.col(partition).isNull() if None in values else listed
+    """Whether the partition is one of ``values``, null included. Spark skips the other folders."""
+    column = F.col(partition)
+    listed = column.isNotNull() & column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
 
 
 def _writer(rows: DataFrame, partition: str) -> DataFrameWriter:

@@ -3,7 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """As :func:`materialize`, and also return the named aggregates, taken during the write."""
-    observation = Observation()
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """As :func:`materialize`, and also return the named aggregates of the written rows."""
+    stored = materialize(rows)
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return stored, stored.agg(*named).first()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from footfall.marts.store import MartStore
 from footfall.operators.flatten import flatten
-from footfall.plans.refresh import MARTS, STORED_TABLES, refresh_marts
+from footfall.plans.incremental import update_marts
+from footfall.plans.refresh import STORED_TABLES, refresh_marts
 from footfall.plans.stages import Reporter, log_report, stage
 from footfall.schemas import CURATED_SCHEMA
 from footfall.sources import partitions
@@ -41,27 +42,23 @@ def refresh_on_arrival(
 ) -> None:
     """As :func:`ingest_new_files`, and after each batch make the marts equal a full rebuild.
 
-    The marts are recomputed, because one late event can undo a bounce or change a first touch,
-    and one later date changes every visitor's recency. A batch counts as done only after its
-    refresh, so a restart completes a refresh that was stopped.
+    No event is too late: one can undo a bounce or change a first touch, and a later date changes
+    every visitor's recency. A batch counts as done only once the marts have it, so a restart
+    completes an update that was stopped after its files were loaded.
     """
     require_apart(curated.spark, raw_root, store.location)
 
-    def refresh() -> None:
-        with stage("register curated table", report):
-            curated.register()
-        refresh_marts(curated.read(), store, strict, report)
-
-    def load_and_refresh(events: DataFrame, batch: BatchId) -> None:
+    def load_and_update(arrival: DataFrame, batch: BatchId) -> None:
         with stage("load new files", report):
-            append_once(events, curated.folder, DATE, batch)
-        refresh()
+            append_once(arrival, curated.folder, DATE, batch)
+            curated.register()
+        update_marts(store, curated.read(), arrival, strict, report)
 
     store.attach(STORED_TABLES)
-    run.for_each_batch(_arriving_events(raw_root, curated, session_param), load_and_refresh)
+    run.for_each_batch(_arriving_events(raw_root, curated, session_param), load_and_update)
     # Without any arrival so far, the marts still have to reflect the events loaded before.
-    if not all(store.current(mart) for mart in MARTS):
-        refresh()
+    if not all(store.current(mart) for mart in STORED_TABLES):
+        refresh_marts(curated.read(), store, strict, report)
 
 
 def _arriving_events(raw_root: str, curated: CuratedTable, session_param: str) -> DataFrame:
