@@ -33,6 +33,6 @@ def rounded_ratio(numerator: Column, count: Column, places: int) -> Column:
 
 def checked_cast(name: str, data_type: str) -> Column:
     """Cast a column, failing the job if a value does not fit, with or without ANSI mode."""
-    fitted = F.col(name).try_cast(data_type)
-    overflow = F.raise_error(f"{name} is too large for its declared type {data_type}")
-    return F.coalesce(fitted, F.when(F.col(name).isNotNull(), overflow)).alias(name)
+    overflow = f"raise_error('{name} is too large for its declared type {data_type}')"
+    fitted = f"coalesce(try_cast({name} AS {data_type}), {overflow})"
+    return F.expr(f"if({name} IS NULL, NULL, {fitted}) AS {name}")

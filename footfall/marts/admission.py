@@ -48,19 +48,18 @@ def broken_columns() -> Column:
 def stage_profiles(store: MartStore, profiles: DataFrame, strict: bool = False) -> list[Version]:
     """Write the accepted and the refused profiles as new versions, still unpublished."""
     is_refused = F.col("broken_columns") != ""
-    checked, found = scratch.materialize_measured(
-        profiles.withColumn("broken_columns", broken_columns()),
-        refused=F.count_if(is_refused),
-        example=F.max("broken_columns"),
-    )
-    if strict and found["refused"]:
-        raise RefusedProfilesError(
-            f"{found['refused']} profile(s) do not fit the table, for example in {found['example']}"
-        )
-    return [
-        store.stage(DIM_VISITOR_PROFILE, checked.where(~is_refused)),
-        store.stage(REFUSED_PROFILES, checked.where(is_refused)),
-    ]
+    with scratch.cleaned_up():
+        checked = scratch.materialize(profiles.withColumn("broken_columns", broken_columns()))
+        accepted, refused = checked.where(~is_refused), checked.where(is_refused)
+        if strict:
+            _require_none(refused)
+        return store.stage_all({DIM_VISITOR_PROFILE: accepted, REFUSED_PROFILES: refused})
+
+
+def _require_none(refused: DataFrame) -> None:
+    count, example = refused.agg(F.count("*"), F.max("broken_columns")).first()
+    if count:
+        raise RefusedProfilesError(f"{count} profile(s) do not fit, for example in {example}")
 
 
 def load_profiles(store: MartStore, profiles: DataFrame, strict: bool = False) -> None:

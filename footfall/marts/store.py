@@ -4,12 +4,14 @@ New content goes to a new folder, ``<location>/<table>/<number>``, and readers s
 it is published. A build that fails or is stopped therefore changes nothing and needs no cleanup.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.concurrency import together
 from footfall.schemas import column_names
 from footfall.sources import catalog, partitions, scratch
 from footfall.sources.curated import DATE
@@ -74,6 +76,10 @@ class MartStore:
             declared.write.parquet(folder.path)
         return Version(mart, folder)
 
+    def stage_all(self, contents: Mapping[Mart, DataFrame]) -> list[Version]:
+        """Write a new version of each of several marts, side by side."""
+        return together(self.spark, [partial(self.stage, *content) for content in contents.items()])
+
     def publish(self, versions: Iterable[Version]) -> None:
         """Make staged versions current. This moves no data."""
         for version in versions:

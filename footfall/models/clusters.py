@@ -1,12 +1,13 @@
 """Behavioural segments of visitors."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.concurrency import together
 from footfall.functions import measures
 from footfall.functions.events import VISITOR, has
 from footfall.sources import dataset
@@ -40,9 +41,8 @@ def visitor_clusters(events: DataFrame, clusters: int = 5, restarts: int = 4) ->
         learner = KMeans(k=clusters, seed=seed, initSteps=4, maxIter=200, tol=1e-3)
         return learner.setPredictionCol("cluster_id").fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=_shortcomings)
-    return best.transform(points).drop("features")
+    models = together(events.sparkSession, [partial(fit, seed) for seed in range(restarts)])
+    return min(models, key=_shortcomings).transform(points).drop("features")
 
 
 def _coordinates(visitors: DataFrame) -> list[Column]:

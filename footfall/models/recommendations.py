@@ -12,6 +12,7 @@ from footfall.functions.events import VISITOR, has, is_named, moment, page
 from footfall.functions.numbers import ratio, total
 from footfall.functions.times import DAY
 from footfall.models.holdout import HOLDOUT_DAYS, with_age
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import overall, stack, top_per_group
 from footfall.operators.timeline import numbered, with_previous
 from footfall.sources import dataset
@@ -35,22 +36,22 @@ def product_recommendations(events: DataFrame, count: int = 10) -> DataFrame:
         .groupBy(VISITOR, page())
         .agg(F.min(viewed_at).alias("moment"))
     )
-    popular = materialize(_popularity(viewed))
-    related = viewed.withColumnRenamed("page", "source").join(
-        materialize(_affinities(viewed)), "source"
-    )
+    popular = Lookup(_popularity(viewed), ["page"])
+    affinities = Lookup(_affinities(viewed), ["source"])
+    related = affinities.join(viewed.withColumnRenamed("page", "source"))
     # Products without affinity rank by popularity, so the best of them lie among the first
     # ``count`` plus as many as the visitor has already viewed.
     places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("number")
-    fallback = viewed.groupBy(VISITOR).count().select(VISITOR, places).join(popular, "number")
-    candidates = (
+    wanted_places = viewed.groupBy(VISITOR).count().select(VISITOR, places)
+    fallback = Lookup(popular.rows.select("number", "page"), ["number"]).join(wanted_places)
+    unviewed = (
         stack(related.select(VISITOR, "page", "affinity"), fallback.select(VISITOR, "page"), viewed)
         .groupBy(VISITOR, "page")
         .agg(total("affinity").alias("affinity"), F.count("moment").alias("own_views"))
         .where(F.col("own_views") == 0)
-        .join(popular, "page")
-        .withColumn("score", F.round(F.col("affinity") + POPULARITY_WEIGHT * F.col("share"), 12))
     )
+    score = F.round(F.col("affinity") + POPULARITY_WEIGHT * F.col("share"), 12)
+    candidates = popular.join(unviewed).withColumn("score", score)
     best = top_per_group(candidates, [VISITOR], [F.desc("score"), "number"], count)
     return best.select(VISITOR, "rank_no", "page", "score")
 

@@ -1,7 +1,8 @@
 """Absorbing Markov chains, given as rows of ``source``, ``target`` and ``weight``."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from footfall.functions.numbers import total
 from footfall.operators.relational import stack
 from footfall.sources.scratch import materialize, materialize_measured
 
-# A chain with at most this many states is a matrix of half a megabyte, and is inverted directly.
+# A chain with at most this many states is a matrix of half a megabyte, which one task inverts.
 DENSE_STATES = 256
 
 _NEGLIGIBLE = 1e-14
@@ -28,14 +29,17 @@ def expected_visits(moves: DataFrame, dense_states: int = DENSE_STATES) -> DataF
 
 
 def _by_inversion(moves: DataFrame) -> DataFrame:
-    rows = moves.select("source", "target", "weight").collect()
-    states = pd.Index(sorted({state for row in rows for state in (row.source, row.target)}))
-    steps = np.zeros((len(states), len(states)))
-    for source, target, weight in rows:
-        steps[states.get_loc(source), states.get_loc(target)] = weight
-    visits = np.linalg.inv(np.eye(len(states)) - steps)
-    cells = [(states[i], states[j], float(visits[i, j])) for i, j in np.argwhere(visits > _NEGLIGIBLE)]
-    return moves.sparkSession.createDataFrame(cells, "source string, target string, weight double")
+    def invert(table: pa.Table) -> pa.Table:
+        states = pc.unique(pa.chunked_array([*table["source"].chunks, *table["target"].chunks]))
+        cells = tuple(pc.index_in(table[end], states).to_numpy() for end in ("source", "target"))
+        steps = np.zeros((len(states), len(states)))
+        steps[cells] = table["weight"].to_numpy()
+        visits = np.linalg.inv(np.eye(len(states)) - steps)
+        source, target = np.nonzero(visits > _NEGLIGIBLE)
+        columns = [states.take(source), states.take(target), visits[source, target]]
+        return pa.table(columns, names=["source", "target", "weight"])
+
+    return moves.groupBy().applyInArrow(invert, "source string, target string, weight double")
 
 
 def _by_squaring(states: DataFrame, power: DataFrame) -> DataFrame:

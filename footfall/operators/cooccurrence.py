@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import overall, stack, top_per_group
 from footfall.sources.scratch import materialize
 
@@ -32,25 +33,25 @@ def frequent_pairs(rows: DataFrame, basket: Sequence[str], min_support: int) ->
     """
     basket = list(basket)
     members = materialize(rows.select(*basket, "item").distinct())
-    items = materialize(members.groupBy("item").count().where(F.col("count") >= min_support))
-    sizes = materialize(members.groupBy(*basket).agg(F.count("*").alias("size")))
-    pairable = materialize(
-        members.join(items, "item", "left_semi").join(sizes.where(F.col("size") > 1), basket)
-    )
+    supports = members.groupBy("item").count()
+    items = Lookup(supports.where(F.col("count") >= min_support), ["item"])
+    sizes = Lookup(members.groupBy(*basket).agg(F.count("*").alias("size")), basket)
+    pairable = materialize(sizes.join(items.join(members, "left_semi")).where(F.col("size") > 1))
     set_aside = materialize(
         top_per_group(pairable, ["item"], [F.desc("size"), *basket], min_support - 1)
     )
-    met = materialize(_count_pairs(pairable.join(set_aside, [*basket, "item"], "left_anti"), basket))
+    remaining = pairable.join(set_aside, [*basket, "item"], "left_anti")
+    met = materialize(_count_pairs(remaining, basket))
 
-    baskets = overall(sizes, F.count("*"))
+    baskets = overall(sizes.rows, F.count("*"))
     lift = F.col("support") / F.col("support_a") * baskets / F.col("support_b")
     return (
         stack(met, _count_set_aside(met, set_aside, pairable, basket))
         .groupBy(*_PAIR)
         .agg(F.sum("count").alias("support"))
         .where(F.col("support") >= min_support)
-        .join(items.toDF("item_a", "support_a"), "item_a")
-        .join(items.toDF("item_b", "support_b"), "item_b")
+        .join(items.rows.toDF("item_a", "support_a"), "item_a")
+        .join(items.rows.toDF("item_b", "support_b"), "item_b")
         .select(*_PAIR, "support", "support_a", "support_b", lift.alias("lift"))
     )
 

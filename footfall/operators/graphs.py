@@ -1,24 +1,29 @@
-"""Graph algorithms as joins and aggregates. Nodes have ``node``; edges ``source`` and ``target``.
+"""Walks over a graph as joins and aggregates. Nodes have ``node``; edges ``source`` and ``target``.
 
-Each algorithm regularly writes its state to the shared folder, which keeps plans short and limits
+Each walk regularly writes its state to the shared folder, which keeps plans short and limits
 what a lost executor costs. Neighbours are only ever aggregated, never listed, so hubs are safe.
+
+However many events lie behind it, the graph of a site is often small, and scheduling dozens of
+shuffles would then take far longer than the arithmetic. Each walk therefore measures its links
+first, and iterates inside a task if they are under ``SMALL_GRAPH_BYTES``.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
 from footfall.operators.relational import overall, stack
-from footfall.sources.scratch import materialize, materialize_measured
+from footfall.sources.scratch import materialize_measured
 
 STEPS_PER_WRITE = 12
+SMALL_GRAPH_BYTES = 32 << 20
 
-
-def _loops(nodes: DataFrame) -> DataFrame:
-    """An edge from each node to itself. It carries a node into the next step without a join."""
-    return nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+_BYTES_PER_LINK = 24
 
 
 def page_rank(
@@ -34,90 +39,98 @@ def page_rank(
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     shares = edges.join(outflow, "source").select("source", "target", share)
-    links = materialize(stack(shares, _loops(nodes)))
-
+    links, size = _stored_links(stack(shares, _loops(nodes)))
+    settled = tolerance * (1 - damping) / 2
+    if size <= SMALL_GRAPH_BYTES:
+        return _rank_in_task(links, settled)
+    return _rank_by_shuffles(nodes, links, settled)
+
+
+def _rank_by_shuffles(nodes: DataFrame, links: DataFrame, settled: float) -> DataFrame:
+    score, change = F.col("score"), F.col("score") - F.col("before")
+    step = (
+        (1 + total(score * F.col("share"))).alias("score"),
+        F.max(F.when(F.isnull("share"), score)).alias("before"),
+    )
     scores = nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("score"))
-    change = F.col("score") - F.col("before")
     while True:
-        for _ in range(STEPS_PER_WRITE):
-            scores = (
-                scores.join(links, "source")
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    (1 + total(F.col("score") * F.col("share"))).alias("score"),
-                    F.max(F.when(F.isnull("share"), F.col("score"))).alias("before"),
-                )
-            )
         scores, last = materialize_measured(
-            scores, mass=total("score"), residual=total(F.abs(change)), drift=F.avg(change)
+            _spread(scores, links, *step),
+            mass=total(score),
+            residual=total(F.abs(change)),
+            drift=F.avg(change),
         )
-        if last["residual"] <= tolerance * (1 - damping) * last["mass"] / 2:
-            rank = F.col("score") / overall(scores, F.sum("score"))
+        if last["residual"] <= settled * last["mass"]:
+            rank = score / overall(scores, F.sum(score))
             return scores.select(F.col("source").alias("node"), rank.alias("rank"))
-        # Scaling the scores so that their total stops drifting removes the slowest part of the error.
-        scores = scores.select("source", (1 + (F.col("score") - 1) / (1 - last["drift"])).alias("score"))
+        # Scaling the scores so that their total stops drifting removes the slowest error.
+        scores = scores.select("source", (1 + (score - 1) / (1 - last["drift"])).alias("score"))
+
+
+def _rank_in_task(links: DataFrame, settled: float) -> DataFrame:
+    def solve(table: pa.Table) -> pa.Table:
+        nodes = pc.unique(table["source"])
+        source, target = (pc.index_in(table[end], nodes).to_numpy() for end in ("source", "target"))
+        share = table["share"].fill_null(0).to_numpy()
+        before, scores = np.zeros(len(nodes)), np.ones(len(nodes))
+        while np.abs(scores - before).sum() > settled * scores.sum():
+            before, scores = scores, 1 + np.bincount(target, scores[source] * share, len(nodes))
+        return pa.table({"node": nodes, "rank": scores / scores.sum()})
+
+    return links.groupBy().applyInArrow(solve, "node string, rank double")
 
 
 def shortest_depths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
     """The least number of edges, as ``depth``, from ``start`` to each node that it reaches."""
-    links = materialize(
-        stack(
-            edges.select("source", "target", F.lit(1).alias("length")),
-            _loops(nodes).withColumn("length", F.lit(0)),
-        )
-    )
+    steps = edges.select("source", "target", F.lit(1).alias("length"))
+    links, size = _stored_links(stack(steps, _loops(nodes).withColumn("length", F.lit(0))))
+    if size <= SMALL_GRAPH_BYTES:
+        return _depths_in_task(links, start)
+    return _depths_by_shuffles(nodes, links, start)
+
+
+def _depths_by_shuffles(nodes: DataFrame, links: DataFrame, start: str) -> DataFrame:
+    nearest = F.min(F.col("depth") + F.col("length")).alias("depth")
     reached = nodes.where(F.col("node") == start).select(
         F.col("node").alias("source"), F.lit(0).alias("depth")
     )
     for steps_taken in count(STEPS_PER_WRITE, STEPS_PER_WRITE):
-        for _ in range(STEPS_PER_WRITE):
-            reached = (
-                reached.join(links, "source")
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.min(F.col("depth") + F.col("length")).alias("depth"))
-            )
-        reached, last = materialize_measured(reached, new=F.count_if(F.col("depth") == steps_taken))
-        if not last["new"]:
+        reached, last = materialize_measured(
+            _spread(reached, links, nearest), newest=F.count_if(F.col("depth") == steps_taken)
+        )
+        if not last["newest"]:
             return reached.withColumnRenamed("source", "node")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each node that is not the least of its component, that least node as ``component``.
+def _depths_in_task(links: DataFrame, start: str) -> DataFrame:
+    def solve(table: pa.Table) -> pa.Table:
+        nodes = pc.unique(table["source"])
+        source, target = (pc.index_in(table[end], nodes).to_numpy() for end in ("source", "target"))
+        depths = np.full(len(nodes), -1, np.int32)
+        depth, frontier = 0, pc.indices_nonzero(pc.equal(nodes, start)).to_numpy()
+        while len(frontier):
+            depths[frontier] = depth
+            depth, frontier = depth + 1, target[(depths[source] == depth) & (depths[target] < 0)]
+        return pa.table({"node": nodes, "depth": depths}).filter(depths >= 0)
 
-    Large-star and small-star steps alternate (Kiveris et al., SoCC 2014), so a chain of any
-    length collapses in a logarithmic number of passes.
-    """
-    ends = ("source", "target")
-    links = materialize(
-        edges.where(F.col("source") != F.col("target"))
-        .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-        .distinct()
-    )
-    while True:
-        links, last = materialize_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
-        if not last["moved"]:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return links.groupBy().applyInArrow(solve, "node string, depth int")
 
 
-def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("least"))
+def _loops(nodes: DataFrame) -> DataFrame:
+    """An edge from each node to itself. It carries a node into the next step without a join."""
+    return nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's low end to that node's least neighbour, if it has a lesser one."""
-    return links.join(_least_neighbours(links, "low"), "low", "left").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
-    )
+def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links without their lineage, and the bytes that they take in memory."""
+    size = F.octet_length("source") + F.octet_length("target") + _BYTES_PER_LINK
+    stored, found = materialize_measured(links, size=total(size))
+    return stored, found["size"]
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's link to its least neighbour, and hang its other lesser neighbours there."""
-    is_least = F.col("low") == F.col("least")
-    return (
-        links.join(_least_neighbours(links, "high"), "high")
-        .groupBy(
-            F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("least").alias("low"),
-        )
-        .agg(F.bool_or(F.col("moved") | ~is_least).alias("moved"))
-    )
+def _spread(values: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
+    """Send each ``source``'s values along its links and aggregate them there, several times."""
+    for _ in range(STEPS_PER_WRITE):
+        arrived = values.join(links, "source").groupBy(F.col("target").alias("source"))
+        values = arrived.agg(*aggregates)
+    return values

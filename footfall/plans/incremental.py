@@ -4,13 +4,17 @@ Throughout, ``events`` is the curated table with the ``arrival`` already in it.
 to stored ones. Each recomputes the touched rows from the events, so distinct counts stay exact and
 repeating an arrival, also after a stop, counts nothing twice.
 
-The touched keys are written down first, which shows the planner their size. If they are few it
-broadcasts them, and neither the events nor the marts are shuffled.
+The touched keys are written down and measured first. If they are few they are broadcast, and
+neither the events nor the marts are shuffled.
 """
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.concurrency import together
 from footfall.functions.events import SESSION_KEY, VISITOR
 from footfall.functions.numbers import total
 from footfall.functions.text import names_where
@@ -18,16 +22,31 @@ from footfall.marts.admission import REFUSED_PROFILES, stage_profiles
 from footfall.marts.daily import FACT_DAILY_EVENTS
 from footfall.marts.profile import DIM_VISITOR_PROFILE, day_spans, dim_visitor_profile
 from footfall.marts.sessions import DIM_SESSIONS, dim_sessions
-from footfall.marts.store import Mart, MartStore
+from footfall.marts.store import Mart, MartStore, Version
+from footfall.marts.users import USER_ATTRIBUTES
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import null_safe_join, overall, stack
-from footfall.plans.refresh import BUILDERS, STORED_TABLES, control_totals, refresh_marts
-from footfall.plans.stages import Reporter, log_report, stage
+from footfall.plans.refresh import BUILDERS, MARTS, STORED_TABLES, control_totals, refresh_marts
+from footfall.plans.stages import Reporter, log_report, parallel_stages, stage
 from footfall.sources import dataset, partitions
-from footfall.sources.curated import DATE, VIEW_COLUMNS
-from footfall.sources.scratch import materialize
-
+from footfall.sources.curated import DATE
+from footfall.sources.scratch import cleaned_up, materialize
+
+# The curated columns that any mart reads.
+MART_INPUT = (
+    *SESSION_KEY,
+    *USER_ATTRIBUTES.values(),
+    "event_date",
+    "event_timestamp",
+    "event_name",
+    "page_title",
+    "page_location",
+    "engagement_time_msec",
+    "ga_session_number",
+    "purchase_revenue_usd",
+    "transaction_id",
+)
 DAILY_BUILDERS = {mart: build for mart, build in BUILDERS.items() if mart.is_daily}
-VISITOR_BUILDERS = {mart: build for mart, build in BUILDERS.items() if not mart.is_daily}
 
 
 def upsert_sessions(store: MartStore, events: DataFrame, arrival: DataFrame) -> DataFrame:
@@ -35,16 +54,17 @@ def upsert_sessions(store: MartStore, events: DataFrame, arrival: DataFrame) ->
 
     Returns the stored mart with ``change_type``: inserted, updated or kept.
     """
-    touched = materialize(arrival.groupBy(*SESSION_KEY).agg(F.count("*").alias("new_events")))
-    recomputed = dim_sessions(null_safe_join(events, touched, SESSION_KEY, "left_semi"))
-    kept = null_safe_join(store.read(DIM_SESSIONS), touched, SESSION_KEY, "left_anti")
+    new_events = F.count("*").alias("new_events")
+    touched = Lookup(arrival.groupBy(*SESSION_KEY).agg(new_events), SESSION_KEY)
+    recomputed = dim_sessions(touched.join(events, "left_semi"))
+    kept = null_safe_join(store.read(DIM_SESSIONS), touched.rows, SESSION_KEY, "left_anti")
     stored = store.replace(DIM_SESSIONS, kept.unionByName(recomputed))
     change_type = (
         F.when(F.col("new_events").isNull(), "kept")
         .when(F.col("new_events") == F.col("total_events"), "inserted")
         .otherwise("updated")
     )
-    labelled = null_safe_join(stored, touched, SESSION_KEY, "left")
+    labelled = null_safe_join(stored, touched.rows, SESSION_KEY, "left")
     return labelled.withColumn("change_type", change_type).drop("new_events")
 
 
@@ -52,11 +72,15 @@ def refresh_touched_dates(store: MartStore, events: DataFrame, arrival: DataFram
     """Rebuild both daily marts from the events of the dates in ``arrival``, and return these."""
     dates = partitions.touched(arrival, DATE)
     of_those_dates = events.where(partitions.is_among(DATE, dates))
-    for mart, build in DAILY_BUILDERS.items():
-        store.replace_dates(mart, dates, build(of_those_dates))
+    replacements = [
+        partial(store.replace_dates, mart, dates, build(of_those_dates))
+        for mart, build in DAILY_BUILDERS.items()
+    ]
+    together(store.spark, replacements)
     return dates
 
 
+@cleaned_up()
 def update_marts(
     store: MartStore,
     events: DataFrame,
@@ -74,24 +98,25 @@ def update_marts(
         return
 
     with stage("select touched visitors", report):
-        visitors = materialize(arrival.select(VISITOR).distinct())
-        used = events.select(*VIEW_COLUMNS, "event_timestamp")
-        theirs = materialize(null_safe_join(used, visitors, [VISITOR], "left_semi"))
+        visitors = Lookup(arrival.select(VISITOR).distinct(), [VISITOR])
+        theirs = materialize(visitors.join(events.select(*MART_INPUT), "left_semi"))
 
     def kept(mart: Mart) -> DataFrame:
-        return null_safe_join(store.read(mart), visitors, [VISITOR], "left_anti")
-
-    with stage(f"update {DIM_VISITOR_PROFILE.name}", report):
-        profiles = stack(dim_visitor_profile(theirs), kept(DIM_VISITOR_PROFILE), kept(REFUSED_PROFILES))
-        recency = day_spans(overall(events, F.max(DATE)))
-        versions = stage_profiles(store, profiles.withColumns(recency), strict)
-    for mart, build in VISITOR_BUILDERS.items():
-        with stage(f"update {mart.name}", report):
-            versions.append(store.stage(mart, stack(build(theirs), kept(mart))))
+        return null_safe_join(store.read(mart), visitors.rows, [VISITOR], "left_anti")
+
+    def update(mart: Mart) -> list[Version]:
+        if mart == DIM_VISITOR_PROFILE:
+            profiles = stack(dim_visitor_profile(theirs), kept(mart), kept(REFUSED_PROFILES))
+            recency = day_spans(overall(events, F.max(DATE)))
+            return stage_profiles(store, profiles.withColumns(recency), strict)
+        return [store.stage(mart, stack(BUILDERS[mart](theirs), kept(mart)))]
+
+    updates = {f"update {mart.name}": partial(update, mart) for mart in MARTS if not mart.is_daily}
+    staged = parallel_stages(store.spark, updates, report)
     with stage("update daily marts", report):
         refresh_touched_dates(store, events, arrival)
     with stage("publish marts", report):
-        store.publish(versions)
+        store.publish(chain(*staged))
 
 
 def _lacks_only(store: MartStore, events: DataFrame, arrival: DataFrame) -> bool:
@@ -100,8 +125,9 @@ def _lacks_only(store: MartStore, events: DataFrame, arrival: DataFrame) -> bool
         return False
     profiles = stack(store.read(DIM_VISITOR_PROFILE), store.read(REFUSED_PROFILES))
     counters = (profiles, store.read(DIM_SESSIONS), store.read(FACT_DAILY_EVENTS))
-    earlier_events = events.count() - arrival.count()
-    return all(rows.agg(total("total_events")).first()[0] == earlier_events for rows in counters)
+    earlier_events = overall(events, F.count("*")) - overall(arrival, F.count("*"))
+    counts = stack(*[rows.agg(total("total_events").alias("events")) for rows in counters])
+    return counts.where(F.col("events") != earlier_events).isEmpty()
 
 
 def profile_changes(history: DataFrame, arrival: DataFrame) -> DataFrame:
@@ -110,13 +136,9 @@ def profile_changes(history: DataFrame, arrival: DataFrame) -> DataFrame:
     Only the arrival's visitors are profiled, and each of them differs at least in its events.
     ``days_since_last_visit`` is left out, because a later date moves it for everyone.
     """
-    visitors = materialize(arrival.select(VISITOR).distinct())
-    earlier = null_safe_join(history, visitors, [VISITOR], "left_semi")
-    theirs = materialize(
-        stack(earlier.withColumn("is_old", F.lit(True)), arrival).select(
-            *VIEW_COLUMNS, "event_timestamp", "is_old"
-        )
-    )
+    visitors = Lookup(arrival.select(VISITOR).distinct(), [VISITOR])
+    earlier = visitors.join(history, "left_semi").withColumn("is_old", F.lit(True))
+    theirs = materialize(stack(earlier, arrival).select(*MART_INPUT, "is_old"))
     old, new = dim_visitor_profile(theirs.where("is_old")), dim_visitor_profile(theirs)
     compared = [name for name in new.columns if name not in (VISITOR, "days_since_last_visit")]
     before = old.select(VISITOR, F.struct(*compared).alias("old"))
@@ -148,8 +170,7 @@ def query_refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the daily marts, refresh the arrivals' dates, and return the daily events mart."""
     history, arrival = dataset.events(spark, data_dir), dataset.new_events(spark, data_dir)
     store = MartStore.in_scratch(spark, daily_by_date=True)
-    for mart, build in DAILY_BUILDERS.items():
-        store.replace(mart, build(history))
+    store.publish(store.stage_all({mart: build(history) for mart, build in DAILY_BUILDERS.items()}))
     dates = refresh_touched_dates(store, history.unionByName(arrival), arrival)
     return store.read(FACT_DAILY_EVENTS).withColumn("refreshed", partitions.is_among(DATE, dates))
 

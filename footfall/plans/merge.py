@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import measures
 from footfall.functions.numbers import total
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import stack
 from footfall.sources import dataset, partitions
 from footfall.sources.curated import DATE, CuratedTable
@@ -28,8 +29,8 @@ def unseen_events(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """
     columns = offered.columns
     fingerprint = F.xxhash64(*columns).alias("fingerprint")
-    wanted = materialize(offered.select(fingerprint).distinct())
-    suspects = stored.select("*", fingerprint).join(wanted, "fingerprint", "left_semi")
+    wanted = Lookup(offered.select(fingerprint).distinct(), ["fingerprint"])
+    suspects = wanted.join(stored.select("*", fingerprint), "left_semi")
     return (
         stack(offered, suspects)
         .groupBy(*columns)

@@ -1,5 +1,8 @@
 """Creating, refreshing and dropping the five marts as a whole."""
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,10 @@ from footfall.marts.daily import (
 )
 from footfall.marts.profile import DIM_VISITOR_PROFILE, dim_visitor_profile
 from footfall.marts.sessions import DIM_SESSIONS, dim_sessions
-from footfall.marts.store import MartStore
+from footfall.marts.store import Mart, MartStore, Version
 from footfall.marts.users import DIM_USERS, dim_users
 from footfall.operators.relational import overall, stack, summary_rows
-from footfall.plans.stages import Reporter, log_report, stage
+from footfall.plans.stages import Reporter, log_report, parallel_stages, stage
 from footfall.schemas import no_rows
 from footfall.sources import catalog, dataset
 from footfall.sources.curated import CuratedTable
@@ -36,9 +39,9 @@ def create_marts(events: DataFrame, store: MartStore) -> None:
     """Set up a new store: four marts filled from ``events``, and the profile table still empty."""
     if any(store.current(mart) for mart in MARTS):
         raise ValueError(f"{store.location} already holds marts; refresh them instead")
-    no_profiles = no_rows(store.spark, DIM_VISITOR_PROFILE.schema)
-    versions = [store.stage(mart, build(events)) for mart, build in BUILDERS.items()]
-    store.publish([*versions, store.stage(DIM_VISITOR_PROFILE, no_profiles)])
+    contents = {mart: build(events) for mart, build in BUILDERS.items()}
+    contents[DIM_VISITOR_PROFILE] = no_rows(store.spark, DIM_VISITOR_PROFILE.schema)
+    store.publish(store.stage_all(contents))
 
 
 def refresh_marts(
@@ -46,16 +49,20 @@ def refresh_marts(
 ) -> None:
     """Replace all five marts with what ``events``, the whole curated table, gives.
 
-    Nothing is published until the profile is validated and every mart is written, so the first
-    error ends the run and leaves the earlier marts as they were.
+    The marts are built side by side. Nothing is published until the profile is validated and
+    every mart is written, so the first error ends the run and leaves the earlier marts as they
+    were.
     """
-    with stage(f"build {DIM_VISITOR_PROFILE.name}", report):
-        versions = stage_profiles(store, dim_visitor_profile(events), strict)
-    for mart, build in BUILDERS.items():
-        with stage(f"build {mart.name}", report):
-            versions.append(store.stage(mart, build(events)))
+
+    def build(mart: Mart) -> list[Version]:
+        if mart == DIM_VISITOR_PROFILE:
+            return stage_profiles(store, dim_visitor_profile(events), strict)
+        return [store.stage(mart, BUILDERS[mart](events))]
+
+    builds = {f"build {mart.name}": partial(build, mart) for mart in MARTS}
+    staged = parallel_stages(store.spark, builds, report)
     with stage("publish marts", report):
-        store.publish(versions)
+        store.publish(chain(*staged))
 
 
 def drop_marts(curated: CuratedTable, store: MartStore) -> None:

@@ -1,19 +1,25 @@
 """Telling operators how each stage of a job went."""
 
 import logging
+import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Literal
 
+from pyspark.sql import SparkSession
+
+from footfall.concurrency import Result, together
+
 _log = logging.getLogger("footfall")
 
 
 @dataclass(frozen=True)
 class StageReport:
     stage: str
-    status: Literal["started", "succeeded", "failed"]
+    status: Literal["started", "succeeded", "failed", "cancelled"]
     seconds: float = 0.0
     error: Exception | None = None
 
@@ -40,3 +46,27 @@ def stage(name: str, report: Reporter) -> Iterator[None]:
         report(StageReport(name, "failed", time.monotonic() - started, error))
         raise
     report(StageReport(name, "succeeded", time.monotonic() - started))
+
+
+def parallel_stages(
+    spark: SparkSession, stages: Mapping[str, Callable[[], Result]], report: Reporter
+) -> list[Result]:
+    """Run independent stages side by side. The first to fail has the others cancelled.
+
+    ``report`` is called from several threads, but never from two at once.
+    """
+    turn, has_failed = threading.Lock(), threading.Event()
+
+    def report_in_turn(progress: StageReport) -> None:
+        with turn:
+            if progress.error and has_failed.is_set():
+                progress = replace(progress, status="cancelled", error=None)
+            elif progress.error:
+                has_failed.set()
+            report(progress)
+
+    def run(name: str) -> Result:
+        with stage(name, report_in_turn):
+            return stages[name]()
+
+    return together(spark, [partial(run, name) for name in stages])

@@ -8,6 +8,7 @@ from footfall.functions.events import VISITOR, has, is_page_view, moment
 from footfall.functions.numbers import ratio, total
 from footfall.functions.times import MINUTE
 from footfall.operators.calendar import for_each_date
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import overall, stack
 from footfall.operators.timeline import range_sum
 from footfall.sources import dataset
@@ -17,19 +18,16 @@ WEEKS_COMPARED = 4
 
 
 def robot_visitors(events: DataFrame, views: int = 30, within: int = MINUTE) -> DataFrame:
-    """Visitors with ``views`` page views in less than ``within`` microseconds, and their traffic."""
-    suspects = materialize(
+    """Visitors with ``views`` page views in under ``within`` microseconds, and their traffic."""
+    suspects = Lookup(
         events.where(has(VISITOR))
         .groupBy(VISITOR)
         .agg(F.count("*").alias("total_events"), measures.pageviews().alias("pageviews"))
-        .where(F.col("pageviews") >= views)
-    )
-    moments = (
-        events.where(is_page_view() & has("event_timestamp"))
-        .join(suspects, VISITOR, "left_semi")
-        .groupBy(VISITOR, moment())
-        .count()
+        .where(F.col("pageviews") >= views),
+        [VISITOR],
     )
+    timed_views = events.where(is_page_view() & has(VISITOR, "event_timestamp"))
+    moments = suspects.narrow(timed_views).groupBy(VISITOR, moment()).count()
     peak = F.min(F.struct(-F.col("burst"), "moment", "burst"))
     return (
         range_sum(moments, [VISITOR], "moment", {"burst": F.col("count")}, after=within - 1)
@@ -39,7 +37,7 @@ def robot_visitors(events: DataFrame, views: int = 30, within: int = MINUTE) ->
             peak["burst"].alias("peak_pageviews"),
             F.timestamp_micros(peak["moment"]).alias("peak_start"),
         )
-        .join(suspects.drop("pageviews"), VISITOR)
+        .join(suspects.rows.drop("pageviews"), VISITOR)
         .withColumn("event_share", ratio("total_events", overall(events, F.count("*"))))
     )
 

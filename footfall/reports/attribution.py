@@ -7,6 +7,7 @@ from footfall.functions import measures
 from footfall.functions.events import CHANNEL, VISITOR, has, is_sale, moment
 from footfall.functions.numbers import ratio
 from footfall.functions.times import DAY
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import stack
 from footfall.operators.sessions import sessions
 from footfall.operators.timeline import asof_join, range_sum
@@ -64,12 +65,9 @@ def last_touch_attribution(events: DataFrame, lookback: int = LOOKBACK) -> DataF
         .agg(F.count("*").alias("sale_rows"), measures.revenue().alias("revenue"))
     )
     is_traceable = has(VISITOR, "moment")
-    touches = (
-        events.where((F.col("traffic_source") != DIRECT) & has("event_timestamp"))
-        .join(sales.select(VISITOR).distinct(), VISITOR, "left_semi")
-        .select(VISITOR, moment(), *CHANNEL)
-        .distinct()
-    )
+    buyers = Lookup(sales.where(is_traceable).select(VISITOR).distinct(), [VISITOR])
+    indirect = events.where((F.col("traffic_source") != DIRECT) & has(VISITOR, "event_timestamp"))
+    touches = buyers.narrow(indirect).select(VISITOR, moment(), *CHANNEL).distinct()
     traced = asof_join(sales.where(is_traceable), touches, [VISITOR], "moment")
     touch = F.when(F.col("match.moment") >= F.col("moment") - lookback, F.col("match"))
     return (
@@ -91,13 +89,9 @@ def linear_attribution(events: DataFrame, lookback: int = LOOKBACK) -> DataFrame
     """
     channel = ["traffic_source", "traffic_medium"]
     timed = events.where(has("event_timestamp"))
-    buyers = materialize(timed.where(is_sale()).select(VISITOR).distinct())
+    buyers = Lookup(timed.where(is_sale()).select(VISITOR).distinct(), [VISITOR])
     starts = materialize(
-        sessions(
-            timed.join(buyers, VISITOR, "left_semi"),
-            F.min(moment()).alias("moment"),
-            attributes=channel,
-        )
+        sessions(buyers.narrow(timed), F.min(moment()).alias("moment"), attributes=channel)
         .groupBy(VISITOR, "moment", *channel)
         .agg(
             F.count("*").alias("sessions"),
@@ -105,16 +99,18 @@ def linear_attribution(events: DataFrame, lookback: int = LOOKBACK) -> DataFrame
             F.sum(F.when(F.col("converted"), F.col("revenue"))).alias("earned"),
         )
     )
-    counted = range_sum(starts, [VISITOR], "moment", {"touches": F.col("sessions")}, before=lookback)
+    touches = {"touches": F.col("sessions")}
+    counted = materialize(range_sum(starts, [VISITOR], "moment", touches, before=lookback))
     shares = {
         "conversions": ratio("won", "touches").cast(_SHARE),
         "revenue_usd": ratio("earned", "touches").cast(_SHARE),
     }
+    credits = [F.sum(F.col(name).cast("double") * F.col("sessions")).alias(name) for name in shares]
     return (
-        range_sum(materialize(counted), [VISITOR], "moment", shares, after=lookback)
+        range_sum(counted, [VISITOR], "moment", shares, after=lookback)
         .where(F.col("conversions") > 0)
         .groupBy(*channel)
-        .agg(*[F.sum(F.col(name).cast("double") * F.col("sessions")).alias(name) for name in shares])
+        .agg(*credits)
     )
 
 

@@ -9,11 +9,12 @@ from footfall.functions import measures
 from footfall.functions.events import SESSION_KEY, VISITOR, has, is_named, is_sale, moment
 from footfall.functions.numbers import money, ratio, total
 from footfall.functions.times import DAY, SECOND, period_number
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import overall, stack
 from footfall.operators.sessions import sessions
 from footfall.operators.timeline import asof_join, running_sum
 from footfall.sources import dataset
-from footfall.sources.scratch import materialize, materialize_measured
+from footfall.sources.scratch import materialize_measured
 
 FUNNEL = ("view_item", "add_to_cart", "begin_checkout", "purchase")
 SCORE_LEVELS = 5
@@ -64,15 +65,17 @@ def rfm_scores(events: DataFrame) -> DataFrame:
         "money_score": F.col("revenue"),
     }
     bounds = _score_bounds(buyers, merits, found["buyers"])
+
+    def score(name: str) -> Column:
+        points = [(merits[name] > bound).cast("int") for bound in bounds.get(name, [])]
+        return sum(points, F.lit(1)).alias(name)
+
     return buyers.select(
         VISITOR,
         F.datediff(overall(events, F.max("event_date")), "last_sale").alias("recency_days"),
         "transactions",
         F.col("revenue").cast("double").alias("revenue_usd"),
-        *[
-            sum([(merit > bound).cast("int") for bound in bounds.get(name, [])], F.lit(1)).alias(name)
-            for name, merit in merits.items()
-        ],
+        *map(score, merits),
     )
 
 
@@ -100,12 +103,11 @@ def _score_bounds(buyers: DataFrame, merits: dict[str, Column], count: int) -> d
 def time_to_first_purchase(events: DataFrame) -> DataFrame:
     """For each buyer, the time, sessions, page views and sources up to the first purchase."""
     timed = events.where(has(VISITOR, "event_timestamp"))
-    buyers = materialize(
-        timed.where(is_sale()).groupBy(VISITOR).agg(F.min("event_timestamp").alias("bought_at"))
-    )
+    first_sale = F.min("event_timestamp").alias("bought_at")
+    buyers = Lookup(timed.where(is_sale()).groupBy(VISITOR).agg(first_sale), [VISITOR])
     waited = F.unix_micros("first_purchase_at") - F.unix_micros("first_event_at")
     return (
-        timed.join(buyers, VISITOR)
+        buyers.join(timed)
         .where(F.col("event_timestamp") <= F.col("bought_at"))
         .groupBy(VISITOR)
         .agg(
@@ -130,25 +132,25 @@ def time_to_first_purchase(events: DataFrame) -> DataFrame:
 def purchase_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
     """Per device, the sessions that pass the ``steps`` in order. Equal times are in order.
 
-    Taking each step at the earliest chance never spoils a later one, so the funnel is a chain of
-    as-of joins, each from where the last one arrived.
+    Taking each step at the earliest chance never spoils a later one, so each step is the least
+    time at or after the step before. No session's events have to be sorted or listed.
     """
     timed = events.where(has(*SESSION_KEY, "event_timestamp"))
     carried = (*SESSION_KEY, "device_category")
     entered_at = F.min(F.when(is_named(steps[0]), moment())).alias("moment")
     entrants = sessions(timed, entered_at, attributes=["device_category"])
-    # One table per step, with the moment at which each session got there, or null.
-    arrivals = [materialize(entrants.select(*carried, "moment"))]
+    # One table per step, with the moment at which each session got there.
+    arrivals = [Lookup(entrants.select(*carried, "moment"), SESSION_KEY)]
     for name in steps[1:]:
-        chances = timed.where(is_named(name)).select(*SESSION_KEY, moment()).distinct()
-        under_way = arrivals[-1].where(has("moment"))
-        moved_on = asof_join(under_way, chances, SESSION_KEY, "moment", forward=True)
-        arrivals.append(materialize(moved_on.select(*carried, "match.moment")))
+        chances = timed.where(is_named(name)).select(*SESSION_KEY, moment().alias("chance"))
+        in_order = arrivals[-1].join(chances).where(F.col("chance") >= F.col("moment"))
+        moved_on = in_order.groupBy(*carried).agg(F.min("chance").alias("moment"))
+        arrivals.append(Lookup(moved_on, SESSION_KEY))
 
     counts = [F.count(F.when(F.col("index") == i, F.col("moment"))) for i in range(len(steps))]
     index, reached = F.col("index"), F.col("reached")
     return (
-        stack(*[rows.withColumn("index", F.lit(i)) for i, rows in enumerate(arrivals)])
+        stack(*[step.rows.withColumn("index", F.lit(i)) for i, step in enumerate(arrivals)])
         .groupBy("device_category")
         .agg(F.array(*counts).alias("reached"))
         .select("*", F.posexplode(F.lit(list(steps))).alias("index", "event_name"))

@@ -12,6 +12,7 @@ from footfall.functions.numbers import total
 from footfall.functions.params import INTEGER, event_param
 from footfall.functions.text import normal_term
 from footfall.operators.flatten import flatten
+from footfall.operators.lookups import Lookup
 from footfall.operators.sessions import converted_sessions
 from footfall.sources import dataset
 
@@ -82,7 +83,8 @@ def site_search_terms(raw: DataFrame) -> DataFrame:
         .where(F.col("term") != "")
     )
     return (
-        searches.join(converted_sessions(flatten(raw)), list(SESSION_KEY), "left")
+        Lookup(converted_sessions(flatten(raw)), SESSION_KEY)
+        .join(searches, "left")
         .groupBy("term")
         .agg(
             total("count").alias("searches"),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import VISITOR, has
-from footfall.operators.graphs import connected_components
+from footfall.operators.components import connected_components
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import stack
 from footfall.sources import dataset
 from footfall.sources.scratch import materialize
@@ -21,10 +22,11 @@ def identity_stitching(events: DataFrame) -> DataFrame:
         .select(F.col(VISITOR).alias("node"), F.nullif("user_id", F.lit("")).alias("login"))
         .distinct()
     )
-    owners = materialize(seen.where(has("login")).groupBy("login").agg(F.min("node").alias("owner")))
-    links = seen.join(owners, "login").select("node", "owner").toDF("source", "target")
+    logins = seen.where(has("login"))
+    owners = Lookup(logins.groupBy("login").agg(F.min("node").alias("owner")), ["login"])
+    links = owners.join(logins).select("node", "owner").toDF("source", "target")
     visitors = materialize(
-        stack(seen.select("node"), owners.withColumnRenamed("owner", "node"))
+        stack(seen.select("node"), owners.rows.withColumnRenamed("owner", "node"))
         .groupBy("node")
         .agg(F.count("login").alias("owned_logins"))
         .join(connected_components(links), "node", "left")
@@ -33,7 +35,8 @@ def identity_stitching(events: DataFrame) -> DataFrame:
     sizes = visitors.groupBy("identity_id").agg(
         F.count("*").alias("identity_visitors"), F.sum("owned_logins").alias("identity_logins")
     )
-    return visitors.join(sizes, "identity_id").select(F.col("node").alias(VISITOR), *sizes.columns)
+    sized = Lookup(sizes, ["identity_id"]).join(visitors)
+    return sized.select(F.col("node").alias(VISITOR), *sizes.columns)
 
 
 def query_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:

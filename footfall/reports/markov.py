@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import VISITOR, moment
 from footfall.functions.numbers import ratio, total
 from footfall.operators.chains import expected_visits
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import overall, stack
 from footfall.operators.sessions import sessions
 from footfall.operators.timeline import with_previous
@@ -26,22 +27,17 @@ def journey_moves(events: DataFrame) -> DataFrame:
     Its first move has a null ``source``.
     """
     order = ("moment", "session_id")
+    start = F.coalesce(F.min(moment()), F.lit(_END_OF_TIME)).alias("moment")
+    channel = F.concat(F.lit(_CHANNEL), F.coalesce("traffic_medium", F.lit(NO_MEDIUM)))
     touches = materialize(
-        sessions(
-            events,
-            F.coalesce(F.min(moment()), F.lit(_END_OF_TIME)).alias("moment"),
-            attributes=["traffic_medium"],
-        ).select(
-            VISITOR,
-            *order,
-            "converted",
-            F.concat(F.lit(_CHANNEL), F.coalesce("traffic_medium", F.lit(NO_MEDIUM))).alias("target"),
+        sessions(events, start, attributes=["traffic_medium"]).select(
+            VISITOR, *order, "converted", channel.alias("target")
         )
     )
-    first_wins = touches.where("converted").groupBy(VISITOR).agg(F.min(F.struct(*order)).alias("win"))
-    journeys = touches.join(first_wins, VISITOR, "left").where(
-        F.isnull("win") | (F.struct(*order) <= F.col("win"))
-    )
+    first_win = F.min(F.struct(*order)).alias("win")
+    winners = Lookup(touches.where("converted").groupBy(VISITOR).agg(first_win), [VISITOR])
+    is_on_journey = F.isnull("win") | (F.struct(*order) <= F.col("win"))
+    journeys = winners.join(touches, "left").where(is_on_journey)
     return (
         with_previous(journeys, [VISITOR], order, carry=["target"])
         .groupBy(F.col("previous.target").alias("source"), "target")
@@ -60,10 +56,10 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     channels = moves.groupBy(F.col("target").alias("source")).agg(
         F.sum("moves").alias("visits"), F.sum("wins").alias("wins")
     )
-    steps = stack(
-        moves.join(channels, "source").select("source", "target", "moves", "visits"),
-        channels.select("source", F.lit(_WIN).alias("target"), F.col("wins").alias("moves"), "visits"),
-    ).select("source", "target", ratio("moves", "visits").alias("weight"))
+    onward = moves.join(channels, "source").select("source", "target", "moves", "visits")
+    winning = channels.withColumns({"target": F.lit(_WIN), "moves": F.col("wins")})
+    weight = ratio("moves", "visits").alias("weight")
+    steps = stack(onward, winning).select("source", "target", weight)
 
     def visits_to(state: Column | str) -> Column:
         return total(F.when(F.col("target") == state, F.col("weight")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import SESSION_KEY, has, is_page_view, moment, page
 from footfall.functions.numbers import ratio, total
 from footfall.functions.times import SECOND
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import stack
 from footfall.operators.sessions import converted_sessions, sessions
 from footfall.operators.timeline import with_previous
@@ -29,7 +30,8 @@ def entry_exit_pages(events: DataFrame) -> DataFrame:
     """Per page, the sessions that begin and end on it, and the outcome of those that begin."""
     view = F.when(_in_sequence(), F.struct(moment(), page()))
     ends = sessions(events, F.min(view)["page"].alias("entry"), F.max(view)["page"].alias("exit"))
-    visits = ends.where(has("entry")).unpivot(["bounced", "revenue"], ["entry", "exit"], "end", "page")
+    outcome = ["bounced", "revenue"]
+    visits = ends.where(has("entry")).unpivot(outcome, ["entry", "exit"], "end", "page")
     views = events.where(_in_sequence()).groupBy(page()).count()
     is_entry = F.col("end") == "entry"
     return (
@@ -92,7 +94,8 @@ def top_page_sequences(events: DataFrame, count: int = 100) -> DataFrame:
     )
     ranking = [F.desc("sessions"), *route]
     return (
-        taken.join(converted_sessions(events), list(SESSION_KEY), "left")
+        Lookup(converted_sessions(events), SESSION_KEY)
+        .join(taken, "left")
         .groupBy(*route)
         .agg(F.count("*").alias("sessions"), F.count("converted").alias("conversions"))
         .orderBy(*ranking)

@@ -1,5 +1,7 @@
 """Catalog names for Parquet folders. The tables are external: dropping one keeps its files."""
 
+import json
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,14 +46,31 @@ def register_folder(
 def register_partitioned(
     spark: SparkSession, table: str, folder: str, schema: StructType, partition: str
 ) -> None:
-    """Point ``table`` at a partitioned folder, with exactly the partitions now in it."""
-    drop_table(spark, table)
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({partition}) LOCATION :folder",
-        {"name": table, "folder": Location(spark, folder).uri()},
-    )
-    spark.catalog.recoverPartitions(table)
+    """Point ``table`` at a partitioned folder, with exactly the partitions now in it.
+
+    If it already points there, only its list of partitions changes, and readers can carry on.
+    """
+    arguments = {"name": table, "folder": Location(spark, folder).uri()}
+    if _definition(spark, table) != (arguments["folder"], _column_types(schema)):
+        drop_table(spark, table)
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({partition}) LOCATION :folder",
+            arguments,
+        )
+    spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": table})
+
+
+def _definition(spark: SparkSession, table: str) -> tuple[str, dict] | None:
+    """The folder and the columns of an external table; none if there is no such table."""
+    if not _exists_as_external(spark, table):
+        return None
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table})
+    return json.loads(described.first()[0])["location"], _column_types(spark.table(table).schema)
+
+
+def _column_types(schema: StructType) -> dict:
+    return {field.name: field.dataType for field in schema}
 
 
 def _exists_as_external(spark: SparkSession, table: str) -> bool:

@@ -28,6 +28,11 @@ class Location:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def holds(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""
         return f"{other.uri()}/".startswith(f"{self.uri().rstrip('/')}/")
@@ -47,6 +52,11 @@ class Location:
         if target.exists() or not system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete this folder. Only for working tables that the same run has written."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

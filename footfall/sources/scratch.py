@@ -1,10 +1,18 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from footfall.sources.files import Location
+
+# The working tables written since the innermost ``cleaned_up`` block began.
+_written: ContextVar[list[Location] | None] = ContextVar("written", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -38,9 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table survives lost executors, and it tells the planner its true size, so it is
     broadcast exactly when it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows)[0]
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, and also return the bytes written."""
+    stored, folder = _store(rows)
+    return stored, folder.size()
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
@@ -48,3 +60,29 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     stored = materialize(rows)
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return stored, stored.agg(*named).first()
+
+
+def _store(rows: DataFrame) -> tuple[DataFrame, Location]:
+    spark = rows.sparkSession
+    folder = Location(spark, new_folder(spark, "rows"))
+    if (written := _written.get()) is not None:
+        written.append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
+@contextmanager
+def cleaned_up() -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`materialize` wrote within it.
+
+    Without this a stream would fill the shared folder batch by batch. DataFrames made in the
+    block may depend on those tables, so they must be written or shown before it ends.
+    """
+    written: list[Location] = []
+    outer = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for table in written:
+            table.remove()

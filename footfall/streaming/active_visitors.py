@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.events import VISITOR, has, moment
 from footfall.functions.times import DAY, MINUTE, period_number, period_start
+from footfall.operators.lookups import Lookup
 from footfall.sources import dataset, partitions, scratch
 from footfall.streaming.runner import BatchId, StreamRun
 from footfall.streaming.tables import PARTITION_DAYS, LiveTable
@@ -40,14 +41,14 @@ def keep_active_visitors(
         )
         presence.append(seen, batch)
         slots = seen.select("slot").distinct()
-        touched = scratch.materialize(slots.select(_window_starts()).distinct())
-        ends = touched.select(F.explode(F.array("start", F.col("start") + WINDOW - 1)).alias("slot"))
-        nearby = presence.read(partitions.touched(ends, slot_part))
-        windows.upsert(_count_windows(nearby, touched), ["window_start"], batch)
+        touched = Lookup(slots.select(_window_starts()).distinct(), ["start"])
+        first_and_last = F.explode(F.array("start", F.col("start") + WINDOW - 1)).alias("slot")
+        nearby = presence.read(partitions.touched(touched.rows.select(first_and_last), slot_part))
+        in_windows = touched.join(nearby.select("*", _window_starts()), "left_semi")
+        windows.upsert(_count_windows(in_windows), ["window_start"], batch)
 
-    run.for_each_batch(
-        events.where(has("event_timestamp")).select(VISITOR, "event_timestamp", "event_name"), update
-    )
+    timed = events.where(has("event_timestamp"))
+    run.for_each_batch(timed.select(VISITOR, "event_timestamp", "event_name"), update)
     return windows.read()
 
 
@@ -57,19 +58,14 @@ def _window_starts() -> Column:
     return F.explode(F.array(*starts)).alias("start")
 
 
-def _count_windows(presence: DataFrame, starts: DataFrame) -> DataFrame:
-    return (
-        presence.select("*", _window_starts())
-        .join(starts, "start", "left_semi")
-        .groupBy(
-            F.timestamp_micros("start").alias("window_start"),
-            F.timestamp_micros(F.col("start") + WINDOW).alias("window_end"),
-        )
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("pageviews").alias("pageviews"),
-            F.count_distinct(VISITOR).alias("visitors"),
-        )
+def _count_windows(presence: DataFrame) -> DataFrame:
+    return presence.groupBy(
+        F.timestamp_micros("start").alias("window_start"),
+        F.timestamp_micros(F.col("start") + WINDOW).alias("window_end"),
+    ).agg(
+        F.sum("events").alias("events"),
+        F.sum("pageviews").alias("pageviews"),
+        F.count_distinct(VISITOR).alias("visitors"),
     )
 
 

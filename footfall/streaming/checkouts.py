@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import SESSION_KEY, has, is_named, moment
 from footfall.functions.times import DAY, MINUTE, period_number
+from footfall.operators.lookups import Lookup
 from footfall.operators.timeline import asof_join
 from footfall.sources import dataset, partitions, scratch
 from footfall.streaming.runner import BatchId, StreamRun
@@ -57,7 +58,8 @@ def keep_checkouts(
         reach = F.explode(F.array("moment", F.col("moment") - COMPLETION_TIME)).alias("moment")
         affected = partitions.touched(new_steps.select(reach), step_part)
         nearby = steps.read([*affected, *[part + 1 for part in affected]])
-        matched = match_checkouts(nearby.join(new_steps, list(SESSION_KEY), "left_semi"))
+        touched = Lookup(new_steps.select(*SESSION_KEY).distinct(), SESSION_KEY)
+        matched = match_checkouts(touched.narrow(nearby))
         keys = [*SESSION_KEY, "checkout_at"]
         checkouts.upsert(matched.where(checkout_part.isin(affected)), keys, batch)
 

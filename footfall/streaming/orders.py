@@ -5,29 +5,31 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import VISITOR, has
 from footfall.functions.ordering import nulls_last
-from footfall.functions.times import whole_second_timestamp
+from footfall.functions.times import DAY, period_number, whole_second_timestamp
 from footfall.sources import dataset, scratch
 from footfall.sources.raw import is_export
 from footfall.streaming.runner import BatchId, StreamRun
-from footfall.streaming.tables import LiveTable
+from footfall.streaming.tables import PARTITION_DAYS, LiveTable
 
-# ``sent_micros`` keeps the precision with which a later delivery is compared.
+# ``sent_micros`` keeps the precision with which a later delivery is compared. ``filed_under`` is
+# the period in which the order was first stored, and stays when an earlier sale turns up.
 SCHEMA = """
     transaction_id string, purchased_at timestamp, user_pseudo_id string, amount_usd double,
-    deliveries bigint, sent_micros bigint
+    deliveries bigint, sent_micros bigint, filed_under bigint
 """
 
 
 def keep_unique_purchases(
-    raw: DataFrame, folder: str, run: StreamRun, buckets: int = 8
+    raw: DataFrame, folder: str, run: StreamRun, partition_days: int = PARTITION_DAYS
 ) -> DataFrame:
     """Keep one row per order of a stream of nested exports in ``folder``, and return the table.
 
     An order is described by its first sale by time, visitor and amount, not by the first to
-    arrive, so the order of arrival does not matter. ``buckets`` must stay the same for a table.
+    arrive, so the order of arrival does not matter. A batch looks its orders up by id, and then
+    rewrites only the periods that hold them.
     """
-    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(buckets))
-    table = LiveTable(raw.sparkSession, folder, SCHEMA, bucket)
+    table = LiveTable(raw.sparkSession, folder, SCHEMA, F.col("filed_under"))
+    own_period = period_number(F.coalesce("sent_micros", F.lit(0)), partition_days * DAY)
     sales = raw.select(
         F.col("ecommerce.transaction_id").alias("transaction_id"),
         F.col("event_timestamp").alias("sent_micros"),
@@ -35,24 +37,29 @@ def keep_unique_purchases(
         F.col("ecommerce.purchase_revenue_in_usd").alias("amount_usd"),
     ).where(has("transaction_id") & (F.col("amount_usd") > 0))
 
-    def fold(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return _first_per_order(stored.unionByName(delivered), F.sum("deliveries"))
-
     def update(rows: DataFrame, batch: BatchId) -> None:
-        table.merge(_first_per_order(rows, F.count("*")), fold, batch)
+        delivered = _first_per_order(rows, F.count("*").alias("deliveries"))
+        filed = table.read().select("transaction_id", "filed_under")
+        located = filed.join(delivered, "transaction_id", "right")
+        changes = located.withColumn("filed_under", F.coalesce("filed_under", own_period))
+        table.merge(changes, _fold, batch)
 
     run.for_each_batch(sales, update)
-    return table.read().drop("sent_micros")
+    return table.read().drop("sent_micros", "filed_under")
+
+
+def _fold(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    kept = (F.sum("deliveries").alias("deliveries"), F.min("filed_under").alias("filed_under"))
+    return _first_per_order(stored.unionByName(changes), *kept)
 
 
-def _first_per_order(sales: DataFrame, deliveries: Column) -> DataFrame:
-    first = F.min(nulls_last("sent_micros", VISITOR, "amount_usd"))
+def _first_per_order(sales: DataFrame, *extra: Column) -> DataFrame:
+    described_by = ("sent_micros", VISITOR, "amount_usd")
+    first = F.min(nulls_last(*described_by))
     return sales.groupBy("transaction_id").agg(
         whole_second_timestamp(first["sent_micros"]).alias("purchased_at"),
-        first[VISITOR].alias(VISITOR),
-        first["amount_usd"].alias("amount_usd"),
-        deliveries.alias("deliveries"),
-        first["sent_micros"].alias("sent_micros"),
+        *[first[name].alias(name) for name in described_by],
+        *extra,
     )
 
 

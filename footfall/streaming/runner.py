@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from footfall.sources import scratch
+
 
 @dataclass(frozen=True)
 class BatchId:
@@ -41,6 +43,7 @@ class StreamRun:
 
         def identified(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, BatchId(stream_id, number))
+            with scratch.cleaned_up():
+                handle(rows, BatchId(stream_id, number))
 
         self.write(stream.writeStream.outputMode(output_mode).foreachBatch(identified))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.operators.relational import null_safe_join
-from footfall.sources import partitions
+from footfall.sources import partitions, scratch
 from footfall.sources.files import Location
 from footfall.streaming.runner import BatchId
 
@@ -58,7 +58,7 @@ def _move_new_partitions(staged: Location, table: Location) -> list[str]:
 
 @dataclass(frozen=True, eq=False)
 class LiveTable:
-    """A table that one stream maintains. ``part`` gives a row's partition from its key alone."""
+    """A table that one stream maintains. ``part`` gives a row's partition, for good."""
 
     spark: SparkSession
     folder: str
@@ -82,13 +82,10 @@ class LiveTable:
         batch: BatchId,
     ) -> None:
         """Replace the partitions that ``changes`` touches with ``combine(their rows, changes)``."""
-        changes.persist()
-        try:
-            stored = self.read(partitions.touched(changes, self.part))
-            merged = combine(stored, changes).withColumn(_PART, self.part)
-            replace_once(merged, self.folder, _PART, batch)
-        finally:
-            changes.unpersist()
+        changes = scratch.materialize(changes)
+        stored = self.read(partitions.touched(changes, self.part))
+        merged = combine(stored, changes).withColumn(_PART, self.part)
+        replace_once(merged, self.folder, _PART, batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: BatchId) -> None:
         """Replace or insert the rows with these keys."""

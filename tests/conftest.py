@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall.marts.store import MartStore
+from footfall.operators import lookups
 from footfall.session import build_session
 from footfall.sources.curated import CuratedTable
 from tests import odd_data
@@ -21,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("footfall-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -48,6 +50,21 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return odd_data.write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan as for large tables: none is broadcast, and no partitions are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def curated(spark: SparkSession) -> CuratedTable:
     return CuratedTable.in_scratch(spark)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from footfall.concurrency import together
 from footfall.plans.curate import flatten_exports
 from footfall.plans.merge import merge_arrivals
 from footfall.quality.exports import drop_repeated_events
@@ -13,6 +14,7 @@ from footfall.quality.fields import field_catalog
 from footfall.schemas import RAW_SCHEMA
 from footfall.sources import scratch
 from footfall.sources.curated import VIEW_COLUMNS
+from footfall.sources.files import Location
 from footfall.sources.raw import register_raw
 from tests.builders import at, by_key, data_files, event, frame, param, raw_event, write_file
 
@@ -67,6 +69,16 @@ def test_registration_follows_the_folder_and_the_view_follows_the_table(spark, c
     assert tuple(spark.table(curated.view).columns) == VIEW_COLUMNS
 
 
+def test_registering_again_keeps_the_name_in_place(spark, curated):
+    curated.replace(frame(spark, [event()]))
+    curated.register()
+    spark.sql(f"COMMENT ON TABLE {curated.table} IS 'set by an analyst'")
+    curated.append(frame(spark, [event(), event(day=1)]))
+    curated.register()
+    assert spark.catalog.getTable(curated.table).description == "set by an analyst"
+    assert spark.table(curated.view).count() == 3
+
+
 def test_registration_never_replaces_a_managed_table(spark, curated):
     spark.range(3).write.saveAsTable(curated.table)
     with pytest.raises(ValueError, match="not an external table"):
@@ -102,7 +114,7 @@ def test_the_field_catalog_covers_every_layout(spark, tmp_path):
     register_raw(spark, str(tmp_path), table)
     fields = field_catalog(spark.table(table), layouts).collect()
 
-    assert len(fields) == 31
+    assert len(fields) == 32
     assert set(fields) >= {
         ("event_name", "string", True, True, 3),
         ("event_params.key", "string", True, True, 5),
@@ -138,3 +150,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cleanup_removes_only_the_tables_written_in_its_block(spark):
+    earlier = scratch.materialize(spark.range(1))
+    with pytest.raises(KeyError), scratch.cleaned_up():
+        (inside,) = together(spark, [lambda: scratch.materialize(spark.range(1))])
+        raise KeyError
+    assert earlier.count() == 1
+    assert not any(Location(spark, file).exists() for file in inside.inputFiles())

@@ -18,6 +18,7 @@ from footfall.plans.incremental import (
 )
 from footfall.plans.rebuild import rebuild_all
 from footfall.plans.refresh import (
+    BUILDERS,
     MARTS,
     create_marts,
     describe_marts,
@@ -91,7 +92,10 @@ def test_a_failed_refresh_changes_nothing_and_needs_no_cleanup(spark, store):
     reports = []
     with pytest.raises(RefusedProfilesError, match="user_pseudo_id"):
         refresh_marts(later, store, strict=True, report=reports.append)
-    assert [report.status for report in reports] == ["started", "failed"]
+    outcomes = {report.stage: report.status for report in reports}
+    assert outcomes.pop("build dim_visitor_profile") == "failed"
+    assert outcomes.keys() == {f"build {mart.name}" for mart in BUILDERS}
+    assert set(outcomes.values()) <= {"succeeded", "cancelled"}
     with pytest.raises(PySparkException, match="too large for its declared type"):
         refresh_marts(frame(spark, [event(usd=1e10)]), store)
     with pytest.raises(Stopped):
@@ -115,7 +119,7 @@ def test_another_catalog_finds_only_the_published_version(spark, store):
     assert reopened.superseded(DIM_USERS) == [outdated]
 
 
-def test_a_stopped_rebuild_runs_no_later_stage_and_can_be_restarted(spark, curated, store, tmp_path):
+def test_a_stopped_rebuild_runs_no_later_stage_and_can_restart(spark, curated, store, tmp_path):
     write_file(tmp_path / "a.parquet", [raw_event("a", usd=2.0), raw_event(None)])
     write_file(tmp_path / "deep/b.parquet", [raw_event("a", usd=2.0)])
 
@@ -125,7 +129,9 @@ def test_a_stopped_rebuild_runs_no_later_stage_and_can_be_restarted(spark, curat
 
     reports = []
     totals = rebuild_all(str(tmp_path), curated, store, report=reports.append).collect()
-    assert [report.status for report in reports] == ["started", "succeeded"] * 8
+    statuses = [report.status for report in reports]
+    assert statuses[:4] + statuses[-2:] == ["started", "succeeded"] * 3
+    assert sorted(statuses[4:-2]) == ["started"] * 5 + ["succeeded"] * 5
     assert set(totals) == {
         ("curated", 3, 0, 3, 4.0),
         ("dim_users", 2, 0, None, 4.0),
@@ -168,10 +174,10 @@ def test_an_update_moves_profiles_between_stored_and_refused(spark, store):
     arrival = [*[event("mends", day=4)] * 2, *[event("breaks", page_title=long)] * 2]
     refresh_marts(frame(spark, history), store)
 
-    reports = []
-    update_marts(store, frame(spark, history + arrival), frame(spark, arrival), report=reports.append)
+    reports, events = [], frame(spark, history + arrival)
+    update_marts(store, events, frame(spark, arrival), report=reports.append)
     assert not any(report.stage.startswith("build") for report in reports)
-    assert_marts_hold(store, frame(spark, history + arrival))
+    assert_marts_hold(store, events)
 
 
 def test_marts_that_missed_an_arrival_are_refreshed_in_full(spark, store):

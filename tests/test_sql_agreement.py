@@ -31,6 +31,21 @@ FRAGILE_WHEN_EMPTY = [
     "rolling_active_visitors",
 ]
 
+# Jobs that plan differently once their lookup tables are too large to broadcast.
+SIZE_DEPENDENT = [
+    "merge_arrivals",
+    "upsert_sessions",
+    "robot_visitors",
+    "last_touch_attribution",
+    "linear_attribution",
+    "time_to_first_purchase",
+    "purchase_funnel",
+    "top_page_sequences",
+    "pages_viewed_together",
+    "stream_active_visitors",
+    "stream_checkout_completion",
+]
+
 
 def check(spark, name, data_dir):
     statement = read_sql(f"{PACKAGES[name]}/{name}")
@@ -49,6 +64,11 @@ def test_on_sample_data(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_without_broadcasts(spark, odd_dir, no_broadcasts, name):
+    check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize("name", FRAGILE_WHEN_EMPTY)
 def test_without_rows(spark, empty_dir, name):
     check(spark, name, empty_dir)

@@ -43,6 +43,10 @@ def inbox(tmp_path) -> Path:
     return tmp_path / "inbox"
 
 
+def stops():
+    return pytest.raises(StreamingQueryException, match="Stopped")
+
+
 def crash_after(patch, owner, name):
     original = getattr(owner, name)
 
@@ -71,7 +75,7 @@ def test_shuffled_deliveries_with_a_crash_give_the_batch_result(
     catch_up()
     pq.write_table(rows[third:-third], inbox / "2.parquet")
     if job is not record_triggers:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch, stops():
             crash_after(patch, partitions, "replace_some")
             catch_up()
     pq.write_table(rows[-third:], inbox / "3.parquet")
@@ -80,7 +84,7 @@ def test_shuffled_deliveries_with_a_crash_give_the_batch_result(
 
 
 @pytest.mark.parametrize("purchase_first", [False, True])
-def test_a_checkout_completes_across_a_partition_border(spark, inbox, run, tmp_path, purchase_first):
+def test_a_checkout_completes_across_partitions(spark, inbox, run, tmp_path, purchase_first):
     steps = [event(name="begin_checkout", second=-1), event(name="purchase", second=1799)]
     for number, step in enumerate(reversed(steps) if purchase_first else steps):
         write_file(inbox / f"{number}.parquet", [step], dataset.SCHEMAS["curated_events"])
@@ -89,6 +93,30 @@ def test_a_checkout_completes_across_a_partition_border(spark, inbox, run, tmp_p
     assert [row["purchased_at"] for row in records(checkouts)] == [at(1799)]
 
 
+def test_an_order_sent_again_rewrites_only_its_own_period(spark, inbox, run, tmp_path):
+    def catch_up(name, sales):
+        write_file(inbox / f"{name}.parquet", sales)
+        orders = keep_unique_purchases(stream_files(spark, str(inbox)), str(table), run)
+        return bag(orders.select("transaction_id", "purchased_at", "deliveries"))
+
+    table = tmp_path / "table"
+    catch_up("a", [raw_event(day=30, usd=1.0, order="moved"), raw_event(usd=1.0, order="quiet")])
+    before = data_files(table)
+    orders = catch_up("b", [raw_event(day=15, usd=1.0, order="moved")])
+
+    assert orders == {("moved", at(day=15), 2): 1, ("quiet", at(), 1): 1}
+    assert len(before.keys() & data_files(table).keys()) == 1
+
+
+def test_batches_leave_no_working_tables_behind(spark, inbox, run, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(Path(shared).glob("*/rows-*"))
+    write_file(inbox / "a.parquet", [event()], dataset.SCHEMAS["curated_events"])
+    stream = stream_files(spark, str(inbox), dataset.SCHEMAS["curated_events"])
+    assert keep_active_visitors(stream, str(tmp_path / "table"), run).count() == 6
+    assert set(Path(shared).glob("*/rows-*")) == before
+
+
 def test_each_file_is_ingested_once_even_after_a_crash(curated, inbox, run, monkeypatch):
     write_file(inbox / "a.parquet", [raw_event("a"), raw_event("a"), raw_event("a", day=1)])
     ingest_new_files(str(inbox), curated, run)
@@ -98,7 +126,7 @@ def test_each_file_is_ingested_once_even_after_a_crash(curated, inbox, run, monk
     write_file(inbox / "stray.PARQUET", late)
     write_file(inbox / "folder.parquet/stray.txt", late)
     for _ in range(2):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch, stops():
             crash_after(patch, Location, "move_to")
             ingest_new_files(str(inbox), curated, run)
     stored = ingest_new_files(str(inbox), curated, run)
@@ -115,10 +143,10 @@ def test_a_restart_completes_a_stopped_refresh(spark, curated, store, inbox, run
     refresh_on_arrival(str(inbox), curated, store, run)
 
     write_file(inbox / "late.parquet", [raw_event("a", second=1), raw_event("b", day=9, usd=2.0)])
-    with pytest.raises(StreamingQueryException, match="Stopped"):
+    with stops():
         refresh_on_arrival(str(inbox), curated, store, run, report=stop_at("update dim_users"))
     assert_marts_hold(store, frame(spark, history))
-    with pytest.raises(StreamingQueryException, match="Stopped"):
+    with stops():
         refresh_on_arrival(str(inbox), curated, store, run, report=stop_at("publish marts"))
 
     refresh_on_arrival(str(inbox), curated, store, run)
