@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.marts.store import MartStore
 from footfall.operators.flatten import flatten
 from footfall.plans import curate, incremental, merge, rebuild, refresh
+from footfall.quality.exports import drop_repeated_events
+from footfall.quality.fields import catalog_raw_exports
+from footfall.quality.reconciliation import reconcile_marts
 from footfall.registry import all_queries
 from footfall.schemas import NOTICE_SCHEMA
 from footfall.session import build_session
-from footfall.sources import notices, raw
+from footfall.sources import notices, raw, scratch
 from footfall.sources.curated import CuratedTable
 from footfall.streaming import ingest
 from footfall.streaming.active_visitors import keep_active_visitors
@@ -23,6 +26,8 @@ from footfall.streaming.runner import StreamRun
 from footfall.streaming.session_outcomes import keep_session_outcomes
 from footfall.streaming.triggers import record_triggers
 
+ROWS_SHOWN = 100
+
 LIVE_FROM_EXPORTS = {"daily-totals": keep_daily_totals, "orders": keep_unique_purchases}
 LIVE_FROM_EVENTS = {
     "active-visitors": keep_active_visitors,
@@ -35,10 +40,16 @@ OPTIONS = {
     "--curated": {"required": True, "help": "folder of the curated table"},
     "--marts": {"required": True, "help": "folder of the marts"},
     "--progress": {"required": True, "help": "folder in which the stream keeps its progress"},
-    "--target": {"required": True, "help": "folder of the table to keep current"},
+    "--target": {"required": True, "help": "folder of the table to write"},
     "--notices": {"required": True, "help": "folder of the object store's messages"},
     "--data": {"required": True, "help": "folder with a <table>.parquet for each input table"},
     "--table": {"required": True, "help": "name to register"},
+    "--layout": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=FOLDER",
+        "help": "a folder under the root whose fields to tell apart; may be repeated",
+    },
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "--every": {"help": "keep running, and look for files at this interval, such as '5 minutes'"},
     "--strict": {"action": "store_true", "help": "fail if any visitor profile is refused"},
@@ -75,9 +86,15 @@ def _register(spark: SparkSession, args: Namespace) -> None:
     _store(spark, args).attach(refresh.STORED_TABLES)
 
 
-def _register_raw(spark: SparkSession, args: Namespace) -> None:
-    """Make the exports queryable by name, with the fields of all their layouts."""
-    raw.register_raw(spark, args.raw, args.table).printSchema()
+def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the exports queryable by name, and list their fields and how well each is filled."""
+    layouts = dict(layout.split("=", 1) for layout in args.layout)
+    return catalog_raw_exports(spark, args.raw, args.table, layouts)
+
+
+def _deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the exports without their exact repeats."""
+    return drop_repeated_events(spark, args.raw, args.target)
 
 
 def _create(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,6 +111,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh.control_totals(store)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the dates on which the daily marts do not add up to the curated table."""
+    store = _store(spark, args)
+    store.attach(refresh.STORED_TABLES)
+    return reconcile_marts(_curated(spark, args).read(), store).where("is_stale")
+
+
 def _drop(spark: SparkSession, args: Namespace) -> None:
     """Drop the names of the marts, the view and the curated table. Files stay."""
     refresh.drop_marts(_curated(spark, args), _store(spark, args))
@@ -109,7 +133,8 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the exported events that the curated table lacks, and update the marts."""
     curated, store = _curated(spark, args), _store(spark, args)
-    merged = merge.merge_arrivals(curated, flatten(raw.read_raw(spark, args.raw), args.session_param))
+    offered = flatten(raw.read_raw(spark, args.raw), args.session_param)
+    merged = merge.merge_arrivals(curated, offered)
     _register(spark, args)
     incremental.update_marts(store, curated.read(), merged.inserted, args.strict)
     return merged.balance
@@ -158,9 +183,11 @@ COMMANDS = {
     "rebuild": (_rebuild, *_EXPORTS, *_TABLES, "--strict"),
     "flatten": (_flatten, *_EXPORTS, "--curated"),
     "register": (_register, *_TABLES),
-    "register-raw": (_register_raw, "--raw", "--table"),
+    "catalog": (_catalog, "--raw", "--table", "--layout"),
+    "deduplicate": (_deduplicate, "--raw", "--target"),
     "create": (_create, *_TABLES),
     "refresh": (_refresh, *_TABLES, "--strict"),
+    "reconcile": (_reconcile, *_TABLES),
     "drop": (_drop, *_TABLES),
     "superseded": (_superseded, "--marts"),
     "merge": (_merge, *_EXPORTS, *_TABLES, "--strict"),
@@ -193,6 +220,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    result = args.handler(SparkSession.getActiveSession() or build_session(), args)
-    if result is not None:
-        result.show(100, truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch.cleaned_up():
+        result = args.handler(spark, args)
+        if result is not None:
+            result.show(ROWS_SHOWN, truncate=False)

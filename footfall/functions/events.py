@@ -9,6 +9,9 @@ VISITOR = "user_pseudo_id"
 SESSION_KEY = (VISITOR, "session_id")
 CHANNEL = ("traffic_source", "traffic_medium", "traffic_campaign")
 
+# The field of a nested export that becomes ``purchase_revenue_usd``.
+RAW_REVENUE = "ecommerce.purchase_revenue_in_usd"
+
 
 def is_named(event_name: str) -> Column:
     """Whether the event has exactly this name, case and spaces included."""

@@ -122,7 +122,7 @@ def day_figures() -> list[Column]:
 
 
 def habit_part(events: DataFrame) -> DataFrame:
-    return tally_steady(events, VISITOR, list(HABITS.values()))
+    return tally_steady(events, [VISITOR], list(HABITS.values()))
 
 
 def habit_figures() -> list[Column]:
@@ -137,7 +137,7 @@ def content_part(events: DataFrame) -> DataFrame:
         F.when(is_page_view(), observation("page_location")),
         F.when(is_sale(), observation("transaction_id")),
     ]
-    return tally(events.where(is_page_view() | is_sale()), VISITOR, observations)
+    return tally(events.where(is_page_view() | is_sale()), [VISITOR], observations)
 
 
 def content_figures() -> list[Column]:

@@ -19,7 +19,10 @@ def observation(attribute: str) -> Column:
 
 
 def tally(
-    rows: DataFrame, key: str, observations: Sequence[Column], weight: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    observations: Sequence[Column],
+    weight: Column | None = None,
 ) -> DataFrame:
     """Count ``occurrences`` per key, attribute and value.
 
@@ -28,20 +31,20 @@ def tally(
     """
     weight = F.lit(1) if weight is None else weight
     return (
-        rows.select(key, weight.alias("weight"), F.inline(F.array(*observations)))
+        rows.select(*keys, weight.alias("weight"), F.inline(F.array(*observations)))
         .where(F.col("attribute").isNotNull())
-        .groupBy(key, "attribute", "value")
+        .groupBy(*keys, "attribute", "value")
         .agg(F.sum("weight").alias("occurrences"))
     )
 
 
-def tally_steady(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """A :func:`tally` of attributes that seldom change within a key, such as device and place.
+def tally_steady(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """A :func:`tally` of attributes that come in few combinations, such as device and place.
 
     Equal combinations are counted first, so few rows are left to multiply by the attributes.
     """
-    combinations = rows.groupBy(key, *attributes).count()
-    return tally(combinations, key, [observation(name) for name in attributes], F.col("count"))
+    combinations = rows.groupBy(*keys, *attributes).count()
+    return tally(combinations, keys, [observation(name) for name in attributes], F.col("count"))
 
 
 def mode_of(attribute: str) -> Column:

@@ -68,6 +68,11 @@ def upsert_sessions(store: MartStore, events: DataFrame, arrival: DataFrame) ->
     return labelled.withColumn("change_type", change_type).drop("new_events")
 
 
+def store_daily_marts(events: DataFrame, store: MartStore) -> None:
+    """Replace both daily marts in full."""
+    store.publish(store.stage_all({mart: build(events) for mart, build in DAILY_BUILDERS.items()}))
+
+
 def refresh_touched_dates(store: MartStore, events: DataFrame, arrival: DataFrame) -> list:
     """Rebuild both daily marts from the events of the dates in ``arrival``, and return these."""
     dates = partitions.touched(arrival, DATE)
@@ -170,7 +175,7 @@ def query_refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the daily marts, refresh the arrivals' dates, and return the daily events mart."""
     history, arrival = dataset.events(spark, data_dir), dataset.new_events(spark, data_dir)
     store = MartStore.in_scratch(spark, daily_by_date=True)
-    store.publish(store.stage_all({mart: build(history) for mart, build in DAILY_BUILDERS.items()}))
+    store_daily_marts(history, store)
     dates = refresh_touched_dates(store, history.unionByName(arrival), arrival)
     return store.read(FACT_DAILY_EVENTS).withColumn("refreshed", partitions.is_among(DATE, dates))
 

@@ -1,8 +1,9 @@
-"""Whether export files arrive as announced, and how late."""
+"""Whether export files arrive as announced, how late, and with whose consent."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.events import RAW_REVENUE, VISITOR
 from footfall.functions.numbers import money, ratio, total
 from footfall.functions.times import parse_compact_date, utc_date
 from footfall.sources import dataset
@@ -34,7 +35,7 @@ def arrival_lateness(deliveries: DataFrame) -> DataFrame:
     per_delay = deliveries.groupBy(days_late.alias("days_late")).agg(
         F.count("*").alias("events"),
         F.count_distinct("file_path").alias("files"),
-        total(money("ecommerce.purchase_revenue_in_usd")).cast("double").alias("revenue_usd"),
+        total(money(RAW_REVENUE)).cast("double").alias("revenue_usd"),
     )
     # The window sees one row per day of delay.
     is_dated = F.col("days_late").isNotNull()
@@ -43,6 +44,24 @@ def arrival_lateness(deliveries: DataFrame) -> DataFrame:
     return per_delay.withColumn("share_arrived", F.when(is_dated, share))
 
 
+def consent_coverage(deliveries: DataFrame) -> DataFrame:
+    """Per country, the events and the revenue for which the visitor denied analytics storage.
+
+    The curated table drops consent, so this is what the marts would lose by honouring it. Events
+    that are neither granted nor denied state nothing.
+    """
+    consent = F.col("privacy_info.analytics_storage")
+    is_denied = consent == "No"
+    return deliveries.groupBy(F.col("geo.country").alias("geo_country")).agg(
+        F.count("*").alias("events"),
+        F.count_if(consent == "Yes").alias("granted_events"),
+        F.count_if(is_denied).alias("denied_events"),
+        F.count_distinct(F.when(is_denied, F.col(VISITOR))).alias("denying_visitors"),
+        total(F.when(is_denied, money(RAW_REVENUE))).cast("double").alias("denied_revenue_usd"),
+        ratio(F.count_if(is_denied), F.count("*")).alias("denied_share"),
+    )
+
+
 def query_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files that started no run, brought no data or were announced twice."""
     announced = announcements(dataset.notices(spark, data_dir))
@@ -52,3 +71,8 @@ def query_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive, to choose how far back a refresh must reach."""
     return arrival_lateness(dataset.deliveries(spark, data_dir))
+
+
+def query_consent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each country's arriving traffic comes without consent."""
+    return consent_coverage(dataset.deliveries(spark, data_dir))

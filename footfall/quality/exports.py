@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.events import VISITOR
+from footfall.functions.events import RAW_REVENUE, VISITOR
 from footfall.functions.numbers import money, ratio, total
 from footfall.functions.params import INTEGER, event_param, param_keys
 from footfall.functions.times import parse_compact_date
@@ -13,8 +13,6 @@ from footfall.operators.relational import null_safe_join
 from footfall.sources import dataset, scratch
 from footfall.sources.raw import discover_raw, require_apart
 
-REVENUE = "ecommerce.purchase_revenue_in_usd"
-
 
 def event_param_catalog(raw: DataFrame) -> DataFrame:
     """The parameter keys that each event type sends, with their slots and their coverage."""
@@ -50,7 +48,7 @@ def event_param_catalog(raw: DataFrame) -> DataFrame:
 
 def raw_quality_report(raw: DataFrame) -> DataFrame:
     """Per date, the rows with each fault that flattening hides or that distorts the marts."""
-    keys, revenue = F.array_compact(param_keys()), F.col(REVENUE)
+    keys, revenue = F.array_compact(param_keys()), F.col(RAW_REVENUE)
     no_session = event_param("session_id", INTEGER).isNull()
     faults = {
         "no_visitor": F.coalesce(VISITOR, F.lit("")) == "",
@@ -81,9 +79,9 @@ def drop_repeated_events(
     raw.distinct().write.parquet(target)
     written = spark.read.schema(raw.schema).parquet(target)
 
-    keys = ["event_date", "event_name"]
+    keys, revenue = ["event_date", "event_name"], total(money(RAW_REVENUE))
     before, after = (
-        rows.groupBy(*keys).agg(F.count("*").alias(name), total(money(REVENUE)).alias(f"{name}_usd"))
+        rows.groupBy(*keys).agg(F.count("*").alias(name), revenue.alias(f"{name}_usd"))
         for name, rows in (("events", raw), ("kept", written))
     )
     return null_safe_join(before, after, keys).select(

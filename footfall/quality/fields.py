@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from footfall.functions.numbers import total
 from footfall.operators.relational import summary_rows
+from footfall.sources.raw import discover_raw, register_raw
 
 Path = tuple[str, ...]
 
@@ -23,6 +24,17 @@ def leaf_fields(data_type: DataType, path: Path = ()) -> Iterator[tuple[Path, Da
         yield path, data_type
 
 
+def catalog_raw_exports(
+    spark: SparkSession, root: str, table: str, layouts: Mapping[str, str]
+) -> DataFrame:
+    """Make the exports under ``root`` queryable as ``table``, and return their field catalog.
+
+    ``layouts`` names folders under the root whose fields are to be told apart.
+    """
+    schemas = {name: discover_raw(spark, f"{root}/{path}").schema for name, path in layouts.items()}
+    return field_catalog(register_raw(spark, root, table), schemas)
+
+
 def field_catalog(exports: DataFrame, layouts: Mapping[str, StructType]) -> DataFrame:
     """One row per leaf field of ``exports``, counted in a single pass.
 
@@ -48,7 +60,7 @@ def _filled(value: Column, data_type: DataType, path: Path) -> Column:
     if isinstance(data_type, StructType):
         return _filled(value[path[0]], data_type[path[0]].dataType, path[1:])
     if isinstance(data_type, ArrayType):
-        entry_type = data_type.elementType
-        entries = F.aggregate(value, F.lit(0), lambda n, entry: n + _filled(entry, entry_type, path))
+        inner = data_type.elementType
+        entries = F.aggregate(value, F.lit(0), lambda n, entry: n + _filled(entry, inner, path))
         return F.coalesce(entries, F.lit(0))
     return value.isNotNull().cast("int")

@@ -55,7 +55,7 @@ def visitor_habits(events: DataFrame, attributes: Sequence[str] = HABIT_ATTRIBUT
     """
     top = F.min(by_frequency())
     return (
-        tally_steady(events.where(has(VISITOR)), VISITOR, attributes)
+        tally_steady(events.where(has(VISITOR)), [VISITOR], attributes)
         .groupBy(VISITOR, "attribute")
         .agg(
             top["value"].alias("top_value"),
@@ -89,10 +89,11 @@ def rolling_active_visitors(events: DataFrame) -> DataFrame:
         visitors = (F.col("count") * sign).alias("change")
         return F.struct(F.lit(days).alias("days"), date.alias("event_date"), visitors)
 
+    def end_of_stretch(days: int) -> Column:
+        return F.date_add(today, F.least("gap", F.lit(days)))
+
     starts = [change(days, today, 1) for days in ACTIVITY_WINDOWS]
-    ends = [
-        change(days, F.date_add(today, F.least("gap", F.lit(days))), -1) for days in ACTIVITY_WINDOWS
-    ]
+    ends = [change(days, end_of_stretch(days), -1) for days in ACTIVITY_WINDOWS]
     span = events.agg(F.min(today).alias("first"), F.max(today).alias("last"))
     calendar = for_each_date(span, F.col("first"), F.col("last"))
 
@@ -111,7 +112,7 @@ def rolling_active_visitors(events: DataFrame) -> DataFrame:
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
-    """Per weekly cohort of first-time visitors and each week since: who is back, what they spent."""
+    """Per weekly cohort of first-time visitors and each week since: who is back, and spending."""
     # Both windows run over at most one row per week.
     activity = materialize(
         events.where(has(VISITOR, "event_date"))
@@ -127,7 +128,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         overall(activity, F.max("week")),
     ).select("cohort_week", week_start("event_date").alias("week"))
     so_far = Window.partitionBy("cohort_week").orderBy("week")
-    cohort_size = F.first("visitors").over(so_far)
+    cohort_size, spent = F.first("visitors").over(so_far), F.sum("revenue").over(so_far)
     return (
         stack(activity, calendar)
         .groupBy("cohort_week", "week")
@@ -139,7 +140,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
             F.col("visitors").alias("active_visitors"),
             ratio("visitors", cohort_size).alias("retention"),
             F.col("revenue").cast("double").alias("revenue_usd"),
-            ratio(F.sum("revenue").over(so_far), cohort_size).alias("cumulative_revenue_per_visitor"),
+            ratio(spent, cohort_size).alias("cumulative_revenue_per_visitor"),
         )
     )
 

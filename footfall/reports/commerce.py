@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
-from footfall.functions.events import SESSION_KEY, VISITOR, has, is_named, is_sale, moment
+from footfall.functions.events import SESSION_KEY, VISITOR, has, is_named, is_sale, moment, page
 from footfall.functions.numbers import money, ratio, total
 from footfall.functions.times import DAY, SECOND, period_number
 from footfall.operators.lookups import Lookup
 from footfall.operators.relational import overall, stack
-from footfall.operators.sessions import sessions
+from footfall.operators.sessions import converted_sessions, sessions
 from footfall.operators.timeline import asof_join, running_sum
 from footfall.sources import dataset
 from footfall.sources.scratch import materialize_measured
@@ -191,6 +191,37 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
     )
 
 
+def product_performance(events: DataFrame) -> DataFrame:
+    """Per product page, the sessions that view it, put it in the cart and end with revenue.
+
+    Orders do not list their items, so a session converts for every product that it added.
+    """
+    is_view, is_addition = is_named("view_item"), is_named("add_to_cart")
+    contacts = (
+        events.where((is_view | is_addition) & has(*SESSION_KEY, "page_location"))
+        .groupBy(*SESSION_KEY, page())
+        .agg(
+            F.bool_or(is_view).alias("viewed"),
+            F.bool_or(is_addition).alias("added"),
+            total(F.when(is_addition, money("event_value_in_usd"))).alias("cart_value"),
+        )
+    )
+    return (
+        Lookup(converted_sessions(events), SESSION_KEY)
+        .join(contacts, "left")
+        .groupBy("page")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if("viewed").alias("viewing_sessions"),
+            F.count_if("added").alias("adding_sessions"),
+            F.count_if(F.col("added") & F.col("converted")).alias("converting_sessions"),
+            F.sum("cart_value").cast("double").alias("cart_value_usd"),
+        )
+        .withColumn("add_rate", ratio("adding_sessions", "sessions"))
+        .withColumn("cart_conversion_rate", ratio("converting_sessions", "adding_sessions"))
+    )
+
+
 def query_transaction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once, with its refunds and its overcount."""
     return transaction_ledger(dataset.events(spark, data_dir))
@@ -214,3 +245,8 @@ def query_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carts without a purchase within a day, for follow-up campaigns."""
     return abandoned_carts(dataset.events(spark, data_dir))
+
+
+def query_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products get viewed, added to the cart and bought."""
+    return product_performance(dataset.events(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Single sessions: those that bounced, and those rebuilt from inactivity."""
+"""Single sessions: those that bounced, and those rebuilt where session ids are missing."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,12 @@ from footfall.functions.events import SESSION_KEY, VISITOR, has, is_page_view, m
 from footfall.functions.numbers import total
 from footfall.functions.times import MINUTE, period_number
 from footfall.operators.sessions import session_groups
+from footfall.operators.timeline import asof_join
 from footfall.sources import dataset
 from footfall.sources.scratch import materialize
 
+SESSION_TIMEOUT = 30 * MINUTE
+
 
 def bounced_sessions(events: DataFrame) -> DataFrame:
     """The groups that the profile counts as bounces, null keys included, with their one page."""
@@ -32,7 +35,7 @@ def bounced_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def gap_sessions(events: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
+def gap_sessions(events: DataFrame, gap: int = SESSION_TIMEOUT) -> DataFrame:
     """Visits that end after more than ``gap`` of silence, for missing or stuck session ids.
 
     Time is cut into slots as long as the gap, so a slot never holds a break. Only the slots'
@@ -74,6 +77,34 @@ def gap_sessions(events: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     )
 
 
+def recovered_sessions(events: DataFrame, gap: int = SESSION_TIMEOUT) -> DataFrame:
+    """The session that events without one most likely belong to, per visitor and moment.
+
+    In the marts such events form a group of their own, which can pass for a bounce. Here they get
+    the session of the visitor's latest event that has one, if that is at most ``gap`` earlier,
+    and otherwise null. Of several sessions at that moment the least wins.
+    """
+    timed = events.where(has(VISITOR, "event_timestamp"))
+    orphans = (
+        timed.where(~has("session_id"))
+        .groupBy(VISITOR, moment())
+        .agg(F.count("*").alias("events"), measures.pageviews().alias("pageviews"))
+    )
+    known = (
+        timed.where(has("session_id"))
+        .groupBy(VISITOR, moment())
+        .agg(F.min("session_id").alias("session_id"))
+    )
+    is_recent = F.col("match.moment") >= F.col("moment") - gap
+    return asof_join(orphans, known, [VISITOR], "moment").select(
+        VISITOR,
+        F.timestamp_micros("moment").alias("event_timestamp"),
+        "events",
+        "pageviews",
+        F.when(is_recent, F.col("match.session_id")).alias("session_id"),
+    )
+
+
 def query_bounced_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with one page view and no revenue."""
     return bounced_sessions(dataset.events(spark, data_dir))
@@ -82,3 +113,8 @@ def query_bounced_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions rebuilt from 30 minutes of inactivity."""
     return gap_sessions(dataset.events(spark, data_dir))
+
+
+def query_recovered_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A session for the events that came without one, where a recent one was under way."""
+    return recovered_sessions(dataset.events(spark, data_dir))

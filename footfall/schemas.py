@@ -24,7 +24,13 @@ RAW_SCHEMA = """
                      total_item_quantity: bigint>
 """
 
-DELIVERY_SCHEMA = f"file_path string, arrived_at timestamp, {RAW_SCHEMA}"
+# Rows of newer exports, which also state consent, with the file that brought each.
+DELIVERY_SCHEMA = f"""
+    file_path string,
+    arrived_at timestamp,
+    {RAW_SCHEMA},
+    privacy_info struct<analytics_storage: string>
+"""
 
 CURATED_SCHEMA = """
     event_date date,

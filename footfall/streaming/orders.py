@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.events import VISITOR, has
+from footfall.functions.events import RAW_REVENUE, VISITOR, has
 from footfall.functions.ordering import nulls_last
 from footfall.functions.times import DAY, period_number, whole_second_timestamp
 from footfall.sources import dataset, scratch
@@ -34,7 +34,7 @@ def keep_unique_purchases(
         F.col("ecommerce.transaction_id").alias("transaction_id"),
         F.col("event_timestamp").alias("sent_micros"),
         VISITOR,
-        F.col("ecommerce.purchase_revenue_in_usd").alias("amount_usd"),
+        F.col(RAW_REVENUE).alias("amount_usd"),
     ).where(has("transaction_id") & (F.col("amount_usd") > 0))
 
     def update(rows: DataFrame, batch: BatchId) -> None:

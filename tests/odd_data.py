@@ -5,6 +5,7 @@ on and just beside the limits that the jobs use.
 """
 
 from datetime import datetime, timezone
+from itertools import cycle
 from pathlib import Path
 from random import Random
 
@@ -125,7 +126,7 @@ def _with_repeats(rows: list[dict], random: Random) -> list[dict]:
 def tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
     random = Random(seed)
     events = [_event(random) for _ in range(size)]
-    # Two bursts across an hour's end: one just inside a minute, and one that takes exactly a minute.
+    # Two bursts across an hour's end: one just inside a minute, and one of exactly a minute.
     for visitor, last in (("robot", 59.999999), ("human", 60)):
         view = {"user_pseudo_id": visitor, "event_name": "page_view"}
         for second in [0, 0, *range(2, 29), last]:
@@ -140,6 +141,9 @@ def tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
         }
         for event in late
     ]
+    consents = [None, {}, *[{"analytics_storage": text} for text in ("Yes", "Yes", "No", "no")]]
+    for arrival, consent in zip(arrivals, cycle(consents)):
+        arrival["privacy_info"] = consent
     return {
         "curated_events": _with_repeats(events, random),
         "raw_events": _with_repeats([_nested(_event(random), random) for _ in range(size)], random),

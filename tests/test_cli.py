@@ -28,6 +28,12 @@ def test_rebuild_merge_and_drop(spark, footfall, tmp_path):
     assert spark.table("cli_marts.fact_daily_events").count() == 2
     assert "dim_users/00000001" in footfall("superseded --marts @marts")
 
+    assert "2025-01" not in footfall(f"reconcile {tables}")
+    write_file(tmp_path / "late/c.parquet", [raw_event("c", day=2)])
+    footfall("ingest --raw @late --curated @curated --progress @progress")
+    stale = footfall(f"reconcile {tables}")
+    assert "2025-01-08" in stale and "2025-01-07" not in stale
+
     footfall(f"drop {tables}")
     assert not spark.catalog.databaseExists("cli_marts")
 
@@ -47,5 +53,14 @@ def test_live_tables_and_triggers(spark, footfall, tmp_path):
     detail = {"bucket": {"name": "inbox"}, "object": {"key": "a.parquet"}}
     notice = {"notice_source": "store", "detail_type": "Object Created", "detail": detail}
     write_file(tmp_path / "notices/a.parquet", [notice] * 2, dataset.SCHEMAS["file_notices"])
-    footfall("triggers --notices @notices --target @runs --progress @seen --sender store --bucket inbox")
+    origin = "--sender store --bucket inbox"
+    footfall(f"triggers --notices @notices --target @runs --progress @seen {origin}")
     assert spark.read.parquet(str(tmp_path / "runs")).count() == 1
+
+
+def test_catalog_and_deduplicate(spark, footfall, tmp_path):
+    write_file(tmp_path / "raw/2025/a.parquet", [raw_event()] * 2)
+    assert "in_recent" in footfall("catalog --raw @raw --table cli_exports --layout recent=2025")
+    footfall("deduplicate --raw @raw --target @distinct")
+    assert spark.table("cli_exports").count() == 2
+    assert spark.read.parquet(str(tmp_path / "distinct")).count() == 1

@@ -10,12 +10,11 @@ from footfall.concurrency import together
 from footfall.plans.curate import flatten_exports
 from footfall.plans.merge import merge_arrivals
 from footfall.quality.exports import drop_repeated_events
-from footfall.quality.fields import field_catalog
+from footfall.quality.fields import catalog_raw_exports
 from footfall.schemas import RAW_SCHEMA
 from footfall.sources import scratch
 from footfall.sources.curated import VIEW_COLUMNS
 from footfall.sources.files import Location
-from footfall.sources.raw import register_raw
 from tests.builders import at, by_key, data_files, event, frame, param, raw_event, write_file
 
 NEW_LAYOUT = RAW_SCHEMA.replace("int_value: bigint", "double_value: double, int_value: bigint")
@@ -103,17 +102,16 @@ def test_merging_again_inserts_nothing_and_other_dates_keep_their_files(spark, c
 
 
 def test_the_field_catalog_covers_every_layout(spark, tmp_path):
-    write_file(tmp_path / "a.parquet", [raw_event(event_params=[param("a", ""), None]), {}])
+    write_file(tmp_path / "old/a.parquet", [raw_event(event_params=[param("a", ""), None]), {}])
     priced = [{"key": "value", "value": {"double_value": 1.5}}, param("b", number=2)]
     consent = {"analytics_storage": "Yes"}
     newer = [raw_event(event_params=priced, privacy_info=consent)] * 2
     write_file(tmp_path / "deep/er/b.parquet", newer, NEW_LAYOUT)
-    table = f"{scratch.new_namespace(spark)}.exports"
-    layouts = {"old": StructType.fromDDL(RAW_SCHEMA), "new": StructType.fromDDL(NEW_LAYOUT)}
+    table, layouts = f"{scratch.new_namespace(spark)}.exports", {"old": "old", "new": "deep"}
 
-    register_raw(spark, str(tmp_path), table)
-    fields = field_catalog(spark.table(table), layouts).collect()
+    fields = catalog_raw_exports(spark, str(tmp_path), table, layouts).collect()
 
+    assert spark.table(table).where("privacy_info IS NULL").count() == 2
     assert len(fields) == 32
     assert set(fields) >= {
         ("event_name", "string", True, True, 3),
