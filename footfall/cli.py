@@ -88,7 +88,8 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make the exports queryable by name, and list their fields and how well each is filled."""
-    layouts = dict(layout.split("=", 1) for layout in args.layout)
+    named = (layout.split("=", 1) for layout in args.layout)
+    layouts = {name: f"{args.raw}/{folder}" for name, folder in named}
     return catalog_raw_exports(spark, args.raw, args.table, layouts)
 
 

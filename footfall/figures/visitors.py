@@ -1,84 +1,72 @@
 """Groups of columns of the two visitor marts, each built from only the parts it needs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.functions import measures
-from footfall.functions.events import VISITOR
-from footfall.marts import profile
-from footfall.marts.users import USER_ATTRIBUTES
-from footfall.operators.relational import overall
+from footfall.functions.events import VISITOR, is_page_view
+from footfall.marts.profile import HABITS, dim_visitor_profile
+from footfall.marts.users import USER_ATTRIBUTES, dim_users
 from footfall.sources import dataset
 
 
-def _from_sessions(events: DataFrame, *columns: str) -> DataFrame:
-    """Profile columns that the session grain alone decides."""
-    derived = profile.segment_labels() | profile.rounded_totals() | profile.per_session_ratios()
-    totals = profile.session_part(events).groupBy(VISITOR).agg(*profile.session_figures())
-    return _declared(totals.withColumns(derived), *columns)
-
-
-def _from_days(events: DataFrame, *columns: str) -> DataFrame:
-    """Profile columns that the day grain alone decides."""
-    spans = profile.day_spans(overall(events, F.max("event_date")))
-    journeys = profile.day_part(events).groupBy(VISITOR).agg(*profile.day_figures())
-    return _declared(journeys.withColumns(spans), *columns)
-
-
-def _declared(visitors: DataFrame, *columns: str) -> DataFrame:
-    declared = profile.declared_columns()
-    return visitors.select(VISITOR, *[declared[name] for name in columns])
+def _profile_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return dim_visitor_profile(dataset.events(spark, data_dir)).select(VISITOR, *columns)
 
 
 def query_seen_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's first and last date."""
-    return _from_days(dataset.events(spark, data_dir), "first_seen_date", "last_seen_date")
+    return _profile_columns(spark, data_dir, "first_seen_date", "last_seen_date")
 
 
 def query_day_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from each visitor's first date to their last, and on how many they came."""
-    return _from_days(dataset.events(spark, data_dir), "days_since_first_visit", "active_days")
+    return _profile_columns(spark, data_dir, "days_since_first_visit", "active_days")
 
 
 def query_visitor_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from each visitor's last date to the latest date of all events."""
-    return _from_days(dataset.events(spark, data_dir), "last_seen_date", "days_since_last_visit")
+    return _profile_columns(spark, data_dir, "last_seen_date", "days_since_last_visit")
 
 
 def query_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source, medium and campaign of each visitor's first event."""
-    return _from_days(dataset.events(spark, data_dir), *measures.ACQUISITION)
+    return _profile_columns(spark, data_dir, *measures.ACQUISITION)
 
 
 def query_pageview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's events, and how many of them are page views."""
-    return _from_sessions(dataset.events(spark, data_dir), "total_events", "total_pageviews")
+    return _profile_columns(spark, data_dir, "total_events", "total_pageviews")
 
 
 def query_bounce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's sessions and bounces."""
-    return _from_sessions(dataset.events(spark, data_dir), "total_sessions", "bounce_sessions")
+    return _profile_columns(spark, data_dir, "total_sessions", "bounce_sessions")
 
 
 def query_conversion_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each visitor is new, has converted and is of high value."""
-    return _from_sessions(dataset.events(spark, data_dir), *profile.segment_labels())
+    return _profile_columns(spark, data_dir, "visitor_type", "has_converted", "is_high_value")
 
 
 def query_avg_session_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean session number over each visitor's events."""
-    return _from_sessions(dataset.events(spark, data_dir), "avg_session_number")
+    return _profile_columns(spark, data_dir, "avg_session_number")
 
 
 def query_rounded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's revenue and engagement, rounded to two decimals."""
-    events = dataset.events(spark, data_dir)
-    return _from_sessions(events, "total_revenue_usd", "total_engagement_sec")
+    return _profile_columns(spark, data_dir, "total_revenue_usd", "total_engagement_sec")
 
 
 def query_per_session_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's revenue, pages, bounces and engagement per session; null without sessions."""
-    return _from_sessions(dataset.events(spark, data_dir), *profile.per_session_ratios())
+    ratios = (
+        "avg_revenue_per_session",
+        "avg_pages_per_session",
+        "bounce_rate",
+        "avg_engagement_sec_per_session",
+    )
+    return _profile_columns(spark, data_dir, *ratios)
 
 
 def query_null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,25 +80,21 @@ def query_null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most viewed title of each visitor who has a page view."""
-    content = profile.content_part(dataset.events(spark, data_dir))
-    titles = content.where(F.col("attribute") == "page_title").groupBy(VISITOR)
-    return titles.agg(*profile.content_figures()).select(VISITOR, "most_visited_page_title")
+    views = dataset.events(spark, data_dir).where(is_page_view())
+    return dim_visitor_profile(views).select(VISITOR, "most_visited_page_title")
 
 
 def query_modal_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's most frequent device, platform, country, city, browser and system."""
-    habits = profile.habit_part(dataset.events(spark, data_dir))
-    return habits.groupBy(VISITOR).agg(*profile.habit_figures())
+    return _profile_columns(spark, data_dir, *HABITS)
 
 
 def query_max_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of the users mart: each the visitor's greatest value."""
-    setups = dataset.events(spark, data_dir).select(VISITOR, *USER_ATTRIBUTES.values()).distinct()
-    return setups.groupBy(VISITOR).agg(*measures.greatest_values(USER_ATTRIBUTES))
+    return dim_users(dataset.events(spark, data_dir)).select(VISITOR, *USER_ATTRIBUTES)
 
 
 def query_visitor_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the profile knows beyond totals: bounces, first touch, top page and habits."""
-    traits = (*measures.ACQUISITION, "most_visited_page_title", *profile.HABITS)
-    profiles = profile.dim_visitor_profile(dataset.events(spark, data_dir))
-    return profiles.select(VISITOR, "bounce_sessions", *traits)
+    traits = (*measures.ACQUISITION, "most_visited_page_title", *HABITS)
+    return _profile_columns(spark, data_dir, "bounce_sessions", *traits)

@@ -25,9 +25,14 @@ def revenue() -> Column:
     return total(money("purchase_revenue_usd"))
 
 
+def order_id() -> Column:
+    """The order that a sale belongs to; null for any other event."""
+    return F.when(is_sale(), F.col("transaction_id"))
+
+
 def transactions() -> Column:
     """Distinct order ids on sales, so a re-sent purchase is one transaction."""
-    return F.count_distinct(F.when(is_sale(), F.col("transaction_id")))
+    return F.count_distinct(order_id())
 
 
 def engagement_msec() -> Column:

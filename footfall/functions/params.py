@@ -12,6 +12,15 @@ def param_keys() -> Column:
     return F.col("event_params.key")
 
 
+def has_repeated_key() -> Column:
+    """Whether some non-null key occurs more than once."""
+    keys = param_keys()
+    entries, different = F.array_size(keys), F.array_size(F.array_distinct(keys))
+    # Nulls sort first. Counting them this way, unlike with a filter, stays in generated code.
+    nulls = F.array_position(F.sort_array(keys), F.array_min(keys)) - 1
+    return (entries > different) & (entries - nulls > different - F.least(nulls, F.lit(1)))
+
+
 def event_param(key: str, slot: str = TEXT) -> Column:
     """One value slot of the first parameter with exactly this key, or null.
 

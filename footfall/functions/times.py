@@ -12,7 +12,9 @@ DAY = 24 * HOUR
 
 def parse_compact_date(text: Column) -> Column:
     """Read ``yyyyMMdd``; anything but eight digits that form a real date gives null."""
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+    # A cast is faster than a pattern, and no parser policy of the session can change it.
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
 
 
 def whole_second_timestamp(micros: Column) -> Column:

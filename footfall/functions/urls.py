@@ -6,6 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WWW = r"(?:[Ww]{3}\.)?"
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
@@ -17,14 +18,19 @@ def without_query(url: Column | str) -> Column:
 
 def clean_host(host: Column | str) -> Column:
     """The host without port and one leading ``www.``, A to Z in lower case; null if empty."""
-    name = F.substring_index(host, ":", 1)
-    lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
-    return F.nullif(F.regexp_replace(lowered, r"\Awww\.", ""), F.lit(""))
+    return _lowered(F.regexp_extract(host, rf"\A{_WWW}([^:]*)", 1))
 
 
 def url_host(url: Column | str) -> Column:
     """The cleaned host after the first ``://``; null if there is none."""
-    return clean_host(F.regexp_extract(url, "://([^/?#]*)", 1))
+    return _lowered(F.regexp_extract(url, f"://{_WWW}([^/?#:]*)", 1))
+
+
+def _lowered(host: Column) -> Column:
+    """Only A to Z may change. For plain ASCII, ``lower`` does that many times faster."""
+    letter_by_letter = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(host) == F.length(host)
+    return F.when(~is_ascii, letter_by_letter).when(host != "", F.lower(host))
 
 
 def site_section(url: Column | str) -> Column:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
-from footfall.functions.events import CHANNEL, VISITOR, is_page_view, is_sale
+from footfall.functions.events import CHANNEL, VISITOR, is_page_view
+from footfall.functions.numbers import money
 from footfall.marts.store import Mart, MartStore
-from footfall.operators.relational import stack
+from footfall.operators.distincts import count_distincts
+from footfall.schemas import column_names
 from footfall.sources import dataset
 
 FACT_DAILY_EVENTS = Mart(
@@ -57,28 +59,23 @@ PAGE_GRAIN = (
 def fact_daily_events(events: DataFrame) -> DataFrame:
     """Volume, reach, revenue and engagement by date, event, place, device and channel.
 
-    Sessions are counted by id alone, so two visitors who share one count once. Each distinct
-    count has its own deduplication, which spreads a hot group over the cluster and, unlike
-    several ``count_distinct`` in one aggregate, does not copy every event four times.
+    Sessions are counted by id alone, so two visitors who share one count once.
     """
-    visitors = events.groupBy(*EVENT_GRAIN, VISITOR).agg(
-        F.count("*").alias("events"),
-        measures.revenue().alias("revenue"),
-        measures.engagement_msec().alias("engagement_msec"),
-    )
-    sessions = events.select(*EVENT_GRAIN, "session_id").distinct()
-    orders = events.where(is_sale()).select(*EVENT_GRAIN, "transaction_id").distinct()
+    distincts = {
+        "unique_users": F.col(VISITOR),
+        "unique_sessions": F.col("session_id"),
+        "transactions": measures.order_id(),
+    }
+    sums = {
+        "total_events": F.lit(1),
+        "revenue": money("purchase_revenue_usd"),
+        "engagement_msec": F.col("engagement_time_msec"),
+    }
     return (
-        stack(visitors, sessions, orders)
-        .groupBy(*EVENT_GRAIN)
-        .agg(
-            F.sum("events").alias("total_events"),
-            F.count(VISITOR).alias("unique_users"),
-            F.count("session_id").alias("unique_sessions"),
-            F.sum("revenue").cast("double").alias("revenue_usd"),
-            F.count("transaction_id").alias("transactions"),
-            measures.seconds(F.sum("engagement_msec")).alias("total_engagement_sec"),
-        )
+        count_distincts(events, EVENT_GRAIN, distincts, sums)
+        .withColumn("revenue_usd", F.col("revenue").cast("double"))
+        .withColumn("total_engagement_sec", measures.seconds(F.col("engagement_msec")))
+        .select(*column_names(FACT_DAILY_EVENTS.schema))
     )
 
 
@@ -88,21 +85,13 @@ def fact_page_performance(events: DataFrame) -> DataFrame:
     Only page views count, so engagement recorded on a page's other events is left out, and
     views without engagement lower the average.
     """
-    views = events.where(is_page_view())
-    visitors = views.groupBy(*PAGE_GRAIN, VISITOR).agg(
-        F.count("*").alias("views"), measures.engagement_msec().alias("engagement_msec")
-    )
-    sessions = views.select(*PAGE_GRAIN, "session_id").distinct()
+    distincts = {"unique_users": F.col(VISITOR), "sessions": F.col("session_id")}
+    sums = {"pageviews": F.lit(1), "engagement_msec": F.col("engagement_time_msec")}
     return (
-        stack(visitors, sessions)
-        .groupBy(*PAGE_GRAIN)
-        .agg(
-            F.sum("views").alias("pageviews"),
-            F.count(VISITOR).alias("unique_users"),
-            F.count("session_id").alias("sessions"),
-            measures.seconds(F.sum("engagement_msec")).alias("total_engagement_sec"),
-        )
+        count_distincts(events.where(is_page_view()), PAGE_GRAIN, distincts, sums)
+        .withColumn("total_engagement_sec", measures.seconds(F.col("engagement_msec")))
         .withColumn("avg_engagement_sec", F.col("total_engagement_sec") / F.col("pageviews"))
+        .select(*column_names(FACT_PAGE_PERFORMANCE.schema))
     )
 
 

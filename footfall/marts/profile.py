@@ -1,8 +1,8 @@
 """The visitor profile: journey, segment, navigation, engagement, first touch and habits.
 
-Events are first reduced along three grains, each reading only its own columns: sessions, days
-and value tallies. The parts are stacked and grouped by visitor once. The plan has no join, and a
-hot visitor's rows are combined in every task before they are shuffled.
+The profile has four parts, each reading only its own columns: sessions, days, habits and content.
+Each reduces the events in steps, so a hot visitor's rows are combined in every task before they
+are shuffled. Selecting some of the columns leaves out the parts that they do not need.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from footfall.functions import measures
 from footfall.functions.events import CHANNEL, VISITOR, is_page_view, is_sale
 from footfall.functions.numbers import checked_cast, rounded_ratio
 from footfall.marts.store import Mart
-from footfall.operators.relational import overall, stack
+from footfall.operators.relational import Part, overall, side_by_side
 from footfall.operators.sessions import session_groups
 from footfall.operators.tallies import distinct_of, mode_of, observation, tally, tally_steady
 from footfall.sources import dataset
@@ -58,41 +58,37 @@ def dim_visitor_profile(events: DataFrame) -> DataFrame:
     derived = {
         **day_spans(overall(events, F.max("event_date"))),
         **segment_labels(),
-        **rounded_totals(),
-        **per_session_ratios(),
+        **_rounded_totals(),
+        **_per_session_ratios(),
     }
+    parts = (_sessions(events), _days(events), _habits(events), _content(events))
     return (
-        stack(session_part(events), day_part(events), habit_part(events), content_part(events))
-        .groupBy(VISITOR)
-        .agg(*session_figures(), *day_figures(), *habit_figures(), *content_figures())
+        side_by_side([VISITOR], *parts)
+        .fillna(0, ["unique_pages_visited", "total_transactions"])
         .withColumns(derived)
-        .select(*declared_columns().values())
+        .select(*_declared_columns())
     )
 
 
-def declared_columns() -> dict[str, Column]:
+def _declared_columns() -> list[Column | str]:
     """The profile's columns in their declared types. A number that does not fit fails the job."""
-    return {
-        field.name: checked_cast(field.name, field.dataType.simpleString())
+    return [
+        checked_cast(field.name, field.dataType.simpleString())
         if isinstance(field.dataType, NumericType)
-        else F.col(field.name)
+        else field.name
         for field in StructType.fromDDL(DIM_VISITOR_PROFILE.schema)
-    }
+    ]
 
 
-def session_part(events: DataFrame) -> DataFrame:
-    return session_groups(
+def _sessions(events: DataFrame) -> Part:
+    groups = session_groups(
         events,
         F.count_if(is_sale()).alias("sales"),
         F.sum("ga_session_number").alias("session_number_sum"),
         F.count("ga_session_number").alias("numbered_events"),
     )
-
-
-def session_figures() -> list[Column]:
-    """A visitor's aggregates over :func:`session_part`."""
     summed = ("sales", "revenue", "engagement_msec", "session_number_sum", "numbered_events")
-    return [
+    return groups, [
         F.count("session_id").alias("total_sessions"),
         F.sum("events").alias("total_events"),
         F.sum("pageviews").alias("total_pageviews"),
@@ -101,19 +97,8 @@ def session_figures() -> list[Column]:
     ]
 
 
-def day_part(events: DataFrame) -> DataFrame:
-    """One row per visitor and date, with that date's first touch."""
-    return (
-        events.groupBy(VISITOR, "event_date", *CHANNEL)
-        .agg(F.min("event_timestamp").alias("event_timestamp"))
-        .groupBy(VISITOR, "event_date")
-        .agg(measures.first_touch().alias("touch"))
-    )
-
-
-def day_figures() -> list[Column]:
-    """A visitor's aggregates over :func:`day_part`."""
-    return [
+def _days(events: DataFrame) -> Part:
+    return visitor_days(events), [
         F.min("event_date").alias("first_seen_date"),
         F.max("event_date").alias("last_seen_date"),
         F.count("event_date").alias("active_days"),
@@ -121,34 +106,37 @@ def day_figures() -> list[Column]:
     ]
 
 
-def habit_part(events: DataFrame) -> DataFrame:
-    return tally_steady(events, [VISITOR], list(HABITS.values()))
-
+def _habits(events: DataFrame) -> Part:
+    """Each habit is found on its own, so the city need not lie in the country."""
+    values = tally_steady(events, [VISITOR], list(HABITS.values()))
+    return values, [mode_of(column).alias(name) for name, column in HABITS.items()]
 
-def habit_figures() -> list[Column]:
-    """A visitor's aggregates over :func:`habit_part`. The city need not lie in the country."""
-    return [mode_of(column).alias(name) for name, column in HABITS.items()]
 
-
-def content_part(events: DataFrame) -> DataFrame:
-    """A tally of what each visitor viewed and bought."""
+def _content(events: DataFrame) -> Part:
+    """What each visitor viewed and bought."""
     observations = [
         F.when(is_page_view(), observation("page_title")),
         F.when(is_page_view(), observation("page_location")),
         F.when(is_sale(), observation("transaction_id")),
     ]
-    return tally(events.where(is_page_view() | is_sale()), [VISITOR], observations)
-
-
-def content_figures() -> list[Column]:
-    """A visitor's aggregates over :func:`content_part`."""
-    return [
+    return tally(events.where(is_page_view() | is_sale()), [VISITOR], observations), [
         mode_of("page_title").alias("most_visited_page_title"),
         distinct_of("page_location").alias("unique_pages_visited"),
         distinct_of("transaction_id").alias("total_transactions"),
     ]
 
 
+def visitor_days(events: DataFrame) -> DataFrame:
+    """One row per visitor and date, with that date's first ``touch``."""
+    # Grouping by channel first needs no sort and leaves few rows to rank.
+    return (
+        events.groupBy(VISITOR, "event_date", *CHANNEL)
+        .agg(F.min("event_timestamp").alias("event_timestamp"))
+        .groupBy(VISITOR, "event_date")
+        .agg(measures.first_touch().alias("touch"))
+    )
+
+
 def day_spans(latest_date: Column) -> dict[str, Column]:
     return {
         "days_since_first_visit": F.datediff("last_seen_date", "first_seen_date"),
@@ -165,7 +153,7 @@ def segment_labels() -> dict[str, Column]:
     }
 
 
-def rounded_totals() -> dict[str, Column]:
+def _rounded_totals() -> dict[str, Column]:
     """The session number is averaged over events, not over sessions."""
     return {
         "total_revenue_usd": F.round("revenue", 2),
@@ -176,7 +164,7 @@ def rounded_totals() -> dict[str, Column]:
     }
 
 
-def per_session_ratios() -> dict[str, Column]:
+def _per_session_ratios() -> dict[str, Column]:
     """Unrounded totals divided by sessions, and only then rounded."""
     sessions = F.col("total_sessions")
     return {

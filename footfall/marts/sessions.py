@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.events import CHANNEL, SESSION_KEY, is_page_view
 from footfall.marts.store import Mart, MartStore
-from footfall.operators.relational import stack
+from footfall.operators.relational import side_by_side
+from footfall.schemas import column_names
 from footfall.sources import dataset
 
 DIM_SESSIONS = Mart(
@@ -50,19 +51,22 @@ def dim_sessions(events: DataFrame) -> DataFrame:
         .groupBy(*SESSION_KEY, "page_location")
         .agg(F.max("page_title").alias("page_title"))
     )
+    activity = [
+        F.min("first_date").alias("session_date"),
+        F.sum("events").alias("total_events"),
+        *measures.greatest_values(SESSION_ATTRIBUTES),
+        measures.seconds(F.sum("engagement_msec")).alias("engagement_time_sec"),
+        F.sum("revenue").cast("double").alias("session_revenue_usd"),
+        (F.sum("revenue") > 0).cast("int").alias("converted"),
+    ]
+    pages = [
+        F.count("page_location").alias("pages_viewed"),
+        F.max("page_title").alias("landing_page"),
+    ]
     return (
-        stack(setups, urls)
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.min("first_date").alias("session_date"),
-            F.sum("events").alias("total_events"),
-            F.count("page_location").alias("pages_viewed"),
-            F.max("page_title").alias("landing_page"),
-            *measures.greatest_values(SESSION_ATTRIBUTES),
-            measures.seconds(F.sum("engagement_msec")).alias("engagement_time_sec"),
-            F.sum("revenue").cast("double").alias("session_revenue_usd"),
-            (F.sum("revenue") > 0).cast("int").alias("converted"),
-        )
+        side_by_side(SESSION_KEY, (setups, activity), (urls, pages))
+        .fillna({"pages_viewed": 0})
+        .select(*column_names(DIM_SESSIONS.schema))
     )
 
 

@@ -36,24 +36,38 @@ def product_recommendations(events: DataFrame, count: int = 10) -> DataFrame:
         .groupBy(VISITOR, page())
         .agg(F.min(viewed_at).alias("moment"))
     )
-    popular = Lookup(_popularity(viewed), ["page"])
-    affinities = Lookup(_affinities(viewed), ["source"])
-    related = affinities.join(viewed.withColumnRenamed("page", "source"))
-    # Products without affinity rank by popularity, so the best of them lie among the first
-    # ``count`` plus as many as the visitor has already viewed.
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("number")
-    wanted_places = viewed.groupBy(VISITOR).count().select(VISITOR, places)
-    fallback = Lookup(popular.rows.select("number", "page"), ["number"]).join(wanted_places)
-    unviewed = (
-        stack(related.select(VISITOR, "page", "affinity"), fallback.select(VISITOR, "page"), viewed)
-        .groupBy(VISITOR, "page")
-        .agg(total("affinity").alias("affinity"), F.count("moment").alias("own_views"))
+    products = Lookup(_popularity(viewed), ["number"])
+    offers = Lookup(_offers(products.rows, _affinities(viewed), count), ["source", "turn"])
+    each_turn = F.explode(F.sequence(F.lit(1), "count")).alias("turn")
+    cues = stack(
+        viewed.select(VISITOR, F.col("page").alias("source")),
+        viewed.groupBy(VISITOR).count().select(VISITOR, each_turn),
+    )
+    if offers.is_small:
+        # No visitor gets an offer twice, so all of theirs fit one task, and none is shuffled.
+        cues = cues.repartition(VISITOR)
+    score = F.round(total("affinity") + POPULARITY_WEIGHT * F.max("share"), 12)
+    candidates = (
+        offers.join(cues)
+        .groupBy(VISITOR, "number")
+        .agg(score.alias("score"), F.count("is_viewed").alias("own_views"))
         .where(F.col("own_views") == 0)
     )
-    score = F.round(F.col("affinity") + POPULARITY_WEIGHT * F.col("share"), 12)
-    candidates = popular.join(unviewed).withColumn("score", score)
     best = top_per_group(candidates, [VISITOR], [F.desc("score"), "number"], count)
-    return best.select(VISITOR, "rank_no", "page", "score")
+    return products.join(best).select(VISITOR, "rank_no", "page", "score")
+
+
+def _offers(products: DataFrame, affinities: DataFrame, count: int) -> DataFrame:
+    """The products to consider for having viewed ``source``, and for a visitor's n-th ``turn``.
+
+    Products without affinity rank by popularity, so the best of them lie among the first ``count``
+    plus as many as the visitor has viewed. Each view is therefore a turn that adds one more.
+    """
+    return stack(
+        affinities.join(products, "page"),
+        products.withColumns({"source": F.col("page"), "is_viewed": F.lit(True)}),
+        products.withColumn("turn", F.greatest(F.col("number") - count, F.lit(1))),
+    ).drop("page")
 
 
 def _popularity(viewed: DataFrame) -> DataFrame:

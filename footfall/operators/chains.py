@@ -1,8 +1,5 @@
 """Absorbing Markov chains, given as rows of ``source``, ``target`` and ``weight``."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,54 +7,37 @@ from footfall.functions.numbers import total
 from footfall.operators.relational import stack
 from footfall.sources.scratch import materialize, materialize_measured
 
-# A chain with at most this many states is a matrix of half a megabyte, which one task inverts.
-DENSE_STATES = 256
+# Once all walks together have less than this chance of going on, the rest is left out.
+_NEGLIGIBLE = 1e-13
 
-_NEGLIGIBLE = 1e-14
 
-
-def expected_visits(moves: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
-    """How often, as ``weight``, a walk from ``source`` is expected to stand on ``target``.
+def expected_visits(moves: DataFrame) -> DataFrame:
+    """How often, as ``visits``, a walk from ``source`` is expected to stand on ``target``.
 
     The weights of ``moves`` are probabilities. Whatever a state's lack from 1 ends the walk, and
-    every walk must end. The result is ``I + Q + Q² + ...``; pairs with weight 0 may be missing.
+    every walk must end. The result is ``I + Q + Q² + ...``; pairs without visits are missing.
+    Each pass doubles the number of summed powers, so long walks take few passes.
     """
     states = moves.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    if states.count() <= dense_states:
-        return _by_inversion(moves)
-    return _by_squaring(states, moves)
-
-
-def _by_inversion(moves: DataFrame) -> DataFrame:
-    def invert(table: pa.Table) -> pa.Table:
-        states = pc.unique(pa.chunked_array([*table["source"].chunks, *table["target"].chunks]))
-        cells = tuple(pc.index_in(table[end], states).to_numpy() for end in ("source", "target"))
-        steps = np.zeros((len(states), len(states)))
-        steps[cells] = table["weight"].to_numpy()
-        visits = np.linalg.inv(np.eye(len(states)) - steps)
-        source, target = np.nonzero(visits > _NEGLIGIBLE)
-        columns = [states.take(source), states.take(target), visits[source, target]]
-        return pa.table(columns, names=["source", "target", "weight"])
-
-    return moves.groupBy().applyInArrow(invert, "source string, target string, weight double")
-
-
-def _by_squaring(states: DataFrame, power: DataFrame) -> DataFrame:
-    """Double the number of summed powers until the next one is negligible."""
-    visits = states.select("state", "state", F.lit(1.0)).toDF("source", "target", "weight")
+    starts = states.select("state", "state", F.lit(1.0)).toDF("source", "target", "visits")
+    walks = materialize(stack(starts, moves.withColumnRenamed("weight", "chance")))
     while True:
-        visits = materialize(_add(stack(visits, _products(visits, power))))
-        power, rest = materialize_measured(_add(_products(power, power)), weight=total("weight"))
-        if rest["weight"] < _NEGLIGIBLE:
-            return visits
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    first = left.select("source", F.col("target").alias("via"), F.col("weight").alias("first"))
-    second = right.select(F.col("source").alias("via"), "target", F.col("weight").alias("second"))
-    weight = (F.col("first") * F.col("second")).alias("weight")
-    return first.join(second, "via").select("source", "target", weight)
-
-
-def _add(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        walks, last = materialize_measured(_doubled(walks), going_on=total("chance"))
+        if last["going_on"] < _NEGLIGIBLE:
+            return walks.where(F.col("visits") > 0).drop("chance")
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """From the ``visits`` before some step and the ``chance`` at that step, those of twice it."""
+    onward = walks.where(F.col("chance") > 0).select("source", "target", "chance")
+    figures = ("visits", "chance")
+    continued = (
+        walks.withColumnRenamed("target", "via")
+        .join(onward.toDF("via", "target", "onward"), "via")
+        .select("source", "target", *[(F.col(n) * F.col("onward")).alias(n) for n in figures])
+    )
+    return (
+        stack(walks.drop("chance"), continued)
+        .groupBy("source", "target")
+        .agg(*[total(name).alias(name) for name in figures])
+    )

@@ -1,29 +1,20 @@
-"""Walks over a graph as joins and aggregates. Nodes have ``node``; edges ``source`` and ``target``.
+"""Walks over a graph as joins and aggregates.
 
-Each walk regularly writes its state to the shared folder, which keeps plans short and limits
-what a lost executor costs. Neighbours are only ever aggregated, never listed, so hubs are safe.
-
-However many events lie behind it, the graph of a site is often small, and scheduling dozens of
-shuffles would then take far longer than the arithmetic. Each walk therefore measures its links
-first, and iterates inside a task if they are under ``SMALL_GRAPH_BYTES``.
+Nodes have ``node``, and edges ``source`` and ``target``. Each walk regularly writes its state to
+the shared folder, which keeps plans short and limits what a lost executor costs. Neighbours are
+only ever aggregated, never listed, so hubs are safe.
 """
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
-from footfall.operators.relational import overall, stack
-from footfall.sources.scratch import materialize_measured
-
-STEPS_PER_WRITE = 12
-SMALL_GRAPH_BYTES = 32 << 20
+from footfall.operators.relational import stack
+from footfall.sources.scratch import materialize, materialize_measured
 
-_BYTES_PER_LINK = 24
+STEPS_PER_WRITE = 6
 
 
 def page_rank(
@@ -39,14 +30,8 @@ def page_rank(
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     shares = edges.join(outflow, "source").select("source", "target", share)
-    links, size = _stored_links(stack(shares, _loops(nodes)))
-    settled = tolerance * (1 - damping) / 2
-    if size <= SMALL_GRAPH_BYTES:
-        return _rank_in_task(links, settled)
-    return _rank_by_shuffles(nodes, links, settled)
+    links = materialize(stack(shares, _loops(nodes)).hint("rebalance"))
 
-
-def _rank_by_shuffles(nodes: DataFrame, links: DataFrame, settled: float) -> DataFrame:
     score, change = F.col("score"), F.col("score") - F.col("before")
     step = (
         (1 + total(score * F.col("share"))).alias("score"),
@@ -60,40 +45,20 @@ def _rank_by_shuffles(nodes: DataFrame, links: DataFrame, settled: float) -> Dat
             residual=total(F.abs(change)),
             drift=F.avg(change),
         )
-        if last["residual"] <= settled * last["mass"]:
-            rank = score / overall(scores, F.sum(score))
-            return scores.select(F.col("source").alias("node"), rank.alias("rank"))
+        if last["residual"] <= tolerance * (1 - damping) / 2 * last["mass"]:
+            return scores.select("source", score / last["mass"]).toDF("node", "rank")
         # Scaling the scores so that their total stops drifting removes the slowest error.
         scores = scores.select("source", (1 + (score - 1) / (1 - last["drift"])).alias("score"))
 
 
-def _rank_in_task(links: DataFrame, settled: float) -> DataFrame:
-    def solve(table: pa.Table) -> pa.Table:
-        nodes = pc.unique(table["source"])
-        source, target = (pc.index_in(table[end], nodes).to_numpy() for end in ("source", "target"))
-        share = table["share"].fill_null(0).to_numpy()
-        before, scores = np.zeros(len(nodes)), np.ones(len(nodes))
-        while np.abs(scores - before).sum() > settled * scores.sum():
-            before, scores = scores, 1 + np.bincount(target, scores[source] * share, len(nodes))
-        return pa.table({"node": nodes, "rank": scores / scores.sum()})
-
-    return links.groupBy().applyInArrow(solve, "node string, rank double")
-
-
 def shortest_depths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
     """The least number of edges, as ``depth``, from ``start`` to each node that it reaches."""
     steps = edges.select("source", "target", F.lit(1).alias("length"))
-    links, size = _stored_links(stack(steps, _loops(nodes).withColumn("length", F.lit(0))))
-    if size <= SMALL_GRAPH_BYTES:
-        return _depths_in_task(links, start)
-    return _depths_by_shuffles(nodes, links, start)
-
+    stays = _loops(nodes).withColumn("length", F.lit(0))
+    links = materialize(stack(steps, stays).hint("rebalance"))
 
-def _depths_by_shuffles(nodes: DataFrame, links: DataFrame, start: str) -> DataFrame:
     nearest = F.min(F.col("depth") + F.col("length")).alias("depth")
-    reached = nodes.where(F.col("node") == start).select(
-        F.col("node").alias("source"), F.lit(0).alias("depth")
-    )
+    reached = nodes.where(F.col("node") == start).select("node", F.lit(0)).toDF("source", "depth")
     for steps_taken in count(STEPS_PER_WRITE, STEPS_PER_WRITE):
         reached, last = materialize_measured(
             _spread(reached, links, nearest), newest=F.count_if(F.col("depth") == steps_taken)
@@ -102,30 +67,9 @@ def _depths_by_shuffles(nodes: DataFrame, links: DataFrame, start: str) -> DataF
             return reached.withColumnRenamed("source", "node")
 
 
-def _depths_in_task(links: DataFrame, start: str) -> DataFrame:
-    def solve(table: pa.Table) -> pa.Table:
-        nodes = pc.unique(table["source"])
-        source, target = (pc.index_in(table[end], nodes).to_numpy() for end in ("source", "target"))
-        depths = np.full(len(nodes), -1, np.int32)
-        depth, frontier = 0, pc.indices_nonzero(pc.equal(nodes, start)).to_numpy()
-        while len(frontier):
-            depths[frontier] = depth
-            depth, frontier = depth + 1, target[(depths[source] == depth) & (depths[target] < 0)]
-        return pa.table({"node": nodes, "depth": depths}).filter(depths >= 0)
-
-    return links.groupBy().applyInArrow(solve, "node string, depth int")
-
-
 def _loops(nodes: DataFrame) -> DataFrame:
     """An edge from each node to itself. It carries a node into the next step without a join."""
-    return nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-
-
-def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:
-    """The links without their lineage, and the bytes that they take in memory."""
-    size = F.octet_length("source") + F.octet_length("target") + _BYTES_PER_LINK
-    stored, found = materialize_measured(links, size=total(size))
-    return stored, found["size"]
+    return nodes.select("node", "node").toDF("source", "target")
 
 
 def _spread(values: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:

@@ -7,14 +7,18 @@ same key would then skip its own shuffle, and leave all of a hot key's rows in o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from footfall.functions.numbers import total
 from footfall.operators.relational import null_safe_join, overall
-from footfall.sources.scratch import materialize, materialize_sized
+from footfall.sources.scratch import materialize, materialize_measured
 
-# A lookup table whose files are no larger than this is broadcast.
-BROADCAST_BYTES = 16 << 20
+# A lookup table is broadcast only if its rows take no more than this in memory. The size of its
+# files would prove nothing, as Parquet can shrink similar rows a hundredfold.
+BROADCAST_BYTES = 64 << 20
+_BYTES_PER_FIELD = 16
 
 # Keys are hashed into buckets, and a bucket is cut into one piece per ``1 / PIECES`` of all rows.
 BUCKETS = 1 << 16
@@ -26,8 +30,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.rows, size = materialize_sized(rows)
-        self.is_small = size <= BROADCAST_BYTES
+        self.rows, found = materialize_measured(rows, size=total(_row_bytes(rows)))
+        self.is_small = found["size"] <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with ``rows`` on the left.
@@ -54,8 +58,20 @@ class Lookup:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         salted = with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
         copied = with_pieces(self.rows).withColumn("_salt", every_salt).drop("_pieces")
-        return null_safe_join(salted, copied, [*self.keys, "_salt"], how).drop("_salt")
+        # Without the hint the planner would judge the table by its files after all.
+        joined = null_safe_join(salted, copied.hint("merge"), [*self.keys, "_salt"], how)
+        return joined.drop("_salt")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """At least the rows whose key is in the table: only those if that takes no shuffle."""
         return self.join(rows, "left_semi") if self.is_small else rows
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """A row's size in memory: a fixed share for each field, and the text of all but numbers."""
+    lengths = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in rows.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    return sum(lengths, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)))

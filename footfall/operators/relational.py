@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows, and the aggregates to take of them.
+Part = tuple[DataFrame, Sequence[Column]]
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name; a missing column is null.
@@ -16,6 +19,27 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def side_by_side(keys: Sequence[str], *parts: Part) -> DataFrame:
+    """Group each part by ``keys``, text or numbers, and give each key one row with all results.
+
+    The first part decides which keys there are. Prefer this to :func:`stack` for aggregates of
+    text: Spark computes those on sorted rows, and would carry every part's columns through the
+    sort of all the others. The parts come out unique and partitioned alike, so joining them takes
+    no shuffle and has no hot key, and Spark skips a part whose columns go unused.
+    """
+    first = parts[0][0]
+    # A null-safe join would shuffle again, so each key becomes two columns without nulls.
+    filled = {}
+    for key in keys:
+        filled[f"_{key}"] = F.coalesce(key, F.lit(0).cast(first.schema[key].dataType))
+        filled[f"_has_{key}"] = F.isnotnull(key)
+    grouping = [column.alias(name) for name, column in filled.items()]
+    grouped = [rows.groupBy(*grouping).agg(*aggregates) for rows, aggregates in parts]
+    joined = reduce(lambda left, right: left.join(right, list(filled), "left"), grouped)
+    restored = [F.when(F.col(f"_has_{key}"), F.col(f"_{key}")).alias(key) for key in keys]
+    return joined.select(*restored, "*").drop(*filled)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

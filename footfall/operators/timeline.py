@@ -136,4 +136,6 @@ def asof_join(
     timeline = stack(left.withColumn("_position", position), candidates)
     hour = period_number(F.col("_position"), HOUR)
     matched = _scan(timeline, keys, ["_position"], hour, F.min, {"match": F.col("match")})
-    return matched.where(F.col(moment).isNotNull()).drop("_position")
+    found = F.col("match")
+    match = F.when(found.isNotNull(), F.struct(*[found[name].alias(name) for name in payload]))
+    return matched.where(F.col(moment).isNotNull()).select(*left.columns, match.alias("match"))

@@ -98,7 +98,11 @@ def update_marts(
     The history is read once, for the arrival's visitors. If the marts lack more than this
     arrival, or were never filled, they are refreshed in full instead.
     """
-    if not _lacks_only(store, events, arrival):
+    is_filled = all(store.current(mart) for mart in STORED_TABLES)
+    if is_filled:
+        # A stream's batch would be read and flattened anew for each of the three uses below.
+        arrival = materialize(arrival.select(VISITOR, DATE))
+    if not (is_filled and _lacks_only(store, events, arrival)):
         refresh_marts(events, store, strict, report)
         return
 
@@ -126,8 +130,6 @@ def update_marts(
 
 def _lacks_only(store: MartStore, events: DataFrame, arrival: DataFrame) -> bool:
     """Whether the marts that count every event account for all of them but the arrival."""
-    if not all(store.current(mart) for mart in STORED_TABLES):
-        return False
     profiles = stack(store.read(DIM_VISITOR_PROFILE), store.read(REFUSED_PROFILES))
     counters = (profiles, store.read(DIM_SESSIONS), store.read(FACT_DAILY_EVENTS))
     earlier_events = overall(events, F.count("*")) - overall(arrival, F.count("*"))

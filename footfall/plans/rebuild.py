@@ -30,10 +30,9 @@ def rebuild_all(
     spark = curated.spark
     require_apart(spark, raw_root, store.location)
     with stage("flatten exports", report):
-        flatten_exports(spark, raw_root, curated.folder, session_param)
+        events = flatten_exports(spark, raw_root, curated.folder, session_param)
     with stage("register curated table", report):
         curated.register()
-    events = spark.table(curated.table)
     refresh_marts(events, store, strict, report)
     curated_totals = control_row(events, "curated", F.count("*"), measures.revenue())
     return curated_totals.unionByName(control_totals(store))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import RAW_REVENUE, VISITOR
 from footfall.functions.numbers import money, ratio, total
-from footfall.functions.params import INTEGER, event_param, param_keys
+from footfall.functions.params import INTEGER, event_param, has_repeated_key, param_keys
 from footfall.functions.times import parse_compact_date
 from footfall.operators.relational import null_safe_join
 from footfall.sources import dataset, scratch
@@ -48,13 +48,13 @@ def event_param_catalog(raw: DataFrame) -> DataFrame:
 
 def raw_quality_report(raw: DataFrame) -> DataFrame:
     """Per date, the rows with each fault that flattening hides or that distorts the marts."""
-    keys, revenue = F.array_compact(param_keys()), F.col(RAW_REVENUE)
+    revenue = F.col(RAW_REVENUE)
     no_session = event_param("session_id", INTEGER).isNull()
     faults = {
         "no_visitor": F.coalesce(VISITOR, F.lit("")) == "",
         "no_timestamp": F.col("event_timestamp").isNull(),
         "no_params": F.coalesce(F.array_size("event_params"), F.lit(0)) == 0,
-        "repeated_key": F.array_size(keys) > F.array_size(F.array_distinct(keys)),
+        "repeated_key": has_repeated_key(),
         "no_session": no_session,
         "session_under_other_key": no_session & event_param("ga_session_id", INTEGER).isNotNull(),
         "negative_revenue": revenue < 0,

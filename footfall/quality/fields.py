@@ -1,66 +1,84 @@
 """Which fields the exports have, in which layouts, and how well each is filled."""
 
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from footfall.functions.numbers import total
-from footfall.operators.relational import summary_rows
+from footfall.operators.relational import stack, summary_rows
+from footfall.sources import dataset
 from footfall.sources.raw import discover_raw, register_raw
 
-Path = tuple[str, ...]
 
+class _Leaf(NamedTuple):
+    """A field without parts: its ``value`` in ``rows``, which inside a list are its entries."""
 
-def leaf_fields(data_type: DataType, path: Path = ()) -> Iterator[tuple[Path, DataType]]:
-    """Every leaf of a nested type with the names that lead to it. A list adds no name."""
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            yield from leaf_fields(field.dataType, (*path, field.name))
-    elif isinstance(data_type, ArrayType):
-        yield from leaf_fields(data_type.elementType, path)
-    else:
-        yield path, data_type
+    path: tuple[str, ...]
+    data_type: DataType
+    rows: DataFrame
+    value: Column
 
 
 def catalog_raw_exports(
-    spark: SparkSession, root: str, table: str, layouts: Mapping[str, str]
+    spark: SparkSession,
+    root: str | Sequence[str],
+    name: str,
+    layouts: Mapping[str, str],
+    ignored: Sequence[str] = (),
 ) -> DataFrame:
-    """Make the exports under ``root`` queryable as ``table``, and return their field catalog.
+    """Make the exports under ``root`` queryable as ``name``, and return their field catalog.
 
-    ``layouts`` names folders under the root whose fields are to be told apart.
+    ``layouts`` names the folders whose fields are to be told apart. ``ignored`` columns are left
+    out of both the table and the catalog.
     """
-    schemas = {name: discover_raw(spark, f"{root}/{path}").schema for name, path in layouts.items()}
-    return field_catalog(register_raw(spark, root, table), schemas)
+    samples = {layout: discover_raw(spark, folder) for layout, folder in layouts.items()}
+    return field_catalog(register_raw(spark, root, name, ignored), samples)
 
 
-def field_catalog(exports: DataFrame, layouts: Mapping[str, StructType]) -> DataFrame:
-    """One row per leaf field of ``exports``, counted in a single pass.
+def field_catalog(exports: DataFrame, layouts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per leaf field of ``exports``. Each column is read once.
 
     ``filled`` is the field's non-null values, one per entry inside a list. Each of ``layouts``
     gives a column ``in_<name>`` that tells whether that layout has the field.
     """
-    known = {name: dict(leaf_fields(schema)) for name, schema in layouts.items()}
-
-    def describe(path: Path, leaf: DataType) -> dict:
-        top = exports.schema[path[0]]
-        return {
-            "field_path": ".".join(path),
-            "data_type": leaf.simpleString(),
-            **{f"in_{name}": path in paths for name, paths in known.items()},
-            "filled": total(_filled(F.col(f"`{top.name}`"), top.dataType, path[1:])),
-        }
-
-    return summary_rows(exports, [describe(*field) for field in leaf_fields(exports.schema)])
-
-
-def _filled(value: Column, data_type: DataType, path: Path) -> Column:
-    """How many non-null leaves ``value`` holds at ``path``."""
-    if isinstance(data_type, StructType):
-        return _filled(value[path[0]], data_type[path[0]].dataType, path[1:])
-    if isinstance(data_type, ArrayType):
-        inner = data_type.elementType
-        entries = F.aggregate(value, F.lit(0), lambda n, entry: n + _filled(entry, inner, path))
-        return F.coalesce(entries, F.lit(0))
-    return value.isNotNull().cast("int")
+    known = {name: {leaf.path for leaf in _leaves(rows)} for name, rows in layouts.items()}
+    summaries = defaultdict(list)
+    for leaf in _leaves(exports):
+        summaries[leaf.rows].append(
+            {
+                "field_path": ".".join(leaf.path),
+                "data_type": leaf.data_type.simpleString(),
+                **{f"in_{name}": leaf.path in paths for name, paths in known.items()},
+                "filled": F.count(leaf.value),
+            }
+        )
+    return stack(*[summary_rows(rows, described) for rows, described in summaries.items()])
+
+
+def _leaves(exports: DataFrame) -> Iterator[_Leaf]:
+    """Every leaf of a nested table with the names that lead to it. A list adds no name."""
+
+    def below(path: tuple, data_type: DataType, rows: DataFrame, value: Column) -> Iterator[_Leaf]:
+        if isinstance(data_type, StructType):
+            for field in data_type:
+                yield from below((*path, field.name), field.dataType, rows, value[field.name])
+        elif isinstance(data_type, ArrayType):
+            entries = rows.select(F.explode(value).alias("entry"))
+            yield from below(path, data_type.elementType, entries, F.col("entry"))
+        else:
+            yield _Leaf(path, data_type, rows, value)
+
+    return below((), exports.schema, exports.select(F.struct("*").alias("row")), F.col("row"))
+
+
+def query_catalog_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the raw events and the arrivals ``raw_exports``, and list the fields of both layouts."""
+    layouts = {
+        "old": dataset.path(data_dir, "raw_events"),
+        "new": dataset.path(data_dir, "raw_arrivals"),
+    }
+    delivery = ("file_path", "arrived_at")
+    return catalog_raw_exports(spark, list(layouts.values()), "raw_exports", layouts, delivery)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.events import VISITOR, has, is_sale
 from footfall.functions.numbers import ratio, total
-from footfall.marts.profile import day_part, segment_labels
+from footfall.marts.profile import segment_labels, visitor_days
 from footfall.operators.relational import overall, stack
 from footfall.operators.sessions import sessions
 from footfall.sources import dataset
@@ -63,7 +63,7 @@ def return_curve(events: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(VISITOR).orderBy("event_date")
     watched_until = F.coalesce("next_date", overall(dated, F.max("event_date")))
     waits = (
-        day_part(dated)
+        visitor_days(dated)
         .withColumn("next_date", F.lead("event_date").over(in_order))
         .withColumn("day_no", F.row_number().over(in_order))
         .where(F.col("day_no") == 1)

@@ -62,7 +62,7 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     steps = stack(onward, winning).select("source", "target", weight)
 
     def visits_to(state: Column | str) -> Column:
-        return total(F.when(F.col("target") == state, F.col("weight")))
+        return total(F.when(F.col("target") == state, F.col("visits")))
 
     losses = materialize(
         expected_visits(steps)

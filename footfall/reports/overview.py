@@ -1,5 +1,7 @@
 """Headline figures by day, channel, place and technology."""
 
+from itertools import compress, product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from footfall.functions import measures
 from footfall.functions.events import CHANNEL, SESSION_KEY, VISITOR, has, moment
 from footfall.functions.numbers import ratio, total
 from footfall.functions.times import HOUR, period_start
+from footfall.operators.distincts import members_per_level
 from footfall.operators.relational import stack
 from footfall.operators.sessions import sessions
 from footfall.operators.timeline import running_sum
@@ -111,20 +114,14 @@ def geo_rollup(events: DataFrame) -> DataFrame:
     stays = events.groupBy(*PLACES, *SESSION_KEY).agg(
         F.count("*").alias("events"), measures.revenue().alias("revenue")
     )
-    level = F.explode(F.sequence(F.lit(0), F.lit(len(PLACES))))
-    shown = {
-        place: F.when(F.col("geo_level") > depth, F.col(place)) for depth, place in enumerate(PLACES)
-    }
+    levels = [PLACES[:depth] for depth in range(len(PLACES) + 1)]
     return (
-        stays.withColumn("geo_level", level)
-        .withColumns(shown)
-        .groupBy("geo_level", *PLACES, VISITOR)
-        .agg(*_totals("events", "revenue"), F.count_distinct("session_id").alias("session_ids"))
-        .groupBy("geo_level", *PLACES)
+        members_per_level(stays, levels, SESSION_KEY, ["events", "revenue"])
+        .groupBy(F.col("level").alias("geo_level"), *PLACES)
         .agg(
             *_totals("events"),
-            F.count(VISITOR).alias("visitors"),
-            total(F.when(has(VISITOR), F.col("session_ids"))).alias("sessions"),
+            F.count_distinct(VISITOR).alias("visitors"),
+            F.count_if(has(*SESSION_KEY)).alias("sessions"),
             total("revenue").cast("double").alias("revenue_usd"),
         )
     )
@@ -136,17 +133,18 @@ def technology_cube(events: DataFrame) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1, in that order, for the columns left out, which tells a
     rolled-up null from a null in the data.
     """
-    return (
+    outcomes = ("sessions", "bounces", "conversions")
+    setups = (
         sessions(events, attributes=TECHNOLOGY)
         .groupBy(*TECHNOLOGY, VISITOR)
         .agg(*_outcome_counts())
-        .cube(*TECHNOLOGY)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *_totals("sessions", "bounces", "conversions"),
-            F.count_distinct(VISITOR).alias("visitors"),
-        )
-        .select("rolled_up", *TECHNOLOGY, "sessions", "bounces", "conversions", "visitors")
+    )
+    choices = product([True, False], repeat=len(TECHNOLOGY))
+    subsets = [list(compress(TECHNOLOGY, is_kept)) for is_kept in choices]
+    return (
+        members_per_level(setups, subsets, [VISITOR], outcomes)
+        .groupBy(F.col("level").alias("rolled_up"), *TECHNOLOGY)
+        .agg(*_totals(*outcomes), F.count("*").alias("visitors"))
     )
 
 

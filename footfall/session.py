@@ -7,20 +7,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Settings that are fixed when the application starts.
+STARTUP_SETTINGS = {
+    # A refresh generates more classes than the default cache holds, so each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that give way to the cluster's defaults and to ``spark-submit --conf``.
+QUERY_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task with few dates writes their files side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A day has more than the default 128 groups, beyond which sketches are built from sorted rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No event is ever too late, so stream state is never evicted and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A refresh generates more classes than the default cache holds, so each batch would recompile.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -33,4 +42,10 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    settings = settings or {}
+    spark = builder.config(map={**STARTUP_SETTINGS, **settings}).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in QUERY_SETTINGS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -67,7 +67,8 @@ class CuratedTable:
 
     def replace(self, events: DataFrame) -> None:
         """Make ``events`` the whole table; dates that no longer occur disappear."""
-        partitions.replace_all(events, self.folder, DATE)
+        gather = partitions.is_worth_gathering(events, DATE)
+        partitions.replace_all(events, self.folder, DATE, gather)
 
     def append(self, events: DataFrame) -> None:
         partitions.append(events, self.folder, DATE)

@@ -28,11 +28,6 @@ class Location:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """The bytes of all files at or below this location."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
-
     def holds(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""
         return f"{other.uri()}/".startswith(f"{self.uri().rstrip('/')}/")

@@ -5,9 +5,15 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import total
 from footfall.schemas import column_names, no_rows
 from footfall.sources.files import Location
 
+# About how many events fill a file of a good size.
+ROWS_PER_FILE = 1_000_000
+# Saving the shuffle of a whole load is worth this many times the files that it would leave.
+TOLERATED_FILES = 4
+
 
 def read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The table's rows in the column order of ``schema``; none if it was never written."""
@@ -16,23 +22,46 @@ def read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*column_names(schema))
 
 
-def replace_all(rows: DataFrame, folder: str, partition: str) -> None:
-    """Make ``rows`` the whole table. A folder that holds anything else is refused."""
+def replace_all(rows: DataFrame, folder: str, partition: str, gather: bool = True) -> None:
+    """Make ``rows`` the whole table. A folder that holds anything else is refused.
+
+    Without ``gather`` nothing is shuffled, and every task writes a file for each partition it has.
+    """
     names = Location(rows.sparkSession, folder).names()
     if foreign := [name for name in names if not name.startswith(f"{partition}=")]:
         raise ValueError(f"{folder} is not a table stored by {partition}: it holds {foreign[0]}")
-    _writer(rows, partition).option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
+    writer = _writer(rows, partition, gather).option("partitionOverwriteMode", "static")
+    writer.parquet(folder, "overwrite")
 
 
 def replace_some(rows: DataFrame, folder: str, partition: str) -> None:
     """Replace the partitions that occur in ``rows`` and leave the others untouched."""
-    _writer(rows, partition).option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
+    writer = _writer(rows, partition).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, "overwrite")
 
 
 def append(rows: DataFrame, folder: str, partition: str) -> None:
     _writer(rows, partition).parquet(folder, "append")
 
 
+def is_worth_gathering(rows: DataFrame, partition: str) -> bool:
+    """Whether ``rows`` should be shuffled by partition before they are written.
+
+    Exports mostly come date by date, and then a shuffle moves every row to save few files. It pays
+    if each task holds a little of many dates, and costs next to nothing for a small load. Finding
+    out computes the partition column once, so ask only about rows that come straight from files.
+    """
+    files, partitions, count = (
+        rows.groupBy(F.spark_partition_id(), partition)
+        .count()
+        .groupBy(partition)
+        .agg(F.count("*").alias("files"), F.sum("count").alias("count"))
+        .agg(total("files"), F.count("*"), total("count"))
+        .first()
+    )
+    return count < ROWS_PER_FILE or files > TOLERATED_FILES * (partitions + count / ROWS_PER_FILE)
+
+
 def touched(rows: DataFrame, partition: Column | str) -> list:
     """The partition values in ``rows``: one per folder, however many rows there are."""
     return [row[0] for row in rows.select(partition).distinct().collect()]
@@ -45,7 +74,8 @@ def is_among(partition: str, values: Collection) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
-def _writer(rows: DataFrame, partition: str) -> DataFrameWriter:
-    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    balanced = rows.hint("rebalance", partition)
-    return balanced.write.partitionBy(partition).option("compression", "snappy")
+def _writer(rows: DataFrame, partition: str, gather: bool = True) -> DataFrameWriter:
+    if gather:
+        # Rebalancing puts a small partition into one file and splits a large one over many tasks.
+        rows = rows.hint("rebalance", partition)
+    return rows.write.partitionBy(partition).option("compression", "snappy")

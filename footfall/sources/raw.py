@@ -32,10 +32,19 @@ def discover_raw(spark: SparkSession, root: str | Sequence[str]) -> DataFrame:
     return spark.read.options(mergeSchema="true", **_EXPORT_FILES).parquet(*_as_list(root))
 
 
-def register_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Make the exports queryable in place as ``table``, with their common schema."""
-    catalog.register_folder(spark, table, root, discover_raw(spark, root).schema, **_EXPORT_FILES)
-    return spark.table(table)
+def register_raw(
+    spark: SparkSession, root: str | Sequence[str], name: str, ignored: Sequence[str] = ()
+) -> DataFrame:
+    """Make the exports queryable in place as ``name``, with their common schema.
+
+    A table has a single folder, so several roots become a view that lasts for the session.
+    """
+    exports = discover_raw(spark, root).drop(*ignored)
+    if isinstance(root, str):
+        catalog.register_folder(spark, name, root, exports.schema, **_EXPORT_FILES)
+    else:
+        exports.createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def stream_files(

@@ -43,16 +43,15 @@ def new_namespace(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and return them without their lineage.
 
-    A written table survives lost executors, and it tells the planner its true size, so it is
-    broadcast exactly when it is under ``spark.sql.autoBroadcastJoinThreshold``.
+    Unlike a cached table, a written one survives lost executors. Unlike a checkpoint, it tells
+    the planner its size and lets later steps read single columns.
     """
-    return _store(rows)[0]
-
-
-def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, and also return the bytes written."""
-    stored, folder = _store(rows)
-    return stored, folder.size()
+    spark = rows.sparkSession
+    folder = new_folder(spark, "rows")
+    if (written := _written.get()) is not None:
+        written.append(Location(spark, folder))
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
@@ -62,15 +61,6 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, stored.agg(*named).first()
 
 
-def _store(rows: DataFrame) -> tuple[DataFrame, Location]:
-    spark = rows.sparkSession
-    folder = Location(spark, new_folder(spark, "rows"))
-    if (written := _written.get()) is not None:
-        written.append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path), folder
-
-
 @contextmanager
 def cleaned_up() -> Iterator[None]:
     """At the end of the block, remove the tables that :func:`materialize` wrote within it.

@@ -2,20 +2,22 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.concurrency import together
 from footfall.plans.curate import flatten_exports
 from footfall.plans.merge import merge_arrivals
 from footfall.quality.exports import drop_repeated_events
-from footfall.quality.fields import catalog_raw_exports
+from footfall.quality.fields import catalog_raw_exports, query_catalog_raw_exports
 from footfall.schemas import RAW_SCHEMA
-from footfall.sources import scratch
+from footfall.sources import dataset, partitions, scratch
 from footfall.sources.curated import VIEW_COLUMNS
 from footfall.sources.files import Location
-from tests.builders import at, by_key, data_files, event, frame, param, raw_event, write_file
+from tests.builders import at, bag, by_key, data_files, event, frame, param, raw_event, write_file
 
 NEW_LAYOUT = RAW_SCHEMA.replace("int_value: bigint", "double_value: double, int_value: bigint")
 NEW_LAYOUT += ", privacy_info struct<analytics_storage: string>"
@@ -51,6 +53,19 @@ def test_flatten_refuses_a_target_that_holds_other_data(spark, tmp_path, target)
     assert data_files(tmp_path) == before
 
 
+@pytest.mark.parametrize("days_per_task, files", [(2, 40), (20, 20)])
+def test_a_load_is_shuffled_only_if_its_dates_are_scattered(
+    spark, curated, monkeypatch, days_per_task, files
+):
+    monkeypatch.setattr(partitions, "ROWS_PER_FILE", 100)
+    day = (F.spark_partition_id() + F.col("id") % days_per_task) % 20
+    dated = F.date_add(F.lit(at().date()), day.cast("int")).alias("event_date")
+    events = spark.range(400, numPartitions=20).select(dated, F.col("id").alias("session_id"))
+    curated.replace(events)
+    assert len(data_files(curated.folder)) == files
+    assert bag(curated.read().select("session_id")) == {(n,): 1 for n in range(400)}
+
+
 def test_registration_follows_the_folder_and_the_view_follows_the_table(spark, curated):
     def dates(name):
         return {row.event_date for row in spark.table(name).select("event_date").collect()}
@@ -107,7 +122,8 @@ def test_the_field_catalog_covers_every_layout(spark, tmp_path):
     consent = {"analytics_storage": "Yes"}
     newer = [raw_event(event_params=priced, privacy_info=consent)] * 2
     write_file(tmp_path / "deep/er/b.parquet", newer, NEW_LAYOUT)
-    table, layouts = f"{scratch.new_namespace(spark)}.exports", {"old": "old", "new": "deep"}
+    table = f"{scratch.new_namespace(spark)}.exports"
+    layouts = {"old": str(tmp_path / "old"), "new": str(tmp_path / "deep")}
 
     fields = catalog_raw_exports(spark, str(tmp_path), table, layouts).collect()
 
@@ -124,6 +140,34 @@ def test_the_field_catalog_covers_every_layout(spark, tmp_path):
     }
 
 
+def filled_leaves(values: pa.ChunkedArray, path: str) -> dict[str, int]:
+    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    if pa.types.is_list(values.type):
+        return filled_leaves(values.flatten(), path)
+    if not pa.types.is_struct(values.type):
+        return {path: len(values) - values.null_count}
+    children = zip(values.type, values.flatten())
+    found = [filled_leaves(child, f"{path}.{field.name}") for field, child in children]
+    return {leaf: count for leaves in found for leaf, count in leaves.items()}
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "sample_dir", "empty_dir"])
+def test_the_field_catalog_matches_a_count_with_arrow(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    old, new = {}, {}
+    for leaves, name in ((old, "raw_events"), (new, "raw_arrivals")):
+        table = pq.read_table(dataset.path(data_dir, name))
+        for column in set(table.column_names) - {"file_path", "arrived_at"}:
+            leaves.update(filled_leaves(table[column], column))
+
+    found = query_catalog_raw_exports(spark, data_dir).drop("data_type").collect()
+
+    assert sorted(found) == sorted(
+        (path, path in old, path in new, old.get(path, 0) + new.get(path, 0))
+        for path in old.keys() | new.keys()
+    )
+
+
 def test_only_exact_repeats_are_dropped(spark, tmp_path):
     a, b = param("a"), param("b")
     different = [raw_event(event_params=params, usd=2.5) for params in (None, [], [a, b], [b, a])]

@@ -8,7 +8,6 @@ from random import Random
 import numpy as np
 import pytest
 
-from footfall.operators import graphs
 from footfall.operators.chains import expected_visits
 from footfall.operators.graphs import STEPS_PER_WRITE
 from footfall.reports.identity import identity_stitching
@@ -25,17 +24,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(params=["in a task", "by shuffles"])
-def either_way(request, monkeypatch):
-    if request.param == "by shuffles":
-        monkeypatch.setattr(graphs, "SMALL_GRAPH_BYTES", -1)
-
-
 def click(source, target):
     return event(page_referrer=source, page_location=target)
 
 
-def test_importance_is_the_long_run_share_of_the_walk(spark, data_dir, either_way):
+def test_importance_is_the_long_run_share_of_the_walk(spark, data_dir):
     views = [
         [url and re.split("[?#]", url)[0] for url in (row["page_referrer"], row["page_location"])]
         for row in records(dataset.events(spark, data_dir))
@@ -58,13 +51,13 @@ def test_importance_is_the_long_run_share_of_the_walk(spark, data_dir, either_wa
     assert np.abs([found[page]["importance"] for page in index] - shares).sum() < 1e-9
 
 
-def test_pages_without_clicks_are_equally_important(spark, either_way):
+def test_pages_without_clicks_are_equally_important(spark):
     views = [click(None, "a"), click("b", "b"), click("outside", "c")]
     found = records(page_importance(frame(spark, views)))
     assert [row["importance"] for row in found] == pytest.approx([1 / 3] * 3)
 
 
-def test_depth_follows_a_long_route_in_its_direction(spark, either_way):
+def test_depth_follows_a_long_route_in_its_direction(spark):
     pages = [f"p{n}" for n in range(2 * STEPS_PER_WRITE + 2)]
     views = [click(None, "p0"), *[click(a, b) for a, b in pairwise(pages)]]
     views += [click(None, "upstream"), click("upstream", "p0?x"), click("p5#y", "p1")]
@@ -73,7 +66,7 @@ def test_depth_follows_a_long_route_in_its_direction(spark, either_way):
     assert {page: row["depth"] for page, row in found.items()} == expected
 
 
-def test_a_start_page_that_nobody_viewed_reaches_nothing(spark, either_way):
+def test_a_start_page_that_nobody_viewed_reaches_nothing(spark):
     assert click_depth(frame(spark, [click("home", "a")]), "home").collect() == [("a", None, 1)]
 
 
@@ -148,12 +141,16 @@ def test_without_a_win_no_channel_gets_credit(spark):
     }
 
 
-@pytest.mark.parametrize("dense_states", [0, 3])
-def test_both_ways_of_solving_a_chain_agree(spark, dense_states):
-    steps = [("a", "a", 0.5), ("a", "b", 0.25), ("b", "a", 0.4), ("b", "end", 0.5)]
+def visits_from_a(spark, steps):
     rows = [dict(zip(("source", "target", "weight"), step)) for step in steps]
     moves = frame(spark, rows, "source string, target string, weight double")
-    visits = expected_visits(moves, dense_states).where("source = 'a'").collect()
-    assert {row.target: row.weight for row in visits} == pytest.approx(
-        {"a": 2.5, "b": 0.625, "end": 0.3125}
-    )
+    return dict(expected_visits(moves).where("source = 'a'").drop("source").collect())
+
+
+def test_expected_visits_include_the_start_and_every_return(spark):
+    steps = [("a", "a", 0.5), ("a", "b", 0.25), ("b", "a", 0.4), ("b", "end", 0.5)]
+    assert visits_from_a(spark, steps) == pytest.approx({"a": 2.5, "b": 0.625, "end": 0.3125})
+
+
+def test_a_walk_that_rarely_ends_is_followed_to_its_end(spark):
+    assert visits_from_a(spark, [("a", "a", 0.999)]) == pytest.approx({"a": 1000}, rel=1e-9)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from footfall.marts.daily import fact_page_performance
+from footfall.marts.daily import fact_daily_events, fact_page_performance
 from footfall.marts.profile import dim_visitor_profile
 from footfall.operators.flatten import flatten
 from footfall.operators.sessions import converted_sessions
@@ -29,12 +29,24 @@ def test_flatten_is_one_generated_stage(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize("build", [*BUILDERS.values(), dim_visitor_profile])
-def test_marts_only_aggregate(spark, sample_dir, plan_of, build):
+def test_marts_shuffle_only_partial_aggregates(spark, sample_dir, no_broadcasts, plan_of, build):
     plan = plan_of(build(dataset.events(spark, sample_dir)))
-    assert not re.search("Join|Cartesian|Window|Python|collect_|ObjectHashAggregate", plan)
+    shuffled = re.findall(r"- Exchange \(\d+\)\n.*?- (\w+)", plan)
+    assert shuffled and set(shuffled) <= {"HashAggregate", "SortAggregate"}
+    assert not re.search("NestedLoop|Cartesian|Window|Python|collect_|ObjectHashAggregate", plan)
     assert "page_referrer" not in plan
 
 
+@pytest.mark.parametrize("build", [fact_daily_events, fact_page_performance])
+def test_a_daily_mart_reads_the_events_once(spark, sample_dir, plan_of, build):
+    assert plan_of(build(dataset.events(spark, sample_dir))).count("ReadSchema") == 1
+
+
+def test_unused_parts_of_the_profile_are_not_built(spark, sample_dir, plan_of):
+    plan = plan_of(dim_visitor_profile(dataset.events(spark, sample_dir)).select("bounce_rate"))
+    assert plan.count("ReadSchema") == 1
+
+
 def test_the_page_view_filter_reaches_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(fact_page_performance(dataset.events(spark, sample_dir)))
     assert "EqualTo(event_name,page_view)" in plan

@@ -46,6 +46,9 @@ SIZE_DEPENDENT = [
     "stream_checkout_completion",
 ]
 
+# Jobs that return a row for each column, with or without events.
+ABOUT_COLUMNS = {"create_marts", "catalog_raw_exports"}
+
 
 def check(spark, name, data_dir):
     statement = read_sql(f"{PACKAGES[name]}/{name}")
@@ -74,6 +77,6 @@ def test_without_rows(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - {"create_marts"}))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - ABOUT_COLUMNS))
 def test_queries_beyond_sql_return_nothing_without_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
