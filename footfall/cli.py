@@ -52,6 +52,11 @@ OPTIONS = {
     },
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "--every": {"help": "keep running, and look for files at this interval, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "cut a backlog into batches of this many files"},
+    "--start-over": {
+        "action": "store_true",
+        "help": "with a new progress folder, replace the curated table instead of adding to it",
+    },
     "--strict": {"action": "store_true", "help": "fail if any visitor profile is refused"},
     "--daily-by-date": {"action": "store_true", "help": "store the daily marts by date"},
     "--session-param": {"default": "session_id", "help": "event parameter that holds the session"},
@@ -68,6 +73,10 @@ def _store(spark: SparkSession, args: Namespace) -> MartStore:
     return MartStore(spark, args.marts, args.marts_namespace, args.daily_by_date)
 
 
+def _intake(args: Namespace) -> ingest.Intake:
+    return ingest.Intake(args.session_param, args.files_per_batch, args.start_over)
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the curated table and all five marts from the full raw history."""
     curated, store = _curated(spark, args), _store(spark, args)
@@ -144,14 +153,14 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append new export files to the curated table, each once."""
     run = StreamRun(args.progress, args.every)
-    ingest.ingest_new_files(args.raw, _curated(spark, args), run, args.session_param)
+    ingest.ingest_new_files(args.raw, _curated(spark, args), run, _intake(args))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Append new export files, and keep all five marts current."""
     curated, store = _curated(spark, args), _store(spark, args)
     run = StreamRun(args.progress, args.every)
-    ingest.refresh_on_arrival(args.raw, curated, store, run, args.strict, args.session_param)
+    ingest.refresh_on_arrival(args.raw, curated, store, run, _intake(args), args.strict)
 
 
 def _triggers(spark: SparkSession, args: Namespace) -> None:
@@ -179,6 +188,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 _EXPORTS = ("--raw", "--session-param")
 _TABLES = ("--curated", "--marts", "--daily-by-date")
 _STREAM = ("--progress", "--every")
+_INTAKE = (*_EXPORTS, *_STREAM, "--files-per-batch", "--start-over")
 
 COMMANDS = {
     "rebuild": (_rebuild, *_EXPORTS, *_TABLES, "--strict"),
@@ -192,8 +202,8 @@ COMMANDS = {
     "drop": (_drop, *_TABLES),
     "superseded": (_superseded, "--marts"),
     "merge": (_merge, *_EXPORTS, *_TABLES, "--strict"),
-    "ingest": (_ingest, *_EXPORTS, "--curated", *_STREAM),
-    "watch": (_watch, *_EXPORTS, *_TABLES, *_STREAM, "--strict"),
+    "ingest": (_ingest, *_INTAKE, "--curated"),
+    "watch": (_watch, *_INTAKE, *_TABLES, "--strict"),
     "triggers": (_triggers, "--notices", "--target", *_STREAM, "--sender", "--bucket"),
     "live": (_live, *_EXPORTS, "--target", *_STREAM),
     "query": (_query, "--data", "--out"),

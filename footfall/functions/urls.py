@@ -18,19 +18,20 @@ def without_query(url: Column | str) -> Column:
 
 def clean_host(host: Column | str) -> Column:
     """The host without port and one leading ``www.``, A to Z in lower case; null if empty."""
-    return _lowered(F.regexp_extract(host, rf"\A{_WWW}([^:]*)", 1))
+    return _lowered_part(host, rf"\A{_WWW}([^:]*)")
 
 
 def url_host(url: Column | str) -> Column:
     """The cleaned host after the first ``://``; null if there is none."""
-    return _lowered(F.regexp_extract(url, f"://{_WWW}([^/?#:]*)", 1))
+    return _lowered_part(url, f"://{_WWW}([^/?#:]*)")
 
 
-def _lowered(host: Column) -> Column:
+def _lowered_part(text: Column | str, pattern: str) -> Column:
     """Only A to Z may change. For plain ASCII, ``lower`` does that many times faster."""
-    letter_by_letter = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    is_ascii = F.octet_length(host) == F.length(host)
-    return F.when(~is_ascii, letter_by_letter).when(host != "", F.lower(host))
+    part = F.regexp_extract(text, pattern, 1)
+    letter_by_letter = F.translate(part, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.nullif(F.when(is_ascii, F.lower(part)).otherwise(letter_by_letter), F.lit(""))
 
 
 def site_section(url: Column | str) -> Column:

@@ -113,6 +113,10 @@ class MartStore:
                 return Version(mart, folder)
         return None
 
+    def holds(self, marts: Iterable[Mart]) -> bool:
+        """Whether each of the marts has been published at some time."""
+        return all(self.current(mart) for mart in marts)
+
     def superseded(self, mart: Mart) -> list[str]:
         """The folders older than the current version, for a retention policy to expire."""
         current = self.current(mart)

@@ -34,7 +34,9 @@ def learn_and_score(
     if seen["least"] == seen["greatest"]:
         return scored.withColumn("score", F.lit(float(seen["least"] or 0)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     learner = LogisticRegression(
         labelCol=label, weightCol="count", regParam=RIDGE_PENALTY, standardization=False
     )

@@ -64,7 +64,8 @@ def _site_forecast(history: DataFrame, last_day: Column) -> DataFrame:
         stack(history, calendar)
         .groupBy("event_date")
         .agg(total("visitors").alias("visitors"))
-        .withColumns({"ago": F.datediff(last_day, "event_date"), "weekday": F.weekday("event_date")})
+        .withColumn("ago", F.datediff(last_day, "event_date"))
+        .withColumn("weekday", F.weekday("event_date"))
         .where(F.col("ago") < PATTERN_DAYS)
         .withColumn("usual", F.median("visitors").over(Window.partitionBy("weekday")))
     )

@@ -5,7 +5,7 @@ plus a little of its popularity. Affinities come from products that someone disc
 the other, so their number grows with the views and not with the square of a visitor's views.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import VISITOR, has, is_named, moment, page
@@ -24,6 +24,9 @@ SHRINKAGE = 20
 NOISE_FLOOR = 0.005
 POPULARITY_WEIGHT = 0.5
 
+# Scores are added up as whole points, so that the order of the rows cannot change a ranking.
+_POINTS = 10**12
+
 
 def product_recommendations(events: DataFrame, count: int = 10) -> DataFrame:
     """The best ``count`` products that others viewed before the holdout and the visitor did not."""
@@ -46,7 +49,7 @@ def product_recommendations(events: DataFrame, count: int = 10) -> DataFrame:
     if offers.is_small:
         # No visitor gets an offer twice, so all of theirs fit one task, and none is shuffled.
         cues = cues.repartition(VISITOR)
-    score = F.round(total("affinity") + POPULARITY_WEIGHT * F.max("share"), 12)
+    score = (total("affinity") + F.max("popularity")) / _POINTS
     candidates = (
         offers.join(cues)
         .groupBy(VISITOR, "number")
@@ -71,14 +74,14 @@ def _offers(products: DataFrame, affinities: DataFrame, count: int) -> DataFrame
 
 
 def _popularity(viewed: DataFrame) -> DataFrame:
-    """Each product's ``share`` of all viewers, and its ``number`` in that ranking."""
+    """Each product's ``popularity``, by its share of all viewers, and its ``number`` in that."""
     products = viewed.groupBy("page").agg(
         (-F.count("*")).alias("obscurity"),
         F.pmod(F.hash("page"), F.lit(256)).alias("lot"),
     )
     ranked = numbered(products, coarse=["obscurity", "lot"], fine=["page"])
     share = ratio(-F.col("obscurity"), overall(viewed, F.count("*")))
-    return ranked.select("page", "number", share.alias("share"))
+    return ranked.select("page", "number", _points(POPULARITY_WEIGHT * share).alias("popularity"))
 
 
 def _affinities(viewed: DataFrame) -> DataFrame:
@@ -99,11 +102,15 @@ def _affinities(viewed: DataFrame) -> DataFrame:
     affinity = ratio("count", F.col("observations") + SHRINKAGE) - NOISE_FLOOR
     return (
         pairs.join(observed, "source")
-        .select("source", "page", affinity.alias("affinity"))
+        .select("source", "page", _points(affinity).alias("affinity"))
         .where(F.col("affinity") > 0)
     )
 
 
+def _points(share: Column) -> Column:
+    return F.floor(share * _POINTS)
+
+
 def query_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten product pages for each visitor who viewed a product before the last 14 days."""
     return product_recommendations(dataset.events(spark, data_dir))

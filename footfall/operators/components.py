@@ -5,37 +5,42 @@ collapses in a logarithmic number of passes. Neighbours are aggregated, never li
 links are salted. Each pass is written to the shared folder, so a lost executor costs one at most.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.lookups import Lookup
-from footfall.sources.scratch import materialize, materialize_measured
+from footfall.operators.lookups import Lookup, memory_size
+from footfall.sources.scratch import materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node that is not the least of its component, that least node as ``component``."""
     ends = ("source", "target")
-    links = materialize(
+    stars = (
         edges.where(F.col("source") != F.col("target"))
         .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .distinct()
+        .withColumn("moved", F.lit(True))
     )
     while True:
-        stars = _small_star(_large_star(links))
-        links, last = materialize_measured(stars, moved=F.count_if("moved"))
+        links, last = materialize_measured(
+            stars, moved=F.count_if("moved"), size=memory_size(stars)
+        )
         if not last["moved"]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        stars = _small_star(_large_star(links, last["size"]))
 
 
-def _with_least_neighbour(links: DataFrame, end: str) -> DataFrame:
+def _with_least_neighbour(links: DataFrame, end: str, size: float = math.inf) -> DataFrame:
     """Add ``least``: the least neighbour of each link's ``end``, if it has a lesser one."""
     neighbours = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return Lookup(neighbours, [end]).join(links, "left")
+    return Lookup(neighbours, [end], size_bound=size).join(links, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, size: int) -> DataFrame:
     """Move each link's low end to that node's least neighbour, if it has a lesser one."""
-    return _with_least_neighbour(links, "low").select(
+    return _with_least_neighbour(links, "low", size).select(
         "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
     )
 

@@ -4,9 +4,9 @@ This is an overlap join with prefix filtering (Chaudhuri, Ganti and Kaushik, ICD
 minimum support of ``s``:
 
 * an item in fewer than ``s`` baskets is in no frequent pair, and is removed;
-* every item sets aside its ``s - 1`` largest baskets. Two items with ``s`` baskets in common still
-  meet in the smallest of these, so no frequent pair is missed, and the very largest baskets,
-  which all their items set aside, are never expanded;
+* of its large baskets, every item sets aside the ``s - 1`` largest. Two items with ``s`` baskets
+  in common still meet in the smallest of these, so no frequent pair is missed, and the very
+  largest baskets, which all their items set aside, are never expanded;
 * each pair found then looks up the few baskets that its two items set aside.
 """
 
@@ -19,7 +19,7 @@ from footfall.operators.lookups import Lookup
 from footfall.operators.relational import overall, stack, top_per_group
 from footfall.sources.scratch import materialize
 
-# A basket with more items is cut into tiles of about this many, which are paired in separate tasks.
+# A basket with more items is large. It is cut into tiles of this size, paired in separate tasks.
 TILE = 64
 
 _PAIR = ["item_a", "item_b"]
@@ -35,18 +35,23 @@ def frequent_pairs(rows: DataFrame, basket: Sequence[str], min_support: int) ->
     members = materialize(rows.select(*basket, "item").distinct())
     supports = members.groupBy("item").count()
     items = Lookup(supports.where(F.col("count") >= min_support), ["item"])
-    sizes = Lookup(members.groupBy(*basket).agg(F.count("*").alias("size")), basket)
-    pairable = materialize(sizes.join(items.join(members, "left_semi")).where(F.col("size") > 1))
+    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
+    large = Lookup(sizes.where(F.col("size") > TILE), basket)
+    pairable = large.join(items.join(members, "left_semi"), "left")
+    in_large = materialize(pairable.where(F.col("size").isNotNull()))
     set_aside = materialize(
-        top_per_group(pairable, ["item"], [F.desc("size"), *basket], min_support - 1)
+        top_per_group(in_large, ["item"], [F.desc("size"), *basket], min_support - 1)
+    )
+    remaining = stack(
+        pairable.where(F.col("size").isNull()).withColumn("size", F.lit(TILE)),
+        in_large.join(set_aside, [*basket, "item"], "left_anti"),
     )
-    remaining = pairable.join(set_aside, [*basket, "item"], "left_anti")
     met = materialize(_count_pairs(remaining, basket))
 
-    baskets = overall(sizes.rows, F.count("*"))
+    baskets = overall(sizes, F.count("*"))
     lift = F.col("support") / F.col("support_a") * baskets / F.col("support_b")
     return (
-        stack(met, _count_set_aside(met, set_aside, pairable, basket))
+        stack(met, _count_set_aside(met, set_aside, in_large, basket))
         .groupBy(*_PAIR)
         .agg(F.sum("count").alias("support"))
         .where(F.col("support") >= min_support)

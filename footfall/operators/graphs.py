@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import stack
-from footfall.sources.scratch import materialize, materialize_measured
+from footfall.sources.scratch import materialize_measured
 
-STEPS_PER_WRITE = 6
+STEPS_PER_WRITE = 12
+LINK_BYTES_PER_TASK = 16 << 20
 
 
 def page_rank(
@@ -30,7 +32,7 @@ def page_rank(
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     shares = edges.join(outflow, "source").select("source", "target", share)
-    links = materialize(stack(shares, _loops(nodes)).hint("rebalance"))
+    links = Lookup(stack(shares, _loops(nodes)), ["source"])
 
     score, change = F.col("score"), F.col("score") - F.col("before")
     step = (
@@ -55,7 +57,7 @@ def shortest_depths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame
     """The least number of edges, as ``depth``, from ``start`` to each node that it reaches."""
     steps = edges.select("source", "target", F.lit(1).alias("length"))
     stays = _loops(nodes).withColumn("length", F.lit(0))
-    links = materialize(stack(steps, stays).hint("rebalance"))
+    links = Lookup(stack(steps, stays), ["source"])
 
     nearest = F.min(F.col("depth") + F.col("length")).alias("depth")
     reached = nodes.where(F.col("node") == start).select("node", F.lit(0)).toDF("source", "depth")
@@ -72,9 +74,15 @@ def _loops(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "node").toDF("source", "target")
 
 
-def _spread(values: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
-    """Send each ``source``'s values along its links and aggregate them there, several times."""
+def _spread(values: DataFrame, links: Lookup, *aggregates: Column) -> DataFrame:
+    """Send each ``source``'s values along its links and aggregate them there, several times.
+
+    However many events lie behind it, a site's graph is often small, so the number of tasks
+    follows the measured links. Otherwise scheduling the steps would outweigh their arithmetic.
+    """
+    values = values.repartition(1 + links.size // LINK_BYTES_PER_TASK, "source")
+    edges = F.broadcast(links.rows) if links.is_small else links.rows.hint("merge")
     for _ in range(STEPS_PER_WRITE):
-        arrived = values.join(links, "source").groupBy(F.col("target").alias("source"))
+        arrived = values.join(edges, "source").groupBy(F.col("target").alias("source"))
         values = arrived.agg(*aggregates)
     return values

@@ -5,6 +5,7 @@ rules out most joins that follow or precede an aggregate. Worse, a later aggrega
 same key would then skip its own shuffle, and leave all of a hot key's rows in one task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +27,20 @@ PIECES = 1 << 12
 
 
 class Lookup:
-    """A table that is written once, measured, and then joined on ``keys``. Null matches null."""
+    """A table that is written once, measured, and then joined on ``keys``. Null matches null.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self.rows, found = materialize_measured(rows, size=total(_row_bytes(rows)))
-        self.is_small = found["size"] <= BROADCAST_BYTES
+    ``size_bound`` is a :func:`memory_size` that the rows are known not to exceed, such as that of
+    a table from which they are aggregated. If it is small, they are not written or measured.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size_bound: float = math.inf) -> None:
+        self.rows, self.keys, self.size = rows, list(keys), size_bound
+        if not self.is_small:
+            self.rows, (self.size,) = materialize_measured(rows, size=memory_size(rows))
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with ``rows`` on the left.
@@ -62,16 +71,21 @@ class Lookup:
         joined = null_safe_join(salted, copied.hint("merge"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table, fit to be read often: a shuffle runs only once."""
+        found = self.join(rows, "left_semi")
+        return found if self.is_small else materialize(found)
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """At least the rows whose key is in the table: only those if that takes no shuffle."""
         return self.join(rows, "left_semi") if self.is_small else rows
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """A row's size in memory: a fixed share for each field, and the text of all but numbers."""
+def memory_size(rows: DataFrame) -> Column:
+    """An aggregate: the bytes of the rows in memory, a fixed share per field plus their text."""
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    return sum(lengths, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)))
+    return total(sum(lengths, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))))

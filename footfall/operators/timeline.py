@@ -89,20 +89,56 @@ def range_sum(
     before: int = 0,
     after: int = 0,
 ) -> DataFrame:
-    """Add each ``name: value`` summed over the key's rows in ``[moment - before, moment + after]``.
+    """Add each ``name: value`` summed over the key's rows from ``before`` to ``after`` a row.
 
-    Each value enters a running sum where it comes into range and leaves where it drops out, so
-    the cost does not depend on how many rows a range holds. Use integers or decimals, which
-    cancel exactly.
+    Both ends count. The cost does not depend on how many rows a range holds, as the sums are
+    differences of running sums. Use integers or decimals, which cancel exactly.
     """
-    at = F.col(moment)
+    summed = _sum_in_overlapping_slices if before + after < HOUR else _sum_across_slices
+    return summed(rows, keys, F.col(moment), values, before, after)
+
+
+def _sum_in_overlapping_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    values: Mapping[str, Column],
+    before: int,
+    after: int,
+) -> DataFrame:
+    """A row near a border also visits the next slice, so short ranges need no seeds."""
+    reached = F.sequence(period_number(at - after, HOUR), period_number(at + before, HOUR))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(at)
+
+    def up_to(value: Column, offset: int) -> Column:
+        so_far = in_slice.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum(value).over(so_far), F.lit(0))
+
+    sums = {name: up_to(value, after) - up_to(value, -before - 1) for name, value in values.items()}
+    return (
+        rows.withColumn("_slice", F.explode(reached))
+        .withColumns(sums)
+        .where(F.col("_slice") == period_number(at, HOUR))
+        .drop("_slice")
+    )
+
+
+def _sum_across_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    values: Mapping[str, Column],
+    before: int,
+    after: int,
+) -> DataFrame:
+    """Each value enters a running sum where it comes into range and leaves where it drops out."""
 
     def changes(position: Column, sign: int) -> Column:
         signed = [(value if sign > 0 else -value).alias(name) for name, value in values.items()]
         return F.struct(position.alias("_position"), *signed)
 
-    enter_and_leave = F.array(changes(at - after, 1), changes(at + before + 1, -1))
-    timeline = stack(rows.withColumn("_position", at), rows.select(*keys, F.inline(enter_and_leave)))
+    enter_and_leave = F.inline(F.array(changes(at - after, 1), changes(at + before + 1, -1)))
+    timeline = stack(rows.withColumn("_position", at), rows.select(*keys, enter_and_leave))
     summed = running_sum(timeline, keys, "_position", {name: F.col(name) for name in values})
     return summed.where(at.isNotNull()).drop("_position")
 

@@ -29,7 +29,7 @@ def flatten_exports(
     target: str,
     session_param: str = "session_id",
 ) -> DataFrame:
-    """Replace the curated table in ``target`` with all exports under ``raw_root``, and return it."""
+    """Make all exports under ``raw_root`` the curated table in ``target``, and return it."""
     require_apart(spark, raw_root, target)
     table = CuratedTable(spark, target)
     table.replace(flatten(read_raw(spark, raw_root), session_param))

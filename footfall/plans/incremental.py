@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from footfall.concurrency import together
 from footfall.functions.events import SESSION_KEY, VISITOR
 from footfall.functions.numbers import total
-from footfall.functions.text import names_where
 from footfall.marts.admission import REFUSED_PROFILES, stage_profiles
 from footfall.marts.daily import FACT_DAILY_EVENTS
 from footfall.marts.profile import DIM_VISITOR_PROFILE, day_spans, dim_visitor_profile
@@ -56,7 +55,7 @@ def upsert_sessions(store: MartStore, events: DataFrame, arrival: DataFrame) ->
     """
     new_events = F.count("*").alias("new_events")
     touched = Lookup(arrival.groupBy(*SESSION_KEY).agg(new_events), SESSION_KEY)
-    recomputed = dim_sessions(touched.join(events, "left_semi"))
+    recomputed = dim_sessions(touched.matching(events.select(*MART_INPUT)))
     kept = null_safe_join(store.read(DIM_SESSIONS), touched.rows, SESSION_KEY, "left_anti")
     stored = store.replace(DIM_SESSIONS, kept.unionByName(recomputed))
     change_type = (
@@ -98,7 +97,7 @@ def update_marts(
     The history is read once, for the arrival's visitors. If the marts lack more than this
     arrival, or were never filled, they are refreshed in full instead.
     """
-    is_filled = all(store.current(mart) for mart in STORED_TABLES)
+    is_filled = store.holds(STORED_TABLES)
     if is_filled:
         # A stream's batch would be read and flattened anew for each of the three uses below.
         arrival = materialize(arrival.select(VISITOR, DATE))
@@ -137,34 +136,6 @@ def _lacks_only(store: MartStore, events: DataFrame, arrival: DataFrame) -> bool
     return counts.where(F.col("events") != earlier_events).isEmpty()
 
 
-def profile_changes(history: DataFrame, arrival: DataFrame) -> DataFrame:
-    """The profiles that ``arrival`` adds to or changes in ``history``, and in which columns.
-
-    Only the arrival's visitors are profiled, and each of them differs at least in its events.
-    ``days_since_last_visit`` is left out, because a later date moves it for everyone.
-    """
-    visitors = Lookup(arrival.select(VISITOR).distinct(), [VISITOR])
-    earlier = visitors.join(history, "left_semi").withColumn("is_old", F.lit(True))
-    theirs = materialize(stack(earlier, arrival).select(*MART_INPUT, "is_old"))
-    old, new = dim_visitor_profile(theirs.where("is_old")), dim_visitor_profile(theirs)
-    compared = [name for name in new.columns if name not in (VISITOR, "days_since_last_visit")]
-    before = old.select(VISITOR, F.struct(*compared).alias("old"))
-
-    is_known = F.col("old").isNotNull()
-    differences = {name: ~F.col(name).eqNullSafe(F.col("old")[name]) for name in compared}
-    events_added, revenue_added = (
-        F.col(name) - F.coalesce(F.col("old")[name], F.lit(0))
-        for name in ("total_events", "total_revenue_usd")
-    )
-    return null_safe_join(new, before, [VISITOR], "left").select(
-        VISITOR,
-        F.when(is_known, "changed").otherwise("added").alias("change_type"),
-        F.when(is_known, names_where(differences)).alias("changed_columns"),
-        events_added.cast("long").alias("events_added"),
-        revenue_added.cast("decimal(13,2)").alias("revenue_added_usd"),
-    )
-
-
 def query_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions mart, upsert the arrivals, and return it with each row's change."""
     history, arrival = dataset.events(spark, data_dir), dataset.new_events(spark, data_dir)
@@ -189,8 +160,3 @@ def query_update_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_marts(history, store)
     update_marts(store, history.unionByName(arrival), arrival)
     return control_totals(store)
-
-
-def query_profile_changes_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles that the arrivals change, for consumers that copy only changes."""
-    return profile_changes(dataset.events(spark, data_dir), dataset.new_events(spark, data_dir))

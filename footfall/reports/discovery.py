@@ -34,7 +34,8 @@ def referrer_hosts(events: DataFrame) -> DataFrame:
     )
     return (
         events.where(is_page_view() & has("page_referrer"))
-        .groupBy(urls.url_host("page_referrer").alias("referrer_host"), *SESSION_KEY)
+        .withColumn("referrer_host", urls.url_host("page_referrer"))
+        .groupBy("referrer_host", *SESSION_KEY)
         .count()
         .groupBy("referrer_host")
         .agg(

@@ -53,7 +53,8 @@ def click_depth(events: DataFrame, start_page: str) -> DataFrame:
     """The fewest clicks from ``start_page`` to each page; null where no clicks lead."""
     pages, clicks = click_graph(events)
     depths = shortest_depths(pages, clicks, start_page)
-    return pages.join(depths, "node", "left").select(F.col("node").alias("page"), "depth", "pageviews")
+    placed = pages.join(depths, "node", "left")
+    return placed.select(F.col("node").alias("page"), "depth", "pageviews")
 
 
 def query_page_importance(spark: SparkSession, data_dir: str) -> DataFrame:

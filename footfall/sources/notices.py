@@ -10,7 +10,7 @@ RAW_BUCKET = "raw-exports"
 
 
 def announcements(notices: DataFrame, sender: str = SENDER, bucket: str = RAW_BUCKET) -> DataFrame:
-    """The messages in which ``sender`` reports a new export file in ``bucket``, repeats included."""
+    """The messages in which ``sender`` reports a new export in ``bucket``, repeats included."""
     return notices.where(
         (F.col("notice_source") == sender)
         & (F.col("detail_type") == "Object Created")

@@ -1,5 +1,8 @@
 """Loading export files as they land, and refreshing the marts after them."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from footfall.marts.store import MartStore
@@ -15,19 +18,35 @@ from footfall.streaming.runner import BatchId, StreamRun
 from footfall.streaming.tables import append_once
 
 
+@dataclass(frozen=True)
+class Intake:
+    """How a stream takes in exports.
+
+    ``session_param`` names the event parameter that holds the session. ``files_per_batch`` cuts a
+    backlog into several batches, so that a stop loses less work.
+
+    With ``start_over`` the first batch of a progress folder replaces the table instead of adding
+    to it. Use it when the table was built from the same files, which a new stream would otherwise
+    load a second time.
+    """
+
+    session_param: str = "session_id"
+    files_per_batch: int | None = None
+    start_over: bool = False
+
+
+DEFAULT_INTAKE = Intake()
+
+
 def ingest_new_files(
-    raw_root: str, curated: CuratedTable, run: StreamRun, session_param: str = "session_id"
+    raw_root: str, curated: CuratedTable, run: StreamRun, intake: Intake = DEFAULT_INTAKE
 ) -> DataFrame:
     """Append the exports not yet loaded to the curated table, each file once, and return it.
 
     No row is dropped for being late, undated or malformed. A file that is replaced or deleted
     after it was loaded goes unnoticed; a full rebuild picks that up.
     """
-
-    def load(events: DataFrame, batch: BatchId) -> None:
-        append_once(events, curated.folder, DATE, batch)
-
-    run.for_each_batch(_arriving_events(raw_root, curated, session_param), load)
+    run.for_each_batch(_arriving_events(raw_root, curated, intake), partial(_load, curated, intake))
     return partitions.read(curated.spark, curated.folder, CURATED_SCHEMA)
 
 
@@ -36,8 +55,8 @@ def refresh_on_arrival(
     curated: CuratedTable,
     store: MartStore,
     run: StreamRun,
+    intake: Intake = DEFAULT_INTAKE,
     strict: bool = False,
-    session_param: str = "session_id",
     report: Reporter = log_report,
 ) -> None:
     """As :func:`ingest_new_files`, and after each batch make the marts equal a full rebuild.
@@ -50,17 +69,26 @@ def refresh_on_arrival(
 
     def load_and_update(arrival: DataFrame, batch: BatchId) -> None:
         with stage("load new files", report):
-            append_once(arrival, curated.folder, DATE, batch)
+            _load(curated, intake, arrival, batch)
             curated.register()
         update_marts(store, curated.read(), arrival, strict, report)
 
     store.attach(STORED_TABLES)
-    run.for_each_batch(_arriving_events(raw_root, curated, session_param), load_and_update)
+    run.for_each_batch(_arriving_events(raw_root, curated, intake), load_and_update)
     # Without any arrival so far, the marts still have to reflect the events loaded before.
-    if not all(store.current(mart) for mart in STORED_TABLES):
-        refresh_marts(curated.read(), store, strict, report)
+    if not store.holds(STORED_TABLES):
+        loaded = partitions.read(curated.spark, curated.folder, CURATED_SCHEMA)
+        refresh_marts(loaded, store, strict, report)
 
 
-def _arriving_events(raw_root: str, curated: CuratedTable, session_param: str) -> DataFrame:
+def _arriving_events(raw_root: str, curated: CuratedTable, intake: Intake) -> DataFrame:
     require_apart(curated.spark, raw_root, curated.folder)
-    return flatten(stream_files(curated.spark, raw_root), session_param)
+    exports = stream_files(curated.spark, raw_root, files_per_batch=intake.files_per_batch)
+    return flatten(exports, intake.session_param)
+
+
+def _load(curated: CuratedTable, intake: Intake, events: DataFrame, batch: BatchId) -> None:
+    if intake.start_over and batch.number == 0:
+        curated.replace(events)
+    else:
+        append_once(events, curated.folder, DATE, batch)

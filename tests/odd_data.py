@@ -95,7 +95,8 @@ def _nested(event: dict, random: Random) -> dict:
     entries = [{"key": key, "value": {slot: event[key]}} for key, slot in CURATED_PARAMS.items()]
     strays = [
         *[None, param(None), param(None), param("Session_Id", number=9), param("session_id", "7")],
-        *[{"key": "page_title"}, param("ga_session_id", number=3), param("session_engaged", "1", 1)],
+        *[{"key": "page_title"}, param("ga_session_id", number=3)],
+        param("session_engaged", "1", 1),
         *[param("search_term", term) for term in (" Red  É ", "red é", "  ", "a\tb ")],
     ]
     entries += random.sample(strays, random.randrange(5))

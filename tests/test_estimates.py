@@ -55,7 +55,11 @@ def near(exact):
 def test_daily_reach(events, rows):
     groups = grouped(rows, lambda r: [(r["event_date"], r["geo_country"], r["device_category"])])
     assert {row[:3]: row[3:] for row in estimates.approx_daily_reach(events).collect()} == {
-        key: (len(group), *[near(len(distinct(group, c))) for c in ("user_pseudo_id", "session_id")])
+        key: (
+            len(group),
+            near(len(distinct(group, "user_pseudo_id"))),
+            near(len(distinct(group, "session_id"))),
+        )
         for key, group in groups.items()
     }
 

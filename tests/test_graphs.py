@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from footfall.operators import graphs
 from footfall.operators.chains import expected_visits
 from footfall.operators.graphs import STEPS_PER_WRITE
 from footfall.reports.identity import identity_stitching
@@ -24,11 +25,18 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request, monkeypatch):
+    if request.param == "large":
+        request.getfixturevalue("no_broadcasts")
+        monkeypatch.setattr(graphs, "LINK_BYTES_PER_TASK", 1000)
+
+
 def click(source, target):
     return event(page_referrer=source, page_location=target)
 
 
-def test_importance_is_the_long_run_share_of_the_walk(spark, data_dir):
+def test_importance_is_the_long_run_share_of_the_walk(spark, data_dir, either_size):
     views = [
         [url and re.split("[?#]", url)[0] for url in (row["page_referrer"], row["page_location"])]
         for row in records(dataset.events(spark, data_dir))
@@ -51,13 +59,13 @@ def test_importance_is_the_long_run_share_of_the_walk(spark, data_dir):
     assert np.abs([found[page]["importance"] for page in index] - shares).sum() < 1e-9
 
 
-def test_pages_without_clicks_are_equally_important(spark):
+def test_pages_without_clicks_are_equally_important(spark, either_size):
     views = [click(None, "a"), click("b", "b"), click("outside", "c")]
     found = records(page_importance(frame(spark, views)))
     assert [row["importance"] for row in found] == pytest.approx([1 / 3] * 3)
 
 
-def test_depth_follows_a_long_route_in_its_direction(spark):
+def test_depth_follows_a_long_route_in_its_direction(spark, either_size):
     pages = [f"p{n}" for n in range(2 * STEPS_PER_WRITE + 2)]
     views = [click(None, "p0"), *[click(a, b) for a, b in pairwise(pages)]]
     views += [click(None, "upstream"), click("upstream", "p0?x"), click("p5#y", "p1")]
@@ -66,7 +74,7 @@ def test_depth_follows_a_long_route_in_its_direction(spark):
     assert {page: row["depth"] for page, row in found.items()} == expected
 
 
-def test_a_start_page_that_nobody_viewed_reaches_nothing(spark):
+def test_a_start_page_that_nobody_viewed_reaches_nothing(spark, either_size):
     assert click_depth(frame(spark, [click("home", "a")]), "home").collect() == [("a", None, 1)]
 
 

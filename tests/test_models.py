@@ -42,13 +42,19 @@ def with_other_holdout(events):
         "purchase_revenue_usd": 5.0,
     }
     in_holdout = F.col("age") < HOLDOUT_DAYS
-    changed = {name: F.when(in_holdout, value).otherwise(F.col(name)) for name, value in other.items()}
+    changed = {
+        name: F.when(in_holdout, value).otherwise(F.col(name)) for name, value in other.items()
+    }
     return with_age(events).withColumns(changed).drop("age")
 
 
 @pytest.mark.parametrize(
     "model, outcome",
-    [(purchase_propensity, "bought"), (traffic_forecast, "actual_visitors"), (product_recommendations, "")],
+    [
+        (purchase_propensity, "bought"),
+        (traffic_forecast, "actual_visitors"),
+        (product_recommendations, ""),
+    ],
 )
 def test_the_holdout_does_not_leak(spark, odd_dir, model, outcome):
     events = dataset.events(spark, odd_dir)

@@ -35,6 +35,7 @@ FRAGILE_WHEN_EMPTY = [
 SIZE_DEPENDENT = [
     "merge_arrivals",
     "upsert_sessions",
+    "profile_changes_on_arrival",
     "robot_visitors",
     "last_touch_attribution",
     "linear_attribution",

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.plans.refresh import refresh_marts
 from footfall.sources import dataset, partitions
 from footfall.sources.files import Location
 from footfall.sources.raw import is_export, stream_files
@@ -13,7 +14,7 @@ from footfall.sqltext import read_sql
 from footfall.streaming.active_visitors import keep_active_visitors
 from footfall.streaming.checkouts import keep_checkouts
 from footfall.streaming.daily_totals import keep_daily_totals
-from footfall.streaming.ingest import ingest_new_files, refresh_on_arrival
+from footfall.streaming.ingest import Intake, ingest_new_files, refresh_on_arrival
 from footfall.streaming.orders import keep_unique_purchases
 from footfall.streaming.runner import StreamRun
 from footfall.streaming.session_outcomes import keep_session_outcomes
@@ -154,3 +155,23 @@ def test_a_restart_completes_a_stopped_refresh(spark, curated, store, inbox, run
     assert bag(curated.read()) == bag(everything)
     assert spark.table(curated.view).count() == 4
     assert_marts_hold(store, everything)
+
+
+def test_a_stream_that_starts_over_takes_over_from_a_rebuild(spark, curated, store, inbox, run):
+    write_file(inbox / "a.parquet", [raw_event("a"), raw_event("a", day=1)])
+    stale = frame(spark, [event("a"), event("a", day=1), event("of a withdrawn file", day=2)])
+    curated.replace(stale)
+    refresh_marts(stale, store)
+
+    refresh_on_arrival(str(inbox), curated, store, run, Intake(start_over=True))
+    assert_marts_hold(store, frame(spark, [event("a"), event("a", day=1)]))
+
+    for name in "bc":
+        write_file(inbox / f"{name}.parquet", [raw_event(name)])
+    stored = ingest_new_files(str(inbox), curated, run, Intake(files_per_batch=1, start_over=True))
+    assert bag(stored.select("user_pseudo_id")) == {("a",): 2, ("b",): 1, ("c",): 1}
+
+
+def test_a_first_run_without_any_events_gives_empty_marts(spark, curated, store, inbox, run):
+    refresh_on_arrival(str(inbox), curated, store, run)
+    assert_marts_hold(store, frame(spark, []))

@@ -40,7 +40,9 @@ def test_running_sum_includes_ties(spark):
     }
 
 
-@pytest.mark.parametrize("before, after", [(0, 0), (HOUR, 0), (0, 2 * HOUR), (1, 998)])
+@pytest.mark.parametrize(
+    "before, after", [(0, 0), (1, 998), (HOUR - 1, 0), (0, HOUR - 1), (HOUR, 0), (0, 2 * HOUR)]
+)
 def test_range_sum_includes_both_ends(spark, before, after):
     rows = frame(spark, ROWS, SCHEMA)
     summed = range_sum(rows, ["key"], "moment", {"sum": F.col("value")}, before, after)
