@@ -1,10 +1,13 @@
 """The command line: one subcommand for each job."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.marts.store import MartStore
 from footfall.operators.flatten import flatten
@@ -12,11 +15,12 @@ from footfall.plans import curate, incremental, merge, rebuild, refresh
 from footfall.quality.exports import drop_repeated_events
 from footfall.quality.fields import catalog_raw_exports
 from footfall.quality.reconciliation import reconcile_marts
-from footfall.registry import all_queries
+from footfall.registry import all_queries, all_reports
+from footfall.reports import estimates
 from footfall.schemas import NOTICE_SCHEMA
 from footfall.session import build_session
 from footfall.sources import notices, raw, scratch
-from footfall.sources.curated import CuratedTable
+from footfall.sources.curated import DATE, CuratedTable
 from footfall.streaming import ingest
 from footfall.streaming.active_visitors import keep_active_visitors
 from footfall.streaming.checkouts import keep_checkouts
@@ -27,6 +31,7 @@ from footfall.streaming.session_outcomes import keep_session_outcomes
 from footfall.streaming.triggers import record_triggers
 
 ROWS_SHOWN = 100
+ALL_TABLES = (*refresh.STORED_TABLES, estimates.REACH_SUMMARIES)
 
 LIVE_FROM_EXPORTS = {"daily-totals": keep_daily_totals, "orders": keep_unique_purchases}
 LIVE_FROM_EVENTS = {
@@ -50,6 +55,14 @@ OPTIONS = {
         "metavar": "NAME=FOLDER",
         "help": "a folder under the root whose fields to tell apart; may be repeated",
     },
+    "--since": {"type": date.fromisoformat, "help": "first date to read, as YYYY-MM-DD"},
+    "--until": {"type": date.fromisoformat, "help": "last date to read, as YYYY-MM-DD"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the report, as JSON or plain text; may be repeated",
+    },
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "--every": {"help": "keep running, and look for files at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "cut a backlog into batches of this many files"},
@@ -69,6 +82,16 @@ def _curated(spark: SparkSession, args: Namespace) -> CuratedTable:
     return CuratedTable(spark, args.curated, args.curated_namespace)
 
 
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The curated events of the chosen dates. The other dates' files are not opened."""
+    events = _curated(spark, args).read()
+    if args.since:
+        events = events.where(F.col(DATE) >= args.since)
+    if args.until:
+        events = events.where(F.col(DATE) <= args.until)
+    return events
+
+
 def _store(spark: SparkSession, args: Namespace) -> MartStore:
     return MartStore(spark, args.marts, args.marts_namespace, args.daily_by_date)
 
@@ -130,12 +153,12 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _drop(spark: SparkSession, args: Namespace) -> None:
     """Drop the names of the marts, the view and the curated table. Files stay."""
-    refresh.drop_marts(_curated(spark, args), _store(spark, args))
+    refresh.drop_marts(_curated(spark, args), _store(spark, args), ALL_TABLES)
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of earlier mart versions, which may be expired."""
-    for mart in refresh.STORED_TABLES:
+    for mart in ALL_TABLES:
         for folder in _store(spark, args).superseded(mart):
             print(folder)
 
@@ -179,16 +202,44 @@ def _live(spark: SparkSession, args: Namespace) -> None:
         LIVE_FROM_EVENTS[args.name](flatten(exports, args.session_param), args.target, run)
 
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Run one of the named queries."""
-    result = all_queries()[args.name](spark, args.data)
-    return result.write.parquet(args.out) if args.out else result
+def _summarise(spark: SparkSession, args: Namespace) -> None:
+    """Store a small visitor summary per medium for each of the chosen dates."""
+    store = _store(spark, args)
+    store.attach([estimates.REACH_SUMMARIES])
+    estimates.store_reach_summaries(store, _events(spark, args))
+
+
+def _reach(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Estimate daily, weekly, monthly and all-time reach from the stored summaries."""
+    store = _store(spark, args)
+    store.attach([estimates.REACH_SUMMARIES])
+    return estimates.reach_by_period(store.read(estimates.REACH_SUMMARIES))
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a report, check or model on the curated table."""
+    settings = (setting.split("=", 1) for setting in args.set)
+    parameters = {name: _json_or_text(value) for name, value in settings}
+    return all_reports()[args.name](_events(spark, args), **parameters)
+
+
+def _json_or_text(value: str) -> object:
+    try:
+        return json.loads(value)
+    except ValueError:
+        return value
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the named queries on a dataset."""
+    return all_queries()[args.name](spark, args.data)
 
 
 _EXPORTS = ("--raw", "--session-param")
 _TABLES = ("--curated", "--marts", "--daily-by-date")
 _STREAM = ("--progress", "--every")
 _INTAKE = (*_EXPORTS, *_STREAM, "--files-per-batch", "--start-over")
+_EVENTS = ("--curated", "--since", "--until")
 
 COMMANDS = {
     "rebuild": (_rebuild, *_EXPORTS, *_TABLES, "--strict"),
@@ -206,6 +257,9 @@ COMMANDS = {
     "watch": (_watch, *_INTAKE, *_TABLES, "--strict"),
     "triggers": (_triggers, "--notices", "--target", *_STREAM, "--sender", "--bucket"),
     "live": (_live, *_EXPORTS, "--target", *_STREAM),
+    "summarise": (_summarise, *_EVENTS, "--marts", "--daily-by-date"),
+    "reach": (_reach, "--marts", "--out"),
+    "report": (_report, *_EVENTS, "--set", "--out"),
     "query": (_query, "--data", "--out"),
 }
 
@@ -214,8 +268,12 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("footfall", description="Web and app event analytics on Spark.")
     parser.add_argument("--curated-namespace", default=CuratedTable.namespace)
     parser.add_argument("--marts-namespace", default=MartStore.namespace)
-    parser.set_defaults(daily_by_date=False)
-    names = {"live": [*LIVE_FROM_EXPORTS, *LIVE_FROM_EVENTS], "query": sorted(all_queries())}
+    parser.set_defaults(daily_by_date=False, out=None)
+    names = {
+        "live": [*LIVE_FROM_EXPORTS, *LIVE_FROM_EVENTS],
+        "report": sorted(all_reports()),
+        "query": sorted(all_queries()),
+    }
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, (handler, *options) in COMMANDS.items():
         subparser = commands.add_parser(command, help=handler.__doc__, description=handler.__doc__)
@@ -234,5 +292,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     with scratch.cleaned_up():
         result = args.handler(spark, args)
-        if result is not None:
+        if args.out:
+            result.write.parquet(args.out)
+        elif result is not None:
             result.show(ROWS_SHOWN, truncate=False)

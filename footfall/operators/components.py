@@ -5,12 +5,10 @@ collapses in a logarithmic number of passes. Neighbours are aggregated, never li
 links are salted. Each pass is written to the shared folder, so a lost executor costs one at most.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.lookups import Lookup, memory_size
+from footfall.operators.lookups import Lookup, row_size
 from footfall.sources.scratch import materialize_measured
 
 
@@ -24,15 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .withColumn("moved", F.lit(True))
     )
     while True:
-        links, last = materialize_measured(
-            stars, moved=F.count_if("moved"), size=memory_size(stars)
-        )
+        # A pass adds no links, and each new link takes its two ends from old ones.
+        size_bound = F.count("*") * 2 * F.max(row_size(stars))
+        links, last = materialize_measured(stars, moved=F.count_if("moved"), size=size_bound)
         if not last["moved"]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        stars = _small_star(_large_star(links, last["size"]))
+        stars = _small_star(_large_star(links, last["size"]), last["size"])
 
 
-def _with_least_neighbour(links: DataFrame, end: str, size: float = math.inf) -> DataFrame:
+def _with_least_neighbour(links: DataFrame, end: str, size: int) -> DataFrame:
     """Add ``least``: the least neighbour of each link's ``end``, if it has a lesser one."""
     neighbours = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
     return Lookup(neighbours, [end], size_bound=size).join(links, "left")
@@ -45,11 +43,11 @@ def _large_star(links: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, size: int) -> DataFrame:
     """Keep each node's link to its least neighbour, and hang its other lesser neighbours there."""
     is_least = F.col("low") == F.col("least")
     return (
-        _with_least_neighbour(links, "high")
+        _with_least_neighbour(links, "high", size)
         .groupBy(
             F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("least").alias("low"),

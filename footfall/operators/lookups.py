@@ -7,6 +7,7 @@ same key would then skip its own shuffle, and leave all of a hot key's rows in o
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from footfall.sources.scratch import materialize, materialize_measured
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
 
+# The 64-bit words in the Bloom filter of a larger table. With 20 million keys it still turns away
+# nine in ten other rows. Beyond that it saves less and less, but it never loses a match.
+FILTER_WORDS = 1 << 21
+
 # Keys are hashed into buckets, and a bucket is cut into one piece per ``1 / PIECES`` of all rows.
 BUCKETS = 1 << 16
 PIECES = 1 << 12
@@ -29,30 +34,49 @@ PIECES = 1 << 12
 class Lookup:
     """A table that is written once, measured, and then joined on ``keys``. Null matches null.
 
-    ``size_bound`` is a :func:`memory_size` that the rows are known not to exceed, such as that of
-    a table from which they are aggregated. If it is small, they are not written or measured.
+    ``size_bound`` is a size in memory that the rows are known not to exceed. If it is small, they
+    are not written or measured.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size_bound: float = math.inf) -> None:
         self.rows, self.keys, self.size = rows, list(keys), size_bound
         if not self.is_small:
-            self.rows, (self.size,) = materialize_measured(rows, size=memory_size(rows))
+            self.rows, (self.size,) = materialize_measured(rows, size=total(row_size(rows)))
 
     @property
     def is_small(self) -> bool:
         return self.size <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join with ``rows`` on the left.
+        """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with ``rows`` on the left.
 
-        A small table is broadcast. For a large one the rows of hot keys are salted, and the table
-        gets a copy of those keys for each salt, which adds about ``PIECES / BUCKETS`` to its size.
+        A small table is broadcast. For a large one, rows that cannot be in the result are dropped
+        before the shuffle, and those of hot keys are salted.
         """
         if self.is_small:
             return null_safe_join(rows, F.broadcast(self.rows), self.keys, how)
+        return self._salted_join(self.narrow(rows) if how in ("inner", "left_semi") else rows, how)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table, fit to be read often: a shuffle runs only once."""
+        found = self.join(rows, "left_semi")
+        return found if self.is_small else materialize(found)
 
-        hashed = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in self.keys])
-        bucket = F.pmod(hashed, F.lit(BUCKETS))
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table and possibly some others, without shuffling them."""
+        if self.is_small:
+            return self.join(rows, "left_semi")
+
+        hashed = self._key_hash(rows)
+        word = F.pmod(hashed, F.lit(FILTER_WORDS))
+        bits = reduce(Column.bitwiseOR, [_bit(F.shiftright(hashed, by)) for by in (40, 48, 56)])
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(materialize(words)), may_match, "left_semi")
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Copying hot keys for each salt adds about ``PIECES / BUCKETS`` to the table's size."""
+        bucket = F.pmod(self._key_hash(rows), F.lit(BUCKETS))
         loads = materialize(rows.groupBy(bucket.alias("_bucket")).count())
         pieces = F.ceil(F.col("count") / overall(loads, F.sum("count")) * PIECES)
         hot_buckets = loads.select("_bucket", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
@@ -71,21 +95,21 @@ class Lookup:
         joined = null_safe_join(salted, copied.hint("merge"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the table, fit to be read often: a shuffle runs only once."""
-        found = self.join(rows, "left_semi")
-        return found if self.is_small else materialize(found)
-
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """At least the rows whose key is in the table: only those if that takes no shuffle."""
-        return self.join(rows, "left_semi") if self.is_small else rows
+    def _key_hash(self, rows: DataFrame) -> Column:
+        """A hash of the keys that agrees on both sides, even where their types differ."""
+        return F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in self.keys])
 
 
-def memory_size(rows: DataFrame) -> Column:
-    """An aggregate: the bytes of the rows in memory, a fixed share per field plus their text."""
+def row_size(rows: DataFrame) -> Column:
+    """The bytes that a row takes in memory: a fixed share for each field, plus its text."""
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    return total(sum(lengths, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))))
+    return sum(lengths, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)))
+
+
+def _bit(number: Column) -> Column:
+    """A word with the one bit that the lowest six bits of ``number`` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -12,6 +12,8 @@ flood of copies cannot fill a slice either. Positions are numbers and must not b
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,9 +140,10 @@ def _sum_across_slices(
         return F.struct(position.alias("_position"), *signed)
 
     enter_and_leave = F.inline(F.array(changes(at - after, 1), changes(at + before + 1, -1)))
-    timeline = stack(rows.withColumn("_position", at), rows.select(*keys, enter_and_leave))
-    summed = running_sum(timeline, keys, "_position", {name: F.col(name) for name in values})
-    return summed.where(at.isNotNull()).drop("_position")
+    contributing = rows.where(reduce(or_, [value != 0 for value in values.values()]))
+    timeline = stack(rows.withColumn("_position", at), contributing.select(*keys, enter_and_leave))
+    steps = {name: F.coalesce(name, F.lit(0)) for name in values}
+    return running_sum(timeline, keys, "_position", steps).where(at.isNotNull()).drop("_position")
 
 
 def with_previous(

@@ -1,5 +1,6 @@
 """Creating, refreshing and dropping the five marts as a whole."""
 
+from collections.abc import Iterable
 from functools import partial
 from itertools import chain
 
@@ -65,9 +66,11 @@ def refresh_marts(
         store.publish(chain(*staged))
 
 
-def drop_marts(curated: CuratedTable, store: MartStore) -> None:
+def drop_marts(
+    curated: CuratedTable, store: MartStore, tables: Iterable[Mart] = STORED_TABLES
+) -> None:
     """Drop the tables, the view and their namespaces, passing over absent ones. Files stay."""
-    for mart in STORED_TABLES:
+    for mart in tables:
         catalog.drop_table(store.spark, store.table(mart))
     curated.unregister()
     for namespace in (store.namespace, curated.namespace):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.events import VISITOR, has, is_page_view, moment
 from footfall.functions.numbers import ratio, total
-from footfall.functions.times import MINUTE
+from footfall.functions.times import SECOND
 from footfall.operators.calendar import for_each_date
 from footfall.operators.lookups import Lookup
 from footfall.operators.relational import overall, stack
@@ -17,8 +17,8 @@ from footfall.sources.scratch import materialize
 WEEKS_COMPARED = 4
 
 
-def robot_visitors(events: DataFrame, views: int = 30, within: int = MINUTE) -> DataFrame:
-    """Visitors with ``views`` page views in under ``within`` microseconds, and their traffic."""
+def robot_visitors(events: DataFrame, views: int = 30, seconds: int = 60) -> DataFrame:
+    """Visitors with ``views`` page views in under so many ``seconds``, and their traffic."""
     suspects = Lookup(
         events.where(has(VISITOR))
         .groupBy(VISITOR)
@@ -29,8 +29,9 @@ def robot_visitors(events: DataFrame, views: int = 30, within: int = MINUTE) ->
     timed_views = events.where(is_page_view() & has(VISITOR, "event_timestamp"))
     moments = suspects.narrow(timed_views).groupBy(VISITOR, moment()).count()
     peak = F.min(F.struct(-F.col("burst"), "moment", "burst"))
+    reach = seconds * SECOND - 1
     return (
-        range_sum(moments, [VISITOR], "moment", {"burst": F.col("count")}, after=within - 1)
+        range_sum(moments, [VISITOR], "moment", {"burst": F.col("count")}, after=reach)
         .where(F.col("burst") >= views)
         .groupBy(VISITOR)
         .agg(

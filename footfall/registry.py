@@ -1,6 +1,7 @@
-"""The library's queries by name."""
+"""The library's queries and reports by name."""
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 
@@ -21,3 +22,14 @@ def all_queries() -> dict[str, Query]:
             if name.startswith(_PREFIX):
                 found[name.removeprefix(_PREFIX)] = member
     return found
+
+
+def all_reports() -> dict[str, Callable[..., DataFrame]]:
+    """Every function ``<name>(events, ...)`` behind a query that needs only the curated events."""
+    found = {}
+    for name, query in all_queries().items():
+        if report := getattr(inspect.getmodule(query), name, None):
+            first, *others = inspect.signature(report).parameters
+            if first == "events" and "store" not in others:
+                found[name] = report
+    return found

@@ -15,7 +15,7 @@ from footfall.sources import dataset
 from footfall.sources.scratch import materialize
 
 DIRECT = "(direct)"
-LOOKBACK = 30 * DAY
+LOOKBACK_DAYS = 30
 
 # Shares are summed as decimals, so that one leaving a range takes away exactly what it brought.
 _SHARE = "decimal(36,18)"
@@ -53,8 +53,8 @@ def first_touch_attribution(events: DataFrame) -> DataFrame:
     )
 
 
-def last_touch_attribution(events: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
-    """Credit each sale to the visitor's latest non-direct event within ``lookback`` before it.
+def last_touch_attribution(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Credit each sale to the visitor's latest non-direct event in the ``lookback_days`` before.
 
     That may be the sale itself. Sales without visitor, time or touch go to three nulls, so every
     sale is credited exactly once. Refunds are ignored.
@@ -69,7 +69,7 @@ def last_touch_attribution(events: DataFrame, lookback: int = LOOKBACK) -> DataF
     indirect = events.where((F.col("traffic_source") != DIRECT) & has(VISITOR, "event_timestamp"))
     touches = buyers.narrow(indirect).select(VISITOR, moment(), *CHANNEL).distinct()
     traced = asof_join(sales.where(is_traceable), touches, [VISITOR], "moment")
-    touch = F.when(F.col("match.moment") >= F.col("moment") - lookback, F.col("match"))
+    touch = F.when(F.col("match.moment") >= F.col("moment") - lookback_days * DAY, F.col("match"))
     return (
         stack(traced, sales.where(~is_traceable))
         .groupBy(*[touch[name].alias(name) for name in CHANNEL])
@@ -80,14 +80,14 @@ def last_touch_attribution(events: DataFrame, lookback: int = LOOKBACK) -> DataF
     )
 
 
-def linear_attribution(events: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
-    """Split each conversion equally over the visitor's sessions within ``lookback`` before it.
+def linear_attribution(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Split each conversion equally over the visitor's sessions in the ``lookback_days`` before.
 
     Conversions are never paired with their touches, which would be quadratic for a hot visitor.
     One range sum looks back to count each conversion's touches; a second looks ahead from each
     session to add up the shares on offer.
     """
-    channel = ["traffic_source", "traffic_medium"]
+    channel, lookback = ["traffic_source", "traffic_medium"], lookback_days * DAY
     timed = events.where(has("event_timestamp"))
     buyers = Lookup(timed.where(is_sale()).select(VISITOR).distinct(), [VISITOR])
     starts = materialize(

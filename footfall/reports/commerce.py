@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
 from footfall.functions.events import SESSION_KEY, VISITOR, has, is_named, is_sale, moment, page
 from footfall.functions.numbers import money, ratio, total
-from footfall.functions.times import DAY, SECOND, period_number
+from footfall.functions.times import HOUR, SECOND, period_number
+from footfall.operators.funnels import steps_reached
 from footfall.operators.lookups import Lookup
-from footfall.operators.relational import overall, stack
+from footfall.operators.relational import overall
 from footfall.operators.sessions import converted_sessions, sessions
 from footfall.operators.timeline import asof_join, running_sum
 from footfall.sources import dataset
@@ -130,27 +131,13 @@ def time_to_first_purchase(events: DataFrame) -> DataFrame:
 
 
 def purchase_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFrame:
-    """Per device, the sessions that pass the ``steps`` in order. Equal times are in order.
-
-    Taking each step at the earliest chance never spoils a later one, so each step is the least
-    time at or after the step before. No session's events have to be sorted or listed.
-    """
+    """Per device, the sessions that pass the named ``steps`` in order. Equal times are in order."""
     timed = events.where(has(*SESSION_KEY, "event_timestamp"))
-    carried = (*SESSION_KEY, "device_category")
-    entered_at = F.min(F.when(is_named(steps[0]), moment())).alias("moment")
-    entrants = sessions(timed, entered_at, attributes=["device_category"])
-    # One table per step, with the moment at which each session got there.
-    arrivals = [Lookup(entrants.select(*carried, "moment"), SESSION_KEY)]
-    for name in steps[1:]:
-        chances = timed.where(is_named(name)).select(*SESSION_KEY, moment().alias("chance"))
-        in_order = arrivals[-1].join(chances).where(F.col("chance") >= F.col("moment"))
-        moved_on = in_order.groupBy(*carried).agg(F.min("chance").alias("moment"))
-        arrivals.append(Lookup(moved_on, SESSION_KEY))
-
-    counts = [F.count(F.when(F.col("index") == i, F.col("moment"))) for i in range(len(steps))]
+    conditions = [is_named(name) for name in steps]
+    counts = [F.count_if(F.col("reached") > index) for index in range(len(steps))]
     index, reached = F.col("index"), F.col("reached")
     return (
-        stack(*[step.rows.withColumn("index", F.lit(i)) for i, step in enumerate(arrivals)])
+        steps_reached(timed, SESSION_KEY, moment(), conditions, attributes=["device_category"])
         .groupBy("device_category")
         .agg(F.array(*counts).alias("reached"))
         .select("*", F.posexplode(F.lit(list(steps))).alias("index", "event_name"))
@@ -164,8 +151,8 @@ def purchase_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL) -> DataFra
     )
 
 
-def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
-    """Sessions whose last cart addition no purchase of the visitor follows within ``patience``.
+def abandoned_carts(events: DataFrame, patience_hours: int = 24) -> DataFrame:
+    """Sessions whose last cart addition no purchase of the visitor follows in ``patience_hours``.
 
     ``still_open`` marks carts whose time had not run out when the data ends.
     """
@@ -176,7 +163,7 @@ def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:
         total(money("event_value_in_usd")).cast("double").alias("cart_value_usd"),
     )
     purchases = timed.where(is_sale()).select(VISITOR, moment()).distinct()
-    deadline, next_purchase = F.col("moment") + patience, F.col("match.moment")
+    deadline, next_purchase = F.col("moment") + patience_hours * HOUR, F.col("match.moment")
     return (
         asof_join(carts, purchases, [VISITOR], "moment", forward=True)
         .where(next_purchase.isNull() | (next_purchase > deadline))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.events import VISITOR, has, is_page_view
 from footfall.functions.times import week_start
+from footfall.marts.store import Mart, MartStore
 from footfall.operators.relational import overall
 from footfall.operators.sessions import sessions
-from footfall.sources import dataset, scratch
+from footfall.sources import dataset, partitions, scratch
 
 # Base-2 logarithms of the sketch sizes. Their standard errors are about 0.8% and 0.4%.
 REACH_PRECISION = 14
@@ -22,6 +23,12 @@ QUANTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
 URL_BUCKETS = 1 << 14
 MEDIA_BLOCKS = 4
 
+REACH_SUMMARIES = Mart(
+    "reach_summaries",
+    "event_date date, traffic_medium string, total_events bigint, visitors binary",
+    is_daily=True,
+)
+
 
 def _reach_sketch(column: str) -> Column:
     return F.hll_sketch_agg(_hashed(column), REACH_PRECISION)
@@ -50,6 +57,15 @@ def reach_summaries(events: DataFrame) -> DataFrame:
     )
 
 
+def store_reach_summaries(store: MartStore, events: DataFrame) -> DataFrame:
+    """Replace the stored summaries of the dates in ``events``, and return those of all dates."""
+    if not store.holds([REACH_SUMMARIES]):
+        return store.replace(REACH_SUMMARIES, reach_summaries(events))
+    summaries = scratch.materialize(reach_summaries(events))
+    store.replace_dates(REACH_SUMMARIES, partitions.touched(summaries, "event_date"), summaries)
+    return store.read(REACH_SUMMARIES)
+
+
 def reach_by_period(summaries: DataFrame) -> DataFrame:
     """Daily, weekly, monthly and all-time reach per medium, from :func:`reach_summaries` alone."""
     period_starts = {
@@ -152,7 +168,8 @@ def query_approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_mergeable_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily visitor summaries, and answer every period from them without the events."""
-    return reach_by_period(scratch.materialize(reach_summaries(dataset.events(spark, data_dir))))
+    events = dataset.events(spark, data_dir)
+    return reach_by_period(store_reach_summaries(MartStore.in_scratch(spark), events))
 
 
 def query_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

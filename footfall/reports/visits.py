@@ -12,7 +12,7 @@ from footfall.operators.timeline import asof_join
 from footfall.sources import dataset
 from footfall.sources.scratch import materialize
 
-SESSION_TIMEOUT = 30 * MINUTE
+TIMEOUT_MINUTES = 30
 
 
 def bounced_sessions(events: DataFrame) -> DataFrame:
@@ -35,13 +35,14 @@ def bounced_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def gap_sessions(events: DataFrame, gap: int = SESSION_TIMEOUT) -> DataFrame:
-    """Visits that end after more than ``gap`` of silence, for missing or stuck session ids.
+def gap_sessions(events: DataFrame, gap_minutes: int = TIMEOUT_MINUTES) -> DataFrame:
+    """Visits that end after more than ``gap_minutes`` of silence, for missing or stuck session ids.
 
     Time is cut into slots as long as the gap, so a slot never holds a break. Only the slots'
     first and last moments go through a window, and a hot visitor brings it one row per slot
     instead of all their events.
     """
+    gap = gap_minutes * MINUTE
     pieces = materialize(
         events.where(has(VISITOR, "event_timestamp"))
         .groupBy(*SESSION_KEY, period_number(moment(), gap).alias("slot"))
@@ -77,12 +78,12 @@ def gap_sessions(events: DataFrame, gap: int = SESSION_TIMEOUT) -> DataFrame:
     )
 
 
-def recovered_sessions(events: DataFrame, gap: int = SESSION_TIMEOUT) -> DataFrame:
+def recovered_sessions(events: DataFrame, gap_minutes: int = TIMEOUT_MINUTES) -> DataFrame:
     """The session that events without one most likely belong to, per visitor and moment.
 
     In the marts such events form a group of their own, which can pass for a bounce. Here they get
-    the session of the visitor's latest event that has one, if that is at most ``gap`` earlier,
-    and otherwise null. Of several sessions at that moment the least wins.
+    the session of the visitor's latest event that has one, if that is at most ``gap_minutes``
+    earlier, and otherwise null. Of several sessions at that moment the least wins.
     """
     timed = events.where(has(VISITOR, "event_timestamp"))
     orphans = (
@@ -95,7 +96,7 @@ def recovered_sessions(events: DataFrame, gap: int = SESSION_TIMEOUT) -> DataFra
         .groupBy(VISITOR, moment())
         .agg(F.min("session_id").alias("session_id"))
     )
-    is_recent = F.col("match.moment") >= F.col("moment") - gap
+    is_recent = F.col("match.moment") >= F.col("moment") - gap_minutes * MINUTE
     return asof_join(orphans, known, [VISITOR], "moment").select(
         VISITOR,
         F.timestamp_micros("moment").alias("event_timestamp"),

@@ -54,9 +54,7 @@ def is_worth_gathering(rows: DataFrame, partition: str) -> bool:
     files, partitions, count = (
         rows.groupBy(F.spark_partition_id(), partition)
         .count()
-        .groupBy(partition)
-        .agg(F.count("*").alias("files"), F.sum("count").alias("count"))
-        .agg(total("files"), F.count("*"), total("count"))
+        .agg(F.count("*"), F.size(F.collect_set(partition)), total("count"))
         .first()
     )
     return count < ROWS_PER_FILE or files > TOLERATED_FILES * (partitions + count / ROWS_PER_FILE)

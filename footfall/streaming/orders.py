@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import RAW_REVENUE, VISITOR, has
 from footfall.functions.ordering import nulls_last
 from footfall.functions.times import DAY, period_number, whole_second_timestamp
+from footfall.operators.lookups import Lookup
 from footfall.sources import dataset, scratch
 from footfall.sources.raw import is_export
 from footfall.streaming.runner import BatchId, StreamRun
@@ -38,9 +39,10 @@ def keep_unique_purchases(
     ).where(has("transaction_id") & (F.col("amount_usd") > 0))
 
     def update(rows: DataFrame, batch: BatchId) -> None:
-        delivered = _first_per_order(rows, F.count("*").alias("deliveries"))
-        filed = table.read().select("transaction_id", "filed_under")
-        located = filed.join(delivered, "transaction_id", "right")
+        orders = _first_per_order(rows, F.count("*").alias("deliveries"))
+        delivered = Lookup(orders, ["transaction_id"])
+        filed = delivered.narrow(table.read().select("transaction_id", "filed_under"))
+        located = delivered.rows.join(filed, "transaction_id", "left")
         changes = located.withColumn("filed_under", F.coalesce("filed_under", own_period))
         table.merge(changes, _fold, batch)
 

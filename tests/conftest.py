@@ -52,12 +52,13 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Plan as for large tables: none is broadcast, and no partitions are merged."""
+    """Plan as for large tables: none is broadcast, filters leak, and no partitions are merged."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookups, "FILTER_WORDS", 2)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

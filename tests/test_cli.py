@@ -45,6 +45,26 @@ def test_ingest_and_query_the_result(spark, footfall, tmp_path):
     assert spark.read.parquet(str(tmp_path / "overview")).first().visitors == 2
 
 
+def test_reports_take_dates_and_parameters(spark, footfall, tmp_path):
+    write_file(tmp_path / "raw/a.parquet", [raw_event(f"v{day}", day=day) for day in range(3)] * 2)
+    footfall("ingest --raw @raw --curated @curated --progress @progress")
+    one_day = "--curated @curated --since 2025-01-07 --until 2025-01-07"
+    footfall(f"report robot_visitors {one_day} --set views=2 --out @robots")
+    robots = spark.read.parquet(str(tmp_path / "robots"))
+    assert robots.select("user_pseudo_id", "event_share").collect() == [("v1", 1.0)]
+
+
+def test_reach_is_answered_from_the_summaries_alone(spark, footfall, tmp_path):
+    write_file(tmp_path / "raw/a.parquet", [raw_event("a"), raw_event("a", day=1)])
+    footfall("ingest --raw @raw --curated @curated --progress @progress")
+    footfall("summarise --curated @curated --marts @marts --until 2025-01-06")
+    footfall("summarise --curated @curated --marts @marts --since 2025-01-07")
+    footfall("drop --curated @curated --marts @marts")
+    assert not spark.catalog.databaseExists("cli_marts")
+    footfall("reach --marts @marts --out @reach")
+    assert spark.read.parquet(str(tmp_path / "reach")).where("grain = 'week'").first()[3:] == (2, 1)
+
+
 def test_live_tables_and_triggers(spark, footfall, tmp_path):
     write_file(tmp_path / "raw/a.parquet", [raw_event(usd=2.0)])
     footfall("live session-outcomes --raw @raw --target @sessions --progress @progress")

@@ -1,6 +1,7 @@
 """Estimates against exact answers."""
 
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from itertools import combinations
 from math import ceil, floor
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.reports import estimates
 from footfall.sources import dataset
 from footfall.sqltext import read_sql
-from tests.builders import at, records
+from tests.builders import at, event, frame, records
 from tests.comparison import run_sql
 
 
@@ -78,6 +79,15 @@ def test_a_visitor_counts_once_per_period(events, rows):
     }
 
 
+@pytest.mark.parametrize("by_date", [False, True])
+def test_summarising_some_dates_again_keeps_the_others(spark, store, by_date):
+    store = replace(store, daily_by_date=by_date)
+    estimates.store_reach_summaries(store, frame(spark, [event("a"), event("b", day=1)]))
+    later = frame(spark, [event("b", day=1), event("a", day=1), event("c", day=2)])
+    reach = estimates.reach_by_period(estimates.store_reach_summaries(store, later))
+    assert reach.where("grain = 'all'").first()[3:] == (4, 3)
+
+
 def test_overlap_of_every_two_media(events, rows):
     groups = grouped(rows, lambda row: {row["traffic_medium"]} - {None})
     audiences = {medium: distinct(group, "user_pseudo_id") for medium, group in groups.items()}

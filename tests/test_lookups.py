@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import lookups
 from footfall.operators.lookups import Lookup
 from tests.builders import bag, frame
 
@@ -59,3 +60,17 @@ def test_the_copies_of_a_hot_key_are_spread_over_the_tasks(spark, no_broadcasts)
 
     assert sum(loads) == 200_000
     assert max(loads) < 0.5 * 200_000
+
+
+def test_a_large_table_turns_most_other_rows_away_and_no_match(spark, no_broadcasts, monkeypatch):
+    # As crowded as the full-size filter is with 20 million keys.
+    monkeypatch.setattr(lookups, "FILTER_WORDS", 1 << 10)
+    passed = Lookup(spark.range(9_800), ["id"]).narrow(spark.range(109_800))
+    assert passed.where("id < 9800").count() == 9_800
+    assert passed.where("id >= 9800").count() < 10_000
+
+
+def test_a_table_is_judged_by_its_size_in_memory_and_not_by_its_files(spark):
+    assert Lookup(spark.range(1000), ["id"]).is_small
+    compressible = spark.range(1000).withColumn("text", F.repeat(F.lit("x"), 100_000))
+    assert not Lookup(compressible, ["id"]).is_small

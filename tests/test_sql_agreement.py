@@ -45,6 +45,8 @@ SIZE_DEPENDENT = [
     "pages_viewed_together",
     "stream_active_visitors",
     "stream_checkout_completion",
+    "stream_unique_purchases",
+    "update_marts",
 ]
 
 # Jobs that return a row for each column, with or without events.

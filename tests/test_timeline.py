@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR
+from footfall.operators.funnels import steps_reached
 from footfall.operators.timeline import asof_join, numbered, range_sum, running_sum, with_previous
 from tests.builders import by_key, frame
 
@@ -86,3 +87,26 @@ def test_rows_are_numbered_without_gaps(spark):
     found = by_key(numbered(frame(spark, ROWS, SCHEMA), ["value"], ["id"]), "number")
     in_order = sorted(ROWS, key=lambda row: (row["value"], row["id"]))
     assert [found[n + 1]["id"] for n in range(len(ROWS))] == [row["id"] for row in in_order]
+
+
+@pytest.mark.parametrize("steps", [[0], [0, 1, 2, 3], [1, 0, 1, 1, 2]])
+def test_steps_are_followed_within_and_across_slices(spark, steps):
+    rows = [
+        {**row, "key": f"key{row['id'] % 200}", "value": row["value"] % 5}
+        for row in made_up_rows(seed=2, count=2000)
+    ]
+
+    def reached(key):
+        time = -4 * HOUR
+        for done, step in enumerate(steps):
+            chances = [row["moment"] for row in rows if (row["key"], row["value"]) == (key, step)]
+            time = min((chance for chance in chances if chance >= time), default=None)
+            if time is None:
+                return done
+        return len(steps)
+
+    conditions = [F.col("value") == step for step in steps]
+    progress = steps_reached(frame(spark, rows, SCHEMA), ["key"], F.col("moment"), conditions)
+    found = dict(progress.collect())
+    assert found == {f"key{number}": reached(f"key{number}") for number in range(200)}
+    assert {0, len(steps)} <= set(found.values())
