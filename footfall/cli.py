@@ -55,6 +55,12 @@ OPTIONS = {
         "metavar": "NAME=FOLDER",
         "help": "a folder under the root whose fields to tell apart; may be repeated",
     },
+    "--dates": {
+        "required": True,
+        "nargs": "+",
+        "type": date.fromisoformat,
+        "help": "dates to read again, as YYYY-MM-DD",
+    },
     "--since": {"type": date.fromisoformat, "help": "first date to read, as YYYY-MM-DD"},
     "--until": {"type": date.fromisoformat, "help": "last date to read, as YYYY-MM-DD"},
     "--set": {
@@ -112,6 +118,14 @@ def _flatten(spark: SparkSession, args: Namespace) -> None:
     _curated(spark, args).register()
 
 
+def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read some dates from the exports again, and replace all five marts."""
+    curated = _curated(spark, args)
+    curate.reload_dates(args.raw, curated, args.dates, args.session_param)
+    curated.register()
+    return _refresh(spark, args)
+
+
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Make the stored curated table, its view and the marts queryable by name."""
     _curated(spark, args).register()
@@ -244,6 +258,7 @@ _EVENTS = ("--curated", "--since", "--until")
 COMMANDS = {
     "rebuild": (_rebuild, *_EXPORTS, *_TABLES, "--strict"),
     "flatten": (_flatten, *_EXPORTS, "--curated"),
+    "reload": (_reload, *_EXPORTS, *_TABLES, "--dates", "--strict"),
     "register": (_register, *_TABLES),
     "catalog": (_catalog, "--raw", "--table", "--layout"),
     "deduplicate": (_deduplicate, "--raw", "--target"),

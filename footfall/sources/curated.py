@@ -70,6 +70,10 @@ class CuratedTable:
         gather = partitions.is_worth_gathering(events, DATE)
         partitions.replace_all(events, self.folder, DATE, gather)
 
+    def replace_dates(self, events: DataFrame) -> None:
+        """Make ``events`` the whole content of their dates; other dates keep their files."""
+        partitions.replace_some(events, self.folder, DATE)
+
     def append(self, events: DataFrame) -> None:
         partitions.append(events, self.folder, DATE)
 

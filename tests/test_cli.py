@@ -34,6 +34,11 @@ def test_rebuild_merge_and_drop(spark, footfall, tmp_path):
     stale = footfall(f"reconcile {tables}")
     assert "2025-01-08" in stale and "2025-01-07" not in stale
 
+    write_file(tmp_path / "raw/a.parquet", [raw_event("corrected")])
+    footfall(f"reload --raw @raw {tables} --dates 2025-01-06")
+    visitors = {row.user_pseudo_id for row in spark.table("cli_marts.dim_users").collect()}
+    assert visitors == {"corrected", "b", "c"}
+
     footfall(f"drop {tables}")
     assert not spark.catalog.databaseExists("cli_marts")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.concurrency import together
-from footfall.plans.curate import flatten_exports
+from footfall.plans.curate import flatten_exports, reload_dates
 from footfall.plans.merge import merge_arrivals
 from footfall.quality.exports import drop_repeated_events
 from footfall.quality.fields import catalog_raw_exports, query_catalog_raw_exports
@@ -66,6 +66,24 @@ def test_a_load_is_shuffled_only_if_its_dates_are_scattered(
     assert bag(curated.read().select("session_id")) == {(n,): 1 for n in range(400)}
 
 
+def test_reloading_a_date_picks_up_a_corrected_file_and_leaves_the_others(spark, curated, tmp_path):
+    write_file(tmp_path / "a.parquet", [raw_event("wrong"), raw_event("kept", day=1)])
+    flatten_exports(spark, str(tmp_path), curated.folder)
+    write_file(tmp_path / "late.parquet", [raw_event("late")])
+    curated.append(frame(spark, [event("late")]))
+    write_file(tmp_path / "a.parquet", [raw_event("right"), raw_event("not asked for", day=1)])
+    before = data_files(curated.folder)
+
+    with pytest.raises(ValueError, match="no events of 2025-01-08"):
+        reload_dates(str(tmp_path), curated, [at().date(), at(day=2).date()])
+    assert data_files(curated.folder) == before
+
+    reload_dates(str(tmp_path), curated, [at().date()])
+    assert by_key(curated.read(), "user_pseudo_id").keys() == {"right", "late", "kept"}
+    after = data_files(curated.folder)
+    assert (len(before), len(after), len(before.items() & after.items())) == (3, 2, 1)
+
+
 def test_registration_follows_the_folder_and_the_view_follows_the_table(spark, curated):
     def dates(name):
         return {row.event_date for row in spark.table(name).select("event_date").collect()}

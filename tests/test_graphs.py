@@ -29,7 +29,7 @@ def data_dir(request):
 def either_size(request, monkeypatch):
     if request.param == "large":
         request.getfixturevalue("no_broadcasts")
-        monkeypatch.setattr(graphs, "LINK_BYTES_PER_TASK", 1000)
+        monkeypatch.setattr(graphs, "LINK_BYTES_PER_TASK", 10_000)
 
 
 def click(source, target):

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -52,22 +53,33 @@ SIZE_DEPENDENT = [
 # Jobs that return a row for each column, with or without events.
 ABOUT_COLUMNS = {"create_marts", "catalog_raw_exports"}
 
+CASES = [
+    *[("odd_dir", name) for name in STATED],
+    *[("sample_dir", name) for name in STATED if PACKAGES[name] in ("marts", "quality", "reports")],
+    *[("empty_dir", name) for name in FRAGILE_WHEN_EMPTY],
+]
+
 
 def check(spark, name, data_dir):
     statement = read_sql(f"{PACKAGES[name]}/{name}")
     assert_matches_sql(QUERIES[name](spark, data_dir), statement, data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_data(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, run side by side, as one at a time would leave most cores idle."""
+    tests = [test for test in request.session.items if "checks" in test.fixturenames]
+    cases = [(test.callspec.params["data"], test.callspec.params["name"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (data, name): pool.submit(check, spark, name, request.getfixturevalue(data))
+            for data, name in cases
+        }
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in STATED if PACKAGES[name] in ("marts", "quality", "reports")]
-)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.mark.parametrize("data, name", CASES)
+def test_the_result_is_that_of_the_statement(checks, data, name):
+    checks[data, name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -75,11 +87,6 @@ def test_without_broadcasts(spark, odd_dir, no_broadcasts, name):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", FRAGILE_WHEN_EMPTY)
-def test_without_rows(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - ABOUT_COLUMNS))
 def test_queries_beyond_sql_return_nothing_without_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
