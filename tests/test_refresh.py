@@ -10,6 +10,7 @@ from footfall.marts.admission import REFUSED_PROFILES, RefusedProfilesError, loa
 from footfall.marts.profile import DIM_VISITOR_PROFILE, dim_visitor_profile
 from footfall.marts.sessions import DIM_SESSIONS, dim_sessions
 from footfall.marts.users import DIM_USERS, dim_users
+from footfall.plans.changes import profile_changes
 from footfall.plans.incremental import (
     DAILY_BUILDERS,
     refresh_touched_dates,
@@ -185,3 +186,12 @@ def test_marts_that_missed_an_arrival_are_refreshed_in_full(spark, store):
     events = frame(spark, [*HISTORY, event("missed", day=9), *ARRIVAL])
     update_marts(store, events, frame(spark, ARRIVAL))
     assert_marts_hold(store, events)
+
+
+def test_profile_changes_keep_every_visitor_id_apart(spark):
+    known, unknown = [None, "old", "a:b:"], ["", ":", "old:a:b:", "new"]
+    history = frame(spark, [event(visitor) for visitor in [*known, "untouched"]])
+    arrival = frame(spark, [event(visitor) for visitor in known + unknown])
+    changes = profile_changes(history, arrival).select("user_pseudo_id", "change_type")
+    expected = {**dict.fromkeys(known, "changed"), **dict.fromkeys(unknown, "added")}
+    assert bag(changes) == dict.fromkeys(expected.items(), 1)
