@@ -7,20 +7,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import footfall
-
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PREFIX = "query_"
+_PACKAGES = ("figures", "marts", "models", "plans", "quality", "reports", "streaming")
 
 
 def all_queries() -> dict[str, Query]:
-    """Every function ``query_<name>(spark, data_dir)`` of the library, under ``<name>``."""
+    """Every function ``query_<name>(spark, data_dir)`` over the event tables, under ``<name>``."""
     found = {}
-    for module in pkgutil.walk_packages(footfall.__path__, "footfall."):
-        for name, member in vars(importlib.import_module(module.name)).items():
-            if name.startswith(_PREFIX):
-                found[name.removeprefix(_PREFIX)] = member
+    for package in (importlib.import_module(f"footfall.{name}") for name in _PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module.name)).items():
+                if name.startswith(_PREFIX):
+                    found[name.removeprefix(_PREFIX)] = member
     return found
 
 
