@@ -151,11 +151,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` hashes from each position on; the last windows wrap around."""
-    covered = 1
+def window_hashes(words: Ragged, width: int) -> Ragged:
+    """From the hashes of words, those of every ``width`` consecutive words of a row."""
+    hashes, covered = words.values, 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes = scramble(hashes + 1) + np.roll(hashes, -step)
-        covered += step
-    return hashes
+        hashes, covered = scramble(hashes + 1) + np.roll(hashes, -step), covered + step
+    return Ragged(hashes[words.fits(width)], offsets_of(np.maximum(words.lengths - width + 1, 0)))

@@ -64,7 +64,10 @@ def ask_totals(block: int, keys: np.ndarray, shards: int, **weights: np.ndarray)
 
 
 def sum_over_blocks(questions: DataFrame) -> DataFrame:
-    """Answer each parcel of :func:`ask_totals` with its keys' totals over all blocks."""
+    """Answer each parcel of :func:`ask_totals` with its keys' totals over all blocks.
+
+    The ``new_keys`` of all answers add up to the number of distinct keys that have any weight.
+    """
     weights = [name for name in questions.columns if name not in ("target", "origin", "keys")]
 
     def answer(parcels: pa.Table) -> pa.Table:
@@ -72,9 +75,12 @@ def sum_over_blocks(questions: DataFrame) -> DataFrame:
         keys = numbered(unpack(parcels, "keys"))
         totals = {name: np.bincount(keys, unpack(parcels, name)) for name in weights}
         by_record = {name: total.astype(np.int64)[keys] for name, total in totals.items()}
-        return pack(parcels["target"][0].as_py(), origins(parcels, "keys"), **by_record)
+        answers = pack(parcels["target"][0].as_py(), origins(parcels, "keys"), **by_record)
+        new_keys = np.zeros(len(answers), np.int64)
+        new_keys[0] = np.count_nonzero(sum(totals.values()))
+        return answers.append_column("new_keys", pa.array(new_keys))
 
-    columns = parcel_columns(**dict.fromkeys(weights, "long"))
+    columns = parcel_columns(**dict.fromkeys(weights, "long")) + ", new_keys long"
     return questions.groupBy("target").applyInArrow(answer, columns)
 
 
