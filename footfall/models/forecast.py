@@ -1,5 +1,7 @@
 """Two weeks of daily visitors per medium, forecast from the weeks before."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,18 +13,26 @@ from footfall.operators.relational import null_safe_join, overall, stack
 from footfall.sources import dataset
 from footfall.sources.scratch import materialize
 
-# The days of history behind the weekly pattern, the media's shares and the current level.
-PATTERN_DAYS = 84
-SHARE_DAYS = 42
-LEVEL_DAYS = 21
+# The weight of the latest day. Weights are whole numbers, so sums do not depend on row order.
+_FULL_WEIGHT = 1_000_000
+
+
+class HalfLives(NamedTuple):
+    """The days after which a day counts half for the weekly pattern, the shares and the level."""
+
+    pattern: float = 56
+    shares: float = 21
+    level: float = 10
 
 
-def traffic_forecast(events: DataFrame) -> DataFrame:
+def traffic_forecast(events: DataFrame, half_lives: HalfLives = HalfLives()) -> DataFrame:
     """Forecast and actual visitors for each medium known from history and each holdout date.
 
     A single medium is too noisy to show its own weekly pattern. The sum over all media is
-    forecast instead, and divided among them by their recent shares.
+    forecast instead, and divided among them by their shares. Every day of history counts, and the
+    recent ones most.
     """
+    half_lives = HalfLives(*half_lives)
     daily = with_age(
         materialize(
             events.where(has("event_date"))
@@ -31,7 +41,7 @@ def traffic_forecast(events: DataFrame) -> DataFrame:
         )
     )
     history = daily.where(F.col("age") >= HOLDOUT_DAYS)
-    recent = total(F.when(F.col("age") < HOLDOUT_DAYS + SHARE_DAYS, F.col("visitors")))
+    recent = total(F.col("visitors") * _weight(F.col("age") - HOLDOUT_DAYS, half_lives.shares))
     media = (
         history.groupBy("traffic_medium")
         .agg(recent.alias("recent"))
@@ -39,10 +49,11 @@ def traffic_forecast(events: DataFrame) -> DataFrame:
     )
     latest = overall(daily, F.max("event_date"))
     days = for_each_date(media, F.date_sub(latest, HOLDOUT_DAYS - 1), latest)
+    site = _site_forecast(history, F.date_sub(latest, HOLDOUT_DAYS), half_lives)
     return (
         null_safe_join(days, daily, ["traffic_medium", "event_date"], "left")
         .withColumn("weekday", F.weekday("event_date"))
-        .join(_site_forecast(history, F.date_sub(latest, HOLDOUT_DAYS)), "weekday", "left")
+        .join(site, "weekday", "left")
         .select(
             "traffic_medium",
             "event_date",
@@ -52,24 +63,33 @@ def traffic_forecast(events: DataFrame) -> DataFrame:
     )
 
 
-def _site_forecast(history: DataFrame, last_day: Column) -> DataFrame:
+def _weight(days_ago: Column, half_life: float) -> Column:
+    """A day's weight, which is at least 1 however old the day is."""
+    return F.floor(_FULL_WEIGHT * F.pow(0.5, days_ago / half_life)) + 1
+
+
+def _site_forecast(history: DataFrame, last_day: Column, half_lives: HalfLives) -> DataFrame:
     """The ``expected`` sum over media for each ``weekday``.
 
     It is the weekday's median, scaled by how the latest days compare with their own medians.
     Medians keep a campaign or an outage from leaking into the forecast.
     """
-    first_day = F.greatest("first", F.date_sub(last_day, PATTERN_DAYS - 1))
-    calendar = for_each_date(history.agg(F.min("event_date").alias("first")), first_day, last_day)
+
+    def median(value: Column | str, half_life: float) -> Column:
+        return F.percentile(value, 0.5, _weight(F.col("ago"), half_life))
+
+    first_day = history.agg(F.min("event_date").alias("first"))
+    calendar = for_each_date(first_day, F.col("first"), last_day)
+    same_weekday = Window.partitionBy("weekday")
     days = (
         stack(history, calendar)
         .groupBy("event_date")
         .agg(total("visitors").alias("visitors"))
         .withColumn("ago", F.datediff(last_day, "event_date"))
         .withColumn("weekday", F.weekday("event_date"))
-        .where(F.col("ago") < PATTERN_DAYS)
-        .withColumn("usual", F.median("visitors").over(Window.partitionBy("weekday")))
+        .withColumn("usual", median("visitors", half_lives.pattern).over(same_weekday))
     )
-    level = F.median(F.when(F.col("ago") < LEVEL_DAYS, ratio("visitors", "usual")))
+    level = median(ratio("visitors", "usual"), half_lives.level)
     # A weekday that a short history lacks is taken to be an average day.
     usual = [
         F.coalesce(F.max(F.when(F.col("weekday") == weekday, F.col("usual"))), F.avg("usual"))

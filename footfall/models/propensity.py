@@ -8,19 +8,18 @@ from footfall.functions.numbers import total
 from footfall.models.classifier import learn_and_score, magnitude
 from footfall.models.holdout import HOLDOUT_DAYS, with_age
 from footfall.sources import dataset
-from footfall.sources.scratch import materialize
-
-# Ages at which the same question is put to history, where its answer is known.
-TRAINING_CUTOFFS = (2 * HOLDOUT_DAYS, 3 * HOLDOUT_DAYS, 4 * HOLDOUT_DAYS)
+from footfall.sources.scratch import materialize, materialize_measured
 
 
 def purchase_propensity(events: DataFrame) -> DataFrame:
     """Score the visitors known before the holdout, and tell who then ``bought``.
 
-    A snapshot describes a visitor by the days before a cutoff and is labelled by the 14 days
-    after it. Snapshots that lie wholly in history train the model for the one at the holdout.
+    A snapshot describes a visitor by the days before a cutoff and is labelled by the days after
+    it. All of history is cut into such periods, and they train the model for the snapshot at the
+    holdout. They last 14 days, or a third of a history that is too short for that; the learned
+    chance is then compounded to 14 days.
     """
-    days = (
+    days, (oldest,) = materialize_measured(
         with_age(events)
         .where(has(VISITOR))
         .groupBy(VISITOR, "age")
@@ -28,11 +27,16 @@ def purchase_propensity(events: DataFrame) -> DataFrame:
             F.count("*").alias("events"),
             F.count_if(is_named("add_to_cart")).alias("carts"),
             F.count_if(is_sale()).alias("sales"),
-        )
+        ),
+        oldest=F.greatest(F.max("age"), F.lit(HOLDOUT_DAYS)),
     )
+    period = min(max((oldest - HOLDOUT_DAYS + 1) // 3, 1), HOLDOUT_DAYS)
+    cutoffs = list(range(HOLDOUT_DAYS, oldest + 1, period))
+    is_current = F.col("cutoff") == HOLDOUT_DAYS
+    horizon = F.when(is_current, HOLDOUT_DAYS).otherwise(period)
     days_before = F.col("age") - F.col("cutoff")
     is_past = days_before >= 0
-    buys_next = days_before.between(-HOLDOUT_DAYS, -1) & (F.col("sales") > 0)
+    buys_next = days_before.between(-horizon, -1) & (F.col("sales") > 0)
 
     def past(column: str) -> Column:
         return total(F.when(is_past, F.col(column)))
@@ -46,7 +50,7 @@ def purchase_propensity(events: DataFrame) -> DataFrame:
         "past_sales": past("sales"),
     }
     snapshots = materialize(
-        days.withColumn("cutoff", F.explode(F.lit([HOLDOUT_DAYS, *TRAINING_CUTOFFS])))
+        days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .groupBy(VISITOR, "cutoff")
         .agg(
             past("events").alias("history_events"),
@@ -55,10 +59,10 @@ def purchase_propensity(events: DataFrame) -> DataFrame:
         )
         .where(F.col("history_events") > 0)
     )
-    is_current = F.col("cutoff") == HOLDOUT_DAYS
     training, current = snapshots.where(~is_current), snapshots.where(is_current)
     scored = learn_and_score(training, current, list(features), "bought")
-    return scored.select(VISITOR, "history_events", "bought", "score")
+    compounded = 1 - F.pow(1 - F.col("score"), HOLDOUT_DAYS / period)
+    return scored.select(VISITOR, "history_events", "bought", compounded.alias("score"))
 
 
 def query_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

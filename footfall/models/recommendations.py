@@ -1,15 +1,19 @@
 """Product pages to suggest to each visitor, learned from what visitors view next.
 
-A candidate's score is the sum of its affinities with the products that the visitor has viewed,
-plus a little of its popularity. Affinities come from products that someone discovered one after
-the other, so their number grows with the views and not with the square of a visitor's views.
+A candidate's score is its strongest affinity with a product that the visitor has viewed, plus a
+little of its popularity. Affinities come from products that someone discovered one after the
+other, so their number grows with the views and not with the square of a visitor's views.
+
+Each product ranks all its neighbours by that score, and one more list ranks all products by
+popularity. A visitor with n views can pass over at most n entries of a list, so their best ten lie
+among the first n + 10 of each. That gives the exact result without scoring every product.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import VISITOR, has, is_named, moment, page
-from footfall.functions.numbers import ratio, total
+from footfall.functions.numbers import ratio
 from footfall.functions.times import DAY
 from footfall.models.holdout import HOLDOUT_DAYS, with_age
 from footfall.operators.lookups import Lookup
@@ -20,8 +24,8 @@ from footfall.sources.scratch import materialize
 
 # Added to a product's observations, so that a rarely viewed one says little.
 SHRINKAGE = 20
-# Taken off every affinity, so that pairs that meet only by chance have none.
-NOISE_FLOOR = 0.005
+# A pair that was seen this often counts half, as it may have met by chance.
+CHANCE_MEETINGS = 1
 POPULARITY_WEIGHT = 0.5
 
 # Scores are added up as whole points, so that the order of the rows cannot change a ranking.
@@ -40,16 +44,15 @@ def product_recommendations(events: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.min(viewed_at).alias("moment"))
     )
     products = Lookup(_popularity(viewed), ["number"])
-    offers = Lookup(_offers(products.rows, _affinities(viewed), count), ["source", "turn"])
-    each_turn = F.explode(F.sequence(F.lit(1), "count")).alias("turn")
-    cues = stack(
-        viewed.select(VISITOR, F.col("page").alias("source")),
-        viewed.groupBy(VISITOR).count().select(VISITOR, each_turn),
-    )
+    offers = Lookup(_offers(products.rows, _affinities(viewed)), ["source", "tier"])
+    views = Lookup(viewed.groupBy(VISITOR).count(), [VISITOR])
+    lists = stack(views.join(viewed.select(VISITOR, F.col("page").alias("source"))), views.rows)
+    tiers = F.sequence(F.lit(0), _tier(F.col("count") + count))
+    cues = lists.select(VISITOR, "source", F.explode(tiers).alias("tier"))
     if offers.is_small:
         # No visitor gets an offer twice, so all of theirs fit one task, and none is shuffled.
         cues = cues.repartition(VISITOR)
-    score = (total("affinity") + F.max("popularity")) / _POINTS
+    score = (F.coalesce(F.max("affinity"), F.lit(0)) + F.max("popularity")) / _POINTS
     candidates = (
         offers.join(cues)
         .groupBy(VISITOR, "number")
@@ -60,19 +63,23 @@ def product_recommendations(events: DataFrame, count: int = 10) -> DataFrame:
     return products.join(best).select(VISITOR, "rank_no", "page", "score")
 
 
-def _offers(products: DataFrame, affinities: DataFrame, count: int) -> DataFrame:
-    """The products to consider for having viewed ``source``, and for a visitor's n-th ``turn``.
-
-    Products without affinity rank by popularity, so the best of them lie among the first ``count``
-    plus as many as the visitor has viewed. Each view is therefore a turn that adds one more.
-    """
+def _offers(products: DataFrame, affinities: DataFrame) -> DataFrame:
+    """The list of each ``source`` product, itself included, and without a source that of all."""
+    best_first = Window.partitionBy("source").orderBy(
+        (F.col("affinity") + F.col("popularity")).desc(), "number"
+    )
     return stack(
-        affinities.join(products, "page"),
-        products.withColumns({"source": F.col("page"), "is_viewed": F.lit(True)}),
-        products.withColumn("turn", F.greatest(F.col("number") - count, F.lit(1))),
+        affinities.join(products, "page").withColumn("tier", _tier(F.row_number().over(best_first))),
+        products.withColumns({"source": F.col("page"), "tier": F.lit(0), "is_viewed": F.lit(True)}),
+        products.withColumn("tier", _tier(F.col("number"))),
     ).drop("page")
 
 
+def _tier(place: Column) -> Column:
+    """Lists are joined in tiers, each as long as all before it, so that their tails stay unread."""
+    return F.greatest(F.floor(F.log2(place + 0.5)) - 3, F.lit(0))
+
+
 def _popularity(viewed: DataFrame) -> DataFrame:
     """Each product's ``popularity``, by its share of all viewers, and its ``number`` in that."""
     products = viewed.groupBy("page").agg(
@@ -99,12 +106,9 @@ def _affinities(viewed: DataFrame) -> DataFrame:
         .count()
     )
     observed = pairs.groupBy("source").agg(F.sum("count").alias("observations"))
-    affinity = ratio("count", F.col("observations") + SHRINKAGE) - NOISE_FLOOR
-    return (
-        pairs.join(observed, "source")
-        .select("source", "page", _points(affinity).alias("affinity"))
-        .where(F.col("affinity") > 0)
-    )
+    trust = ratio("count", F.col("count") + CHANCE_MEETINGS)
+    affinity = _points(trust * ratio("count", F.col("observations") + SHRINKAGE))
+    return pairs.join(observed, "source").select("source", "page", affinity.alias("affinity"))
 
 
 def _points(share: Column) -> Column:

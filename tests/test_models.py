@@ -72,6 +72,11 @@ def test_buyers_are_ranked_above_other_visitors(spark, large_dir):
     assert_matches_sql(scored.drop("score"), labels, large_dir)
 
 
+def test_two_weeks_of_history_are_enough_to_rank_buyers(spark, large_dir):
+    last_four_weeks = with_age(dataset.events(spark, large_dir)).where("age < 28").drop("age")
+    assert area_under_curve(purchase_propensity(last_four_weeks), "bought") >= 0.7
+
+
 def test_a_history_without_purchases_scores_everyone_alike(spark):
     events = [event("a"), event("b"), event("b", day=20), event("b", day=40, usd=9.0)]
     found = purchase_propensity(frame(spark, events)).collect()
@@ -178,6 +183,36 @@ def test_suggestions_beat_popularity(spark, large_dir):
     assert hits > 1.2 * popular_hits > 0
 
 
+def test_suggestions_equal_those_from_scoring_every_product(spark):
+    random = np.random.default_rng(0)
+    chances = 1 / np.arange(1, 121) / (1 / np.arange(1, 121)).sum()
+    trails = [random.choice(120, size, False, chances) for size in [1, 2, 5, 6, 30, 115] * 12]
+    events = [
+        event(f"v{visitor}", name="view_item", second=second, page_location=f"{product:03d}")
+        for visitor, trail in enumerate(trails)
+        for second, product in enumerate(trail.tolist())
+    ]
+    meetings = np.zeros((120, 120))
+    for trail in trails:
+        meetings[trail[:-1], trail[1:]] += 1
+        meetings[trail[1:], trail[:-1]] += 1
+    affinities = meetings**2 / (meetings + 1) / (meetings.sum(axis=1, keepdims=True) + 20)
+    viewers = np.bincount(np.concatenate(trails))
+
+    found = sorted(product_recommendations(frame(spark, [*events, event(day=20)])).collect())
+    for visitor, trail in enumerate(trails):
+        scores = np.delete(affinities[trail].max(axis=0) + viewers / viewers.sum() / 2, trail)
+        suggested = [row.score for row in found if row.user_pseudo_id == f"v{visitor}"]
+        assert suggested == pytest.approx(sorted(scores, reverse=True)[:10])
+
+
+def test_a_medium_that_was_last_seen_long_ago_keeps_a_small_forecast(spark):
+    events = [event(f"v{n}", day=day) for day in range(150) for n in range(3)]
+    forecast = traffic_forecast(frame(spark, [*events, event(traffic_medium="old")]))
+    faded = [row.forecast_visitors for row in forecast.collect() if row.traffic_medium == "old"]
+    assert len(faded) == 14 and all(0 < visitors < 0.01 for visitors in faded)
+
+
 def test_the_forecast_beats_a_flat_one(spark, large_dir):
     forecast = traffic_forecast(dataset.events(spark, large_dir)).collect()
     means = f"""{AGED}
