@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
 from footfall.operators.relational import stack
-from footfall.sources.scratch import materialize, materialize_measured
+from footfall.sources.scratch import Passes, materialize
 
 # Once all walks together have less than this chance of going on, the rest is left out.
 _NEGLIGIBLE = 1e-13
@@ -21,8 +21,9 @@ def expected_visits(moves: DataFrame) -> DataFrame:
     states = moves.select(F.explode(F.array("source", "target")).alias("state")).distinct()
     starts = states.select("state", "state", F.lit(1.0)).toDF("source", "target", "visits")
     walks = materialize(stack(starts, moves.withColumnRenamed("weight", "chance")))
+    passes = Passes()
     while True:
-        walks, last = materialize_measured(_doubled(walks), going_on=total("chance"))
+        walks, last = passes.save(_doubled(walks), going_on=total("chance"))
         if last["going_on"] < _NEGLIGIBLE:
             return walks.where(F.col("visits") > 0).drop("chance")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.lookups import Lookup, row_size
-from footfall.sources.scratch import materialize_measured
+from footfall.sources.scratch import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,10 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("moved", F.lit(True))
     )
+    passes = Passes()
     while True:
         # A pass adds no links, and each new link takes its two ends from old ones.
         size_bound = F.count("*") * 2 * F.max(row_size(stars))
-        links, last = materialize_measured(stars, moved=F.count_if("moved"), size=size_bound)
+        links, last = passes.save(stars, moved=F.count_if("moved"), size=size_bound)
         if not last["moved"]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
         stars = _small_star(_large_star(links, last["size"]), last["size"])

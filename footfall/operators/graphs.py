@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import total
 from footfall.operators.lookups import Lookup
 from footfall.operators.relational import stack
-from footfall.sources.scratch import materialize_measured
+from footfall.sources.scratch import Passes
 
 STEPS_PER_WRITE = 12
 LINK_BYTES_PER_TASK = 16 << 20
@@ -40,8 +40,9 @@ def page_rank(
         F.max(F.when(F.isnull("share"), score)).alias("before"),
     )
     scores = nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("score"))
+    passes = Passes()
     while True:
-        scores, last = materialize_measured(
+        scores, last = passes.save(
             _spread(scores, links, *step),
             mass=total(score),
             residual=total(F.abs(change)),
@@ -61,8 +62,9 @@ def shortest_depths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame
 
     nearest = F.min(F.col("depth") + F.col("length")).alias("depth")
     reached = nodes.where(F.col("node") == start).select("node", F.lit(0)).toDF("source", "depth")
+    passes = Passes()
     for steps_taken in count(STEPS_PER_WRITE, STEPS_PER_WRITE):
-        reached, last = materialize_measured(
+        reached, last = passes.save(
             _spread(reached, links, nearest), newest=F.count_if(F.col("depth") == steps_taken)
         )
         if not last["newest"]:

@@ -40,27 +40,53 @@ def new_namespace(spark: SparkSession) -> str:
     return name
 
 
+def working_folder(spark: SparkSession) -> Location:
+    """A new folder that is removed at the end of the surrounding :func:`cleaned_up` block."""
+    folder = Location(spark, new_folder(spark, "rows"))
+    if (written := _written.get()) is not None:
+        written.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and return them without their lineage.
 
     Unlike a cached table, a written one survives lost executors. Unlike a checkpoint, it tells
     the planner its size and lets later steps read single columns.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    if (written := _written.get()) is not None:
-        written.append(Location(spark, folder))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows, working_folder(rows.sparkSession))
+
+
+def _write(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
     """As :func:`materialize`, and also return the named aggregates of the written rows."""
-    stored = materialize(rows)
+    return _measured(materialize(rows), aggregates)
+
+
+def _measured(stored: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Row]:
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return stored, stored.agg(*named).first()
 
 
+class Passes:
+    """The states of an iteration in which each pass needs only the one before."""
+
+    def __init__(self) -> None:
+        self._latest: Location | None = None
+
+    def save(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+        """As :func:`materialize_measured`, and remove the state that this one follows."""
+        spent, self._latest = self._latest, working_folder(rows.sparkSession)
+        stored = _write(rows, self._latest)
+        if spent:
+            spent.remove()
+        return _measured(stored, aggregates)
+
+
 @contextmanager
 def cleaned_up() -> Iterator[None]:
     """At the end of the block, remove the tables that :func:`materialize` wrote within it.
