@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from footfall.marts.store import MartStore
 from footfall.operators.flatten import flatten
-from footfall.plans import curate, incremental, merge, rebuild, refresh
+from footfall.plans import compaction, consent, curate, incremental, loads, merge, rebuild, refresh
+from footfall.quality.audit import audit_curated
 from footfall.quality.exports import drop_repeated_events
 from footfall.quality.fields import catalog_raw_exports
 from footfall.quality.reconciliation import reconcile_marts
 from footfall.registry import all_queries, all_reports
 from footfall.reports import estimates
-from footfall.schemas import NOTICE_SCHEMA
+from footfall.schemas import CONSENT_SCHEMA, NOTICE_SCHEMA
 from footfall.session import build_session
 from footfall.sources import notices, raw, scratch
 from footfall.sources.curated import DATE, CuratedTable
+from footfall.sources.files import Location
 from footfall.streaming import ingest
 from footfall.streaming.active_visitors import keep_active_visitors
 from footfall.streaming.checkouts import keep_checkouts
@@ -77,7 +79,14 @@ OPTIONS = {
         "help": "with a new progress folder, replace the curated table instead of adding to it",
     },
     "--strict": {"action": "store_true", "help": "fail if any visitor profile is refused"},
-    "--daily-by-date": {"action": "store_true", "help": "store the daily marts by date"},
+    "--by-date": {"action": "store_true", "help": "store the marts by date, as updates need them"},
+    "--consent": {"required": True, "help": "Parquet folder of the visitors' consent answers"},
+    "--rows-per-file": {"type": int, "default": compaction.ROWS_PER_FILE, "help": "the limit"},
+    "--fold-every": {
+        "type": int,
+        "default": StreamRun.fold_every,
+        "help": "fold the recent changes into the table's partitions after so many batches",
+    },
     "--session-param": {"default": "session_id", "help": "event parameter that holds the session"},
     "--sender": {"default": notices.SENDER, "help": "sender of the messages that count"},
     "--bucket": {"default": notices.RAW_BUCKET, "help": "bucket of the raw exports"},
@@ -88,6 +97,13 @@ def _curated(spark: SparkSession, args: Namespace) -> CuratedTable:
     return CuratedTable(spark, args.curated, args.curated_namespace)
 
 
+def _existing(spark: SparkSession, args: Namespace) -> CuratedTable:
+    """The curated table, for jobs that would take a mistyped folder for an empty table."""
+    if not Location(spark, args.curated).exists():
+        raise FileNotFoundError(args.curated)
+    return _curated(spark, args)
+
+
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     """The curated events of the chosen dates. The other dates' files are not opened."""
     events = _curated(spark, args).read()
@@ -99,7 +115,7 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _store(spark: SparkSession, args: Namespace) -> MartStore:
-    return MartStore(spark, args.marts, args.marts_namespace, args.daily_by_date)
+    return MartStore(spark, args.marts, args.marts_namespace, args.by_date)
 
 
 def _intake(args: Namespace) -> ingest.Intake:
@@ -119,11 +135,34 @@ def _flatten(spark: SparkSession, args: Namespace) -> None:
 
 
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Read some dates from the exports again, and replace all five marts."""
+    """Read some dates from the exports again, and update the marts."""
+    loads.reload_dates(args.raw, _curated(spark, args), args.dates, args.session_param)
+    return _update(spark, args)
+
+
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the marts up to date with every change of the curated table since their last."""
+    store = _store(spark, args)
+    incremental.update_marts(_existing(spark, args), store, args.strict)
+    return refresh.control_totals(store)
+
+
+def _forget(spark: SparkSession, args: Namespace) -> None:
+    """Remove the events of visitors who withdrew their consent from all stored tables."""
+    answers = spark.read.schema(CONSENT_SCHEMA).parquet(args.consent)
+    consent.forget_visitors(answers, _existing(spark, args), _store(spark, args))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of the curated table's dates."""
+    return compaction.compact_curated(_existing(spark, args), args.rows_per_file)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the curated table with the exports row by row, and list the dates that differ."""
     curated = _curated(spark, args)
-    curate.reload_dates(args.raw, curated, args.dates, args.session_param)
-    curated.register()
-    return _refresh(spark, args)
+    exported = curated.without_forgotten(flatten(raw.read_raw(spark, args.raw), args.session_param))
+    return audit_curated(curated.read(), exported).where(F.col("status") != "equal")
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
@@ -154,7 +193,7 @@ def _create(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace all five marts from the whole curated table."""
     store = _store(spark, args)
-    refresh.refresh_marts(_curated(spark, args).read(), store, args.strict)
+    refresh.refresh_from(_curated(spark, args), store, args.strict)
     return refresh.control_totals(store)
 
 
@@ -171,7 +210,7 @@ def _drop(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of earlier mart versions, which may be expired."""
+    """List the folders of the mart versions that are not current."""
     for mart in ALL_TABLES:
         for folder in _store(spark, args).superseded(mart):
             print(folder)
@@ -183,7 +222,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     offered = flatten(raw.read_raw(spark, args.raw), args.session_param)
     merged = merge.merge_arrivals(curated, offered)
     _register(spark, args)
-    incremental.update_marts(store, curated.read(), merged.inserted, args.strict)
+    incremental.update_marts(curated, store, args.strict)
     return merged.balance
 
 
@@ -200,6 +239,21 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     ingest.refresh_on_arrival(args.raw, curated, store, run, _intake(args), args.strict)
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Follow new, replaced and removed export files, and keep all five marts current."""
+    curated, store = _curated(spark, args), _store(spark, args)
+    run = StreamRun(args.progress, args.every)
+    ingest.sync_replaced_exports(args.raw, curated, store, run, args.session_param, args.strict)
+
+
+def _listen(spark: SparkSession, args: Namespace) -> None:
+    """Load the export files that the object store announces, and keep all five marts current."""
+    messages = raw.stream_files(spark, args.notices, NOTICE_SCHEMA)
+    tables, run = (_curated(spark, args), _store(spark, args)), StreamRun(args.progress, args.every)
+    origin = (args.sender, args.bucket)
+    ingest.load_on_notice(messages, args.raw, *tables, run, *origin, args.session_param, args.strict)
+
+
 def _triggers(spark: SparkSession, args: Namespace) -> None:
     """Record the object store's messages that announce a new export file."""
     messages = raw.stream_files(spark, args.notices, NOTICE_SCHEMA)
@@ -207,13 +261,13 @@ def _triggers(spark: SparkSession, args: Namespace) -> None:
     record_triggers(messages, args.target, run, args.sender, args.bucket)
 
 
-def _live(spark: SparkSession, args: Namespace) -> None:
+def _live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one live table current from arriving exports."""
-    exports, run = raw.stream_files(spark, args.raw), StreamRun(args.progress, args.every)
+    exports = raw.stream_files(spark, args.raw)
+    run = StreamRun(args.progress, args.every, args.fold_every)
     if args.name in LIVE_FROM_EXPORTS:
-        LIVE_FROM_EXPORTS[args.name](exports, args.target, run)
-    else:
-        LIVE_FROM_EVENTS[args.name](flatten(exports, args.session_param), args.target, run)
+        return LIVE_FROM_EXPORTS[args.name](exports, args.target, run)
+    return LIVE_FROM_EVENTS[args.name](flatten(exports, args.session_param), args.target, run)
 
 
 def _summarise(spark: SparkSession, args: Namespace) -> None:
@@ -250,9 +304,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _EXPORTS = ("--raw", "--session-param")
-_TABLES = ("--curated", "--marts", "--daily-by-date")
+_TABLES = ("--curated", "--marts", "--by-date")
 _STREAM = ("--progress", "--every")
 _INTAKE = (*_EXPORTS, *_STREAM, "--files-per-batch", "--start-over")
+_NOTICES = ("--notices", "--sender", "--bucket")
 _EVENTS = ("--curated", "--since", "--until")
 
 COMMANDS = {
@@ -264,15 +319,21 @@ COMMANDS = {
     "deduplicate": (_deduplicate, "--raw", "--target"),
     "create": (_create, *_TABLES),
     "refresh": (_refresh, *_TABLES, "--strict"),
+    "update": (_update, *_TABLES, "--strict"),
+    "forget": (_forget, "--consent", *_TABLES),
+    "compact": (_compact, "--curated", "--rows-per-file"),
+    "audit": (_audit, *_EXPORTS, "--curated", "--out"),
     "reconcile": (_reconcile, *_TABLES),
     "drop": (_drop, *_TABLES),
     "superseded": (_superseded, "--marts"),
     "merge": (_merge, *_EXPORTS, *_TABLES, "--strict"),
     "ingest": (_ingest, *_INTAKE, "--curated"),
     "watch": (_watch, *_INTAKE, *_TABLES, "--strict"),
-    "triggers": (_triggers, "--notices", "--target", *_STREAM, "--sender", "--bucket"),
-    "live": (_live, *_EXPORTS, "--target", *_STREAM),
-    "summarise": (_summarise, *_EVENTS, "--marts", "--daily-by-date"),
+    "sync": (_sync, *_EXPORTS, *_STREAM, *_TABLES, "--strict"),
+    "listen": (_listen, *_NOTICES, *_EXPORTS, *_STREAM, *_TABLES, "--strict"),
+    "triggers": (_triggers, *_NOTICES, "--target", *_STREAM),
+    "live": (_live, *_EXPORTS, "--target", *_STREAM, "--fold-every", "--out"),
+    "summarise": (_summarise, *_EVENTS, "--marts", "--by-date"),
     "reach": (_reach, "--marts", "--out"),
     "report": (_report, *_EVENTS, "--set", "--out"),
     "query": (_query, "--data", "--out"),
@@ -283,7 +344,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("footfall", description="Web and app event analytics on Spark.")
     parser.add_argument("--curated-namespace", default=CuratedTable.namespace)
     parser.add_argument("--marts-namespace", default=MartStore.namespace)
-    parser.set_defaults(daily_by_date=False, out=None)
+    parser.set_defaults(by_date=False, out=None)
     names = {
         "live": [*LIVE_FROM_EXPORTS, *LIVE_FROM_EVENTS],
         "report": sorted(all_reports()),

@@ -45,14 +45,19 @@ def broken_columns() -> Column:
     return names_where(broken)
 
 
+def check_profiles(profiles: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the refused profiles, computed once. If ``strict``, none may be refused."""
+    checked = scratch.materialize(profiles.withColumn("broken_columns", broken_columns()))
+    is_refused = F.col("broken_columns") != ""
+    if strict:
+        _require_none(checked.where(is_refused))
+    return checked.where(~is_refused), checked.where(is_refused)
+
+
 def stage_profiles(store: MartStore, profiles: DataFrame, strict: bool = False) -> list[Version]:
     """Write the accepted and the refused profiles as new versions, still unpublished."""
-    is_refused = F.col("broken_columns") != ""
     with scratch.cleaned_up():
-        checked = scratch.materialize(profiles.withColumn("broken_columns", broken_columns()))
-        accepted, refused = checked.where(~is_refused), checked.where(is_refused)
-        if strict:
-            _require_none(refused)
+        accepted, refused = check_profiles(profiles, strict)
         return store.stage_all({DIM_VISITOR_PROFILE: accepted, REFUSED_PROFILES: refused})
 
 

@@ -22,7 +22,7 @@ FACT_DAILY_EVENTS = Mart(
     """,
     events_column="total_events",
     revenue_column="revenue_usd",
-    is_daily=True,
+    date_column="event_date",
 )
 
 FACT_PAGE_PERFORMANCE = Mart(
@@ -34,7 +34,7 @@ FACT_PAGE_PERFORMANCE = Mart(
     total_engagement_sec double, avg_engagement_sec double
     """,
     events_column="pageviews",
-    is_daily=True,
+    date_column="event_date",
 )
 
 EVENT_GRAIN = (

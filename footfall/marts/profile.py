@@ -35,6 +35,7 @@ DIM_VISITOR_PROFILE = Mart(
     """,
     events_column="total_events",
     revenue_column="total_revenue_usd",
+    date_column="first_seen_date",
 )
 
 # Profile columns and the event columns whose most frequent value they hold.

@@ -22,6 +22,7 @@ DIM_SESSIONS = Mart(
     """,
     events_column="total_events",
     revenue_column="session_revenue_usd",
+    date_column="session_date",
 )
 
 # Mart columns and the event columns whose greatest value they hold.

@@ -1,11 +1,15 @@
 """Where marts live.
 
-New content goes to a new folder, ``<location>/<table>/<number>``, and readers see it only once
-it is published. A build that fails or is stopped therefore changes nothing and needs no cleanup.
+Each mart has two folders, ``<location>/<table>/<number>``, that take turns. New content goes to
+the one that readers are not using, and they see it only once it is published. A build that fails
+or is stopped therefore changes nothing and needs no cleanup, and storage does not grow with the
+number of runs. Content for some dates only is staged inside the current folder in the same way.
 """
 
+import json
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,47 +20,55 @@ from footfall.schemas import column_names
 from footfall.sources import catalog, partitions, scratch
 from footfall.sources.curated import DATE
 from footfall.sources.files import Location
+from footfall.sources.journal import parse_dates
 
-_PUBLISHED = "_PUBLISHED"
+# Notes in a mart's folder: the number of its publication, and the dates being replaced just now.
+_PUBLISHED, _REPLACING = "_PUBLISHED", "_REPLACING"
+_STAGED = "_staged/rows"
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A table of the store, and which of its columns add up to events and to revenue."""
+    """A table of the store, its columns that add up to events and revenue, and its rows' date."""
 
     name: str
     schema: str
     events_column: str | None = None
     revenue_column: str | None = None
-    is_daily: bool = False
+    date_column: str | None = None
+
+    @property
+    def is_daily(self) -> bool:
+        return self.date_column == DATE
 
 
 @dataclass(frozen=True)
 class Version:
-    """One complete content of a mart."""
+    """One complete content of a mart, or new content for some of its ``dates``."""
 
     mart: Mart
     folder: Location
+    dates: list[date | None] | None = None
 
 
 @dataclass(frozen=True)
 class MartStore:
     """The marts under ``location``, and their names in the catalog's ``namespace``.
 
-    With ``daily_by_date`` the daily marts get one folder per date, so that a date can be replaced
-    without rewriting the others. The catalog then lists ``event_date`` as their last column.
+    A mart gets one folder per date the first time that some of its dates are replaced, or with
+    ``by_date`` from the start, and then keeps that layout. The catalog lists its date column last.
     """
 
     spark: SparkSession
     location: str
     namespace: str = "marts"
-    daily_by_date: bool = False
+    by_date: bool = False
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, daily_by_date: bool = False) -> "MartStore":
+    def in_scratch(cls, spark: SparkSession, by_date: bool = False) -> "MartStore":
         """An empty store with a folder and a namespace of its own."""
         location = scratch.new_folder(spark, "marts")
-        return cls(spark, location, scratch.new_namespace(spark), daily_by_date)
+        return cls(spark, location, scratch.new_namespace(spark), by_date)
 
     def table(self, mart: Mart) -> str:
         return f"{self.namespace}.{mart.name}"
@@ -65,84 +77,128 @@ class MartStore:
         """The mart through its name, in the declared column order."""
         return self.spark.table(self.table(mart)).select(*column_names(mart.schema))
 
+    def state(self) -> str:
+        """The state of the curated table that the marts reflect; empty if that is not known."""
+        return self._state_note.read_note()
+
+    def note_state(self, state: str) -> None:
+        if state != self.state():
+            self._state_note.write_note(state)
+
     def stage(self, mart: Mart, rows: DataFrame) -> Version:
         """Write a new version without showing it to readers."""
+        current, spare = self.current(mart), self._spare_folders(mart)
         numbers = [int(name) for name in self._home(mart).names()]
-        folder = self._home(mart) / f"{max(numbers, default=0) + 1:08d}"
+        folder = spare[-1] if spare else self._home(mart) / f"{max(numbers, default=0) + 1:08d}"
         declared = rows.to(StructType.fromDDL(mart.schema))
-        if mart.is_daily and self.daily_by_date:
-            partitions.append(declared, folder.path, DATE)
+        if mart.date_column and (self.by_date or current and _is_by_date(current)):
+            partitions.replace_all(declared, folder.path, mart.date_column)
         else:
-            declared.write.parquet(folder.path)
+            declared.write.parquet(folder.path, "overwrite")
         return Version(mart, folder)
 
     def stage_all(self, contents: Mapping[Mart, DataFrame]) -> list[Version]:
         """Write a new version of each of several marts, side by side."""
         return together(self.spark, [partial(self.stage, *content) for content in contents.items()])
 
+    def stage_dates(self, mart: Mart, dates: Collection[date | None], rows: DataFrame) -> Version:
+        """Write ``rows`` as the whole new content of ``dates``, without showing them to readers."""
+        current = self.current(mart)
+        declared = rows.to(StructType.fromDDL(mart.schema))
+        if not _is_by_date(current):
+            others = self.read(mart).where(~partitions.is_among(mart.date_column, dates))
+            return replace(self, by_date=True).stage(mart, others.unionByName(declared))
+        _bring_in_dates(current)
+        declared.write.parquet((current.folder / _STAGED).path, "overwrite")
+        return replace(current, dates=list(dates))
+
     def publish(self, versions: Iterable[Version]) -> None:
-        """Make staged versions current. This moves no data."""
-        for version in versions:
-            self._register(version)
-            (version.folder / _PUBLISHED).touch()
+        """Make staged versions current. After a stop, :meth:`attach` completes a begun one."""
+        self.note_state("")
+        catalog.create_namespace(self.spark, self.namespace)
+        together(self.spark, [partial(self._publish, version) for version in versions])
 
     def replace(self, mart: Mart, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the mart's whole content, and return the stored table."""
         self.publish([self.stage(mart, rows)])
         return self.read(mart)
 
-    def replace_dates(self, mart: Mart, dates: Collection, rows: DataFrame) -> None:
-        """Make ``rows`` a daily mart's content for ``dates``, which may grow but not become empty.
-
-        If the mart is stored by date, only those folders change, in place. Otherwise the other
-        dates are copied into a new version.
-        """
-        version = self.current(mart)
-        if version and _is_by_date(version):
-            partitions.replace_some(rows, version.folder.path, DATE)
-            self._register(version)
-        else:
-            others = self.read(mart).where(~partitions.is_among(DATE, dates))
-            self.replace(mart, others.unionByName(rows))
+    def replace_dates(self, mart: Mart, dates: Collection[date | None], rows: DataFrame) -> None:
+        self.publish([self.stage_dates(mart, dates, rows)])
 
     def current(self, mart: Mart) -> Version | None:
         """The version published last, by this or an earlier application."""
-        for name in reversed(self._home(mart).names()):
-            folder = self._home(mart) / name
-            if (folder / _PUBLISHED).exists():
-                return Version(mart, folder)
-        return None
+        folders = [self._home(mart) / name for name in reversed(self._home(mart).names())]
+        published = [folder for folder in folders if (folder / _PUBLISHED).exists()]
+        return Version(mart, max(published, key=_publication)) if published else None
 
     def holds(self, marts: Iterable[Mart]) -> bool:
         """Whether each of the marts has been published at some time."""
         return all(self.current(mart) for mart in marts)
 
     def superseded(self, mart: Mart) -> list[str]:
-        """The folders older than the current version, for a retention policy to expire."""
-        current = self.current(mart)
-        folders = [(self._home(mart) / name).path for name in self._home(mart).names()]
-        return [folder for folder in folders if current and folder < current.folder.path]
+        """The folders of the mart that readers no longer use."""
+        return [folder.path for folder in self._spare_folders(mart)]
+
+    def renew_superseded(self, mart: Mart) -> None:
+        """Give those folders the current rows too, so that no earlier content survives."""
+        for folder in self.superseded(mart):
+            self.read(mart).write.parquet(folder, "overwrite")
 
     def attach(self, marts: Iterable[Mart]) -> None:
-        """Name the current versions in a catalog that does not know them yet."""
-        for mart in marts:
-            if version := self.current(mart):
-                self._register(version)
+        """Name the current versions in a catalog that may not know them yet."""
+        if versions := [version for mart in marts if (version := self.current(mart))]:
+            catalog.create_namespace(self.spark, self.namespace)
+            together(self.spark, [partial(self._register, version) for version in versions])
+
+    @property
+    def _state_note(self) -> Location:
+        return Location(self.spark, self.location) / "_STATE"
 
     def _home(self, mart: Mart) -> Location:
         return Location(self.spark, self.location) / mart.name
 
+    def _spare_folders(self, mart: Mart) -> list[Location]:
+        current = self.current(mart)
+        folders = [self._home(mart) / name for name in self._home(mart).names()]
+        return [folder for folder in folders if not current or folder != current.folder]
+
+    def _publish(self, version: Version) -> None:
+        if version.dates is None:
+            current = self.current(version.mart)
+            number = _publication(current.folder) + 1 if current else 1
+            (version.folder / _PUBLISHED).write_note(str(number))
+            self._register(version)
+        else:
+            (version.folder / _REPLACING).write_note(json.dumps(version.dates, default=str))
+            self._register(version)
+            (version.folder / _STAGED).remove()
+
     def _register(self, version: Version) -> None:
-        table, schema = self.table(version.mart), StructType.fromDDL(version.mart.schema)
-        catalog.create_namespace(self.spark, self.namespace)
+        _bring_in_dates(version)
+        mart, folder = version.mart, version.folder.path
+        table, schema = self.table(mart), StructType.fromDDL(mart.schema)
         if _is_by_date(version):
-            catalog.register_partitioned(self.spark, table, version.folder.path, schema, DATE)
+            catalog.register_partitioned(self.spark, table, folder, schema, mart.date_column)
         else:
-            catalog.register_folder(self.spark, table, version.folder.path, schema)
+            catalog.register_folder(self.spark, table, folder, schema)
+
+
+def _publication(folder: Location) -> int:
+    return int((folder / _PUBLISHED).read_note() or 0)
 
 
 def _is_by_date(version: Version) -> bool:
     # A flat version holds a data file even when it has no rows.
-    return version.mart.is_daily and all(
-        name.startswith(f"{DATE}=") for name in version.folder.names()
-    )
+    return all(name.startswith(f"{version.mart.date_column}=") for name in version.folder.names())
+
+
+def _bring_in_dates(version: Version) -> None:
+    """Replace the dates that the folder's note names, if any, with the staged rows."""
+    folder, column = version.folder, version.mart.date_column
+    if note := (folder / _REPLACING).read_note():
+        rows = partitions.read(folder.spark, (folder / _STAGED).path, version.mart.schema)
+        partitions.replace_some(rows, folder.path, column)
+        emptied = set(parse_dates(json.loads(note))) - set(partitions.touched(rows, column))
+        partitions.empty_dates(folder, column, emptied)
+        (folder / _REPLACING).write_note()

@@ -21,6 +21,7 @@ DIM_USERS = Mart(
     platform string, total_revenue_usd double, total_transactions bigint
     """,
     revenue_column="total_revenue_usd",
+    date_column="first_seen_date",
 )
 
 # Mart columns and the event columns whose greatest value they hold.

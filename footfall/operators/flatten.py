@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.params import INTEGER, TEXT, event_param
 from footfall.functions.times import parse_compact_date, whole_second_timestamp
-from footfall.schemas import CURATED_SCHEMA, column_names
+from footfall.schemas import CURATED_SCHEMA, EXPORT, column_names
 
 # Curated columns and the nested export fields they hold.
 NESTED_FIELDS = {
@@ -48,6 +48,7 @@ def flatten(raw: DataFrame, session_param: str = "session_id") -> DataFrame:
 
     The date comes from the export's own date field, the shop's day, not from the timestamp.
     ``session_param`` names the parameter that holds the session, for sites that use another key.
+    Rows that name their export keep that column.
     """
     derived = {
         "event_date": parse_compact_date(F.col("event_date")),
@@ -56,9 +57,8 @@ def flatten(raw: DataFrame, session_param: str = "session_id") -> DataFrame:
         **{key: event_param(key, slot) for key, slot in CURATED_PARAMS.items()},
         "session_id": event_param(session_param, INTEGER),
     }
-    return raw.select(
-        *[derived.get(name, F.col(name)).alias(name) for name in column_names(CURATED_SCHEMA)]
-    )
+    names = column_names(CURATED_SCHEMA) + [name for name in raw.columns if name == EXPORT]
+    return raw.select(*[derived.get(name, F.col(name)).alias(name) for name in names])
 
 
 def lift_params(

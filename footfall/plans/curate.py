@@ -1,7 +1,6 @@
 """From raw exports to the curated table, its name and its view."""
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +9,9 @@ from pyspark.sql.types import StructType
 from footfall.functions.params import INTEGER, TEXT
 from footfall.operators.flatten import flatten, lift_params
 from footfall.schemas import CURATED_SCHEMA
-from footfall.sources import catalog, dataset, partitions, scratch
-from footfall.sources.curated import DATE, CuratedTable, create_analytics_view
-from footfall.sources.raw import read_raw, require_apart
+from footfall.sources import catalog, dataset, scratch
+from footfall.sources.curated import CuratedTable, create_analytics_view
+from footfall.sources.raw import list_exports, read_exports, require_apart
 
 # Parameters that the curated table leaves out but analysts often ask for, and their value slots.
 EXTRA_PARAMS = {
@@ -32,31 +31,12 @@ def flatten_exports(
 ) -> DataFrame:
     """Make all exports under ``raw_root`` the curated table in ``target``, and return it."""
     require_apart(spark, raw_root, target)
-    table = CuratedTable(spark, target)
-    table.replace(flatten(read_raw(spark, raw_root), session_param))
+    table, exports = CuratedTable(spark, target), list_exports(spark, raw_root)
+    with scratch.cleaned_up():
+        table.replace(flatten(read_exports(spark, exports), session_param), exports)
     return table.read()
 
 
-def reload_dates(
-    raw_root: str | Sequence[str],
-    curated: CuratedTable,
-    dates: Collection[date],
-    session_param: str = "session_id",
-) -> None:
-    """Replace some dates of the curated table with what the exports now hold for them.
-
-    This picks up files that were corrected after they were loaded, and merges a date's small
-    files, without reading the whole history: Parquet's statistics skip the exports of other
-    dates. A date without any exports fails the job before it changes anything.
-    """
-    require_apart(curated.spark, raw_root, curated.folder)
-    is_wanted = F.col(DATE).isin([day.isoformat().replace("-", "") for day in dates])
-    events = flatten(read_raw(curated.spark, raw_root).where(is_wanted), session_param)
-    if missing := set(dates) - set(partitions.touched(events, DATE)):
-        raise ValueError(f"the exports hold no events of {min(missing)}")
-    curated.replace_dates(events)
-
-
 def query_flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the raw events into a table stored by date, and read it back."""
     raw_root = dataset.path(data_dir, "raw_events")

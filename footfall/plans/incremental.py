@@ -1,34 +1,37 @@
-"""Bringing the marts up to date after an arrival without rebuilding them.
+"""Bringing the marts up to date after a change without rebuilding them.
 
-Throughout, ``events`` is the curated table with the ``arrival`` already in it. No job adds figures
-to stored ones. Each recomputes the touched rows from the events, so distinct counts stay exact and
-repeating an arrival, also after a stop, counts nothing twice.
+No job adds figures to stored ones. Each recomputes the touched rows from the events, so distinct
+counts stay exact and repeating a change, also after a stop, counts nothing twice. Events are read
+only from the dates on which the touched rows can have any, and of each mart only the dates that
+hold touched rows are written.
 
 The touched keys are written down and measured first. If they are few they are broadcast, and
-neither the events nor the marts are shuffled.
+the events are not shuffled.
 """
 
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import date
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.concurrency import together
 from footfall.functions.events import SESSION_KEY, VISITOR
-from footfall.functions.numbers import total
-from footfall.marts.admission import REFUSED_PROFILES, stage_profiles
+from footfall.marts.admission import REFUSED_PROFILES, check_profiles
 from footfall.marts.daily import FACT_DAILY_EVENTS
 from footfall.marts.profile import DIM_VISITOR_PROFILE, day_spans, dim_visitor_profile
 from footfall.marts.sessions import DIM_SESSIONS, dim_sessions
 from footfall.marts.store import Mart, MartStore, Version
-from footfall.marts.users import USER_ATTRIBUTES
+from footfall.marts.users import DIM_USERS, USER_ATTRIBUTES
 from footfall.operators.lookups import Lookup
-from footfall.operators.relational import null_safe_join, overall, stack
-from footfall.plans.refresh import BUILDERS, MARTS, STORED_TABLES, control_totals, refresh_marts
+from footfall.operators.relational import null_safe_join, stack
+from footfall.plans.refresh import BUILDERS, MARTS, STORED_TABLES, control_totals, refresh_from
 from footfall.plans.stages import Reporter, log_report, parallel_stages, stage
 from footfall.sources import dataset, partitions
-from footfall.sources.curated import DATE
+from footfall.sources.curated import DATE, CuratedTable
 from footfall.sources.scratch import cleaned_up, materialize
 
 # The curated columns that any mart reads.
@@ -49,22 +52,27 @@ DAILY_BUILDERS = {mart: build for mart, build in BUILDERS.items() if mart.is_dai
 
 
 def upsert_sessions(store: MartStore, events: DataFrame, arrival: DataFrame) -> DataFrame:
-    """Recompute the sessions that ``arrival`` touches and carry the others over unchanged.
+    """Recompute the sessions that ``arrival`` touches from ``events``, which already hold it.
 
     Returns the stored mart with ``change_type``: inserted, updated or kept.
     """
-    new_events = F.count("*").alias("new_events")
-    touched = Lookup(arrival.groupBy(*SESSION_KEY).agg(new_events), SESSION_KEY)
-    recomputed = dim_sessions(touched.matching(events.select(*MART_INPUT)))
-    kept = null_safe_join(store.read(DIM_SESSIONS), touched.rows, SESSION_KEY, "left_anti")
-    stored = store.replace(DIM_SESSIONS, kept.unionByName(recomputed))
+    store.attach([DIM_SESSIONS])
+    arrived = (F.count("*").alias("new_events"), F.min(DATE).alias("new_date"))
+    touched = Lookup(arrival.groupBy(*SESSION_KEY).agg(*arrived), SESSION_KEY)
+    known = touched.join(store.read(DIM_SESSIONS), "left_semi")
+    earliest = F.min(F.least("session_date", "new_date"))
+    (since,) = stack(known, touched.rows).agg(earliest).first()
+    with cleaned_up():
+        recent = events.where(F.isnull(DATE) | (F.col(DATE) >= F.lit(since)))
+        recomputed = materialize(dim_sessions(touched.matching(recent.select(*MART_INPUT))))
+        store.publish([_stage_upsert(store, DIM_SESSIONS, touched, recomputed)])
     change_type = (
         F.when(F.col("new_events").isNull(), "kept")
         .when(F.col("new_events") == F.col("total_events"), "inserted")
         .otherwise("updated")
     )
-    labelled = null_safe_join(stored, touched.rows, SESSION_KEY, "left")
-    return labelled.withColumn("change_type", change_type).drop("new_events")
+    labelled = null_safe_join(store.read(DIM_SESSIONS), touched.rows, SESSION_KEY, "left")
+    return labelled.withColumn("change_type", change_type).drop("new_events", "new_date")
 
 
 def store_daily_marts(events: DataFrame, store: MartStore) -> None:
@@ -77,63 +85,91 @@ def refresh_touched_dates(store: MartStore, events: DataFrame, arrival: DataFram
     dates = partitions.touched(arrival, DATE)
     of_those_dates = events.where(partitions.is_among(DATE, dates))
     replacements = [
-        partial(store.replace_dates, mart, dates, build(of_those_dates))
+        partial(store.stage_dates, mart, dates, build(of_those_dates))
         for mart, build in DAILY_BUILDERS.items()
     ]
-    together(store.spark, replacements)
+    store.publish(together(store.spark, replacements))
     return dates
 
 
 @cleaned_up()
 def update_marts(
-    store: MartStore,
-    events: DataFrame,
-    arrival: DataFrame,
-    strict: bool = False,
-    report: Reporter = log_report,
+    curated: CuratedTable, store: MartStore, strict: bool = False, report: Reporter = log_report
 ) -> None:
-    """Make all five marts equal a full refresh, recomputing only touched visitors and dates.
+    """Make all five marts equal a full refresh, recomputing only what changed since the last.
 
-    The history is read once, for the arrival's visitors. If the marts lack more than this
-    arrival, or were never filled, they are refreshed in full instead.
+    The table's journal names the visitors and dates of every change that the marts lack, whichever
+    job made it. Marts that never were filled from this table, or not since it was rebuilt, lack
+    everything. All five are staged before any is published.
     """
-    is_filled = store.holds(STORED_TABLES)
-    if is_filled:
-        # A stream's batch would be read and flattened anew for each of the three uses below.
-        arrival = materialize(arrival.select(VISITOR, DATE))
-    if not (is_filled and _lacks_only(store, events, arrival)):
-        refresh_marts(events, store, strict, report)
+    curated.prepare()
+    store.attach(STORED_TABLES)
+    state, changes = curated.journal.state(), curated.journal.since(store.state())
+    if changes is None:
+        refresh_from(curated, replace(store, by_date=True), strict, report)
         return
+    if changes := [change for change in changes if change.kind != "rearrange"]:
+        dates = {day for change in changes for day in (*change.dates, *change.emptied)}
+        visitors = Lookup(curated.journal.visitors(changes), [VISITOR])
+        staged = _stage_update(curated, store, visitors, dates, strict, report)
+        with stage("publish marts", report):
+            store.publish(staged)
+    store.note_state(state)
 
-    with stage("select touched visitors", report):
-        visitors = Lookup(arrival.select(VISITOR).distinct(), [VISITOR])
-        theirs = materialize(visitors.join(events.select(*MART_INPUT), "left_semi"))
 
-    def kept(mart: Mart) -> DataFrame:
-        return null_safe_join(store.read(mart), visitors.rows, [VISITOR], "left_anti")
+def _stage_update(
+    curated: CuratedTable,
+    store: MartStore,
+    visitors: Lookup,
+    dates: Collection[date | None],
+    strict: bool,
+    report: Reporter,
+) -> list[Version]:
+    events = curated.read().select(*MART_INPUT)
+    latest = F.lit(max(filter(None, curated.dates()), default=None)).cast("date")
+    with stage("select touched visitors", report):
+        may_be_theirs = partitions.is_among(DATE, [*dates, None]) | _while_seen(store, visitors)
+        theirs = materialize(visitors.join(events.where(may_be_theirs), "left_semi"))
 
     def update(mart: Mart) -> list[Version]:
-        if mart == DIM_VISITOR_PROFILE:
-            profiles = stack(dim_visitor_profile(theirs), kept(mart), kept(REFUSED_PROFILES))
-            recency = day_spans(overall(events, F.max(DATE)))
-            return stage_profiles(store, profiles.withColumns(recency), strict)
-        return [store.stage(mart, stack(BUILDERS[mart](theirs), kept(mart)))]
-
-    updates = {f"update {mart.name}": partial(update, mart) for mart in MARTS if not mart.is_daily}
-    staged = parallel_stages(store.spark, updates, report)
-    with stage("update daily marts", report):
-        refresh_touched_dates(store, events, arrival)
-    with stage("publish marts", report):
-        store.publish(chain(*staged))
-
-
-def _lacks_only(store: MartStore, events: DataFrame, arrival: DataFrame) -> bool:
-    """Whether the marts that count every event account for all of them but the arrival."""
-    profiles = stack(store.read(DIM_VISITOR_PROFILE), store.read(REFUSED_PROFILES))
-    counters = (profiles, store.read(DIM_SESSIONS), store.read(FACT_DAILY_EVENTS))
-    earlier_events = overall(events, F.count("*")) - overall(arrival, F.count("*"))
-    counts = stack(*[rows.agg(total("total_events").alias("events")) for rows in counters])
-    return counts.where(F.col("events") != earlier_events).isEmpty()
+        if mart.is_daily:
+            rebuilt = BUILDERS[mart](events.where(partitions.is_among(DATE, dates)))
+            return [store.stage_dates(mart, dates, rebuilt)]
+        if mart != DIM_VISITOR_PROFILE:
+            return [_stage_upsert(store, mart, visitors, materialize(BUILDERS[mart](theirs)))]
+        recency = day_spans(latest)
+        still_refused = visitors.join(store.read(REFUSED_PROFILES), "left_anti")
+        profiles = stack(dim_visitor_profile(theirs), still_refused).withColumns(recency)
+        accepted, refused = check_profiles(profiles, strict)
+        return [
+            _stage_upsert(store, mart, visitors, accepted, **recency),
+            store.stage(REFUSED_PROFILES, refused),
+        ]
+
+    updates = {f"update {mart.name}": partial(update, mart) for mart in MARTS}
+    return list(chain(*parallel_stages(store.spark, updates, report)))
+
+
+def _while_seen(store: MartStore, visitors: Lookup) -> Column:
+    """Whether an event's date lies between the first and the last of any of these visitors."""
+    known = visitors.join(store.read(DIM_USERS), "left_semi")
+    first, last = known.agg(F.min("first_seen_date"), F.max("last_seen_date")).first()
+    return F.col(DATE).between(first, last) if first else F.lit(False)
+
+
+def _stage_upsert(
+    store: MartStore, mart: Mart, keys: Lookup, recomputed: DataFrame, **derived: Column
+) -> Version:
+    """Stage the dates that lose a row with one of the ``keys`` or gain a ``recomputed`` one.
+
+    ``derived`` columns are computed anew for all rows, and dates on which they change are staged.
+    """
+    stored = store.read(mart)
+    outdated = [stored.where(~F.col(name).eqNullSafe(value)) for name, value in derived.items()]
+    changing = stack(keys.join(stored, "left_semi"), recomputed, *outdated)
+    dates = partitions.touched(changing, mart.date_column)
+    kept = keys.join(stored.where(partitions.is_among(mart.date_column, dates)), "left_anti")
+    return store.stage_dates(mart, dates, stack(kept.withColumns(derived), recomputed))
 
 
 def query_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +183,7 @@ def query_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily marts, refresh the arrivals' dates, and return the daily events mart."""
     history, arrival = dataset.events(spark, data_dir), dataset.new_events(spark, data_dir)
-    store = MartStore.in_scratch(spark, daily_by_date=True)
+    store = MartStore.in_scratch(spark, by_date=True)
     store_daily_marts(history, store)
     dates = refresh_touched_dates(store, history.unionByName(arrival), arrival)
     return store.read(FACT_DAILY_EVENTS).withColumn("refreshed", partitions.is_among(DATE, dates))
@@ -155,8 +191,9 @@ def query_refresh_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame
 
 def query_update_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill all five marts, update them for the arrivals, and return their control totals."""
-    history, arrival = dataset.events(spark, data_dir), dataset.new_events(spark, data_dir)
-    store = MartStore.in_scratch(spark)
-    refresh_marts(history, store)
-    update_marts(store, history.unionByName(arrival), arrival)
+    curated, store = CuratedTable.in_scratch(spark), MartStore.in_scratch(spark)
+    curated.replace(dataset.events(spark, data_dir))
+    refresh_from(curated, store)
+    curated.append(dataset.new_events(spark, data_dir))
+    update_marts(curated, store)
     return control_totals(store)

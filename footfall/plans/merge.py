@@ -46,6 +46,7 @@ def merge_arrivals(curated: CuratedTable, offered: DataFrame) -> Merge:
     Only the offered dates are compared, and only dates with something new get a file. What is
     missing follows from the table itself, so a rerun, also after a stop, inserts nothing twice.
     """
+    curated.prepare()
     before = curated.read()
     same_dates = before.where(partitions.is_among(DATE, partitions.touched(offered, DATE)))
     inserts = materialize(unseen_events(offered, same_dates))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.marts.store import MartStore
 from footfall.plans.curate import flatten_exports
-from footfall.plans.refresh import control_row, control_totals, refresh_marts
+from footfall.plans.refresh import control_row, control_totals, refresh_from
 from footfall.plans.stages import Reporter, log_report, stage
 from footfall.sources.curated import CuratedTable
 from footfall.sources.raw import require_apart
@@ -33,6 +33,6 @@ def rebuild_all(
         events = flatten_exports(spark, raw_root, curated.folder, session_param)
     with stage("register curated table", report):
         curated.register()
-    refresh_marts(events, store, strict, report)
+    refresh_from(curated, store, strict, report)
     curated_totals = control_row(events, "curated", F.count("*"), measures.revenue())
     return curated_totals.unionByName(control_totals(store))

@@ -7,6 +7,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions import measures
 from footfall.functions.numbers import money, total
 from footfall.marts.admission import REFUSED_PROFILES, stage_profiles
 from footfall.marts.daily import (
@@ -23,7 +24,7 @@ from footfall.operators.relational import overall, stack, summary_rows
 from footfall.plans.stages import Reporter, log_report, parallel_stages, stage
 from footfall.schemas import no_rows
 from footfall.sources import catalog, dataset
-from footfall.sources.curated import CuratedTable
+from footfall.sources.curated import DATE, CuratedTable
 
 # The marts that are stored as built. The fifth, the profile, is checked first.
 BUILDERS = {
@@ -66,6 +67,17 @@ def refresh_marts(
         store.publish(chain(*staged))
 
 
+def refresh_from(
+    curated: CuratedTable, store: MartStore, strict: bool = False, report: Reporter = log_report
+) -> None:
+    """As :func:`refresh_marts`, and note the table's state, so that updates can go on from it."""
+    state = curated.journal.state()
+    refresh_marts(curated.read(), store, strict, report)
+    # Marts of a table that is halfway through a change are no base for an update.
+    if not curated.journal.pending():
+        store.note_state(state)
+
+
 def drop_marts(
     curated: CuratedTable, store: MartStore, tables: Iterable[Mart] = STORED_TABLES
 ) -> None:
@@ -82,17 +94,39 @@ def control_totals(store: MartStore) -> DataFrame:
     refused = overall(store.read(REFUSED_PROFILES), F.count("*"))
     return stack(
         *[
-            control_row(
-                store.read(mart),
-                mart.name,
-                events=total(mart.events_column) if mart.events_column else F.lit(None),
-                revenue=total(money(mart.revenue_column)) if mart.revenue_column else F.lit(None),
-            ).withColumn("refused_rows", refused if mart == DIM_VISITOR_PROFILE else F.lit(0))
+            control_row(store.read(mart), mart.name, *_sums(mart)).withColumn(
+                "refused_rows", refused if mart == DIM_VISITOR_PROFILE else F.lit(0)
+            )
             for mart in MARTS
         ]
     )
 
 
+def totals_by_date(curated: CuratedTable, store: MartStore) -> DataFrame:
+    """Rows, events and revenue of the curated table and of each mart, by the table's own date."""
+
+    def by_date(rows: DataFrame, name: str, day: str, events: Column, revenue: Column) -> DataFrame:
+        return rows.groupBy(F.lit(name).alias("table_name"), F.col(day).alias("row_date")).agg(
+            F.count("*").alias("row_count"),
+            events.cast("long").alias("events"),
+            revenue.cast("double").alias("revenue_usd"),
+        )
+
+    events = curated.spark.table(curated.table)
+    return stack(
+        by_date(events, "curated", DATE, F.count("*"), measures.revenue()),
+        *[by_date(store.read(mart), mart.name, mart.date_column, *_sums(mart)) for mart in MARTS],
+    )
+
+
+def _sums(mart: Mart) -> tuple[Column, Column]:
+    """The aggregates for a mart's events and revenue; null where it has no such column."""
+    return (
+        total(mart.events_column) if mart.events_column else F.lit(None),
+        total(money(mart.revenue_column)) if mart.revenue_column else F.lit(None),
+    )
+
+
 def control_row(rows: DataFrame, name: str, events: Column, revenue: Column) -> DataFrame:
     """The control totals of one table, given the aggregates for its events and its revenue."""
     return rows.agg(

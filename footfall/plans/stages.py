@@ -19,7 +19,7 @@ _log = logging.getLogger("footfall")
 @dataclass(frozen=True)
 class StageReport:
     stage: str
-    status: Literal["started", "succeeded", "failed", "cancelled"]
+    status: Literal["started", "succeeded", "failed", "cancelled", "absent"]
     seconds: float = 0.0
     error: Exception | None = None
 
@@ -31,6 +31,8 @@ def log_report(report: StageReport) -> None:
     """The default reporter. Pass another to a job to send mail or raise an alert instead."""
     if report.error:
         _log.error("%s failed after %.1f s: %s", report.stage, report.seconds, report.error)
+    elif report.status == "absent":
+        _log.warning("%s: the file is absent", report.stage)
     else:
         _log.info("%s %s (%.1f s)", report.stage, report.status, report.seconds)
 

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
+from footfall.functions.events import VISITOR
 from footfall.functions.numbers import money, total
 from footfall.marts.daily import FACT_DAILY_EVENTS, FACT_PAGE_PERFORMANCE
+from footfall.marts.sessions import DIM_SESSIONS
 from footfall.marts.store import MartStore
 from footfall.operators.relational import stack
 from footfall.plans.incremental import store_daily_marts
+from footfall.schemas import EXPORT
 from footfall.sources import dataset
+from footfall.sources.curated import DATE, CuratedTable
 
 
 def reconcile_marts(events: DataFrame, store: MartStore) -> DataFrame:
@@ -49,6 +53,23 @@ def reconcile_marts(events: DataFrame, store: MartStore) -> DataFrame:
     )
 
 
+def loads_by_date(curated: CuratedTable, store: MartStore) -> DataFrame:
+    """What the analytics view shows for each date, how much of it exports brought, and its sessions."""
+    shown = curated.spark.table(curated.view).groupBy(DATE)
+    loaded = curated.read_with_exports().where(F.isnotnull(EXPORT)).groupBy(DATE)
+    sessions = store.read(DIM_SESSIONS).groupBy(F.col("session_date").alias(DATE))
+    figures = stack(
+        shown.agg(
+            F.count("*").alias("events"),
+            F.count_distinct(VISITOR).alias("visitors"),
+            measures.revenue().cast("double").alias("revenue_usd"),
+        ),
+        loaded.agg(F.count("*").alias("added_events"), F.count_distinct(EXPORT).alias("files")),
+        sessions.agg(F.count("*").alias("sessions")),
+    )
+    return figures.groupBy(DATE).agg(*[total(name).alias(name) for name in figures.columns[1:]])
+
+
 def query_reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily marts, and show which of their dates the arrivals then leave behind."""
     history, store = dataset.events(spark, data_dir), MartStore.in_scratch(spark)

@@ -26,7 +26,7 @@ MEDIA_BLOCKS = 4
 REACH_SUMMARIES = Mart(
     "reach_summaries",
     "event_date date, traffic_medium string, total_events bigint, visitors binary",
-    is_daily=True,
+    date_column="event_date",
 )
 
 

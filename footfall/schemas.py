@@ -68,6 +68,16 @@ CURATED_SCHEMA = """
     total_item_quantity bigint
 """
 
+# Beside these columns, the stored files name the export that brought each row, if one did.
+EXPORT = "_export"
+
+CONSENT_SCHEMA = """
+    change_id bigint,
+    changed_at timestamp,
+    user_pseudo_id string,
+    analytics_storage string
+"""
+
 NOTICE_SCHEMA = """
     notice_id string,
     notice_time timestamp,

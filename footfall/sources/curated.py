@@ -1,12 +1,32 @@
-"""The curated table: flat events in one folder per date, and the view that analysts query."""
+"""The curated table: flat events in one folder per date, and the view that analysts query.
 
-from dataclasses import dataclass
+Every job changes the table through this class. The new rows are staged, the change is written
+down, and only then is it applied, so the next job can complete one that was stopped.
+"""
+
+import hashlib
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.schemas import CURATED_SCHEMA, column_names
+from footfall.functions.events import VISITOR
+from footfall.operators.lookups import Lookup
+from footfall.schemas import CURATED_SCHEMA, EXPORT, column_names, no_rows
 from footfall.sources import catalog, partitions, scratch
+from footfall.sources.files import Location
+from footfall.sources.journal import Change, Journal, Load
+
+# For each export that a change loads its version, and None for each that it takes out.
+Versions = Mapping[str, str | None]
+
+# In rows that replace dates, an optional number that keeps rows of one date and number together.
+FILE_NUMBER = "_file_number"
+
+_FORGOTTEN_SCHEMA = f"{VISITOR} string, changed_at timestamp"
 
 DATE = "event_date"
 
@@ -60,22 +80,89 @@ class CuratedTable:
     def view(self) -> str:
         return f"{self.namespace}.analytics"
 
+    @property
+    def journal(self) -> Journal:
+        return Journal(self._location / "_journal")
+
     def read(self) -> DataFrame:
         """The events now in the folder, registered or not, in the declared column order."""
-        stored = self.spark.read.schema(CURATED_SCHEMA).parquet(self.folder)
-        return stored.select(*column_names(CURATED_SCHEMA))
-
-    def replace(self, events: DataFrame) -> None:
-        """Make ``events`` the whole table; dates that no longer occur disappear."""
-        gather = partitions.is_worth_gathering(events, DATE)
-        partitions.replace_all(events, self.folder, DATE, gather)
-
-    def replace_dates(self, events: DataFrame) -> None:
-        """Make ``events`` the whole content of their dates; other dates keep their files."""
-        partitions.replace_some(events, self.folder, DATE)
-
-    def append(self, events: DataFrame) -> None:
-        partitions.append(events, self.folder, DATE)
+        return self.read_with_exports().drop(EXPORT)
+
+    def read_with_exports(self) -> DataFrame:
+        schema = f"{CURATED_SCHEMA}, {EXPORT} string"
+        return self.spark.read.schema(schema).parquet(self.folder).select(*column_names(schema))
+
+    def dates(self) -> dict[date | None, Location]:
+        return partitions.dates_in(self._location, DATE)
+
+    def prepare(self) -> None:
+        """Create the table if need be, and complete a stopped change, before a job reads it."""
+        if self._complete_pending():
+            raise RuntimeError(f"a rebuild of {self.folder} was stopped midway; run it again")
+
+    def replace(self, events: DataFrame, exports: Versions | None = None) -> None:
+        """Make ``events`` the whole table. It stays as it was until all of them are written."""
+        stopped = self._complete_pending()
+        events = self._admitted(events)
+        spread = partitions.spread_of(events, DATE, EXPORT)
+        files_before = stopped.files_before if stopped else self._digest_of_files()
+        change = replace(self._change("rebuild", spread, exports), files_before=files_before)
+        self.journal.begin(change)
+        partitions.replace_some(events, self.folder, DATE, spread.is_worth_gathering)
+        partitions.empty_dates(self._location, DATE, self.dates().keys() - spread.values())
+        self.journal.finish()
+
+    def append(self, events: DataFrame, exports: Versions | None = None) -> None:
+        """Add ``events`` to their dates, in new files."""
+        self.prepare()
+        events = self._admitted(events)
+        partitions.replace_all(events, self._staged.path, DATE)
+        staged = self.spark.read.schema(events.schema).parquet(self._staged.path)
+        change = self._change("append", partitions.spread_of(staged, DATE, EXPORT), exports)
+        self._commit(change, staged)
+
+    def replace_dates(
+        self,
+        events: DataFrame,
+        dates: Collection[date | None],
+        changed: DataFrame | None,
+        exports: Versions | None = None,
+        rows_per_file: int = 0,
+    ) -> None:
+        """Make ``events`` the whole content of ``dates``; other dates keep their files.
+
+        ``changed`` has the visitors whose rows differ from before. It is None if the rows are only
+        laid out anew, by their ``FILE_NUMBER`` in files of ``rows_per_file``.
+        """
+        self.prepare()
+        self._admitted(events).write.parquet(self._staged.path, "overwrite")
+        spread = partitions.spread_of(self.spark.read.parquet(self._staged.path), DATE, EXPORT)
+        change = self._change("rearrange" if changed is None else "replace", spread, exports)
+        # An export keeps whatever rows it has on other dates.
+        for file, earlier in self.journal.loads().items():
+            if load := change.loads.get(file):
+                load.dates.extend(day for day in earlier.dates if day not in dates)
+        emptied = list(set(dates) - spread.values())
+        change = replace(change, emptied=emptied, rows_per_file=rows_per_file)
+        self._commit(change, changed)
+
+    def forgotten(self) -> DataFrame:
+        """The visitors whose events no load lets in, each with the time of their withdrawal."""
+        lists = self._forgotten_lists()
+        if not lists:
+            return no_rows(self.spark, _FORGOTTEN_SCHEMA)
+        return self.spark.read.schema(_FORGOTTEN_SCHEMA).parquet(lists[-1].path)
+
+    def without_forgotten(self, events: DataFrame) -> DataFrame:
+        if not self._forgotten_lists():
+            return events
+        return Lookup(self.forgotten(), [VISITOR]).join(events, "left_anti")
+
+    def set_forgotten(self, visitors: DataFrame) -> None:
+        folder = self._location / "_forgotten"
+        new_list = folder / f"{len(folder.names()) + 1:08d}"
+        visitors.select(*column_names(_FORGOTTEN_SCHEMA)).write.parquet(new_list.path)
+        (new_list / "_COMPLETE").write_note()
 
     def register(self) -> None:
         """Make the folder queryable by name with the dates now in it, and define the view.
@@ -93,6 +180,63 @@ class CuratedTable:
             self.spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:name)", {"name": self.view})
             catalog.drop_table(self.spark, self.table)
 
+    @property
+    def _location(self) -> Location:
+        return Location(self.spark, self.folder)
+
+    @property
+    def _staged(self) -> Location:
+        return self._location / "_staged" / "rows"
+
+    def _forgotten_lists(self) -> list[Location]:
+        folder = self._location / "_forgotten"
+        return [folder / name for name in folder.names() if (folder / name / "_COMPLETE").exists()]
+
+    def _admitted(self, events: DataFrame) -> DataFrame:
+        if EXPORT not in events.columns:
+            events = events.withColumn(EXPORT, F.lit(None).cast("string"))
+        return self.without_forgotten(events)
+
+    def _change(self, kind: str, spread: partitions.Spread, exports: Versions | None) -> Change:
+        def load(file: str, version: str) -> Load:
+            return Load(version, spread.by_origin.get(Location(self.spark, file).url(), []))
+
+        loads = {file: version and load(file, version) for file, version in (exports or {}).items()}
+        return Change(kind, list(spread.values()), loads)
+
+    def _commit(self, change: Change, changed: DataFrame | None) -> None:
+        self.journal.begin(change, changed)
+        self._apply(change)
+        self._staged.remove()
+
+    def _apply(self, change: Change) -> None:
+        """Bring the staged rows in. This may be repeated after a stop at any point."""
+        if change.kind == "append":
+            partitions.move_in(self._staged, self._location)
+        else:
+            rows = self.spark.read.parquet(self._staged.path)
+            if change.rows_per_file:
+                rows = rows.repartition(DATE, FILE_NUMBER).drop(FILE_NUMBER)
+            gather = not change.rows_per_file
+            partitions.replace_some(rows, self.folder, DATE, gather, change.rows_per_file)
+            partitions.empty_dates(self._location, DATE, change.emptied)
+        self.journal.finish()
+
+    def _complete_pending(self) -> Change | None:
+        """Apply a stopped change. A rebuild stages nothing, so it is returned if it got anywhere."""
+        self.dates()
+        self._location.make_folder()
+        change = self.journal.pending()
+        if change and change.kind != "rebuild":
+            self._apply(change)
+        elif change and change.files_before != self._digest_of_files():
+            return change
+        return None
+
+    def _digest_of_files(self) -> str:
+        listing = [(day, folder.names()) for day, folder in self.dates().items()]
+        return hashlib.sha256(repr(listing).encode()).hexdigest()
+
 
 def create_analytics_view(spark: SparkSession, view: str, table: str) -> None:
     """Create or replace ``view`` as the analysts' 24 columns of ``table``, unfiltered."""

@@ -4,9 +4,17 @@ Every ``query_*(spark, data_dir)`` function of the library takes its input from
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.flatten import flatten
-from footfall.schemas import CURATED_SCHEMA, DELIVERY_SCHEMA, NOTICE_SCHEMA, RAW_SCHEMA
+from footfall.operators.lookups import Lookup
+from footfall.schemas import (
+    CONSENT_SCHEMA,
+    CURATED_SCHEMA,
+    DELIVERY_SCHEMA,
+    NOTICE_SCHEMA,
+    RAW_SCHEMA,
+)
 from footfall.sources.raw import is_export, read_raw
 
 SCHEMAS = {
@@ -14,6 +22,8 @@ SCHEMAS = {
     "curated_events": CURATED_SCHEMA,
     "raw_arrivals": DELIVERY_SCHEMA,
     "file_notices": NOTICE_SCHEMA,
+    "raw_corrections": DELIVERY_SCHEMA,
+    "consent_changes": CONSENT_SCHEMA,
 }
 
 
@@ -50,6 +60,13 @@ def new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(deliveries(spark, data_dir))
 
 
+def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested rows of the export files that were written again: each file's latest content."""
+    rows = read(spark, data_dir, "raw_corrections").where(is_export("file_path"))
+    latest = rows.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+    return Lookup(latest, ["file_path", "arrived_at"]).join(rows, "left_semi")
+
+
 def notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the object store, one row per delivery of a message."""
     return read(spark, data_dir, "file_notices")

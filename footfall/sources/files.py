@@ -1,5 +1,7 @@
-"""File names on any file system that Spark can reach. No file content passes through here."""
+"""Files and folders on any file system that Spark can reach."""
 
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -28,6 +30,22 @@ class Location:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self, skip_folder: Callable[[str], bool]) -> Iterator[tuple[str, str]]:
+        """The address and :meth:`version` of this file, or of every file below this folder."""
+        system, path = self._resolve()
+        folders = [path]
+        while folders:
+            for status in system.listStatus(folders.pop()):
+                if status.isFile():
+                    yield status.getPath().toString(), _version(status)
+                elif not skip_folder(status.getPath().getName()):
+                    folders.append(status.getPath())
+
+    def version(self) -> str | None:
+        """Text that changes when this file is written again; none if there is no such file."""
+        system, path = self._resolve()
+        return _version(system.getFileStatus(path)) if system.isFile(path) else None
+
     def holds(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""
         return f"{other.uri()}/".startswith(f"{self.uri().rstrip('/')}/")
@@ -37,9 +55,31 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
-    def touch(self) -> None:
+    def url(self) -> str:
+        """The :meth:`uri` with special characters escaped, as Spark reports the file of a row."""
+        return Location(self.spark, self.uri())._resolve()[1].toUri().toString()
+
+    def read_note(self) -> str:
+        """The text of a small file; empty if there is none."""
         system, path = self._resolve()
-        system.create(path).close()
+        if not system.exists(path):
+            return ""
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, text: str = "") -> None:
+        system, path = self._resolve()
+        with closing(system.create(path)) as stream:
+            stream.write(text.encode())
+
+    def make_folder(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def copy_to(self, target: "Location") -> None:
+        tools = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        settings = self.spark._jsc.hadoopConfiguration()
+        tools.copy(*self._resolve(), *target._resolve(), False, settings)
 
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a new name that is not yet taken."""
@@ -55,3 +95,7 @@ class Location:
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def _version(status: JavaObject) -> str:
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"

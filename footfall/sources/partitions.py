@@ -1,11 +1,13 @@
 """Reading, writing and selecting the partitions of a Parquet folder."""
 
 from collections.abc import Collection
+from datetime import date
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import total
 from footfall.schemas import column_names, no_rows
 from footfall.sources.files import Location
 
@@ -14,6 +16,9 @@ ROWS_PER_FILE = 1_000_000
 # Saving the shuffle of a whole load is worth this many times the files that it would leave.
 TOLERATED_FILES = 4
 
+# How Spark names the folder of the rows without a value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The table's rows in the column order of ``schema``; none if it was never written."""
@@ -22,42 +27,88 @@ def read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*column_names(schema))
 
 
-def replace_all(rows: DataFrame, folder: str, partition: str, gather: bool = True) -> None:
-    """Make ``rows`` the whole table. A folder that holds anything else is refused.
+def dates_in(table: Location, partition: str) -> dict[date | None, Location]:
+    """The folder of each date of a table; one that holds anything else is refused."""
+    folders = {}
+    for name in table.names():
+        column, _, value = name.partition("=")
+        if column != partition:
+            raise ValueError(f"{table.path} is not a table stored by {partition}: it holds {name}")
+        folders[None if value == _NULL_FOLDER else date.fromisoformat(value)] = table / name
+    return folders
+
+
+def replace_all(rows: DataFrame, folder: str, partition: str) -> None:
+    """Make ``rows`` the whole content of a folder that no reader is using."""
+    _writer(rows, partition).option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
+
+
+def replace_some(
+    rows: DataFrame, folder: str, partition: str, gather: bool = True, rows_per_file: int = 0
+) -> None:
+    """Replace the partitions that occur in ``rows``, once all are written, and leave the others.
 
     Without ``gather`` nothing is shuffled, and every task writes a file for each partition it has.
     """
-    names = Location(rows.sparkSession, folder).names()
-    if foreign := [name for name in names if not name.startswith(f"{partition}=")]:
-        raise ValueError(f"{folder} is not a table stored by {partition}: it holds {foreign[0]}")
-    writer = _writer(rows, partition, gather).option("partitionOverwriteMode", "static")
-    writer.parquet(folder, "overwrite")
+    options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": rows_per_file}
+    _writer(rows, partition, gather).options(**options).parquet(folder, "overwrite")
+
+
+def empty_dates(table: Location, partition: str, dates: Collection[date | None]) -> None:
+    """Replace these dates with no rows, and set their folders aside so that nothing lists them."""
+    for day, folder in dates_in(table, partition).items():
+        if day in dates:
+            table.spark.range(0).limit(0).write.parquet(folder.path, "overwrite")
+            (table / "_emptied").make_folder()
+            folder.move_to(table / "_emptied" / uuid4().hex)
+
+
+def move_new_partitions(staged: Location, table: Location) -> list[str]:
+    """Move in the staged partitions that the table lacks, and return the names of the others."""
+    for name in set(staged.names()) - set(table.names()):
+        (staged / name).move_to(table / name)
+    return staged.names()
+
+
+def move_in(staged: Location, table: Location) -> None:
+    """Add staged files to their partitions. After a stop, a second call moves the rest."""
+    for name in move_new_partitions(staged, table):
+        for file in (staged / name).names():
+            (staged / name / file).move_to(table / name / file)
 
 
-def replace_some(rows: DataFrame, folder: str, partition: str) -> None:
-    """Replace the partitions that occur in ``rows`` and leave the others untouched."""
-    writer = _writer(rows, partition).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, "overwrite")
+class Spread(NamedTuple):
+    """The partition values of each origin's rows, and whether to shuffle before writing them."""
 
+    by_origin: dict[str | None, list]
+    is_worth_gathering: bool
 
-def append(rows: DataFrame, folder: str, partition: str) -> None:
-    _writer(rows, partition).parquet(folder, "append")
+    def values(self) -> set:
+        return {value for values in self.by_origin.values() for value in values}
 
 
-def is_worth_gathering(rows: DataFrame, partition: str) -> bool:
-    """Whether ``rows`` should be shuffled by partition before they are written.
+def spread_of(rows: DataFrame, partition: str, origin: str) -> Spread:
+    """Find out how ``rows``, which should come straight from files, spread over the partitions.
 
     Exports mostly come date by date, and then a shuffle moves every row to save few files. It pays
-    if each task holds a little of many dates, and costs next to nothing for a small load. Finding
-    out computes the partition column once, so ask only about rows that come straight from files.
+    if each task holds a little of many dates, and costs next to nothing for a small load.
     """
-    files, partitions, count = (
-        rows.groupBy(F.spark_partition_id(), partition)
-        .count()
-        .agg(F.count("*"), F.size(F.collect_set(partition)), total("count"))
-        .first()
+    origins = (
+        rows.groupBy(F.spark_partition_id(), origin, partition)
+        .agg(F.count("*").alias("rows"))
+        .groupBy(origin)
+        .agg(
+            F.collect_set(F.struct(partition))[partition].alias("partitions"),
+            F.count("*").alias("files"),
+            F.sum("rows").alias("rows"),
+        )
+        .collect()
     )
-    return count < ROWS_PER_FILE or files > TOLERATED_FILES * (partitions + count / ROWS_PER_FILE)
+    spread = Spread({row[origin]: row.partitions for row in origins}, True)
+    full_files = sum(row.rows for row in origins) / ROWS_PER_FILE
+    tolerated = TOLERATED_FILES * (len(spread.values()) + full_files)
+    is_scattered = sum(row.files for row in origins) > tolerated
+    return spread._replace(is_worth_gathering=full_files < 1 or is_scattered)
 
 
 def touched(rows: DataFrame, partition: Column | str) -> list:

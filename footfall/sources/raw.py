@@ -1,17 +1,26 @@
-"""Raw exports: nested Parquet files at any depth under a root. They are only ever read."""
+"""Raw exports: nested Parquet files at any depth under a root. They are only ever read.
 
-from collections.abc import Sequence
+Spark passes over names that begin with ``_`` or ``.``, but an export counts whatever it or its
+folder is called. So the root is listed here, and Spark is given explicit paths.
+"""
+
+import re
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.schemas import RAW_SCHEMA
-from footfall.sources import catalog
+from footfall.operators.relational import stack
+from footfall.schemas import EXPORT, RAW_SCHEMA, no_rows
+from footfall.sources import catalog, scratch
 from footfall.sources.files import Location
 
 EXPORT_SUFFIX = ".parquet"
 
 _EXPORT_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EXPORT_SUFFIX}"}
+# How the folders begin in which writers keep files that are not finished yet.
+_UNFINISHED = ("_temporary", ".spark-staging", ".hive-staging", "__magic")
+_PATTERN_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
 
 def is_export(path: str) -> Column:
@@ -19,17 +28,45 @@ def is_export(path: str) -> Column:
     return F.col(path).endswith(EXPORT_SUFFIX)
 
 
+def list_exports(spark: SparkSession, root: str | Sequence[str]) -> dict[str, str]:
+    """The address and version of every export. A root that does not exist is an error."""
+    found = (file for folder in _as_list(root) for file in Location(spark, folder).files(_is_unfinished))
+    return {address: version for address, version in found if address.endswith(EXPORT_SUFFIX)}
+
+
+def has_hidden_name(address: str) -> bool:
+    """Whether Spark refuses to read this file under its own name."""
+    return address.rpartition("/")[2].startswith(("_", "."))
+
+
+def read_exports(spark: SparkSession, addresses: Collection[str]) -> DataFrame:
+    """Just these files in the declared schema, with each row's file in the column ``EXPORT``."""
+    reader = spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", True)
+    parts = [no_rows(spark, f"{RAW_SCHEMA}, {EXPORT} string")]
+    if plain := [_readable(spark, file) for file in addresses if not has_hidden_name(file)]:
+        parts.append(with_export(reader.parquet(*plain)))
+    for file in filter(has_hidden_name, addresses):
+        own_name = F.lit(Location(spark, file).url())
+        parts.append(reader.parquet(_readable(spark, file)).withColumn(EXPORT, own_name))
+    return stack(*parts)
+
+
+def with_export(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(EXPORT, F.col("_metadata.file_path"))
+
+
 def read_raw(spark: SparkSession, root: str | Sequence[str]) -> DataFrame:
     """All exports in the declared schema. Added fields are ignored and missing ones are null.
 
     Pass several roots where the history is archived apart from new exports.
     """
-    return spark.read.schema(RAW_SCHEMA).options(**_EXPORT_FILES).parquet(*_as_list(root))
+    return read_exports(spark, list_exports(spark, root)).drop(EXPORT)
 
 
 def discover_raw(spark: SparkSession, root: str | Sequence[str]) -> DataFrame:
     """All exports with every field that any of them has. This reads each file's footer."""
-    return spark.read.options(mergeSchema="true", **_EXPORT_FILES).parquet(*_as_list(root))
+    files = [_readable(spark, address) for address in list_exports(spark, root)]
+    return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*files)
 
 
 def register_raw(
@@ -37,12 +74,14 @@ def register_raw(
 ) -> DataFrame:
     """Make the exports queryable in place as ``name``, with their common schema.
 
-    A table has a single folder, so several roots become a view that lasts for the session.
+    A table has a single folder, of which Spark hides some names. Several roots, or one with such
+    names, therefore become a view that lasts for the session.
     """
     exports = discover_raw(spark, root).drop(*ignored)
-    if isinstance(root, str):
+    if isinstance(root, str) and not _hidden_exports(spark, root):
         catalog.register_folder(spark, name, root, exports.schema, **_EXPORT_FILES)
     else:
+        name = name.rpartition(".")[2]
         exports.createOrReplaceTempView(name)
     return spark.table(name)
 
@@ -50,13 +89,20 @@ def register_raw(
 def stream_files(
     spark: SparkSession, root: str, schema: str = RAW_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files under ``root`` as a stream, each file once, in order of arrival."""
+    """The Parquet files under ``root`` as a stream, each file once, in order of arrival.
+
+    Of the folders whose names Spark would pass over, it watches those that hold an export now.
+    """
     reader = spark.readStream.schema(schema).options(**_EXPORT_FILES)
     # By default a stream skips files whose modification time is a week behind the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    folders = {"", *[file.rpartition("/")[0] for file in _hidden_exports(spark, root)]}
+    # Between braces no sign can be escaped, so a wildcard stands in for it.
+    choices = ",".join(sorted(_PATTERN_SIGNS.sub("?", f).replace(",", "?") for f in folders))
+    plain_root = _PATTERN_SIGNS.sub("?", root.rstrip("/"))
+    return reader.parquet(f"{plain_root}{{{choices}}}" if choices else plain_root)
 
 
 def require_apart(spark: SparkSession, root: str | Sequence[str], target: str) -> None:
@@ -68,5 +114,25 @@ def require_apart(spark: SparkSession, root: str | Sequence[str], target: str) -
             raise ValueError(f"the output folder {target} overlaps the raw root {folder}")
 
 
+def _is_unfinished(folder_name: str) -> bool:
+    return folder_name.startswith(_UNFINISHED)
+
+
+def _hidden_exports(spark: SparkSession, root: str) -> list[str]:
+    """The paths below ``root`` of the exports that Spark's own listing would miss."""
+    prefix = Location(spark, root).uri().rstrip("/")
+    below = (address.removeprefix(prefix) for address in list_exports(spark, root))
+    return [path for path in below if "/_" in path or "/." in path]
+
+
+def _readable(spark: SparkSession, address: str) -> str:
+    """A path by which Spark reads exactly this file: its own, or else that of a working copy."""
+    if not has_hidden_name(address):
+        return _PATTERN_SIGNS.sub(r"\\\g<0>", address)
+    copy = scratch.working_folder(spark) / f"export{EXPORT_SUFFIX}"
+    Location(spark, address).copy_to(copy)
+    return copy.path
+
+
 def _as_list(root: str | Sequence[str]) -> list[str]:
     return [root] if isinstance(root, str) else list(root)

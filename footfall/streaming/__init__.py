@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current while files arrive.
 
-Exports come days or months late and must still count, so no job has a watermark. Small state
-lives in Spark's state store. State that grows with the events lives in the stored table itself,
-of which a batch reads and rewrites only the partitions it touches.
+Exports come days or months late and must still count, so no job has a watermark. What a live table
+must remember lies in Spark's state store, so a batch reads none of the stored table and writes only
+the rows that it changed.
 """

@@ -1,76 +1,63 @@
 """The live count of visitors in the last 30 minutes, every five minutes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
 from footfall.functions.events import VISITOR, has, moment
 from footfall.functions.times import DAY, MINUTE, period_number, period_start
-from footfall.operators.lookups import Lookup
-from footfall.sources import dataset, partitions, scratch
-from footfall.streaming.runner import BatchId, StreamRun
+from footfall.operators.relational import stack
+from footfall.sources import dataset, scratch
+from footfall.streaming.runner import StreamRun
 from footfall.streaming.tables import PARTITION_DAYS, LiveTable
 
 SLOT = 5 * MINUTE
 WINDOW = 30 * MINUTE
 
-PRESENCE_SCHEMA = "slot bigint, user_pseudo_id string, events bigint, pageviews bigint"
-WINDOW_SCHEMA = """
+SCHEMA = """
     window_start timestamp, window_end timestamp, events bigint, pageviews bigint, visitors bigint
 """
 
+# A visitor's rows of one slot are thinned out in this many shares before they meet in one task.
+_SHARES = 64
+
 
 def keep_active_visitors(
     events: DataFrame, folder: str, run: StreamRun, partition_days: int = PARTITION_DAYS
 ) -> DataFrame:
     """Keep exact events, page views and visitors per sliding window current, and return them.
 
-    Distinct counts cannot be corrected from counts alone, so ``<folder>/presence`` records who
-    was there in each five-minute slot. The windows that a batch touches, however old, are
-    recounted from it into ``<folder>/windows``.
+    The state remembers who was in each window, and lets only a visitor's first appearance there
+    through to the count. So a late row corrects its six windows, however old they are.
     """
-    spark, span = events.sparkSession, partition_days * DAY
-    slot_part = period_number(F.col("slot"), span)
-    window_part = period_number(F.unix_micros("window_start"), span)
-    presence = LiveTable(spark, f"{folder}/presence", PRESENCE_SCHEMA, slot_part)
-    windows = LiveTable(spark, f"{folder}/windows", WINDOW_SCHEMA, window_part)
-
-    def update(rows: DataFrame, batch: BatchId) -> None:
-        seen = rows.groupBy(period_start(moment(), SLOT).alias("slot"), VISITOR).agg(
-            F.count("*").alias("events"), measures.pageviews().alias("pageviews")
+    timed = events.where(has("event_timestamp")).withColumn("slot", period_start(moment(), SLOT))
+    starts = F.array(*[F.col("slot") - offset for offset in range(0, WINDOW, SLOT)])
+    each_window = F.explode(starts).alias("start")
+    appearances = (
+        timed.where(has(VISITOR))
+        .select(VISITOR, "slot", (F.spark_partition_id() % _SHARES).alias("share"))
+        .dropDuplicates()
+        .select(VISITOR, each_window)
+        .dropDuplicates()
+    )
+    windows = (
+        stack(timed.select("event_name", each_window), appearances)
+        .groupBy(
+            F.timestamp_micros("start").alias("window_start"),
+            F.timestamp_micros(F.col("start") + WINDOW).alias("window_end"),
+        )
+        .agg(
+            F.count_if(F.isnull(VISITOR)).alias("events"),
+            measures.pageviews().alias("pageviews"),
+            F.count(VISITOR).alias("visitors"),
         )
-        presence.append(seen, batch)
-        slots = seen.select("slot").distinct()
-        touched = Lookup(slots.select(_window_starts()).distinct(), ["start"])
-        first_and_last = F.explode(F.array("start", F.col("start") + WINDOW - 1)).alias("slot")
-        nearby = presence.read(partitions.touched(touched.rows.select(first_and_last), slot_part))
-        in_windows = touched.join(nearby.select("*", _window_starts()), "left_semi")
-        windows.upsert(_count_windows(in_windows), ["window_start"], batch)
-
-    timed = events.where(has("event_timestamp"))
-    run.for_each_batch(timed.select(VISITOR, "event_timestamp", "event_name"), update)
-    return windows.read()
-
-
-def _window_starts() -> Column:
-    """One row for each window that holds the row's slot."""
-    starts = [F.col("slot") - offset for offset in range(0, WINDOW, SLOT)]
-    return F.explode(F.array(*starts)).alias("start")
-
-
-def _count_windows(presence: DataFrame) -> DataFrame:
-    return presence.groupBy(
-        F.timestamp_micros("start").alias("window_start"),
-        F.timestamp_micros(F.col("start") + WINDOW).alias("window_end"),
-    ).agg(
-        F.sum("events").alias("events"),
-        F.sum("pageviews").alias("pageviews"),
-        F.count_distinct(VISITOR).alias("visitors"),
     )
+    part = period_number(F.unix_micros("window_start"), partition_days * DAY)
+    return LiveTable(events.sparkSession, folder, SCHEMA, ["window_start"], part).keep(windows, run)
 
 
 def query_stream_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the curated events, and return the final 30-minute windows."""
     work = scratch.new_folder(spark, "active-visitors")
     events = dataset.stream(spark, data_dir, "curated_events")
-    return keep_active_visitors(events, f"{work}/tables", StreamRun(f"{work}/progress"))
+    return keep_active_visitors(events, f"{work}/table", StreamRun(f"{work}/progress"))

@@ -1,76 +1,70 @@
 """Live checkouts and the purchases that complete them, to spot payment trouble."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import SESSION_KEY, has, is_named, moment
 from footfall.functions.times import DAY, MINUTE, period_number
-from footfall.operators.lookups import Lookup
-from footfall.operators.timeline import asof_join
-from footfall.sources import dataset, partitions, scratch
-from footfall.streaming.runner import BatchId, StreamRun
+from footfall.sources import dataset, scratch
+from footfall.streaming.runner import StreamRun
 from footfall.streaming.tables import PARTITION_DAYS, LiveTable
 
 COMPLETION_TIME = 30 * MINUTE
 
-STEP_SCHEMA = "user_pseudo_id string, session_id bigint, moment bigint, event_name string"
-CHECKOUT_SCHEMA = """
+KEYS = (*SESSION_KEY, "checkout_at")
+SCHEMA = """
     user_pseudo_id string, session_id bigint, checkout_at timestamp, purchased_at timestamp,
     completed boolean
 """
 
 
-def match_checkouts(steps: DataFrame) -> DataFrame:
-    """Each distinct checkout with the session's first purchase in the 30 minutes from it."""
-    checkouts, purchases = (
-        steps.where(is_named(name)).select(*SESSION_KEY, "moment").distinct()
-        for name in ("begin_checkout", "purchase")
-    )
-    next_purchase = F.col("match.moment")
-    in_time = F.when(next_purchase <= F.col("moment") + COMPLETION_TIME, next_purchase)
-    return asof_join(checkouts, purchases, SESSION_KEY, "moment", forward=True).select(
-        *SESSION_KEY,
-        F.timestamp_micros("moment").alias("checkout_at"),
-        F.timestamp_micros(in_time).alias("purchased_at"),
-        in_time.isNotNull().alias("completed"),
+def match_checkouts(events: DataFrame) -> DataFrame:
+    """Each distinct checkout with the session's first purchase in the 30 minutes from it.
+
+    A session is cut into half hours, so even a stuck one stays small. Each holds the times of its
+    checkouts, and of the purchases in it and in the next.
+    """
+    is_checkout, is_purchase = is_named("begin_checkout"), is_named("purchase")
+    own = period_number(moment(), COMPLETION_TIME)
+    half_hours = F.when(is_purchase, F.array(own - 1, own)).otherwise(F.array(own))
+
+    def completes(purchase: Column) -> Column:
+        return purchase.between(F.col("checkout"), F.col("checkout") + COMPLETION_TIME)
+
+    first_purchase = F.array_min(F.filter("purchases", completes))
+    return (
+        events.where((is_checkout | is_purchase) & has(*SESSION_KEY, "event_timestamp"))
+        .withColumn("half_hour", F.explode(half_hours))
+        .groupBy(*SESSION_KEY, "half_hour")
+        .agg(
+            F.collect_set(F.when(is_checkout, moment())).alias("checkouts"),
+            F.collect_set(F.when(is_purchase, moment())).alias("purchases"),
+        )
+        .withColumn("checkout", F.explode("checkouts"))
+        .select(
+            *SESSION_KEY,
+            F.timestamp_micros("checkout").alias("checkout_at"),
+            F.timestamp_micros(first_purchase).alias("purchased_at"),
+        )
+        .withColumn("completed", F.isnotnull("purchased_at"))
     )
 
 
 def keep_checkouts(
     events: DataFrame, folder: str, run: StreamRun, partition_days: int = PARTITION_DAYS
 ) -> DataFrame:
-    """Keep every checkout and its completion current, and return the table.
+    """Keep every checkout and its completion current, whichever came first, and return the table.
 
     A join of two streams could show a waiting checkout only after a watermark, and would drop
-    later purchases. Instead ``<folder>/steps`` records checkouts and purchases, and each batch
-    matches its sessions anew into ``<folder>/checkouts``, whichever side came first.
+    later purchases. An aggregate shows it at once, and again when its half hour changes.
     """
-    spark, span = events.sparkSession, partition_days * DAY
-    step_part = period_number(F.col("moment"), span)
-    checkout_part = period_number(F.unix_micros("checkout_at"), span)
-    steps = LiveTable(spark, f"{folder}/steps", STEP_SCHEMA, step_part)
-    checkouts = LiveTable(spark, f"{folder}/checkouts", CHECKOUT_SCHEMA, checkout_part)
-
-    def update(rows: DataFrame, batch: BatchId) -> None:
-        new_steps = scratch.materialize(rows.distinct())
-        steps.append(new_steps, batch)
-        # A new purchase reaches back to checkouts, and these reach forward to stored purchases.
-        reach = F.explode(F.array("moment", F.col("moment") - COMPLETION_TIME)).alias("moment")
-        affected = partitions.touched(new_steps.select(reach), step_part)
-        nearby = steps.read([*affected, *[part + 1 for part in affected]])
-        touched = Lookup(new_steps.select(*SESSION_KEY).distinct(), SESSION_KEY)
-        matched = match_checkouts(touched.narrow(nearby))
-        keys = [*SESSION_KEY, "checkout_at"]
-        checkouts.upsert(matched.where(checkout_part.isin(affected)), keys, batch)
-
-    is_step = is_named("begin_checkout") | is_named("purchase")
-    usable = events.where(is_step & has(*SESSION_KEY, "event_timestamp"))
-    run.for_each_batch(usable.select(*SESSION_KEY, moment(), "event_name"), update)
-    return checkouts.read()
+    part = period_number(F.unix_micros("checkout_at"), partition_days * DAY)
+    table = LiveTable(events.sparkSession, folder, SCHEMA, KEYS, part)
+    return table.keep(match_checkouts(events), run)
 
 
 def query_stream_checkout_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the curated events, and return every checkout with its completion."""
     work = scratch.new_folder(spark, "checkouts")
     events = dataset.stream(spark, data_dir, "curated_events")
-    return keep_checkouts(events, f"{work}/tables", StreamRun(f"{work}/progress"))
+    return keep_checkouts(events, f"{work}/table", StreamRun(f"{work}/progress"))

@@ -21,7 +21,7 @@ def keep_daily_totals(raw: DataFrame, folder: str, run: StreamRun) -> DataFrame:
 
     The state has one row per total, so it grows with the calendar and not with the traffic.
     """
-    table = LiveTable(raw.sparkSession, folder, SCHEMA, part=F.year("event_date"))
+    table = LiveTable(raw.sparkSession, folder, SCHEMA, KEYS, part=F.year("event_date"))
     totals = (
         flatten(raw)
         .groupBy(*KEYS)
@@ -31,8 +31,7 @@ def keep_daily_totals(raw: DataFrame, folder: str, run: StreamRun) -> DataFrame:
             measures.seconds(measures.engagement_msec()).alias("total_engagement_sec"),
         )
     )
-    run.for_each_batch(totals, lambda changed, batch: table.upsert(changed, KEYS, batch), "update")
-    return table.read()
+    return table.keep(totals, run)
 
 
 def query_stream_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,31 @@
-"""Loading export files as they land, and refreshing the marts after them."""
+"""Loading export files as they land, are announced or are written again, and following with the marts.
 
+All these jobs, and the batch loads too, go by the curated table's one record of loaded exports.
+They can therefore take over from each other without loading a file twice. A batch counts as done
+only once the table is registered and the marts have it, so a restart completes a stopped one.
+"""
+
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from posixpath import normpath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from footfall.marts.store import MartStore
 from footfall.operators.flatten import flatten
 from footfall.plans.incremental import update_marts
-from footfall.plans.refresh import STORED_TABLES, refresh_marts
-from footfall.plans.stages import Reporter, log_report, stage
-from footfall.schemas import CURATED_SCHEMA
-from footfall.sources import partitions
-from footfall.sources.curated import DATE, CuratedTable
-from footfall.sources.raw import require_apart, stream_files
+from footfall.plans.loads import load_exports, outdated, unloaded
+from footfall.plans.stages import Reporter, StageReport, log_report, stage
+from footfall.schemas import EXPORT
+from footfall.sources import raw
+from footfall.sources.curated import CuratedTable, Versions
+from footfall.sources.files import Location
+from footfall.sources.notices import RAW_BUCKET, SENDER, announcements
 from footfall.streaming.runner import BatchId, StreamRun
-from footfall.streaming.tables import append_once
+
+_DELIVERY_SCHEMA = "address string"
 
 
 @dataclass(frozen=True)
@@ -26,8 +36,7 @@ class Intake:
     backlog into several batches, so that a stop loses less work.
 
     With ``start_over`` the first batch of a progress folder replaces the table instead of adding
-    to it. Use it when the table was built from the same files, which a new stream would otherwise
-    load a second time.
+    to it. Use it for a table that holds these files' rows without a record of having loaded them.
     """
 
     session_param: str = "session_id"
@@ -43,11 +52,12 @@ def ingest_new_files(
 ) -> DataFrame:
     """Append the exports not yet loaded to the curated table, each file once, and return it.
 
-    No row is dropped for being late, undated or malformed. A file that is replaced or deleted
-    after it was loaded goes unnoticed; a full rebuild picks that up.
+    No row is dropped for being late, undated or malformed, and the table is registered after every
+    load. To follow files that are written again or removed, use :func:`sync_replaced_exports`.
     """
-    run.for_each_batch(_arriving_events(raw_root, curated, intake), partial(_load, curated, intake))
-    return partitions.read(curated.spark, curated.folder, CURATED_SCHEMA)
+    catch_up = partial(_load_new_files, raw_root, curated, intake, curated.register, log_report)
+    run.repeat(curated.spark, catch_up)
+    return curated.read()
 
 
 def refresh_on_arrival(
@@ -62,33 +72,128 @@ def refresh_on_arrival(
     """As :func:`ingest_new_files`, and after each batch make the marts equal a full rebuild.
 
     No event is too late: one can undo a bounce or change a first touch, and a later date changes
-    every visitor's recency. A batch counts as done only once the marts have it, so a restart
-    completes an update that was stopped after its files were loaded.
+    every visitor's recency.
     """
-    require_apart(curated.spark, raw_root, store.location)
+    follow = _follower(raw_root, curated, store, strict, report)
+    run.repeat(curated.spark, partial(_load_new_files, raw_root, curated, intake, follow, report))
 
-    def load_and_update(arrival: DataFrame, batch: BatchId) -> None:
-        with stage("load new files", report):
-            _load(curated, intake, arrival, batch)
-            curated.register()
-        update_marts(store, curated.read(), arrival, strict, report)
 
-    store.attach(STORED_TABLES)
-    run.for_each_batch(_arriving_events(raw_root, curated, intake), load_and_update)
-    # Without any arrival so far, the marts still have to reflect the events loaded before.
-    if not store.holds(STORED_TABLES):
-        loaded = partitions.read(curated.spark, curated.folder, CURATED_SCHEMA)
-        refresh_marts(loaded, store, strict, report)
+def load_on_notice(
+    notices: DataFrame,
+    raw_root: str,
+    curated: CuratedTable,
+    store: MartStore,
+    run: StreamRun,
+    sender: str = SENDER,
+    bucket: str = RAW_BUCKET,
+    session_param: str = "session_id",
+    strict: bool = False,
+    report: Reporter = log_report,
+) -> None:
+    """Load each export that the stream of ``notices`` announces, once, and update the marts.
+
+    The raw root is never listed, so this suits roots with very many files. An announced file that
+    is absent is reported and passed over, until another message announces it.
+    """
+    follow = _follower(raw_root, curated, store, strict, report)
+    root = Location(curated.spark, raw_root)
+
+    def load(announced: DataFrame, _: BatchId) -> None:
+        present = []
+        for (key,) in announced.select("file_path").distinct().collect():
+            # Another spelling of a path, or one that leaves the root, names no export.
+            if normpath(f"/{key.lstrip('/')}") == f"/{key}" and (root / key).version():
+                present.append((root / key).uri())
+            else:
+                report(StageReport(f"load {key}", "absent"))
+        with stage("load announced files", report):
+            load_exports(curated, unloaded(curated, present), session_param)
+        follow()
+
+    run.for_each_batch(announcements(notices, sender, bucket), load)
+    follow()
+
+
+def sync_replaced_exports(
+    raw_root: str,
+    curated: CuratedTable,
+    store: MartStore,
+    run: StreamRun,
+    session_param: str = "session_id",
+    strict: bool = False,
+    report: Reporter = log_report,
+) -> None:
+    """Make the curated table and the marts follow new, replaced, emptied and removed exports.
+
+    A file stream knows a path only once. So the sizes and times of the files are compared with
+    those that were loaded, and the differences are queued in the progress folder as a stream of
+    deliveries. Only the dates that such a file had or has are rewritten.
+    """
+    spark, follow = curated.spark, _follower(raw_root, curated, store, strict, report)
+    queue, root = Location(spark, run.progress) / "deliveries", Location(spark, raw_root).uri()
+
+    def load(deliveries: DataFrame, _: BatchId) -> None:
+        with stage("load changed files", report):
+            files = [address for (address,) in deliveries.distinct().collect()]
+            load_exports(curated, outdated(curated, _versions(curated, files)), session_param)
+        follow()
+
+    def catch_up(once: StreamRun) -> None:
+        curated.prepare()
+        known = [file for file in curated.journal.loads() if file.startswith(f"{root}/")]
+        queue.make_folder()
+        if changed := outdated(curated, dict.fromkeys(known) | raw.list_exports(spark, raw_root)):
+            found = spark.createDataFrame([(file,) for file in changed], _DELIVERY_SCHEMA)
+            found.coalesce(1).write.parquet(queue.path, "append")
+        once.for_each_batch(spark.readStream.schema(_DELIVERY_SCHEMA).parquet(queue.path), load)
+        follow()
+
+    run.repeat(spark, catch_up)
+
+
+def _follower(
+    raw_root: str, curated: CuratedTable, store: MartStore, strict: bool, report: Reporter
+) -> Callable[[], None]:
+    """What follows a load. It also runs without one, in case another job has changed the table."""
+    for output in (curated.folder, store.location):
+        raw.require_apart(curated.spark, raw_root, output)
+
+    def follow() -> None:
+        with stage("register curated table", report):
+            curated.prepare()
+            curated.register()
+        update_marts(curated, store, strict, report)
 
+    return follow
 
-def _arriving_events(raw_root: str, curated: CuratedTable, intake: Intake) -> DataFrame:
-    require_apart(curated.spark, raw_root, curated.folder)
-    exports = stream_files(curated.spark, raw_root, files_per_batch=intake.files_per_batch)
-    return flatten(exports, intake.session_param)
 
+def _load_new_files(
+    raw_root: str,
+    curated: CuratedTable,
+    intake: Intake,
+    follow: Callable[[], None],
+    report: Reporter,
+    run: StreamRun,
+) -> None:
+    spark = curated.spark
+    raw.require_apart(spark, raw_root, curated.folder)
 
-def _load(curated: CuratedTable, intake: Intake, events: DataFrame, batch: BatchId) -> None:
-    if intake.start_over and batch.number == 0:
-        curated.replace(events)
-    else:
-        append_once(events, curated.folder, DATE, batch)
+    def load(rows: DataFrame, batch: BatchId) -> None:
+        with stage("load new files", report):
+            files = [unquote(url) for (url,) in rows.select(EXPORT).distinct().collect()]
+            if intake.start_over and batch.number == 0:
+                curated.replace(flatten(rows, intake.session_param), _versions(curated, files))
+            else:
+                load_exports(curated, unloaded(curated, files), intake.session_param, rows)
+        follow()
+
+    exports = raw.stream_files(spark, raw_root, files_per_batch=intake.files_per_batch)
+    run.for_each_batch(raw.with_export(exports), load)
+    # No stream delivers a file whose own name Spark takes for hidden.
+    passed_over = filter(raw.has_hidden_name, raw.list_exports(spark, raw_root))
+    load_exports(curated, unloaded(curated, passed_over), intake.session_param)
+    follow()
+
+
+def _versions(curated: CuratedTable, files: Iterable[str]) -> Versions:
+    return {file: Location(curated.spark, file).version() for file in files}

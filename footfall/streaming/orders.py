@@ -1,22 +1,21 @@
 """The live table of orders, each once however often it is sent."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import RAW_REVENUE, VISITOR, has
 from footfall.functions.ordering import nulls_last
 from footfall.functions.times import DAY, period_number, whole_second_timestamp
-from footfall.operators.lookups import Lookup
 from footfall.sources import dataset, scratch
 from footfall.sources.raw import is_export
-from footfall.streaming.runner import BatchId, StreamRun
+from footfall.streaming.runner import StreamRun
 from footfall.streaming.tables import PARTITION_DAYS, LiveTable
 
-# ``sent_micros`` keeps the precision with which a later delivery is compared. ``filed_under`` is
-# the period in which the order was first stored, and stays when an earlier sale turns up.
+# ``filed_under`` is the period of the sale that the stream happened to see first. It stays when an
+# earlier sale turns up, so the order never changes its partition.
 SCHEMA = """
     transaction_id string, purchased_at timestamp, user_pseudo_id string, amount_usd double,
-    deliveries bigint, sent_micros bigint, filed_under bigint
+    deliveries bigint, filed_under bigint
 """
 
 
@@ -25,44 +24,26 @@ def keep_unique_purchases(
 ) -> DataFrame:
     """Keep one row per order of a stream of nested exports in ``folder``, and return the table.
 
-    An order is described by its first sale by time, visitor and amount, not by the first to
-    arrive, so the order of arrival does not matter. A batch looks its orders up by id, and then
-    rewrites only the periods that hold them.
+    The state holds each order's count and its first sale by time, visitor and amount. That need
+    not be the first to arrive, so the order of arrival does not matter.
     """
-    table = LiveTable(raw.sparkSession, folder, SCHEMA, F.col("filed_under"))
-    own_period = period_number(F.coalesce("sent_micros", F.lit(0)), partition_days * DAY)
+    sent = F.coalesce("event_timestamp", F.lit(0))
     sales = raw.select(
         F.col("ecommerce.transaction_id").alias("transaction_id"),
-        F.col("event_timestamp").alias("sent_micros"),
+        "event_timestamp",
         VISITOR,
         F.col(RAW_REVENUE).alias("amount_usd"),
+        period_number(sent, partition_days * DAY).alias("period"),
     ).where(has("transaction_id") & (F.col("amount_usd") > 0))
-
-    def update(rows: DataFrame, batch: BatchId) -> None:
-        orders = _first_per_order(rows, F.count("*").alias("deliveries"))
-        delivered = Lookup(orders, ["transaction_id"])
-        filed = delivered.narrow(table.read().select("transaction_id", "filed_under"))
-        located = delivered.rows.join(filed, "transaction_id", "left")
-        changes = located.withColumn("filed_under", F.coalesce("filed_under", own_period))
-        table.merge(changes, _fold, batch)
-
-    run.for_each_batch(sales, update)
-    return table.read().drop("sent_micros", "filed_under")
-
-
-def _fold(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    kept = (F.sum("deliveries").alias("deliveries"), F.min("filed_under").alias("filed_under"))
-    return _first_per_order(stored.unionByName(changes), *kept)
-
-
-def _first_per_order(sales: DataFrame, *extra: Column) -> DataFrame:
-    described_by = ("sent_micros", VISITOR, "amount_usd")
-    first = F.min(nulls_last(*described_by))
-    return sales.groupBy("transaction_id").agg(
-        whole_second_timestamp(first["sent_micros"]).alias("purchased_at"),
-        *[first[name].alias(name) for name in described_by],
-        *extra,
+    first = F.min(nulls_last("event_timestamp", VISITOR, "amount_usd"))
+    orders = sales.groupBy("transaction_id").agg(
+        whole_second_timestamp(first["event_timestamp"]).alias("purchased_at"),
+        *[first[name].alias(name) for name in (VISITOR, "amount_usd")],
+        F.count("*").alias("deliveries"),
+        F.first("period").alias("filed_under"),
     )
+    table = LiveTable(raw.sparkSession, folder, SCHEMA, ["transaction_id"], F.col("filed_under"))
+    return table.keep(orders, run).drop("filed_under")
 
 
 def query_stream_unique_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Running a stream batch by batch."""
 
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.sources import scratch
@@ -22,11 +23,20 @@ class StreamRun:
     """Where a stream keeps its progress, and for how long it runs.
 
     By default it takes the files that are there and returns. With ``every``, such as
-    ``"5 minutes"``, it looks for new ones at that interval until it is stopped.
+    ``"5 minutes"``, it looks for new ones at that interval until it is stopped. A live table
+    folds its recent changes in with every ``fold_every``-th batch.
     """
 
     progress: str
     every: str | None = None
+    fold_every: int = 24
+
+    def repeat(self, spark: SparkSession, catch_up: Callable[["StreamRun"], None]) -> None:
+        """For a job that has to look around before each trigger: call it once, or at the interval."""
+        catch_up(replace(self, every=None))
+        while self.every:
+            time.sleep(spark.sql(f"SELECT INTERVAL {self.every}").first()[0].total_seconds())
+            catch_up(replace(self, every=None))
 
     def write(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

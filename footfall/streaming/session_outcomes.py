@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions import measures
 from footfall.functions.events import SESSION_KEY
-from footfall.functions.numbers import MONEY
 from footfall.functions.times import DAY, SECOND, period_number
-from footfall.operators.relational import stack
 from footfall.operators.sessions import sessions
 from footfall.sources import dataset, scratch
-from footfall.streaming.runner import BatchId, StreamRun
+from footfall.streaming.runner import StreamRun
 from footfall.streaming.tables import PARTITION_DAYS, LiveTable
 
-# ``revenue`` is the exact running sum from which a later batch continues.
-SCHEMA = f"""
+SCHEMA = """
     user_pseudo_id string, session_id bigint, started_at timestamp, ended_at timestamp,
-    total_events bigint, pageviews bigint, revenue {MONEY}, revenue_usd double, outcome string
+    total_events bigint, pageviews bigint, revenue_usd double, outcome string
 """
 MAX_PARTITIONS = 512
 
@@ -26,45 +23,25 @@ def keep_session_outcomes(
 ) -> DataFrame:
     """Keep one row per session current in ``folder``, and return the table.
 
-    Each batch is summarised per session and folded into the stored row, so a later view undoes
-    a bounce and a later refund a conversion. A session id is usually its start in epoch seconds;
-    partitioning on it keeps the sessions under way together. Other ids just spread more.
+    The state holds each session's exact sums, so a later view undoes a bounce and a later refund
+    a conversion. A session id is usually its start in epoch seconds; partitioning on it keeps the
+    sessions under way together. Other ids just spread more.
     """
     period = period_number(F.col("session_id"), partition_days * DAY // SECOND)
-    table = LiveTable(events.sparkSession, folder, SCHEMA, F.pmod(period, F.lit(MAX_PARTITIONS)))
-
-    def update(rows: DataFrame, batch: BatchId) -> None:
-        progress = sessions(
-            rows,
-            F.min("event_timestamp").alias("started_at"),
-            F.max("event_timestamp").alias("ended_at"),
-        )
-        table.merge(progress.withColumnRenamed("events", "total_events"), _fold, batch)
-
-    used = ("event_timestamp", "event_name", "purchase_revenue_usd", "engagement_time_msec")
-    run.for_each_batch(events.select(*SESSION_KEY, *used), update)
-    return table.read().drop("revenue")
-
-
-def _fold(stored: DataFrame, progress: DataFrame) -> DataFrame:
-    revenue = F.col("revenue")
-    outcome = (
-        F.when(revenue > 0, "converted")
-        .when(measures.is_bounce(F.col("pageviews"), revenue), "bounced")
-        .otherwise("other")
-    )
-    return (
-        stack(stored, progress)
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("total_events").alias("total_events"),
-            F.sum("pageviews").alias("pageviews"),
-            F.sum("revenue").cast(MONEY).alias("revenue"),
-        )
-        .withColumns({"revenue_usd": revenue.cast("double"), "outcome": outcome})
+    part = F.pmod(period, F.lit(MAX_PARTITIONS))
+    outcome = F.when(F.col("converted"), "converted").when(F.col("bounced"), "bounced")
+    outcomes = sessions(
+        events,
+        F.min("event_timestamp").alias("started_at"),
+        F.max("event_timestamp").alias("ended_at"),
+    ).withColumns(
+        {
+            "total_events": F.col("events"),
+            "revenue_usd": F.col("revenue").cast("double"),
+            "outcome": outcome.otherwise("other"),
+        }
     )
+    return LiveTable(events.sparkSession, folder, SCHEMA, SESSION_KEY, part).keep(outcomes, run)
 
 
 def query_stream_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

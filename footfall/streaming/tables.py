@@ -1,96 +1,102 @@
-"""Applying each micro-batch to a partitioned Parquet table exactly once.
+"""A Parquet table with one row per key, which a stream in update mode keeps current.
 
-A batch's output is first written to a hidden folder of the table and marked with the batch's
-number; only then does it enter the table. If the stream stops, Spark replays that one batch. The
-replay finds the mark, computes nothing again and brings in whatever is still staged.
+A batch only writes the rows that it changed, beside the table. Every so many batches these are
+folded into the partitions that they belong to. A replayed batch writes the same rows to the same
+place, and a fold is staged and marked first, so a stop at any point loses and doubles nothing.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.operators.relational import null_safe_join
-from footfall.sources import partitions, scratch
+from footfall.operators.relational import null_safe_join, top_per_group
+from footfall.schemas import column_names
+from footfall.sources import partitions
 from footfall.sources.files import Location
-from footfall.streaming.runner import BatchId
+from footfall.streaming.runner import BatchId, StreamRun
 
-# Days of data per partition of a live table. Lower it where batches are frequent and days large.
+# Days of data per partition of a live table. Lower it where days are large, to make folds cheaper.
 PARTITION_DAYS = 7
 
-_PART = "part"
+_PART, _BATCH = "part", "batch"
+# A note with the table's schema and keys, its stream, and the last batch that was folded in.
+_FOLDED = "_FOLDED"
 
 
-def append_once(rows: DataFrame, folder: str, partition: str, batch: BatchId) -> None:
-    """Add a batch's rows to the table, keeping the earlier rows of their partitions."""
-    table = Location(rows.sparkSession, folder)
-    staged = _stage(rows, table, partition, batch)
-    for name in _move_new_partitions(staged, table):
-        for file in (staged / name).names():
-            (staged / name / file).move_to(table / name / file)
-
-
-def replace_once(rows: DataFrame, folder: str, partition: str, batch: BatchId) -> None:
-    """Replace the partitions that occur in a batch's rows, which may be computed from them."""
-    table = Location(rows.sparkSession, folder)
-    staged = _stage(rows, table, partition, batch)
-    if existing := _move_new_partitions(staged, table):
-        reader = rows.sparkSession.read.schema(rows.schema).option("basePath", staged.path)
-        content = reader.parquet(*[(staged / name).path for name in existing])
-        partitions.replace_some(content, folder, partition)
-
-
-def _stage(rows: DataFrame, table: Location, partition: str, batch: BatchId) -> Location:
-    staged = table / "_staged" / batch.stream
-    mark = staged / f"_BATCH_{batch.number}"
-    if not mark.exists():
-        partitions.replace_all(rows, staged.path, partition)
-        mark.touch()
-    return staged
-
-
-def _move_new_partitions(staged: Location, table: Location) -> list[str]:
-    """Move in the staged partitions that the table lacks, and return the names of the others."""
-    for name in set(staged.names()) - set(table.names()):
-        (staged / name).move_to(table / name)
-    return staged.names()
+def read_live(spark: SparkSession, folder: str) -> DataFrame:
+    """A live table as of its latest batch. Its Parquet folder alone is as of the latest fold."""
+    table = Location(spark, folder)
+    note = _folded(table)
+    stored = partitions.read(spark, folder, f"{note['schema']}, {_PART} bigint")
+    return _superseded(stored, _recent(table, **note), note["keys"]).drop(_PART)
 
 
 @dataclass(frozen=True, eq=False)
 class LiveTable:
-    """A table that one stream maintains. ``part`` gives a row's partition, for good."""
+    """A table that one stream maintains. ``part`` gives the partition of a key, for good."""
 
     spark: SparkSession
     folder: str
     schema: str
+    keys: Sequence[str]
     part: Column
 
-    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, or those of the given partitions; none before the first batch."""
-        rows = partitions.read(self.spark, self.folder, f"{self.schema}, {_PART} bigint")
-        if parts is not None:
-            rows = rows.where(partitions.is_among(_PART, parts))
-        return rows.drop(_PART)
-
-    def append(self, rows: DataFrame, batch: BatchId) -> None:
-        append_once(rows.withColumn(_PART, self.part), self.folder, _PART, batch)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: BatchId,
-    ) -> None:
-        """Replace the partitions that ``changes`` touches with ``combine(their rows, changes)``."""
-        changes = scratch.materialize(changes)
-        stored = self.read(partitions.touched(changes, self.part))
-        merged = combine(stored, changes).withColumn(_PART, self.part)
-        replace_once(merged, self.folder, _PART, batch)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: BatchId) -> None:
-        """Replace or insert the rows with these keys."""
-
-        def supersede(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return null_safe_join(stored, changes, keys, "left_anti").unionByName(changes)
-
-        self.merge(rows, supersede, batch)
+    def keep(self, rows: DataFrame, run: StreamRun) -> DataFrame:
+        """Store the changing ``rows`` of a streaming aggregate, and return the table."""
+        if not self._table.exists():
+            self._note_folded(BatchId("none", -1))
+        run.for_each_batch(rows, partial(self._upsert, run.fold_every), "update")
+        return read_live(self.spark, self.folder)
+
+    @property
+    def _table(self) -> Location:
+        return Location(self.spark, self.folder)
+
+    def _upsert(self, fold_every: int, changed: DataFrame, batch: BatchId) -> None:
+        note = _folded(self._table)
+        folded = note["number"] if note.get("stream") == batch.stream else -1
+        # The places are used again after each fold, so there are never more than ``fold_every``.
+        waiting = batch.number - folded
+        labels = self.part.cast("long").alias(_PART), F.lit(batch.number).cast("long").alias(_BATCH)
+        place = self._table / "_recent" / batch.stream / f"place={waiting}"
+        rows = changed.select(*column_names(self.schema), *labels)
+        rows.write.parquet(place.path, "overwrite")
+        if folded < 0 or waiting >= fold_every:
+            self._fold(_recent(self._table, self.schema, self.keys, batch.stream, folded), batch)
+
+    def _fold(self, recent: DataFrame, batch: BatchId) -> None:
+        staged = self._table / "_staged" / batch.stream
+        mark = staged / f"_BATCH_{batch.number}"
+        if not mark.exists():
+            stored = partitions.read(self.spark, self.folder, f"{self.schema}, {_PART} bigint")
+            stored = stored.where(partitions.is_among(_PART, partitions.touched(recent, _PART)))
+            partitions.replace_all(_superseded(stored, recent, self.keys), staged.path, _PART)
+            mark.write_note()
+        if existing := partitions.move_new_partitions(staged, self._table):
+            reader = self.spark.read.schema(recent.schema).option("basePath", staged.path)
+            content = reader.parquet(*[(staged / name).path for name in existing])
+            partitions.replace_some(content, self.folder, _PART)
+        self._note_folded(batch)
+
+    def _note_folded(self, batch: BatchId) -> None:
+        note = {"schema": self.schema, "keys": self.keys, **vars(batch)}
+        (self._table / _FOLDED).write_note(json.dumps(note))
+
+
+def _folded(table: Location) -> dict:
+    return json.loads((table / _FOLDED).read_note() or "{}")
+
+
+def _recent(table: Location, schema: str, keys: Sequence[str], stream: str, number: int) -> DataFrame:
+    """The latest row of each key that the stream changed after batch ``number``."""
+    folder, labelled = table / "_recent" / stream, f"{schema}, {_PART} bigint, {_BATCH} bigint"
+    changes = partitions.read(table.spark, folder.path, labelled).where(F.col(_BATCH) > number)
+    return top_per_group(changes, keys, [F.desc(_BATCH)]).drop(_BATCH, "rank_no")
+
+
+def _superseded(stored: DataFrame, recent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return null_safe_join(stored, recent.select(*keys), keys, "left_anti").unionByName(recent)

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from footfall.marts.store import MartStore
 from footfall.operators import lookups
 from footfall.session import build_session
 from footfall.sources.curated import CuratedTable
+from footfall.streaming.runner import StreamRun
 from tests import odd_data
 
 pytest.register_assert_rewrite("tests.comparison", "tests.runs")
@@ -80,3 +82,14 @@ def curated(spark: SparkSession) -> CuratedTable:
 @pytest.fixture
 def store(spark: SparkSession) -> MartStore:
     return MartStore.in_scratch(spark)
+
+
+@pytest.fixture
+def run(tmp_path: Path) -> StreamRun:
+    return StreamRun(str(tmp_path / "progress"))
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> Path:
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"

@@ -119,6 +119,29 @@ def _notice(number: int, random: Random) -> dict:
     }
 
 
+def _corrections(events: list[dict], random: Random) -> list[dict]:
+    """Known and new paths, each delivered twice, with stored events and with others."""
+    moved = [{**_event(random), "event_date": at(day=day).date()} for day in (21, 77, 84) * 5]
+    paths = ["a.parquet", "_again/d e.parquet", "d.parquet.bak"]
+    return [
+        {
+            **_nested(event, random),
+            "file_path": random.choice(paths),
+            "arrived_at": datetime(2025, 3, random.randint(1, 2), tzinfo=timezone.utc),
+        }
+        for event in moved + random.sample(events, len(events) // 10)
+    ]
+
+
+def _answer(number: int, random: Random) -> dict:
+    return {
+        "change_id": number,
+        "changed_at": at(random.randrange(3)),
+        "user_pseudo_id": random.choice(VISITORS),
+        "analytics_storage": random.choice([None, "", "no", "Yes", "Yes", "No", "No"]),
+    }
+
+
 def _with_repeats(rows: list[dict], random: Random) -> list[dict]:
     rows = rows + random.choices(rows, k=len(rows) // 10)
     return random.sample(rows, len(rows))
@@ -150,11 +173,13 @@ def tables(seed: int, size: int = 1500) -> dict[str, list[dict]]:
         "raw_events": _with_repeats([_nested(_event(random), random) for _ in range(size)], random),
         "raw_arrivals": _with_repeats(arrivals, random),
         "file_notices": _with_repeats([_notice(n, random) for n in range(40)], random),
+        "raw_corrections": _with_repeats(_corrections(events, random), random),
+        "consent_changes": _with_repeats([_answer(n, random) for n in range(90)], random),
     }
 
 
 def write_dataset(folder: Path, **rows: list[dict]) -> str:
-    """Write the four input tables; those that are not given have no rows."""
+    """Write the input tables; those that are not given have no rows."""
     for table, schema in SCHEMAS.items():
         write_file(folder / f"{table}.parquet", rows.get(table, []), schema)
     return str(folder)

@@ -1,5 +1,6 @@
 """Stopping a job midway, and checking what the store holds afterwards."""
 
+import pytest
 from pyspark.sql import DataFrame
 
 from footfall.marts.admission import REFUSED_PROFILES, broken_columns
@@ -23,6 +24,16 @@ def stop_at(stage: str) -> Reporter:
     return report
 
 
+def crash_after(patch: pytest.MonkeyPatch, owner: object, name: str) -> None:
+    original = getattr(owner, name)
+
+    def crashing(*args: object) -> None:
+        original(*args)
+        raise Stopped(name)
+
+    patch.setattr(owner, name, crashing)
+
+
 def assert_marts_hold(store: MartStore, events: DataFrame) -> None:
     """All stored tables equal a build from ``events``."""
     for mart, build in BUILDERS.items():

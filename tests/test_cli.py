@@ -20,12 +20,13 @@ def footfall(spark, tmp_path, capsys):
 def test_rebuild_merge_and_drop(spark, footfall, tmp_path):
     write_file(tmp_path / "raw/a.parquet", [raw_event("a")])
     write_file(tmp_path / "again/b.parquet", [raw_event("a"), raw_event("b", day=1)])
-    tables = "--curated @curated --marts @marts --daily-by-date"
+    tables = "--curated @curated --marts @marts --by-date"
 
     assert "dim_visitor_profile" in footfall(f"rebuild --raw @raw {tables}")
     footfall(f"merge --raw @again {tables}")
     assert spark.table("cli_curated.analytics").count() == 2
     assert spark.table("cli_marts.fact_daily_events").count() == 2
+    footfall(f"refresh {tables}")
     assert "dim_users/00000001" in footfall("superseded --marts @marts")
 
     assert "2025-01" not in footfall(f"reconcile {tables}")
@@ -43,6 +44,24 @@ def test_rebuild_merge_and_drop(spark, footfall, tmp_path):
     assert not spark.catalog.databaseExists("cli_marts")
 
 
+def test_sync_audit_forget_and_compact(spark, footfall, tmp_path):
+    exports, marts = "--raw @raw --curated @curated", "--marts @marts"
+    write_file(tmp_path / "raw/a.parquet", [raw_event("a"), raw_event("b")])
+    footfall(f"sync {exports} {marts} --progress @progress")
+    answer = {"user_pseudo_id": "b", "analytics_storage": "No"}
+    write_file(tmp_path / "consent/a.parquet", [answer], dataset.SCHEMAS["consent_changes"])
+    footfall(f"forget --consent @consent --curated @curated {marts}")
+    assert spark.table("cli_marts.dim_users").count() == 1
+    assert "2025-01-06" not in footfall(f"audit {exports}")
+
+    write_file(tmp_path / "raw/a.parquet", [raw_event("corrected")])
+    assert "differs" in footfall(f"audit {exports}")
+    assert "files_after" in footfall("compact --curated @curated")
+    with pytest.raises(FileNotFoundError):
+        footfall(f"update --curated @mistyped {marts}")
+    footfall(f"drop --curated @curated {marts}")
+
+
 def test_ingest_and_query_the_result(spark, footfall, tmp_path):
     write_file(tmp_path / "raw/a.parquet", [raw_event("a"), raw_event("b")])
     footfall("ingest --raw @raw --curated @data/curated_events.parquet --progress @progress")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.concurrency import together
-from footfall.plans.curate import flatten_exports, reload_dates
+from footfall.plans.curate import flatten_exports
+from footfall.plans.loads import reload_dates
 from footfall.plans.merge import merge_arrivals
 from footfall.quality.exports import drop_repeated_events
 from footfall.quality.fields import catalog_raw_exports, query_catalog_raw_exports
@@ -74,8 +75,7 @@ def test_reloading_a_date_picks_up_a_corrected_file_and_leaves_the_others(spark,
     write_file(tmp_path / "a.parquet", [raw_event("right"), raw_event("not asked for", day=1)])
     before = data_files(curated.folder)
 
-    with pytest.raises(ValueError, match="no events of 2025-01-08"):
-        reload_dates(str(tmp_path), curated, [at().date(), at(day=2).date()])
+    reload_dates(str(tmp_path), curated, [at(day=2).date()])
     assert data_files(curated.folder) == before
 
     reload_dates(str(tmp_path), curated, [at().date()])
@@ -206,6 +206,14 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = scratch.Passes()
+    first, _ = passes.save(spark.range(2), size=F.count("*"))
+    second, (rows,) = passes.save(first.union(first), size=F.count("*"))
+    assert rows == second.count() == 4
+    assert not any(Location(spark, file).exists() for file in first.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Creating, refreshing, updating and dropping the stored marts, also when a run fails."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -25,10 +26,11 @@ from footfall.plans.refresh import (
     describe_marts,
     drop_marts,
     query_create_marts,
+    refresh_from,
     refresh_marts,
 )
 from footfall.sources import scratch
-from tests.builders import bag, by_key, data_files, event, frame, raw_event, write_file
+from tests.builders import at, bag, by_key, data_files, event, frame, raw_event, write_file
 from tests.runs import Stopped, assert_marts_hold, stop_at
 
 HISTORY = [event("a", page_location="/x"), event("b", day=1), event(None, None, day=2)]
@@ -155,7 +157,7 @@ def test_repeating_an_upsert_counts_nothing_twice(spark, store):
 
 
 def test_untouched_dates_keep_their_files(spark, store):
-    store = replace(store, daily_by_date=True)
+    store = replace(store, by_date=True)
     events = frame(spark, HISTORY + ARRIVAL)
     for mart, build in DAILY_BUILDERS.items():
         store.replace(mart, build(frame(spark, HISTORY)))
@@ -169,23 +171,70 @@ def test_untouched_dates_keep_their_files(spark, store):
     assert untouched.items() <= data_files(store.location).items()
 
 
-def test_an_update_moves_profiles_between_stored_and_refused(spark, store):
+def test_an_update_moves_profiles_between_stored_and_refused(spark, curated, store):
     long = "t" * 513
     history = [event("mends", page_title=long), event("breaks"), event("stays", page_title=long)]
     arrival = [*[event("mends", day=4)] * 2, *[event("breaks", page_title=long)] * 2]
-    refresh_marts(frame(spark, history), store)
+    curated.replace(frame(spark, history))
+    refresh_from(curated, store)
 
     reports, events = [], frame(spark, history + arrival)
-    update_marts(store, events, frame(spark, arrival), report=reports.append)
+    curated.append(frame(spark, arrival))
+    update_marts(curated, store, report=reports.append)
     assert not any(report.stage.startswith("build") for report in reports)
     assert_marts_hold(store, events)
 
 
-def test_marts_that_missed_an_arrival_are_refreshed_in_full(spark, store):
-    refresh_marts(frame(spark, HISTORY), store)
-    events = frame(spark, [*HISTORY, event("missed", day=9), *ARRIVAL])
-    update_marts(store, events, frame(spark, ARRIVAL))
-    assert_marts_hold(store, events)
+def test_marts_catch_up_with_every_change_that_they_missed(spark, curated, store):
+    curated.replace(frame(spark, HISTORY))
+    update_marts(curated, store)
+    missed, corrected = event("missed", day=9), event("b", day=1, usd=99.0)
+    curated.append(frame(spark, [missed]))
+    curated.replace_dates(frame(spark, [corrected]), [at(day=1).date()], frame(spark, [corrected]))
+    curated.append(frame(spark, ARRIVAL))
+    update_marts(curated, store)
+    assert_marts_hold(store, frame(spark, [HISTORY[0], corrected, HISTORY[2], missed, *ARRIVAL]))
+
+
+def test_an_update_neither_reads_nor_writes_the_dates_of_other_visitors(spark, curated, store):
+    history = [event("long ago"), event("back", day=5), event("today", day=9)]
+    curated.replace(frame(spark, history))
+    update_marts(curated, store)
+    untouched = {n: data for n, data in data_files(store.location).items() if "2025-01-06" in n}
+    spoil_first_day(curated)
+
+    curated.append(frame(spark, [event("back", 2, day=9)]))
+    update_marts(curated, store)
+    assert len(untouched) == len(MARTS)
+    assert untouched.items() <= data_files(store.location).items()
+    assert_marts_hold(store, frame(spark, [*history, event("back", 2, day=9)]))
+
+
+def test_an_upsert_moves_a_session_and_leaves_earlier_dates_alone(spark, curated, store):
+    history, late = [event("long ago"), event("moves", day=5)], [event("moves", day=4)]
+    store = replace(store, by_date=True)
+    store.replace(DIM_SESSIONS, dim_sessions(frame(spark, history)))
+    before = data_files(store.location)
+    curated.replace(frame(spark, history + late))
+    spoil_first_day(curated)
+
+    upsert_sessions(store, curated.read(), frame(spark, late))
+    assert bag(store.read(DIM_SESSIONS)) == bag(dim_sessions(frame(spark, history + late)))
+    after = data_files(store.location)
+    assert (len(after), len(before.items() & after.items())) == (2, 1)
+
+
+def spoil_first_day(curated):
+    """Deliberately corrupt the first date's file, so that any job that opens it fails."""
+    (file,) = Path(curated.folder.removeprefix("file:")).glob("event_date=2025-01-06/*.parquet")
+    file.write_bytes(b"not Parquet")
+
+
+def test_a_mart_never_takes_more_than_two_folders(spark, store):
+    for visitor in "1234":
+        stored = store.replace(DIM_USERS, dim_users(frame(spark, [event(visitor)])))
+    assert stored.first().user_pseudo_id == "4"
+    assert len(store.superseded(DIM_USERS)) == 1
 
 
 def test_profile_changes_keep_every_visitor_id_apart(spark):

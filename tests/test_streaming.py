@@ -1,11 +1,13 @@
 """Arrival order, batching, restarts and crashes must not change what a stream stores."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.operators.flatten import flatten
 from footfall.plans.refresh import refresh_marts
 from footfall.sources import dataset, partitions
 from footfall.sources.files import Location
@@ -16,12 +18,12 @@ from footfall.streaming.checkouts import keep_checkouts
 from footfall.streaming.daily_totals import keep_daily_totals
 from footfall.streaming.ingest import Intake, ingest_new_files, refresh_on_arrival
 from footfall.streaming.orders import keep_unique_purchases
-from footfall.streaming.runner import StreamRun
 from footfall.streaming.session_outcomes import keep_session_outcomes
+from footfall.streaming.tables import read_live
 from footfall.streaming.triggers import record_triggers
 from tests.builders import at, bag, data_files, event, frame, raw_event, records, write_file
 from tests.comparison import assert_matches_sql
-from tests.runs import Stopped, assert_marts_hold, stop_at
+from tests.runs import assert_marts_hold, crash_after, stop_at
 
 LIVE_JOBS = {
     "arrival_triggers": (record_triggers, "file_notices"),
@@ -33,31 +35,10 @@ LIVE_JOBS = {
 }
 
 
-@pytest.fixture
-def run(tmp_path):
-    return StreamRun(str(tmp_path / "progress"))
-
-
-@pytest.fixture
-def inbox(tmp_path) -> Path:
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
-
-
 def stops():
     return pytest.raises(StreamingQueryException, match="Stopped")
 
 
-def crash_after(patch, owner, name):
-    original = getattr(owner, name)
-
-    def crashing(*args):
-        original(*args)
-        raise Stopped(name)
-
-    patch.setattr(owner, name, crashing)
-
-
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_shuffled_deliveries_with_a_crash_give_the_batch_result(
     spark, odd_dir, inbox, run, tmp_path, monkeypatch, name
@@ -66,11 +47,11 @@ def test_shuffled_deliveries_with_a_crash_give_the_batch_result(
     rows = pq.read_table(dataset.path(odd_dir, table))
     third = rows.num_rows // 3
 
-    def catch_up():
+    def catch_up(fold_every=1):
         stream = stream_files(spark, str(inbox), dataset.SCHEMAS[table], files_per_batch=1)
         if "file_path" in stream.columns:
             stream = stream.where(is_export("file_path"))
-        return job(stream, str(tmp_path / "table"), run)
+        return job(stream, str(tmp_path / "table"), replace(run, fold_every=fold_every))
 
     pq.write_table(rows[:third], inbox / "1.parquet")
     catch_up()
@@ -81,7 +62,9 @@ def test_shuffled_deliveries_with_a_crash_give_the_batch_result(
             catch_up()
     pq.write_table(rows[-third:], inbox / "3.parquet")
 
-    assert_matches_sql(catch_up(), read_sql(f"streaming/{name}"), odd_dir)
+    # Some tables resume the stopped fold, and the others are read with their changes still waiting.
+    fold_every = 1 if table.startswith("raw") else 9
+    assert_matches_sql(catch_up(fold_every), read_sql(f"streaming/{name}"), odd_dir)
 
 
 @pytest.mark.parametrize("purchase_first", [False, True])
@@ -97,7 +80,8 @@ def test_a_checkout_completes_across_partitions(spark, inbox, run, tmp_path, pur
 def test_an_order_sent_again_rewrites_only_its_own_period(spark, inbox, run, tmp_path):
     def catch_up(name, sales):
         write_file(inbox / f"{name}.parquet", sales)
-        orders = keep_unique_purchases(stream_files(spark, str(inbox)), str(table), run)
+        at_once = replace(run, fold_every=1)
+        orders = keep_unique_purchases(stream_files(spark, str(inbox)), str(table), at_once)
         return bag(orders.select("transaction_id", "purchased_at", "deliveries"))
 
     table = tmp_path / "table"
@@ -109,6 +93,42 @@ def test_an_order_sent_again_rewrites_only_its_own_period(spark, inbox, run, tmp
     assert len(before.keys() & data_files(table).keys()) == 1
 
 
+@pytest.mark.parametrize(
+    "job, changed_rows",
+    [
+        (keep_unique_purchases, 1),
+        (keep_session_outcomes, 1),
+        (keep_checkouts, 1),
+        (keep_active_visitors, 6),
+    ],
+)
+def test_one_more_event_reads_no_stored_row_and_writes_only_its_own(
+    spark, inbox, run, tmp_path, job, changed_rows
+):
+    def catch_up(name, numbers):
+        events = [
+            raw_event(f"v{n}", n, "begin_checkout", second=600 * n, usd=1.0, order=f"t{n}")
+            for n in numbers
+        ]
+        write_file(inbox / f"{name}.parquet", events)
+        stream = stream_files(spark, str(inbox))
+        return job(stream if job is keep_unique_purchases else flatten(stream), str(table), run)
+
+    table = tmp_path / "table"
+    rows = catch_up("many", range(2000)).count()
+    before, stored = set(table.rglob("*.parquet")), data_files(table)
+    # The stored files are deliberately corrupted for a moment, so that opening one would fail.
+    for name in stored:
+        (table / name).write_bytes(b"not Parquet")
+    catch_up("one more", [7])
+    for name, content in stored.items():
+        (table / name).write_bytes(content)
+
+    written = set(table.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == changed_rows
+    assert read_live(spark, str(table)).count() == rows >= 2000
+
+
 def test_batches_leave_no_working_tables_behind(spark, inbox, run, tmp_path):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rows-*"))
@@ -149,6 +169,7 @@ def test_a_restart_completes_a_stopped_refresh(spark, curated, store, inbox, run
     assert_marts_hold(store, frame(spark, history))
     with stops():
         refresh_on_arrival(str(inbox), curated, store, run, report=stop_at("publish marts"))
+    assert_marts_hold(store, frame(spark, history))
 
     refresh_on_arrival(str(inbox), curated, store, run)
     everything = frame(spark, [*history, event("a", second=1), event("b", day=9, usd=2.0)])
