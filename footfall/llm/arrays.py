@@ -10,7 +10,7 @@ import xxhash
 
 
 class Ragged(NamedTuple):
-    """Rows of different lengths, laid end to end: row ``i`` lies between offsets ``i`` and ``i+1``."""
+    """Rows of different lengths, laid end to end; each lies between two neighbouring offsets."""
 
     values: np.ndarray
     offsets: np.ndarray

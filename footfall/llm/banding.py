@@ -55,7 +55,7 @@ class Bands(NamedTuple):
 
 
 def tune_bands(threshold: float, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> Bands:
-    """The bands that find a pair at the threshold with chance ``recall``, and fewest pairs below."""
+    """The bands that find a pair at the threshold with chance ``recall``, and fewest below it."""
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     choices = []
@@ -155,12 +155,12 @@ def _in_slices(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of slices, as one list each, that cover every link which crowded buckets may still lack.
+    """Pairs of slices, as one list each, that cover every link which crowded buckets may lack.
 
     Members of a bucket's largest cluster need no links among themselves, and a link needs at least
     one end that is ``central``.
     """
-    described = texts.select("paragraph", "cluster").join(_centrality(texts, threshold), "paragraph")
+    described = texts.drop("text").join(_centrality(texts, threshold), "paragraph")
     members = stored(members.join(described, "paragraph"))
     sizes = members.groupBy("bucket", "cluster").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "cluster")).alias("largest"))
@@ -174,7 +174,7 @@ def _unsettled(members: DataFrame, texts: DataFrame, threshold: float) -> DataFr
         ones.where("one.central")
         .join(others, "bucket")
         .where("NOT (one.settled AND other.settled) AND (NOT other.central OR one <= other)")
-        .select(F.sort_array(F.array_union("one.paragraphs", "other.paragraphs")).alias("paragraphs"))
+        .selectExpr("sort_array(array_union(one.paragraphs, other.paragraphs)) AS paragraphs")
     )
 
 

@@ -23,7 +23,9 @@ from footfall.llm.parcels import ask_totals, parcel_columns, sum_over_blocks
 Spans = tuple[np.ndarray, np.ndarray]
 
 _BYTES_PER_ROW = 64
-_CUT_COLUMNS = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary, mended string"
+_CUT_COLUMNS = (
+    "n_bytes long, spans array<struct<start: long, end: long>>, kept binary, mended string"
+)
 
 
 class Block(NamedTuple):
@@ -79,7 +81,11 @@ class Blocks:
         carried = self.rows.select("doc_id", "document").schema.fields
         schema = StructType(carried + StructType.fromDDL(_CUT_COLUMNS).fields)
         layout = to_arrow_schema(schema)
-        return self.apply(lambda block, got: _cut(block, spans_of(block, got), layout), sent, schema)
+
+        def work(block: Block, received: pa.Table) -> pa.Table:
+            return _cut(block, spans_of(block, received), layout)
+
+        return self.apply(work, sent, schema)
 
 
 def kept_text() -> Column:

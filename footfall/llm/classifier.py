@@ -115,7 +115,7 @@ def _counted_sample(labelled: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _subwords(vocabulary: pa.Array) -> Ragged:
-    """For each place in each word, framed by spaces, the buckets of the subwords that start there."""
+    """For each place in each word, framed by spaces, the buckets of the subwords from there."""
     words = bytes_of(vocabulary)
     framed = Ragged(
         np.insert(words.values, np.repeat(words.offsets, 2)[1:-1], ord(" ")),
@@ -167,7 +167,7 @@ def _descend(labels: list[str], examples: list[_Example]) -> Classifier:
 
 
 def _calibrated(model: Classifier, examples: list[_Example]) -> Classifier:
-    """Choose the scale with the best likelihood, then the least threshold that is precise enough."""
+    """Choose the scale with the best likelihood, then the least threshold precise enough."""
     sums = np.array([counts @ model.embeddings[buckets] for _, buckets, counts in examples])
     sizes = np.array([example.counts.sum() for example in examples], np.float64)
     truth = np.array([example.label for example in examples])

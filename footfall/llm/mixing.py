@@ -104,7 +104,8 @@ def fit_mixture(
 
     copies = F.floor(F.col("rate") + fraction(F.lit("mixing"), *IDENTITY))
     rates = members.withColumn("rate", rate).withColumn("copies", copies)
-    return Mixture(rates, *(dict(zip(domains, each.tolist())) for each in (supply, targets, expected)))
+    by_domain = [dict(zip(domains, each.tolist())) for each in (supply, targets, expected)]
+    return Mixture(rates, *by_domain)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:

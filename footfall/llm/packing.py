@@ -113,7 +113,8 @@ def _queue_sizes(encoded: DataFrame, weights: Mapping | None) -> dict[str | None
     """The tokens of each queue by its source, in the order of their turns; the shared one first."""
     tokens = F.sum("doc_tokens").alias("tokens")
     has_own = F.col("source").isin(list(weights)) if weights else F.isnotnull("source")
-    largest = encoded.where(has_own).groupBy("source").agg(tokens).orderBy(F.desc("tokens"), "source")
+    sources = encoded.where(has_own).groupBy("source").agg(tokens)
+    largest = sources.orderBy(F.desc("tokens"), "source")
     own = dict(largest.take(len(weights) if weights else MAX_QUEUES))
     return {None: (encoded.agg(tokens).first()[0] or 0) - sum(own.values()), **own}
 
@@ -130,7 +131,7 @@ def _in_stretches(encoded: DataFrame, sizes: Mapping[str | None, int]) -> DataFr
 def _pieces(
     rows: pa.Table, stored_type: np.dtype, schedule: DeficitRoundRobin, queue: int, first: int
 ) -> pa.Table:
-    """Cut a stretch that begins at token ``first`` of its queue wherever a document or turn ends."""
+    """Cut a stretch, which begins at token ``first`` of its queue, at every document and turn."""
     rows = rows.sort_by([(name, "ascending") for name in ("rank", "doc_id", "source", "ids")])
     data = bytes_of(rows["ids"])
     ids = Ragged(data.values.view(stored_type).astype("<u4"), data.offsets // stored_type.itemsize)

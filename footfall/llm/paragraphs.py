@@ -70,7 +70,8 @@ def find_duplicate_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) ->
     clusters = Lookup(cluster_paragraphs(texts, blocks.count, threshold), ["paragraph"])
 
     row = ["block", "text_start"]
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", *row, "start", "end")
+    unnamed = F.isnull("doc_id").alias("unnamed")
+    place = F.struct(unnamed, "doc_id", "text_hash", *row, "start", "end")
     members = clusters.join(found, "left").select(
         F.coalesce("cluster", "paragraph").alias("cluster"), place.alias("own")
     )
@@ -148,7 +149,8 @@ def _passages(counts: np.ndarray) -> Spans:
     edges = np.union1d(rises, falls + PASSAGE_WORDS)
     firsts, ends = edges[:-1], edges[1:]
     repeated_before = offsets_of(counts > 1)
-    covered = repeated_before[firsts + 1] > repeated_before[np.maximum(firsts + 1 - PASSAGE_WORDS, 0)]
+    in_reach = np.maximum(firsts + 1 - PASSAGE_WORDS, 0)
+    covered = repeated_before[firsts + 1] > repeated_before[in_reach]
     return firsts[covered], ends[covered]
 
 

@@ -74,7 +74,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     no_parcels = arrow_schema(columns).empty_table()
 
     def send(block: Block, answers: pa.Table) -> pa.Table:
-        return pa.concat_tables([no_parcels, *search.send(block, answers)], promote_options="default")
+        parcels = [no_parcels, *search.send(block, answers)]
+        return pa.concat_tables(parcels, promote_options="default")
 
     shards = blocks.apply(send, counts, columns).groupBy("target")
     marks = shards.applyInArrow(lambda parcels: search.mark(parcels), parcel_columns(**_MARKS))

@@ -46,7 +46,7 @@ class DeficitRoundRobin:
         self.starts, self.served, self.shares, self.deficits = map(np.array, zip(*phases))
 
     def before(self, queue: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens given before each window, by the queue and by all those whose turn is earlier."""
+        """The tokens given before each window: by the queue, and by those with earlier turns."""
         filled = np.minimum(windows * self.length, self.total)
         phase = np.searchsorted(self.starts, filled, "right") - 1
         shares = (self.shares[phase, other] for other in range(queue + 1))

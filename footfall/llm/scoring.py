@@ -221,7 +221,8 @@ def _fitted_weights(tallies: DataFrame, sizes: _Sizes) -> np.ndarray:
     cells = tallies.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
     buckets = cells.withColumn("bucket", F.shiftright("cell", 8 * sizes.order)).groupBy("bucket")
     columns = "bucket long, weights array<double>"
-    fitted = dict(stored(buckets.applyInArrow(lambda own: _maximise(own, sizes), columns)).collect())
+    fits = stored(buckets.applyInArrow(lambda own: _maximise(own, sizes), columns))
+    fitted = dict(fits.collect())
 
     # A bucket that no deleted token fell into takes the weights of the one below it.
     weights = np.zeros(((sizes.order + 1) * _BUCKETS_PER_ORDER, sizes.order + 1))

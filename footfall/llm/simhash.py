@@ -158,7 +158,8 @@ def _link_cell(rows: pa.Table, free_bits: int, radius: int) -> pa.Table:
     order = np.lexsort([np.bitwise_count(variants ^ prints[owners]), variants])
     owners, meetings = owners[order], run_offsets(variants[order])
     nearest = np.repeat(owners[meetings[:-1]], np.diff(meetings))
-    ones, others = np.divmod(np.unique(nearest.astype(np.int64) * len(prints) + owners), len(prints))
+    pairs = np.unique(nearest.astype(np.int64) * len(prints) + owners)
+    ones, others = np.divmod(pairs, len(prints))
     close = np.bitwise_count(prints[ones] ^ prints[others]) <= radius
 
     hubs = _least_connected(len(prints), ones[close], others[close])

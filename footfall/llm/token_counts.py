@@ -5,10 +5,11 @@ version. It is only appended to. A count is a function of its key, so entries th
 concurrent run wrote twice do no harm.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import doc_id, map_texts, read_documents, stored, whole_text
+from footfall.llm.documents import Columns, doc_id, map_texts, read_documents, stored, whole_text
 from footfall.llm.tokenizer import Tokenizer
 from footfall.operators.lookups import Lookup
 from footfall.sources.files import Location
@@ -46,9 +47,11 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
         misses = missing.join(distinct(missing.narrow(texts)), "left_semi")
     else:
         misses = distinct(texts)
-    counted = stored(
-        map_texts(misses, lambda some: {"n_tokens": tokenizer.encode(some).lengths}, "n_tokens long")
-    )
+
+    def count(some: pa.Array) -> Columns:
+        return {"n_tokens": tokenizer.encode(some).lengths}
+
+    counted = stored(map_texts(misses, count, "n_tokens long"))
     if not (folder.exists() and counted.isEmpty()):
         counted.write.mode("append").parquet(folder.path)
 

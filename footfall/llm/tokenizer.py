@@ -26,8 +26,8 @@ from footfall.llm.arrays import Ragged, bytes_of, offsets_of, slices
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-# How byte-level tokenizers split a text before merging, and the bytes that they spell as themselves.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers split a text before merging, and the bytes that they leave unescaped.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # The libraries take about a hundred times the size of the text that they are given at once.
@@ -93,7 +93,7 @@ class _PieceEncoder:
 
 
 class _JsonEncoder:
-    _BETWEEN_WORDS = "￿"
+    _BETWEEN_WORDS = "\uffff"
 
     def __init__(self, content: bytes) -> None:
         self.model = tokenizers.Tokenizer.from_buffer(content)
@@ -106,7 +106,7 @@ class _JsonEncoder:
         if ranks := _byte_level_ranks(settings):
             self.fast = tiktoken.Encoding(
                 "words",
-                pat_str=_BYTE_LEVEL_SPLIT,
+                pat_str=_SPLIT,
                 mergeable_ranks=ranks,
                 special_tokens={self._BETWEEN_WORDS: self.size},
             )

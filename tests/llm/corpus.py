@@ -75,7 +75,7 @@ def odd_documents() -> list[Document]:
         (None, shared),
         (None, prose("no id", 20)),
         (None, None),
-        (10, "é€😀 ÉCOLE nbsp em \x00nul\x1cfs ▁low <|endoftext|> <s> it's  \n\n 12,5 " * 3),
+        (10, "é€😀 ÉTÉ\xa0nbsp\u2003em \x00nul\x1cfs ▁low <|endoftext|> <s> it's  \n\n 12,5 " * 3),
         (11, "ab" * 3000),
         (12, "x" + "ab" * 100),
         (13, "12345 67890 !!! ???"),

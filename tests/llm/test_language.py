@@ -30,7 +30,8 @@ def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark, model):
     found = language.identify_languages(cluttered(documents(spark, rows)), model).collect()
     lettered = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows]
     assert bag((row.doc_id, row.lang_pred != "und") for row in found) == bag(lettered)
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
+    assert all((row.score == 0) == (row.lang_pred == "und") for row in found)
     assert {row.language for row in found if row.doc_id in (6, 7, 8, 9)} == {"aa"}
 
 

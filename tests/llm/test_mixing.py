@@ -45,7 +45,8 @@ def test_odd_rows_are_drawn_as_often_as_decided(spark):
     docs = cluttered(documents(spark, rows))
     docs = docs.withColumn("lang", F.when(F.col("doc_id").between(100, 110), "bb").otherwise("aa"))
     verdicts = [(doc_id, 1) for doc_id, _ in rows] + [(11, 0), (12, None)]
-    mixture = mixing.balance_languages(docs, spark.createDataFrame(verdicts, "doc_id long, quality int"))
+    labels = spark.createDataFrame(verdicts, "doc_id long, quality int")
+    mixture = mixing.balance_languages(docs, labels)
     rates, drawn = mixture.rates.collect(), mixing.draw_mixture(docs, mixture)
     assert len(rates) == len(rows) and drawn.dtypes == docs.dtypes
     assert all(row.copies > 1 for row in rates if row.doc_id in range(100, 110))

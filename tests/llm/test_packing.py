@@ -36,9 +36,10 @@ def token_by_token(sizes, weights, length):
 )
 def test_the_schedule_equals_a_run_from_the_start(queues, length):
     sizes, weights = zip(*queues)
-    schedule, windows = DeficitRoundRobin(sizes, weights, length), token_by_token(*zip(*queues), length)
+    schedule = DeficitRoundRobin(sizes, weights, length)
+    windows = dict(enumerate(token_by_token(sizes, weights, length)))
     for queue, size in enumerate(sizes):
-        places = [(n, at) for n, own in enumerate(windows) for at, q in enumerate(own) if q == queue]
+        places = [(n, at) for n in windows for at, own in enumerate(windows[n]) if own == queue]
         numbers, starts, offsets = schedule.turns(queue, size // 2, size)
         for token in range(size // 2, size):
             turn = np.searchsorted(starts, token, "right") - 1
@@ -75,11 +76,13 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark):
         for piece in pieces
         for place, token in enumerate(np.frombuffer(piece.token_ids, "<u4").tolist(), piece.start)
     )
-    assert packed == Counter((id_, *token) for id_, text in rows for token in enumerate(ids_of(text)))
+    given = [(doc_id, *token) for doc_id, text in rows for token in enumerate(ids_of(text))]
+    assert packed == Counter(given)
 
 
 def mixed_sources(spark):
-    rows = [(n, prose(n, 10 + n % 50), ["hot", "hot", "books", "code", None][n % 5]) for n in range(200)]
+    sources = ["hot", "hot", "books", "code", None]
+    rows = [(n, prose(n, 10 + n % 50), sources[n % 5]) for n in range(200)]
     return spark.createDataFrame(rows, "doc_id long, text string, source string")
 
 
@@ -101,7 +104,8 @@ def test_every_sequence_meets_the_targets_until_a_source_runs_out(spark):
 
 def test_sequences_do_not_depend_on_the_partitioning(spark, monkeypatch):
     def sequences(docs):
-        return packing.assemble(packing.pack_documents(docs, tokenizer(FILE), None, 500), 500).collect()
+        pieces = packing.pack_documents(docs, tokenizer(FILE), length=500)
+        return packing.assemble(pieces, 500).collect()
 
     monkeypatch.setattr(packing, "MAX_QUEUES", 2)
     expected = sequences(mixed_sources(spark))

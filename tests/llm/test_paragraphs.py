@@ -31,7 +31,7 @@ def test_clusters_equal_those_of_all_pairs(spark, slice_members):
     texts = variants()
     shingles = [set(zip(*[text.split()[skip:] for skip in range(5)])) for text in texts]
     pairs = combinations(enumerate(shingles), 2)
-    similar = [(m, n) for (m, one), (n, other) in pairs if 5 * len(one & other) >= 4 * len(one | other)]
+    similar = [(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
     rows = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "paragraph long, text string")
     clusters = banding.cluster_paragraphs(rows, 5, slice_members=slice_members).collect()
     assert groups(range(len(texts)), clusters) == groups(range(len(texts)), similar)

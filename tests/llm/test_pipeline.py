@@ -38,8 +38,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert sum(piece.length for piece in pieces) == sum(len(ids_of(t)) for t in mixed.values())
 
 
-@pytest.mark.parametrize("rows, packed", [(odd_documents(), {-5, 6, 7, 9, None, 2**62}), ([], set())])
+@pytest.mark.parametrize(
+    "rows, packed", [(odd_documents(), {-5, 6, 7, 9, None, 2**62}), ([], set())]
+)
 def test_odd_and_empty_tables_run_through(spark, tmp_path, rows, packed):
     cluttered(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == packed

@@ -21,7 +21,7 @@ def brute_force(text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("a é\n\r#  ", max_size=80), min_size=1, max_size=5))
+@given(st.lists(st.text("a é\n\r#\xa0 ", max_size=80), min_size=1, max_size=5))
 def test_measurements_equal_a_plain_count(texts):
     measured = quality.measure(pa.array(texts))
     assert list(zip(*[measured[name] for name in BASE_MEASUREMENTS])) == [*map(brute_force, texts)]

@@ -67,7 +67,8 @@ def test_weights_maximise_the_likelihood_of_the_deleted_texts(spark):
     held_out = scored.scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held_out[0] > 0.6 * held_out[1]
 
-    parts = docs.where(is_training).select("text", fraction("text") < scoring.DELETED_SHARE).collect()
+    is_deleted = fraction("text") < scoring.DELETED_SHARE
+    parts = docs.where(is_training).select("text", is_deleted).collect()
     model = PlainModel(text for text, is_deleted in parts if not is_deleted)
     deleted = [model.evidence(*e) for text, is_deleted in parts if is_deleted for e in events(text)]
     ((bucket, _),) = Counter(bucket for bucket, _ in deleted).most_common(1)

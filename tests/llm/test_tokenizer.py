@@ -13,7 +13,8 @@ from footfall.llm.tokenizer import Tokenizer
 from tests.llm.corpus import odd_documents
 
 FILES = ["byte_bpe_50k.json", "piece_bpe_32k.model", "word_bpe_49k.json"]
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 　▁￿\x00aZé1.'s😀中", "  ", " the", "<|endoftext|>", "</s>"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0 \u3000▁\uffff\x00aZé1.'s😀中"]
+AWKWARD += ["  ", " the", "<|endoftext|>", "</s>"]
 
 tokenizer = cache(Tokenizer.from_file)
 
