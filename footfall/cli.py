@@ -250,8 +250,8 @@ def _listen(spark: SparkSession, args: Namespace) -> None:
     """Load the export files that the object store announces, and keep all five marts current."""
     messages = raw.stream_files(spark, args.notices, NOTICE_SCHEMA)
     tables, run = (_curated(spark, args), _store(spark, args)), StreamRun(args.progress, args.every)
-    origin = (args.sender, args.bucket)
-    ingest.load_on_notice(messages, args.raw, *tables, run, *origin, args.session_param, args.strict)
+    options = (args.sender, args.bucket, args.session_param, args.strict)
+    ingest.load_on_notice(messages, args.raw, *tables, run, *options)
 
 
 def _triggers(spark: SparkSession, args: Namespace) -> None:

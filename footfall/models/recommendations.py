@@ -68,8 +68,9 @@ def _offers(products: DataFrame, affinities: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("source").orderBy(
         (F.col("affinity") + F.col("popularity")).desc(), "number"
     )
+    place = F.row_number().over(best_first)
     return stack(
-        affinities.join(products, "page").withColumn("tier", _tier(F.row_number().over(best_first))),
+        affinities.join(products, "page").withColumn("tier", _tier(place)),
         products.withColumns({"source": F.col("page"), "tier": F.lit(0), "is_viewed": F.lit(True)}),
         products.withColumn("tier", _tier(F.col("number"))),
     ).drop("page")

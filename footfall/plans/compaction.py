@@ -26,7 +26,8 @@ def compact_curated(curated: CuratedTable, rows_per_file: int = ROWS_PER_FILE) -
     curated.prepare()
     files_before = _count_files(curated)
     with cleaned_up():
-        events = curated.read_with_exports().select("*", "_metadata.file_path", "_metadata.row_index")
+        places = ("_metadata.file_path", "_metadata.row_index")
+        events = curated.read_with_exports().select("*", *places)
         files = materialize(events.groupBy(DATE, "file_path").agg(F.count("*").alias("rows")))
         sizes = files.groupBy(DATE).agg(F.sum("rows"), F.max("rows")).collect()
         dates = [

@@ -62,7 +62,8 @@ def load_exports(
     dates.update(partitions.touched(events, DATE))
     stored = curated.read_with_exports().where(partitions.is_among(DATE, dates))
     others = stored.where(F.isnull(EXPORT) | ~is_theirs)
-    curated.replace_dates(stack(others, events), dates, stack(stored.where(is_theirs), events), exports)
+    changed = stack(stored.where(is_theirs), events)
+    curated.replace_dates(stack(others, events), dates, changed, exports)
 
 
 @cleaned_up()

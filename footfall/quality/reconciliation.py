@@ -54,7 +54,7 @@ def reconcile_marts(events: DataFrame, store: MartStore) -> DataFrame:
 
 
 def loads_by_date(curated: CuratedTable, store: MartStore) -> DataFrame:
-    """What the analytics view shows for each date, how much of it exports brought, and its sessions."""
+    """Each date of the analytics view, with what exports have brought to it and its sessions."""
     shown = curated.spark.table(curated.view).groupBy(DATE)
     loaded = curated.read_with_exports().where(F.isnotnull(EXPORT)).groupBy(DATE)
     sessions = store.read(DIM_SESSIONS).groupBy(F.col("session_date").alias(DATE))

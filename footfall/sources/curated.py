@@ -223,7 +223,7 @@ class CuratedTable:
         self.journal.finish()
 
     def _complete_pending(self) -> Change | None:
-        """Apply a stopped change. A rebuild stages nothing, so it is returned if it got anywhere."""
+        """Apply a stopped change. A rebuild cannot be, so it is returned if it got anywhere."""
         self.dates()
         self._location.make_folder()
         change = self.journal.pending()

@@ -30,7 +30,8 @@ def is_export(path: str) -> Column:
 
 def list_exports(spark: SparkSession, root: str | Sequence[str]) -> dict[str, str]:
     """The address and version of every export. A root that does not exist is an error."""
-    found = (file for folder in _as_list(root) for file in Location(spark, folder).files(_is_unfinished))
+    roots = [Location(spark, folder) for folder in _as_list(root)]
+    found = (file for folder in roots for file in folder.files(_is_unfinished))
     return {address: version for address, version in found if address.endswith(EXPORT_SUFFIX)}
 
 

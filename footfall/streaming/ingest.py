@@ -1,4 +1,4 @@
-"""Loading export files as they land, are announced or are written again, and following with the marts.
+"""Loading export files as they land, are announced or are written again, and updating the marts.
 
 All these jobs, and the batch loads too, go by the curated table's one record of loaded exports.
 They can therefore take over from each other without loading a file twice. A batch counts as done

@@ -32,7 +32,7 @@ class StreamRun:
     fold_every: int = 24
 
     def repeat(self, spark: SparkSession, catch_up: Callable[["StreamRun"], None]) -> None:
-        """For a job that has to look around before each trigger: call it once, or at the interval."""
+        """For a job that looks around before each trigger: call it once, or at the interval."""
         catch_up(replace(self, every=None))
         while self.every:
             time.sleep(spark.sql(f"SELECT INTERVAL {self.every}").first()[0].total_seconds())

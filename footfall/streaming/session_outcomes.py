@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions import measures
 from footfall.functions.events import SESSION_KEY
 from footfall.functions.times import DAY, SECOND, period_number
 from footfall.operators.sessions import sessions

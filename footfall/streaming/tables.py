@@ -91,7 +91,9 @@ def _folded(table: Location) -> dict:
     return json.loads((table / _FOLDED).read_note() or "{}")
 
 
-def _recent(table: Location, schema: str, keys: Sequence[str], stream: str, number: int) -> DataFrame:
+def _recent(
+    table: Location, schema: str, keys: Sequence[str], stream: str, number: int
+) -> DataFrame:
     """The latest row of each key that the stream changed after batch ``number``."""
     folder, labelled = table / "_recent" / stream, f"{schema}, {_PART} bigint, {_BATCH} bigint"
     changes = partitions.read(table.spark, folder.path, labelled).where(F.col(_BATCH) > number)

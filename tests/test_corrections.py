@@ -39,7 +39,8 @@ def local(folder):
 def date_folders(curated):
     """The dates in the table's folder, which the catalog must list too."""
     folders = sorted(path.name for path in local(curated.folder).glob("event_date=*"))
-    assert folders == [row[0] for row in curated.spark.sql(f"SHOW PARTITIONS {curated.table}").collect()]
+    listed = curated.spark.sql(f"SHOW PARTITIONS {curated.table}").collect()
+    assert folders == [row.partition for row in listed]
     return [name.removeprefix("event_date=") for name in folders]
 
 
