@@ -28,11 +28,12 @@ MAX_EXAMPLES = 2000
 # Of the held-back texts that are not rejected, at least this share must get their own label.
 PRECISION = 0.995
 
-# The text to classify at once; its subwords' embeddings take about sixty times as much.
+# The text to classify at once; its words' embeddings take about forty times as much.
 PREDICTION_BYTES = 2 << 20
 
 _EPOCHS, _LEARNING_RATE = 3, 0.5
 _EXCERPT_WORDS = (2, 12)
+_PLACES_AT_ONCE = 1 << 13
 # The bucket of a subword that would reach beyond its word. Its embedding stays zero.
 _NO_SUBWORD = 1 << BUCKET_BITS
 
@@ -56,15 +57,24 @@ class Classifier:
         """Each text's probability of each label, all equal if it has no word; and its words."""
         words = words_of(bytes_of(texts))
         subwords = _subwords(words.vocabulary)
-        by_place = sum(self.embeddings.take(buckets, axis=0) for buckets in subwords.values.T)
-        by_word = Ragged(by_place, subwords.offsets).reduce(dtype=np.float32)
         sizes = sum(np.maximum(subwords.lengths - size + 1, 0) for size in SUBWORD_BYTES)
 
         def by_text(of_words: np.ndarray) -> np.ndarray:
             used = Ragged(of_words.take(words.ids.values, axis=0), words.ids.offsets)
             return used.reduce(dtype=of_words.dtype)
 
-        return self._softmax(by_text(by_word), by_text(sizes)), words.ids.lengths
+        return self._softmax(by_text(self._word_sums(subwords)), by_text(sizes)), words.ids.lengths
+
+    def _word_sums(self, subwords: Ragged) -> np.ndarray:
+        """The sum of each word's embeddings, a few at a time, since a word can be a whole text."""
+        sums = np.zeros((len(subwords.lengths), DIMENSIONS))
+        for first in range(0, len(subwords.values), _PLACES_AT_ONCE):
+            places = subwords.values[first : first + _PLACES_AT_ONCE]
+            by_place = sum(self.embeddings.take(buckets, axis=0) for buckets in places.T)
+            low, high = subwords.row_at(np.array([first, first + len(places) - 1]))
+            starts = np.maximum(subwords.offsets[low : high + 1] - first, 0)
+            sums[low : high + 1] += np.add.reduceat(by_place.astype(np.float64), starts)
+        return sums
 
     def _softmax(self, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return _softmax(sums / (sizes[:, None] + self.caution) @ self.weights * self.sharpness)
@@ -163,7 +173,8 @@ def _descend(labels: list[str], examples: list[_Example]) -> Classifier:
         # Both steps are normalised, so that one example moves its scores alike at any length.
         embeddings[buckets] = used - np.outer(rate * shares / (shares @ shares), weights @ error)
         weights -= np.outer(rate * mean / (10 + 10 * mean @ mean), error)
-    return Classifier(labels, embeddings, weights)
+    # On this grid sums are exact, so a prediction does not depend on the other texts of its batch.
+    return Classifier(labels, np.round(embeddings * 4096) / 4096, weights)
 
 
 def _calibrated(model: Classifier, examples: list[_Example]) -> Classifier:
