@@ -8,6 +8,7 @@ import hashlib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,10 +199,11 @@ class CuratedTable:
         return self.without_forgotten(events)
 
     def _change(self, kind: str, spread: partitions.Spread, exports: Versions | None) -> Change:
-        def load(file: str, version: str) -> Load:
-            return Load(version, spread.by_origin.get(Location(self.spark, file).url(), []))
-
-        loads = {file: version and load(file, version) for file, version in (exports or {}).items()}
+        dates = {unquote(url): own for url, own in spread.by_origin.items() if url}
+        loads = {
+            file: version and Load(version, dates.get(file, []))
+            for file, version in (exports or {}).items()
+        }
         return Change(kind, list(spread.values()), loads)
 
     def _commit(self, change: Change, changed: DataFrame | None) -> None:

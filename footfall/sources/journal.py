@@ -6,9 +6,11 @@ built. It is a folder with one small JSON note per change.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import count
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
@@ -91,25 +93,30 @@ class Journal:
             return None
 
     def finish(self) -> None:
-        self._done.make_folder()
-        self._pending.move_to(self._done / f"{self._next_number():010d}.json")
+        self._pending.move_to(self._note(self._next_number()))
 
     @property
     def _pending(self) -> Location:
         return self.folder / "pending.json"
 
-    @property
-    def _done(self) -> Location:
-        return self.folder / "done"
+    def _note(self, number: int) -> Location:
+        return self.folder / f"{number:010d}.json"
 
     def _visitor_list(self, change: Change) -> Location:
         return self.folder / "visitors" / change.id
 
     def _next_number(self) -> int:
-        return len(self._done.names()) + 1
+        """Notes are numbered without gaps, so the end is found without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self._note(number).exists()
+
+        bound = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(bound), True, bound // 2 + 1, key=is_free)
 
     def _newest_first(self) -> Iterator[Change]:
-        return (_parsed((self._done / name).read_note()) for name in reversed(self._done.names()))
+        numbers = reversed(range(1, self._next_number()))
+        return (_parsed(self._note(number).read_note()) for number in numbers)
 
 
 def parse_dates(texts: Sequence[str | None]) -> list[date | None]:

@@ -42,6 +42,12 @@ def test_a_daily_mart_reads_the_events_once(spark, sample_dir, plan_of, build):
     assert plan_of(build(dataset.events(spark, sample_dir))).count("ReadSchema") == 1
 
 
+def test_the_profile_reads_four_narrow_parts_and_the_dates(spark, sample_dir, plan_of):
+    plan = plan_of(dim_visitor_profile(dataset.events(spark, sample_dir)))
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert len(scans) == 5 and "event_date:date" in scans
+
+
 def test_unused_parts_of_the_profile_are_not_built(spark, sample_dir, plan_of):
     plan = plan_of(dim_visitor_profile(dataset.events(spark, sample_dir)).select("bounce_rate"))
     assert plan.count("ReadSchema") == 1
