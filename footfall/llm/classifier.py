@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ DIMENSIONS = 16
 MAX_EXAMPLES = 2000
 
 # Of the held-back texts that are not rejected, at least this share must get their own label.
-PRECISION = 0.995
+PRECISION = 0.98
 
 # The text to classify at once; its words' embeddings take about forty times as much.
 PREDICTION_BYTES = 2 << 20
@@ -125,8 +126,8 @@ def _counted_sample(labelled: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _subwords(vocabulary: pa.Array) -> Ragged:
-    """For each place in each word, framed by spaces, the buckets of the subwords from there."""
-    words = bytes_of(vocabulary)
+    """For each place in each word, lower-cased and framed by spaces, its subwords' buckets."""
+    words = bytes_of(pc.utf8_lower(vocabulary.cast(pa.string())))
     framed = Ragged(
         np.insert(words.values, np.repeat(words.offsets, 2)[1:-1], ord(" ")),
         words.offsets + 2 * np.arange(len(words.offsets)),
