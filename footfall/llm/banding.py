@@ -188,7 +188,7 @@ def _centrality(texts: DataFrame, threshold: float) -> DataFrame:
 
     def judge(block: Block, answers: pa.Table) -> pa.Table:
         shingles = _shingles(block.text)
-        counts = read_totals(shingles.values, answers, "counts")["counts"]
+        counts = read_totals(shingles.values, answers, "counts")
         private = Ragged(counts == 1, shingles.offsets).reduce()
         central = private * (1 + threshold) <= shingles.lengths * (1 - threshold) + 1e-6
         return pa.table({"paragraph": block.rows["doc_id"], "central": central})

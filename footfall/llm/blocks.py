@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import Ragged, bytes_of, offsets_of
 from footfall.llm.documents import BATCH_BYTES, doc_id, shuffle_partitions, stored, whole_text
-from footfall.llm.parcels import ask_totals, parcel_columns, sum_over_blocks
+from footfall.llm.parcels import ask_totals, question_columns, sum_over_blocks
 
 # The first byte of each span, and the byte after its last.
 Spans = tuple[np.ndarray, np.ndarray]
@@ -61,7 +61,7 @@ class Blocks:
             keys = keys_of(block)
             return ask_totals(block.number, keys, shards, counts=np.ones(len(keys), np.int8))
 
-        columns = parcel_columns(keys="long", counts="int")
+        columns = question_columns("counts")
         return stored(sum_over_blocks(self.rows.groupBy("block").applyInArrow(ask, columns)))
 
     def apply(

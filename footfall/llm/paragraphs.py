@@ -110,7 +110,7 @@ def _paragraphs(block: Block, answers: pa.Table) -> pa.Table:
     hashes = words.hashes()
     windows = window_hashes(hashes, PASSAGE_WORDS).values
     counts = np.ones(len(words.starts), np.int64)
-    counts[hashes.fits(PASSAGE_WORDS)] = read_totals(windows, answers, "counts")["counts"]
+    counts[hashes.fits(PASSAGE_WORDS)] = read_totals(windows, answers, "counts")
 
     # Each row holds a paragraph's first word, the word after its last, and the same in bytes.
     breaks = lines_of(text).offsets

@@ -6,14 +6,15 @@ parcel. A block sums the records of a key before it sends them, so a key that fi
 corpus reaches its shard only once per block.
 """
 
-from collections.abc import Mapping
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from footfall.llm.arrays import Ragged, numbered, run_offsets
+from footfall.llm.arrays import Ragged, bytes_of, numbered, offsets_of, run_offsets
+
+# Most counts are small, so each takes one byte. The greatest says to look among the large ones.
+_COUNTS, _LARGE = "struct<small: binary, large: array<long>>", 255
 
 
 def parcel_columns(**fields: str) -> str:
@@ -53,14 +54,21 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * shards >> 32).astype(np.int64)
 
 
+def question_columns(*weights: str) -> str:
+    return ", ".join([parcel_columns(keys="long"), *[f"{name} {_COUNTS}" for name in weights]])
+
+
 def ask_totals(block: int, keys: np.ndarray, shards: int, **weights: np.ndarray) -> pa.Table:
     """Parcels with a block's distinct ``keys``, in order, and the sums of their weights."""
     order = np.argsort(keys)
     keys = keys[order]
     runs = run_offsets(keys)
     distinct = keys[runs[:-1]]
-    sums = {name: Ragged(w[order], runs).reduce(dtype=np.int32) for name, w in weights.items()}
-    return pack(block, shard_of(distinct, shards), keys=distinct.view(np.int64), **sums)
+    parcels = pack(block, shard_of(distinct, shards), keys=distinct.view(np.int64))
+    for name, weight in weights.items():
+        sums = Ragged(weight[order], runs).reduce()
+        parcels = parcels.append_column(name, _shrunk(sums, parcels))
+    return parcels
 
 
 def sum_over_blocks(questions: DataFrame) -> DataFrame:
@@ -71,21 +79,39 @@ def sum_over_blocks(questions: DataFrame) -> DataFrame:
     weights = [name for name in questions.columns if name not in ("target", "origin", "keys")]
 
     def answer(parcels: pa.Table) -> pa.Table:
-        parcels = parcels.sort_by("origin")
         keys = numbered(unpack(parcels, "keys"))
-        totals = {name: np.bincount(keys, unpack(parcels, name)) for name in weights}
-        by_record = {name: total.astype(np.int64)[keys] for name, total in totals.items()}
-        answers = pack(parcels["target"][0].as_py(), origins(parcels, "keys"), **by_record)
-        new_keys = np.zeros(len(answers), np.int64)
+        totals = {name: np.bincount(keys, _restored(parcels[name])) for name in weights}
+        new_keys = np.zeros(len(parcels), np.int64)
         new_keys[0] = np.count_nonzero(sum(totals.values()))
-        return answers.append_column("new_keys", pa.array(new_keys))
+        back = {"target": parcels["origin"], "origin": parcels["target"], "new_keys": new_keys}
+        return pa.table(back | {name: _shrunk(totals[name][keys], parcels) for name in weights})
+
+    columns = [parcel_columns(), "new_keys long", *[f"{name} {_COUNTS}" for name in weights]]
+    return questions.groupBy("target").applyInArrow(answer, ", ".join(columns))
 
-    columns = parcel_columns(**dict.fromkeys(weights, "long")) + ", new_keys long"
-    return questions.groupBy("target").applyInArrow(answer, columns)
 
+def read_totals(keys: np.ndarray, answers: pa.Table, *weights: str) -> np.ndarray:
+    """For the ``keys`` that a block asked about, the sum of the totals of these weights.
 
-def read_totals(keys: np.ndarray, answers: pa.Table, *weights: str) -> Mapping[str, np.ndarray]:
-    """The totals of the ``keys`` that a block asked about. Answers carry no keys, only an order."""
+    Answers carry no keys; they follow the order of the questions.
+    """
     _, places = np.unique(keys, return_inverse=True)
     answers = answers.sort_by("origin")
-    return {name: unpack(answers, name)[places] for name in weights}
+    return sum(_restored(answers[name]) for name in weights)[places]
+
+
+def _shrunk(counts: np.ndarray, parcels: pa.Table) -> pa.Array:
+    """A column with one count for each key of the parcels."""
+    offsets = offsets_of(pc.list_value_length(parcels["keys"]).to_numpy())
+    small = Ragged(np.minimum(counts, _LARGE).astype(np.uint8), offsets)
+    places = np.flatnonzero(small.values == _LARGE)
+    by_parcel = np.searchsorted(places, offsets).astype(np.int32)
+    large = pa.ListArray.from_arrays(by_parcel, counts[places].astype(np.int64))
+    return pa.StructArray.from_arrays([small.to_binary(), large], ["small", "large"])
+
+
+def _restored(column: pa.ChunkedArray) -> np.ndarray:
+    small, large = column.flatten()
+    counts = bytes_of(small).values.astype(np.int64)
+    counts[counts == _LARGE] = pc.list_flatten(large).to_numpy()
+    return counts

@@ -150,7 +150,7 @@ class _Search:
     def send(self, block: Block, answers: pa.Table) -> list[pa.Table]:
         """Parcels with a block's distinct segments that may match, and marks for their copies."""
         segments = self.segments(block.text)
-        counts = read_totals(segments.anchors, answers, "counts")["counts"]
+        counts = read_totals(segments.anchors, answers, "counts")
         plain = segments.where((counts > 1) & (counts <= self.hot_count))
         plain, plain_texts, plain_copies = self._distinct(block, plain)
 

@@ -40,16 +40,16 @@ from footfall.llm.documents import (
     stored,
     whole_text,
 )
-from footfall.llm.parcels import ask_totals, parcel_columns, read_totals, sum_over_blocks
+from footfall.llm.parcels import ask_totals, question_columns, read_totals, sum_over_blocks
 from footfall.operators.relational import stack
+from footfall.schemas import column_names
 
 ORDER = 3
 DELETED_SHARE = 0.1
 
 _UNSEEN, _RETAINED, _DELETED = range(3)
 _BLOCK_COLUMNS = (
-    "doc_ids array<long>, parts array<byte>, lengths array<long>, "
-    "vocabulary array<long>, tokens array<int>"
+    "doc_ids array<long>, parts array<byte>, lengths array<long>, vocabulary binary, tokens binary"
 )
 # What stands for the end of a text, and for the context of its first token, among the hashes.
 _END, _BEGINNING = np.uint64(1), np.uint64(2)
@@ -116,12 +116,11 @@ class _Block(NamedTuple):
 
     @classmethod
     def of(cls, row: pa.Table | pa.RecordBatch) -> "_Block":
-        def field(name: str) -> np.ndarray:
-            return row[name][0].values.to_numpy()
-
-        hashes = field("vocabulary").view(np.uint64)[field("tokens")]
-        tokens = Ragged(hashes, offsets_of(field("lengths")))
-        return cls(row["doc_ids"][0].values, field("parts"), tokens)
+        doc_ids, parts, lengths = (row[name][0].values for name in ("doc_ids", "parts", "lengths"))
+        offsets = offsets_of(lengths.to_numpy())
+        places = _decompressed(row["tokens"][0].as_buffer(), offsets[-1])
+        hashes = np.frombuffer(row["vocabulary"][0].as_py(), "<u8")[places]
+        return cls(doc_ids, parts.to_numpy(), Ragged(hashes, offsets))
 
     def token_parts(self) -> np.ndarray:
         return np.repeat(self.parts, self.tokens.lengths)
@@ -141,20 +140,18 @@ class _Block(NamedTuple):
 
 
 def _tokenized(docs: DataFrame, is_training: Column) -> DataFrame:
-    """One stored row for every few megabytes of text."""
+    """One stored row for every few megabytes of text, with its tokens as places in its words."""
+    names = column_names(_BLOCK_COLUMNS)
 
     def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
             words = words_of(lower_ascii(bytes_of(batch["text"])))
-            fields = {
-                "doc_ids": batch["doc_id"],
-                "parts": batch["part"],
-                "lengths": words.ids.lengths + 1,
-                "vocabulary": np.append(hash_bytes(words.vocabulary), _END).view(np.int64),
-                "tokens": np.insert(words.ids.values, words.ids.offsets[1:], len(words.vocabulary)),
-            }
-            lists = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields.values()]
-            yield pa.record_batch(lists, names=list(fields))
+            by_text = [batch["doc_id"], batch["part"], words.ids.lengths + 1]
+            columns = [pa.ListArray.from_arrays([0, len(batch)], field) for field in by_text]
+            vocabulary = np.append(hash_bytes(words.vocabulary), _END)
+            places = np.insert(words.ids.values, words.ids.offsets[1:], len(words.vocabulary))
+            columns += [pa.array([vocabulary.tobytes()]), pa.array([_compressed(places)])]
+            yield pa.record_batch(columns, names=names)
 
     # Chosen by the text, so that a deleted text has no copy among the retained ones.
     trained = F.when(fraction(whole_text()) < DELETED_SHARE, _DELETED).otherwise(_RETAINED)
@@ -163,6 +160,17 @@ def _tokenized(docs: DataFrame, is_training: Column) -> DataFrame:
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _compressed(numbers: np.ndarray) -> bytes:
+    """Numbers compress better with all their first bytes together, then their second, and so on."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(data: pa.Buffer, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.column_stack(tuple(planes)).view("<u4").ravel()
+
+
 def _part_sizes(blocks: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
     within = {"retained": F.col("parts") == _RETAINED, "trained": F.col("parts") != _UNSEEN}
     texts = F.struct(*[F.count_if(rows).alias(name) for name, rows in within.items()])
@@ -183,7 +191,7 @@ def _counted(blocks: DataFrame, order: int, shards: int) -> DataFrame:
             questions = ask_totals(row["block"][0].as_py(), block.ngrams(order), shards, **weights)
             yield from questions.to_batches()
 
-    questions = blocks.mapInArrow(ask, parcel_columns(keys="long", retained="int", deleted="int"))
+    questions = blocks.mapInArrow(ask, question_columns("retained", "deleted"))
     return stored(sum_over_blocks(questions)).withColumn("order", F.lit(order))
 
 
@@ -196,7 +204,7 @@ def _estimates(
     buckets, estimates, counts = np.zeros(len(contexts), np.int64), [], []
     for order in range(1, sizes.order + 1):
         own = answers.filter(answers["order"].to_numpy() == order)
-        counts.append(sum(read_totals(block.ngrams(order), own, *fields).values()))
+        counts.append(read_totals(block.ngrams(order), own, *fields))
         estimates.append(counts[-1] / np.maximum(contexts, 1))
         _, octaves = np.frexp(contexts)
         buckets = np.where(contexts > 0, order * _BUCKETS_PER_ORDER + octaves - 1, buckets)
