@@ -157,44 +157,51 @@ def _in_slices(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _unsettled(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs of slices, as one list each, that cover every link which crowded buckets may lack.
 
-    Members of a bucket's largest cluster need no links among themselves, and a link needs at least
-    one end that is ``central``.
+    The members of a bucket's largest cluster are ``settled`` and need no links among themselves.
+    The longer end of a link need not reach its own size, but the shorter must: it is ``central``.
     """
-    described = texts.drop("text").join(_centrality(texts, threshold), "paragraph")
-    members = stored(members.join(described, "paragraph"))
-    sizes = members.groupBy("bucket", "cluster").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "cluster")).alias("largest"))
-    members = Lookup(largest, ["bucket"]).join(members)
+    described = texts.drop("text").join(_reaches(texts, threshold), "paragraph")
+    members = members.join(described, "paragraph")
+    members = stored(members.withColumn("central", F.col("reach") >= F.col("size")))
+    clusters = members.groupBy("bucket", "cluster").agg(
+        F.count("*").alias("count"), F.min(F.when(F.col("central"), F.col("size"))).alias("size")
+    )
+    buckets = clusters.groupBy("bucket").agg(
+        F.max(F.struct("count", "cluster")).alias("largest"), F.min("size").alias("least_central")
+    )
+    members = Lookup(buckets, ["bucket"]).join(members).where("reach >= least_central")
     members = members.withColumn("settled", F.col("cluster") == F.col("largest.cluster"))
 
     slices = _in_slices(members, ["bucket", "settled", "central"])
     whole = F.struct("settled", "central", "slice", "paragraphs")
     ones, others = (slices.select("bucket", whole.alias(name)) for name in ("one", "other"))
-    return (
-        ones.where("one.central")
-        .join(others, "bucket")
-        .where("NOT (one.settled AND other.settled) AND (NOT other.central OR one <= other)")
-        .selectExpr("sort_array(array_union(one.paragraphs, other.paragraphs)) AS paragraphs")
-    )
+    from_unsettled = ones.where("one.central AND NOT one.settled").join(others, "bucket")
+    remaining = others.where("NOT other.central AND NOT other.settled")
+    return stack(
+        from_unsettled.where("NOT other.central OR one <= other"),
+        ones.where("one.central AND one.settled").join(remaining, "bucket"),
+    ).selectExpr("sort_array(array_union(one.paragraphs, other.paragraphs)) AS paragraphs")
 
 
-def _centrality(texts: DataFrame, threshold: float) -> DataFrame:
-    """Whether each paragraph is ``central``: few enough of its shingles are its own alone.
+def _reaches(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each paragraph's ``size`` in shingles, and the greatest size that it can link to: ``reach``.
 
-    Of two sets that reach the threshold t, a share of at most (1 - t) / (1 + t) of all elements
-    lies in only one of them. So the same must hold for the private shingles of one of the two.
+    Sets of sizes m and n reach the threshold t only by sharing t (m + n) / (1 + t) elements, and a
+    paragraph cannot share the shingles that no other has.
     """
     blocks = Blocks(texts.select(F.col("paragraph").alias("doc_id"), "text"))
 
-    def judge(block: Block, answers: pa.Table) -> pa.Table:
+    def measure(block: Block, answers: pa.Table) -> pa.Table:
         shingles = _shingles(block.text)
-        counts = read_totals(shingles.values, answers, "counts")
-        private = Ragged(counts == 1, shingles.offsets).reduce()
-        central = private * (1 + threshold) <= shingles.lengths * (1 - threshold) + 1e-6
-        return pa.table({"paragraph": block.rows["doc_id"], "central": central})
+        rows = shingles.rows()
+        size = np.bincount(rows[first_places(numbered(shingles.values.view(np.int64) + rows))])
+        is_private = read_totals(shingles.values, answers, "counts") == 1
+        shared = size - Ragged(is_private, shingles.offsets).reduce()
+        reach = np.floor(shared * (1 + threshold) / threshold + 1e-6).astype(np.int64) - size
+        return pa.table({"paragraph": block.rows["doc_id"], "size": size, "reach": reach})
 
     counts = blocks.count_keys(lambda block: _shingles(block.text).values)
-    return blocks.apply(judge, counts, "paragraph long, central boolean")
+    return blocks.apply(measure, counts, "paragraph long, size long, reach long")
 
 
 def _verified(groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

@@ -96,7 +96,7 @@ def kept_text() -> Column:
 def as_documents(cut: DataFrame, like: DataFrame) -> DataFrame:
     """The cut documents with the columns of ``like``, except those that lost all their words.
 
-    ``n_chars`` is counted anew where there is such a column of numbers.
+    A null text becomes empty. ``n_chars`` is counted anew where there is such a column of numbers.
     """
     columns = {name: F.col("document")[name] for name in like.columns} | {"text": kept_text()}
     if (kind := dict(like.dtypes).get("n_chars")) in ("int", "bigint"):

@@ -1,6 +1,7 @@
 """Reading documents, running a function over their texts, and acting on what it decided."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from footfall.llm.arrays import offsets_of, slices
 from footfall.operators.lookups import Lookup
 from footfall.sources import dataset
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import cleaned_up, materialize, working_folder
 
 # The text that a task works on at once. Its temporary arrays take some twenty times as much.
 BATCH_BYTES = 4 << 20
@@ -62,18 +63,37 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, and free the disk that their shuffles took.
+    """Write the rows to the shared folder, and free the disk that their shuffles took."""
+    with _freed_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Store each stage's result in turn, and keep neither working tables nor earlier results."""
+    spark, spent = rows.sparkSession, None
+    for stage in stages:
+        folder = working_folder(spark)
+        with cleaned_up(), _freed_shuffles(spark):
+            result = stage(rows)
+            result.write.parquet(folder.path)
+        if spent:
+            spent.remove()
+        rows, spent = spark.read.schema(result.schema).parquet(folder.path), folder
+    return rows
 
-    Spark would keep those files until the application next collects its garbage, so the steps of
-    an operator would need the sum of their space instead of the largest.
+
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark would keep shuffle files until the application next collects its garbage.
+
+    The steps of an operator would then need the sum of their space instead of the largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -157,10 +157,12 @@ def _passages(counts: np.ndarray) -> Spans:
 def query_paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the paragraphs that came before, and how much it lost."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
+    longest = F.array_max(F.transform("spans", lambda span: span["end"] - span["start"]))
     return find_duplicate_paragraphs(docs).cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
+        F.coalesce(longest, F.lit(0)).alias("longest_span"),
         kept_text().alias("text"),
     )

@@ -23,6 +23,8 @@ def variants():
             for _ in range(edits):
                 text = with_word(text, generator.randrange(length), generator.choice("wxyz"))
             texts.add(text)
+    for extra in range(1, 16):
+        texts |= {prose("core", 44), f"{prose('core', 44)} {prose(extra, extra, 'bb')}"}
     return sorted(texts) + [prose(f"alone {n}", 5 + n) for n in range(40)]
 
 
