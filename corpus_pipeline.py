@@ -7,11 +7,12 @@ before it kept, and all but the last return the columns of the documents.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import mixing, packing, quality, repeats, simhash
-from footfall.llm.documents import read_documents, stored
+from footfall.llm.documents import in_stages, read_documents
 from footfall.llm.tokenizer import Tokenizer
 from footfall.session import build_session
 from footfall.sources.scratch import cleaned_up
@@ -55,10 +56,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, writing each one's result to the shared folder."""
-    rows = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = stored(stage(spark, rows, sf_dir))
-    return rows
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_documents(spark, sf_dir), stages)
 
 
 def main() -> None:
