@@ -11,8 +11,8 @@ from footfall.sources.raw import is_export
 from footfall.streaming.runner import StreamRun
 from footfall.streaming.tables import PARTITION_DAYS, LiveTable
 
-# ``filed_under`` is the period of the sale that the stream happened to see first. It stays when an
-# earlier sale turns up, so the order never changes its partition.
+# ``filed_under`` is the period of the order's first sale in the batch that brought it. It stays
+# when an earlier sale turns up, so the order never changes its partition.
 SCHEMA = """
     transaction_id string, purchased_at timestamp, user_pseudo_id string, amount_usd double,
     deliveries bigint, filed_under bigint
@@ -34,13 +34,14 @@ def keep_unique_purchases(
         VISITOR,
         F.col(RAW_REVENUE).alias("amount_usd"),
         period_number(sent, partition_days * DAY).alias("period"),
+        F.current_timestamp().alias("batch_time"),
     ).where(has("transaction_id") & (F.col("amount_usd") > 0))
     first = F.min(nulls_last("event_timestamp", VISITOR, "amount_usd"))
     orders = sales.groupBy("transaction_id").agg(
         whole_second_timestamp(first["event_timestamp"]).alias("purchased_at"),
         *[first[name].alias(name) for name in (VISITOR, "amount_usd")],
         F.count("*").alias("deliveries"),
-        F.first("period").alias("filed_under"),
+        F.min(F.struct("batch_time", "period"))["period"].alias("filed_under"),
     )
     table = LiveTable(raw.sparkSession, folder, SCHEMA, ["transaction_id"], F.col("filed_under"))
     return table.keep(orders, run).drop("filed_under")
