@@ -81,7 +81,7 @@ def test_a_visitor_counts_once_per_period(events, rows):
 
 @pytest.mark.parametrize("by_date", [False, True])
 def test_summarising_some_dates_again_keeps_the_others(spark, store, by_date):
-    store = replace(store, daily_by_date=by_date)
+    store = replace(store, by_date=by_date)
     estimates.store_reach_summaries(store, frame(spark, [event("a"), event("b", day=1)]))
     later = frame(spark, [event("b", day=1), event("a", day=1), event("c", day=2)])
     reach = estimates.reach_by_period(estimates.store_reach_summaries(store, later))
