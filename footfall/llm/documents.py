@@ -22,7 +22,13 @@ BATCH_BYTES = 4 << 20
 # Together these tell documents apart even where ids are null or repeated.
 IDENTITY = ["doc_id", "text_hash"]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Spark would keep shuffle files until the application next collects its garbage, and the steps
+    # of an operator would need the sum of their disk space instead of the largest.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both sides hold a batch outside the heap, and a larger one would only be cut up again.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 
 Columns = Mapping[str, ArrayLike]
 
@@ -64,7 +70,7 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the disk that their shuffles took."""
-    with _freed_shuffles(rows.sparkSession):
+    with _frugally(rows.sparkSession):
         return materialize(rows)
 
 
@@ -73,7 +79,7 @@ def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]
     spark, spent = rows.sparkSession, None
     for stage in stages:
         folder = working_folder(spark)
-        with cleaned_up(), _freed_shuffles(spark):
+        with cleaned_up(), _frugally(spark):
             result = stage(rows)
             result.write.parquet(folder.path)
         if spent:
@@ -83,17 +89,15 @@ def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark would keep shuffle files until the application next collects its garbage.
-
-    The steps of an operator would then need the sum of their space instead of the largest.
-    """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ The solver is projected gradient descent with momentum (Beck and Teboulle, SIAM
 times one number per domain, so tasks replay the steps instead of storing the rates in between.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,30 +82,22 @@ def fit_mixture(
     repeated rows equal copies. If no domain has a weight, as when nothing was labelled, every rate
     is 1. No documents give no rows.
     """
-    members = stored(members)
-
-    def totals(rate: Column) -> np.ndarray:
-        drawn = members.select((rate * F.col("n_tokens")).alias("tokens"), "posteriors")
-        parts = [F.col("tokens") * F.col("posteriors")[place] for place in range(len(domains))]
-        sums = F.array(*[F.coalesce(F.sum(part), F.lit(0.0)) for part in parts])
-        return np.array(drawn.agg(sums).first()[0])
-
-    supply = totals(F.lit(1.0))
+    once_each = members.select(*IDENTITY, "n_tokens", "posteriors", F.lit(1.0).alias("rate"))
+    members = rates = stored(once_each)
+    supply = targets = expected = _totals(members, len(domains))
     named = weights(dict(zip(domains, supply))) if callable(weights) else weights
     wanted = np.array([named.get(domain, 0.0) for domain in domains]) * (supply > 0)
-    rate, targets, expected = F.lit(1.0), supply, supply
     if wanted.any():
         shares = wanted / wanted.sum()
         if budget is None:
             reach = _HEADROOM * max_rate * (supply[shares > 0] / shares[shares > 0]).min()
             budget = min(supply.sum(), reach)
         targets = budget * shares
-        rate, expected = _descend(totals, supply, targets, max_rate)
+        rates, expected = _descend(members, supply, targets, max_rate)
 
     copies = F.floor(F.col("rate") + fraction(F.lit("mixing"), *IDENTITY))
-    rates = members.withColumn("rate", rate).withColumn("copies", copies)
     by_domain = [dict(zip(domains, each.tolist())) for each in (supply, targets, expected)]
-    return Mixture(rates, *by_domain)
+    return Mixture(rates.withColumn("copies", copies), *by_domain)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -113,10 +105,17 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return with_copies(docs, mixture.rates.where(F.col("copies") != 1))
 
 
+def _totals(rates: DataFrame, domains: int) -> np.ndarray:
+    """The tokens that each domain can expect."""
+    parts = [F.col("rate") * F.col("n_tokens") * F.col("posteriors")[n] for n in range(domains)]
+    sums = F.array(*[F.coalesce(F.sum(part), F.lit(0.0)) for part in parts])
+    return np.array(rates.agg(sums).first()[0])
+
+
 def _descend(
-    totals: Callable[[Column], np.ndarray], supply: np.ndarray, targets: np.ndarray, max_rate: float
-) -> tuple[Column, np.ndarray]:
-    """The fitted rate as a column, and the totals that it gives.
+    members: DataFrame, supply: np.ndarray, targets: np.ndarray, max_rate: float
+) -> tuple[DataFrame, np.ndarray]:
+    """The members with their fitted rates, and the totals that these give.
 
     Gaps are divided by their supply and gradients by their tokens. Posteriors sum to 1, so the
     curvature is then at most 1, and a step of that length never overshoots.
@@ -127,24 +126,26 @@ def _descend(
         momentum = max(number - 1, 0) / (number + 2)
         ahead = current + momentum * (current - earlier)
         steps.append((momentum, (ahead - targets) / np.maximum(supply, 1)))
-        rate = _replayed(start, tuple(steps), max_rate)
-        earlier, current = current, totals(rate)
+        rates = _replayed(members, start, tuple(steps), max_rate)
+        earlier, current = current, _totals(rates, len(supply))
         if np.abs([current - ahead, current - earlier]).max() <= TOLERANCE * targets.sum():
             break
-    return rate, current
-
-
-def _replayed(start: float, steps: Sequence[tuple[float, np.ndarray]], max_rate: float) -> Column:
-    @F.arrow_udf("double")
-    def rate(posteriors: pa.Array) -> pa.Array:
-        memberships = posteriors.flatten().to_numpy().reshape(-1, len(steps[0][1]))
-        earlier = rates = np.full(len(memberships), start)
-        for momentum, gaps in steps:
-            ahead = rates + momentum * (rates - earlier)
-            earlier, rates = rates, np.clip(ahead - (memberships * gaps).sum(axis=1), 0, max_rate)
-        return pa.array(rates)
-
-    return rate("posteriors")
+    return stored(rates), current
+
+
+def _replayed(
+    members: DataFrame, start: float, steps: Sequence[tuple[float, np.ndarray]], max_rate: float
+) -> DataFrame:
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            posteriors = batch["posteriors"].flatten().to_numpy().reshape(len(batch), -1)
+            earlier = rates = np.full(len(batch), start)
+            for momentum, gaps in steps:
+                moved = rates + momentum * (rates - earlier) - (posteriors * gaps).sum(axis=1)
+                earlier, rates = rates, np.clip(moved, 0, max_rate)
+            yield batch.drop_columns("rate").append_column("rate", pa.array(rates))
+
+    return members.mapInArrow(replay, members.schema)
 
 
 def balance_languages(docs: DataFrame, labels: DataFrame, max_rate: float = 4.0) -> Mixture:
