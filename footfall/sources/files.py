@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -27,8 +27,11 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # As one text, since asking for each entry would take two calls into the JVM.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (entry.rpartition("/")[2] for entry in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def files(self, skip_folder: Callable[[str], bool]) -> Iterator[tuple[str, str]]:
         """The address and :meth:`version` of this file, or of every file below this folder."""
@@ -77,7 +80,7 @@ class Location:
         system.mkdirs(path)
 
     def copy_to(self, target: "Location") -> None:
-        tools = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools = self._java("org.apache.hadoop.fs.FileUtil")
         settings = self.spark._jsc.hadoopConfiguration()
         tools.copy(*self._resolve(), *target._resolve(), False, settings)
 
@@ -92,8 +95,11 @@ class Location:
         system, path = self._resolve()
         system.delete(path, True)
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
