@@ -56,9 +56,12 @@ def check_profiles(profiles: DataFrame, strict: bool = False) -> tuple[DataFrame
 
 def stage_profiles(store: MartStore, profiles: DataFrame, strict: bool = False) -> list[Version]:
     """Write the accepted and the refused profiles as new versions, still unpublished."""
-    with scratch.cleaned_up():
-        accepted, refused = check_profiles(profiles, strict)
-        return store.stage_all({DIM_VISITOR_PROFILE: accepted, REFUSED_PROFILES: refused})
+    fits = broken_columns() == ""
+    with store.stage_fitting(DIM_VISITOR_PROFILE, profiles, fits) as (accepted, others):
+        refused = others.withColumn("broken_columns", broken_columns())
+        if strict:
+            _require_none(refused)
+        return [accepted, store.stage(REFUSED_PROFILES, refused)]
 
 
 def _require_none(refused: DataFrame) -> None:

@@ -7,16 +7,17 @@ number of runs. Content for some dates only is staged inside the current folder
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.concurrency import together
-from footfall.schemas import column_names
+from footfall.schemas import column_names, no_rows
 from footfall.sources import catalog, partitions, scratch
 from footfall.sources.curated import DATE
 from footfall.sources.files import Location
@@ -87,16 +88,32 @@ class MartStore:
 
     def stage(self, mart: Mart, rows: DataFrame) -> Version:
         """Write a new version without showing it to readers."""
-        current, spare = self.current(mart), self._spare_folders(mart)
-        numbers = [int(name) for name in self._home(mart).names()]
-        folder = spare[-1] if spare else self._home(mart) / f"{max(numbers, default=0) + 1:08d}"
-        declared = rows.to(StructType.fromDDL(mart.schema))
-        if mart.date_column and (self.by_date or current and _is_by_date(current)):
-            partitions.replace_all(declared, folder.path, mart.date_column)
-        else:
-            declared.write.parquet(folder.path, "overwrite")
+        folder, declared = self._next_folder(mart), rows.to(StructType.fromDDL(mart.schema))
+        partitions.replace_all(declared, folder.path, self._partition(mart))
         return Version(mart, folder)
 
+    @contextmanager
+    def stage_fitting(
+        self, mart: Mart, rows: DataFrame, fits: Column
+    ) -> Iterator[tuple[Version, DataFrame]]:
+        """Stage the rows for which ``fits`` holds, and offer the others until the block ends.
+
+        One write sorts the rows into the two kinds, so that neither is computed or written again.
+        """
+        folder, partition = self._next_folder(mart), self._partition(mart)
+        fitting, others = folder / "fits=true", folder / "fits=false"
+        declared = rows.to(StructType.fromDDL(mart.schema))
+        marked = declared.withColumn("fits", fits.eqNullSafe(True))
+        partitions.replace_all(marked, folder.path, partition, within=["fits"])
+        if not partition and not fitting.exists():
+            no_rows(self.spark, mart.schema).write.parquet(fitting.path)
+        partitions.move_new_partitions(fitting, folder)
+        try:
+            yield Version(mart, folder), partitions.read(self.spark, others.path, mart.schema)
+        finally:
+            fitting.remove()
+            others.remove()
+
     def stage_all(self, contents: Mapping[Mart, DataFrame]) -> list[Version]:
         """Write a new version of each of several marts, side by side."""
         return together(self.spark, [partial(self.stage, *content) for content in contents.items()])
@@ -163,6 +180,17 @@ class MartStore:
         folders = [self._home(mart) / name for name in self._home(mart).names()]
         return [folder for folder in folders if not current or folder != current.folder]
 
+    def _next_folder(self, mart: Mart) -> Location:
+        if spare := self._spare_folders(mart):
+            return spare[-1]
+        numbers = [int(name) for name in self._home(mart).names()]
+        return self._home(mart) / f"{max(numbers, default=0) + 1:08d}"
+
+    def _partition(self, mart: Mart) -> str | None:
+        """The column by which the mart's next version is laid out, if any."""
+        current = self.current(mart)
+        return mart.date_column if self.by_date or current and _is_by_date(current) else None
+
     def _publish(self, version: Version) -> None:
         if version.dates is None:
             current = self.current(version.mart)

@@ -1,6 +1,6 @@
 """Reading, writing and selecting the partitions of a Parquet folder."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
@@ -38,9 +38,16 @@ def dates_in(table: Location, partition: str) -> dict[date | None, Location]:
     return folders
 
 
-def replace_all(rows: DataFrame, folder: str, partition: str) -> None:
-    """Make ``rows`` the whole content of a folder that no reader is using."""
-    _writer(rows, partition).option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
+def replace_all(
+    rows: DataFrame, folder: str, partition: str | None, within: Sequence[str] = ()
+) -> None:
+    """Make ``rows`` the whole content of a folder that no reader is using.
+
+    The columns ``within`` get folders above those of ``partition``, or above the files without one.
+    """
+    layout = [*within, partition] if partition else list(within)
+    writer = _writer(rows, layout, gather=partition is not None)
+    writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
 
 
 def replace_some(
@@ -51,7 +58,7 @@ def replace_some(
     Without ``gather`` nothing is shuffled, and every task writes a file for each partition it has.
     """
     options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": rows_per_file}
-    _writer(rows, partition, gather).options(**options).parquet(folder, "overwrite")
+    _writer(rows, [partition], gather).options(**options).parquet(folder, "overwrite")
 
 
 def empty_dates(table: Location, partition: str, dates: Collection[date | None]) -> None:
@@ -123,8 +130,8 @@ def is_among(partition: str, values: Collection) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
-def _writer(rows: DataFrame, partition: str, gather: bool = True) -> DataFrameWriter:
+def _writer(rows: DataFrame, layout: Sequence[str], gather: bool) -> DataFrameWriter:
     if gather:
         # Rebalancing puts a small partition into one file and splits a large one over many tasks.
-        rows = rows.hint("rebalance", partition)
-    return rows.write.partitionBy(partition).option("compression", "snappy")
+        rows = rows.hint("rebalance", *layout)
+    return rows.write.partitionBy(*layout).option("compression", "snappy")
