@@ -2,14 +2,14 @@
 
 No job adds figures to stored ones. Each recomputes the touched rows from the events, so distinct
 counts stay exact and repeating a change, also after a stop, counts nothing twice. Events are read
-only from the dates on which the touched rows can have any, and of each mart only the dates that
-hold touched rows are written.
+only from the dates on which the touched rows can have any, and of each mart only the dates on
+which a row comes out differently are written.
 
 The touched keys are written down and measured first. If they are few they are broadcast, and
 the events are not shuffled.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -142,7 +142,7 @@ def _stage_update(
         profiles = stack(dim_visitor_profile(theirs), still_refused).withColumns(recency)
         accepted, refused = check_profiles(profiles, strict)
         return [
-            _stage_upsert(store, mart, visitors, accepted, **recency),
+            _stage_profile_upsert(store, visitors, accepted, recency),
             store.stage(REFUSED_PROFILES, refused),
         ]
 
@@ -157,19 +157,30 @@ def _while_seen(store: MartStore, visitors: Lookup) -> Column:
     return F.col(DATE).between(first, last) if first else F.lit(False)
 
 
-def _stage_upsert(
-    store: MartStore, mart: Mart, keys: Lookup, recomputed: DataFrame, **derived: Column
-) -> Version:
-    """Stage the dates that lose a row with one of the ``keys`` or gain a ``recomputed`` one.
+def _stage_upsert(store: MartStore, mart: Mart, keys: Lookup, recomputed: DataFrame) -> Version:
+    """Stage the dates on which the stored rows of the ``keys`` differ from ``recomputed``.
 
-    ``derived`` columns are computed anew for all rows, and dates on which they change are staged.
+    Most sessions of a returning visitor come out as they were, and their dates keep their files.
     """
     stored = store.read(mart)
-    outdated = [stored.where(~F.col(name).eqNullSafe(value)) for name, value in derived.items()]
-    changing = stack(keys.join(stored, "left_semi"), recomputed, *outdated)
-    dates = partitions.touched(changing, mart.date_column)
-    kept = keys.join(stored.where(partitions.is_among(mart.date_column, dates)), "left_anti")
-    return store.stage_dates(mart, dates, stack(kept.withColumns(derived), recomputed))
+    # Neither side repeats a row, so one that is seen once is lost, gained or changed.
+    seen = stack(keys.join(stored, "left_semi"), recomputed).groupBy(*stored.columns).count()
+    dates = partitions.touched(seen.where(F.col("count") == 1), mart.date_column)
+    is_staged = partitions.is_among(mart.date_column, dates)
+    kept = keys.join(stored.where(is_staged), "left_anti")
+    return store.stage_dates(mart, dates, stack(kept, recomputed.where(is_staged)))
+
+
+def _stage_profile_upsert(
+    store: MartStore, visitors: Lookup, recomputed: DataFrame, recency: Mapping[str, Column]
+) -> Version:
+    """As :func:`_stage_upsert`, but a new latest date changes all rows and makes a new version."""
+    stored = store.read(DIM_VISITOR_PROFILE)
+    is_outdated = ~F.struct(*recency).eqNullSafe(F.struct(*recency.values()))
+    if stored.where(is_outdated).isEmpty():
+        return _stage_upsert(store, DIM_VISITOR_PROFILE, visitors, recomputed)
+    kept = visitors.join(stored, "left_anti").withColumns(recency)
+    return replace(store, by_date=True).stage(DIM_VISITOR_PROFILE, stack(kept, recomputed))
 
 
 def query_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

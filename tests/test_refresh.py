@@ -88,6 +88,19 @@ def test_profiles_are_refused_whole_and_only_for_their_own_values(spark, store):
     assert refused["too long"]["browser"] == "b" * 129
 
 
+@pytest.mark.parametrize("by_date", [False, True])
+@pytest.mark.parametrize("visitors", [["a", None], ["a"], [None], []])
+def test_profiles_go_straight_to_their_folder(spark, store, monkeypatch, visitors, by_date):
+    store = replace(store, by_date=by_date)
+    monkeypatch.delattr(scratch, "working_folder")
+    load_profiles(store, dim_visitor_profile(frame(spark, [event(name) for name in visitors])))
+
+    assert store.read(DIM_VISITOR_PROFILE).count() == visitors.count("a")
+    assert store.read(REFUSED_PROFILES).count() == visitors.count(None)
+    entry = f"{DIM_VISITOR_PROFILE.date_column}=" if by_date else "part-"
+    assert all(name.startswith(entry) for name in store.current(DIM_VISITOR_PROFILE).folder.names())
+
+
 def test_a_failed_refresh_changes_nothing_and_needs_no_cleanup(spark, store):
     earlier, later = frame(spark, [event("gone")]), frame(spark, HISTORY)
     refresh_marts(earlier, store, strict=True)
@@ -210,6 +223,20 @@ def test_an_update_neither_reads_nor_writes_the_dates_of_other_visitors(spark, c
     assert_marts_hold(store, frame(spark, [*history, event("back", 2, day=9)]))
 
 
+def test_an_update_leaves_the_earlier_sessions_of_a_daily_visitor_alone(spark, curated, store):
+    history = [event(visitor, day, day=day) for visitor in ("daily", None) for day in range(3)]
+    arrival = [event("daily", 7, day=2), event(None, 7, day=2)]
+    curated.replace(frame(spark, history))
+    update_marts(curated, store)
+    sessions = store.current(DIM_SESSIONS).folder.path
+    before = data_files(sessions)
+
+    curated.append(frame(spark, arrival))
+    update_marts(curated, store)
+    assert (len(before), len(before.items() & data_files(sessions).items())) == (3, 2)
+    assert_marts_hold(store, frame(spark, history + arrival))
+
+
 def test_an_upsert_moves_a_session_and_leaves_earlier_dates_alone(spark, curated, store):
     history, late = [event("long ago"), event("moves", day=5)], [event("moves", day=4)]
     store = replace(store, by_date=True)
