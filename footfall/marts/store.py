@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,8 +24,9 @@ from footfall.sources.curated import DATE
 from footfall.sources.files import Location
 from footfall.sources.journal import parse_dates
 
-# Notes in a mart's folder: the number of its publication, and the dates being replaced just now.
-_PUBLISHED, _REPLACING = "_PUBLISHED", "_REPLACING"
+# Notes in a mart's folder: the number of its publication, the dates being replaced just now, and
+# a name that changes whenever its content does.
+_PUBLISHED, _REPLACING, _REVISION = "_PUBLISHED", "_REPLACING", "_REVISION"
 _STAGED = "_staged/rows"
 
 
@@ -195,6 +197,7 @@ class MartStore:
         if version.dates is None:
             current = self.current(version.mart)
             number = _publication(current.folder) + 1 if current else 1
+            (version.folder / _REVISION).write_note(uuid4().hex)
             (version.folder / _PUBLISHED).write_note(str(number))
             self._register(version)
         else:
@@ -203,11 +206,13 @@ class MartStore:
             (version.folder / _STAGED).remove()
 
     def _register(self, version: Version) -> None:
-        _bring_in_dates(version)
+        note = version.folder / _REVISION
+        earlier, dates = note.read_note(), _bring_in_dates(version)
         mart, folder = version.mart, version.folder.path
         table, schema = self.table(mart), StructType.fromDDL(mart.schema)
         if _is_by_date(version):
-            catalog.register_partitioned(self.spark, table, folder, schema, mart.date_column)
+            now = catalog.Revision(note.read_note(), {earlier: dates}.get)
+            catalog.register_partitioned(self.spark, table, folder, schema, mart.date_column, now)
         else:
             catalog.register_folder(self.spark, table, folder, schema)
 
@@ -221,12 +226,14 @@ def _is_by_date(version: Version) -> bool:
     return all(name.startswith(f"{version.mart.date_column}=") for name in version.folder.names())
 
 
-def _bring_in_dates(version: Version) -> None:
-    """Replace the dates that the folder's note names, if any, with the staged rows."""
+def _bring_in_dates(version: Version) -> list[date | None]:
+    """Replace the dates that the folder's note names with the staged rows, and return them."""
     folder, column = version.folder, version.mart.date_column
-    if note := (folder / _REPLACING).read_note():
+    dates = parse_dates(json.loads((folder / _REPLACING).read_note() or "[]"))
+    if dates:
         rows = partitions.read(folder.spark, (folder / _STAGED).path, version.mart.schema)
         partitions.replace_some(rows, folder.path, column)
-        emptied = set(parse_dates(json.loads(note))) - set(partitions.touched(rows, column))
-        partitions.empty_dates(folder, column, emptied)
+        partitions.empty_dates(folder, column, set(dates) - set(partitions.touched(rows, column)))
+        (folder / _REVISION).write_note(uuid4().hex)
         (folder / _REPLACING).write_note()
+    return dates

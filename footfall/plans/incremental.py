@@ -32,6 +32,7 @@ from footfall.plans.refresh import BUILDERS, MARTS, STORED_TABLES, control_total
 from footfall.plans.stages import Reporter, log_report, parallel_stages, stage
 from footfall.sources import dataset, partitions
 from footfall.sources.curated import DATE, CuratedTable
+from footfall.sources.journal import dates_of
 from footfall.sources.scratch import cleaned_up, materialize
 
 # The curated columns that any mart reads.
@@ -109,9 +110,8 @@ def update_marts(
         refresh_from(curated, replace(store, by_date=True), strict, report)
         return
     if changes := [change for change in changes if change.kind != "rearrange"]:
-        dates = {day for change in changes for day in (*change.dates, *change.emptied)}
         visitors = Lookup(curated.journal.visitors(changes), [VISITOR])
-        staged = _stage_update(curated, store, visitors, dates, strict, report)
+        staged = _stage_update(curated, store, visitors, dates_of(changes), strict, report)
         with stage("publish marts", report):
             store.publish(staged)
     store.note_state(state)

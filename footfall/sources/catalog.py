@@ -1,12 +1,31 @@
 """Catalog names for Parquet folders. The tables are external: dropping one keeps its files."""
 
 import json
+from collections.abc import Callable, Collection
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from footfall.sources import partitions
 from footfall.sources.files import Location
 
+Dates = Collection[date | None]
+
+# The table property that holds the name of the revision registered last.
+_REVISION = "footfall.revision"
+
+
+class Revision(NamedTuple):
+    """A ``name`` for a folder's present content; empty if it has none.
+
+    ``dates_since`` gives the dates that changed after an earlier name, or None if it cannot tell.
+    """
+
+    name: str
+    dates_since: Callable[[str], Dates | None]
+
 
 def create_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
@@ -44,29 +63,64 @@ def register_folder(
 
 
 def register_partitioned(
-    spark: SparkSession, table: str, folder: str, schema: StructType, partition: str
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    schema: StructType,
+    partition: str,
+    revision: Revision,
 ) -> None:
-    """Point ``table`` at a partitioned folder, with exactly the partitions now in it.
+    """Point ``table`` at a folder of dates, with exactly the partitions now in it.
 
-    If it already points there, only its list of partitions changes, and readers can carry on.
+    If it already points there, only its list of partitions changes, and readers can carry on. The
+    folder is searched only if ``revision`` cannot tell what changed since the one last registered.
     """
-    arguments = {"name": table, "folder": Location(spark, folder).uri()}
-    if _definition(spark, table) != (arguments["folder"], _column_types(schema)):
+    home = Location(spark, folder)
+    described = _described(spark, table, home, schema)
+    if described is None:
         drop_table(spark, table)
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({partition}) LOCATION :folder",
-            arguments,
+            {"name": table, "folder": home.uri()},
+        )
+    registered = described and described.get("table_properties", {}).get(_REVISION)
+    dates = revision.dates_since(registered) if registered else None
+    if dates is None:
+        spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": table})
+    else:
+        _register_dates(spark, table, home, partition, dates)
+    if revision.name != registered:
+        spark.sql(
+            f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_REVISION}' = :revision)",
+            {"name": table, "revision": revision.name},
         )
-    spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": table})
 
 
-def _definition(spark: SparkSession, table: str) -> tuple[str, dict] | None:
-    """The folder and the columns of an external table; none if there is no such table."""
+def _register_dates(
+    spark: SparkSession, table: str, home: Location, partition: str, dates: Dates
+) -> None:
+    """Add those of the ``dates`` that have a folder, and drop the others."""
+    present, absent = [], []
+    for day in set(dates):
+        value = f"'{day}'" if day else "null"
+        side = present if partitions.folder_of(home, partition, day).exists() else absent
+        side.append(f"PARTITION ({partition} = {value})")
+    changes = {"ADD IF NOT EXISTS": " ".join(present), "DROP IF EXISTS": ", ".join(absent)}
+    for action, listed in changes.items():
+        if listed:
+            spark.sql(f"ALTER TABLE IDENTIFIER(:name) {action} {listed}", {"name": table})
+    spark.catalog.refreshTable(table)
+
+
+def _described(spark: SparkSession, table: str, home: Location, schema: StructType) -> dict | None:
+    """The catalog's entry for an external table; none unless it has this folder and schema."""
     if not _exists_as_external(spark, table):
         return None
-    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table})
-    return json.loads(described.first()[0])["location"], _column_types(spark.table(table).schema)
+    answer = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": table})
+    described = json.loads(answer.first()[0])
+    has_columns = _column_types(spark.table(table).schema) == _column_types(schema)
+    return described if has_columns and described["location"] == home.uri() else None
 
 
 def _column_types(schema: StructType) -> dict:

@@ -5,7 +5,7 @@ down, and only then is it applied, so the next job can complete one that was sto
 """
 
 import hashlib
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
@@ -170,10 +170,15 @@ class CuratedTable:
 
         Neither the table nor the view holds a copy of the rows. Call this after every load.
         """
-        schema = StructType.fromDDL(CURATED_SCHEMA)
-        catalog.create_namespace(self.spark, self.namespace)
-        catalog.register_partitioned(self.spark, self.table, self.folder, schema, DATE)
-        create_analytics_view(self.spark, self.view, self.table)
+        self._register(lambda state: None)
+
+    def register_changes(self) -> None:
+        """As :meth:`register`, but look only at the dates that the journal shows to have changed.
+
+        This suits frequent loads, since its cost does not grow with the table.
+        """
+        self.prepare()
+        self._register(self.journal.dates_since)
 
     def unregister(self) -> None:
         """Forget the view and the table's name, where they exist. The files stay."""
@@ -189,6 +194,13 @@ class CuratedTable:
     def _staged(self) -> Location:
         return self._location / "_staged" / "rows"
 
+    def _register(self, dates_since: Callable[[str], catalog.Dates | None]) -> None:
+        schema = StructType.fromDDL(CURATED_SCHEMA)
+        revision = catalog.Revision(self.journal.state(), dates_since)
+        catalog.create_namespace(self.spark, self.namespace)
+        catalog.register_partitioned(self.spark, self.table, self.folder, schema, DATE, revision)
+        create_analytics_view(self.spark, self.view, self.table)
+
     def _forgotten_lists(self) -> list[Location]:
         folder = self._location / "_forgotten"
         return [folder / name for name in folder.names() if (folder / name / "_COMPLETE").exists()]

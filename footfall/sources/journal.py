@@ -72,6 +72,11 @@ class Journal:
             later.append(change)
         return later if state == self.folder.uri() else None
 
+    def dates_since(self, state: str) -> set[date | None] | None:
+        """The dates of the changes :meth:`since` that state, or None as there."""
+        changes = self.since(state)
+        return None if changes is None else dates_of(changes)
+
     def visitors(self, changes: Sequence[Change]) -> DataFrame:
         """The visitors whose events these changes added, altered or removed."""
         lists = [self._visitor_list(change).path for change in changes]
@@ -119,6 +124,11 @@ class Journal:
         return (_parsed(self._note(number).read_note()) for number in numbers)
 
 
+def dates_of(changes: Sequence[Change]) -> set[date | None]:
+    """The dates that these changes gave files or emptied."""
+    return {day for change in changes for day in (*change.dates, *change.emptied)}
+
+
 def parse_dates(texts: Sequence[str | None]) -> list[date | None]:
     return [text and date.fromisoformat(text) for text in texts]
 

@@ -38,6 +38,10 @@ def dates_in(table: Location, partition: str) -> dict[date | None, Location]:
     return folders
 
 
+def folder_of(table: Location, partition: str, day: date | None) -> Location:
+    return table / f"{partition}={day or _NULL_FOLDER}"
+
+
 def replace_all(
     rows: DataFrame, folder: str, partition: str | None, within: Sequence[str] = ()
 ) -> None:

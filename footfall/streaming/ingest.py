@@ -55,7 +55,8 @@ def ingest_new_files(
     No row is dropped for being late, undated or malformed, and the table is registered after every
     load. To follow files that are written again or removed, use :func:`sync_replaced_exports`.
     """
-    catch_up = partial(_load_new_files, raw_root, curated, intake, curated.register, log_report)
+    follow = curated.register_changes
+    catch_up = partial(_load_new_files, raw_root, curated, intake, follow, log_report)
     run.repeat(curated.spark, catch_up)
     return curated.read()
 
@@ -160,8 +161,7 @@ def _follower(
 
     def follow() -> None:
         with stage("register curated table", report):
-            curated.prepare()
-            curated.register()
+            curated.register_changes()
         update_marts(curated, store, strict, report)
 
     return follow

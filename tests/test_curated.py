@@ -111,6 +111,32 @@ def test_registering_again_keeps_the_name_in_place(spark, curated):
     assert spark.table(curated.view).count() == 3
 
 
+def test_registering_changes_looks_only_at_their_dates(spark, curated):
+    def dates():
+        return {row.event_date for row in spark.table(curated.view).collect()}
+
+    first, second, third, stray = (at(day=day).date() for day in range(4))
+    curated.replace(frame(spark, [event(day=0), event(day=1)]))
+    curated.register_changes()
+    unrecorded = frame(spark, [event(day=3)]).drop("event_date")
+    unrecorded.write.parquet(f"{curated.folder}/event_date={stray}")
+
+    for _ in range(2):
+        curated.append(frame(spark, [event(day=2), event(event_date=None)]))
+        curated.register_changes()
+        assert dates() == {first, second, third, None}
+    assert spark.table(curated.view).count() == 6
+
+    curated.register()
+    assert dates() == {first, second, third, None, stray}
+
+    kept = frame(spark, [event(day=1)])
+    curated.replace_dates(kept, [first, second, None], kept)
+    curated.register_changes()
+    assert dates() == {second, third, stray}
+    assert spark.sql(f"SHOW PARTITIONS {curated.table}").count() == 3
+
+
 def test_registration_never_replaces_a_managed_table(spark, curated):
     spark.range(3).write.saveAsTable(curated.table)
     with pytest.raises(ValueError, match="not an external table"):

@@ -135,6 +135,18 @@ def test_another_catalog_finds_only_the_published_version(spark, store):
     assert reopened.superseded(DIM_USERS) == [outdated]
 
 
+def test_another_catalog_catches_up_with_replaced_dates(spark, store):
+    store = replace(store, by_date=True)
+    other = replace(store, namespace=scratch.new_namespace(spark))
+    store.replace(DIM_SESSIONS, dim_sessions(frame(spark, [event(day=0)])))
+    other.attach([DIM_SESSIONS])
+
+    moved = dim_sessions(frame(spark, [event(day=1), event("undated", event_date=None)]))
+    store.replace_dates(DIM_SESSIONS, [at().date(), at(day=1).date(), None], moved)
+    other.attach([DIM_SESSIONS])
+    assert bag(store.read(DIM_SESSIONS)) == bag(other.read(DIM_SESSIONS)) == bag(moved)
+
+
 def test_a_stopped_rebuild_runs_no_later_stage_and_can_restart(spark, curated, store, tmp_path):
     write_file(tmp_path / "a.parquet", [raw_event("a", usd=2.0), raw_event(None)])
     write_file(tmp_path / "deep/b.parquet", [raw_event("a", usd=2.0)])
