@@ -1,6 +1,6 @@
 """Packing tokens into sequences that each hold the sources in their target proportions.
 
-Every source has a queue of its documents, in the order of a hash of their ids, and deficit
+Every source has a queue of its documents, in the order of a hash of id and text, and deficit
 round-robin over the queues fills one sequence after the other. A queue is cut into stretches of
 the hash, as many as its size calls for, so a large source spreads over many tasks. The sequences
 are the same however the queues are cut or the input is partitioned.
@@ -59,8 +59,8 @@ def pack_documents(
     the targets are the sources' shares of all tokens, which hold to the very end.
 
     A null or empty text is the end id alone, and a long one spans many sequences. Every row is
-    packed, null ids and repeated rows too; equal ids are ordered by their tokens. No documents
-    give no pieces.
+    packed, null ids and repeated rows too; texts that share an id are scattered like any others.
+    No documents give no pieces.
     """
     stored_type = np.dtype("<u2" if max(tokenizer.size - 1, end_id) < 1 << 16 else "<u4")
 
@@ -70,7 +70,8 @@ def pack_documents(
         ids = Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
         return {"doc_tokens": ids.lengths, "ids": ids.to_binary()}
 
-    texts = docs.select(doc_id(), F.col("source").cast("string"), "text")
+    rank = fraction(doc_id(), "text").alias("rank")
+    texts = docs.select(doc_id(), F.col("source").cast("string"), rank, "text")
     encoded = stored(map_texts(texts, encode, "doc_tokens long, ids binary"))
     sizes = _queue_sizes(encoded, weights)
     if not any(sizes.values()):
@@ -124,8 +125,8 @@ def _in_stretches(encoded: DataFrame, sizes: Mapping[str | None, int]) -> DataFr
     stretches = [ceil(size / min(per_task, _STRETCH_TOKENS)) for size in sizes.values()]
     named = F.array(*map(F.lit, list(sizes)[1:])).cast("array<string>")
     queue = F.coalesce(F.array_position(named, F.col("source")), F.lit(0))
-    ranked = encoded.withColumns({"queue": queue, "rank": fraction("doc_id")})
-    return ranked.withColumn("stretch", F.floor(F.col("rank") * F.lit(stretches)[F.col("queue")]))
+    queued = encoded.withColumn("queue", queue)
+    return queued.withColumn("stretch", F.floor(F.col("rank") * F.lit(stretches)[F.col("queue")]))
 
 
 def _pieces(

@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from footfall.llm import packing
 from footfall.llm.round_robin import UNIT, DeficitRoundRobin
@@ -115,6 +116,14 @@ def test_sequences_do_not_depend_on_the_partitioning(spark, monkeypatch):
     assert {doc_id for row in expected for doc_id in row.doc_ids} == set(range(200))
 
 
+def test_documents_without_ids_spread_over_the_tasks(spark, no_broadcasts):
+    docs = cluttered(documents(spark, [(None, prose(n, 20)) for n in range(200)]))
+    pieces = packing.pack_documents(docs, tokenizer(FILE))
+    by_task = pieces.where("start = 0").groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in by_task]
+    assert sum(sizes) == 200 and max(sizes) < 100
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(cluttered(documents(spark, [])), tokenizer(FILE)).count() == 0
 
