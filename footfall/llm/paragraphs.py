@@ -2,9 +2,9 @@
 
 A paragraph is a line of at least five words, compared with A to Z lower-cased. Text is often
 pasted into the middle of a line, where no line would resemble another. So a stretch of 50 words or
-more that the corpus holds twice is a paragraph too, wherever it begins and ends. That only decides
-what is compared: all paragraphs are clustered by :mod:`footfall.llm.banding`, and of each cluster
-the first in the order of ids stays.
+more that came before is a paragraph too, wherever it begins and ends, and so is the same span at
+its source (:mod:`footfall.llm.passages`). All paragraphs are clustered by
+:mod:`footfall.llm.banding`, and of each cluster the first in the order of ids stays.
 """
 
 from dataclasses import dataclass
@@ -15,32 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import (
-    Ragged,
     first_places,
     hash_bytes,
     lines_of,
     lower_ascii,
     numbered,
-    offsets_of,
-    ranges,
+    scramble,
     window_hashes,
     words_of,
 )
 from footfall.llm.banding import SHINGLE_WORDS, THRESHOLD, cluster_paragraphs
 from footfall.llm.blocks import Block, Blocks, Spans, as_documents, kept_text
 from footfall.llm.documents import read_documents, stored
-from footfall.llm.parcels import read_totals
+from footfall.llm.parcels import unpack
+from footfall.llm.passages import find_passages
 from footfall.operators.lookups import Lookup
 
-PASSAGE_WORDS = 50
-
-# A passage begins or ends where the count of its windows changes by more than this factor. Edits in
-# a few of its many copies then do not break it up.
-_EDGE_FACTOR = 1.05
-
 _PARAGRAPH_COLUMNS = (
     "doc_id long, text_hash long, start long, end long, block long, text_start long, "
-    "paragraph long, text string"
+    "is_copy boolean, paragraph long, text string"
 )
 
 
@@ -64,8 +57,7 @@ def find_duplicate_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) ->
     their text; of a repeated row one keeps its paragraphs. No documents give no rows.
     """
     blocks = Blocks(docs)
-    counts = blocks.count_keys(_windows)
-    found = stored(blocks.apply(_paragraphs, counts, _PARAGRAPH_COLUMNS))
+    found = stored(blocks.apply(_paragraphs, find_passages(blocks), _PARAGRAPH_COLUMNS))
     texts = found.select("paragraph", "text").where(F.isnotnull("text"))
     clusters = Lookup(cluster_paragraphs(texts, blocks.count, threshold), ["paragraph"])
 
@@ -73,7 +65,7 @@ def find_duplicate_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) ->
     unnamed = F.isnull("doc_id").alias("unnamed")
     place = F.struct(unnamed, "doc_id", "text_hash", *row, "start", "end")
     members = clusters.join(found, "left").select(
-        F.coalesce("cluster", "paragraph").alias("cluster"), place.alias("own")
+        F.coalesce("cluster", "paragraph").alias("cluster"), place.alias("own"), "is_copy"
     )
     sizes = members.groupBy("cluster").agg(F.min("own").alias("first"), F.count("*").alias("n"))
     firsts = Lookup(sizes.where(F.col("n") > 1).drop("n"), ["cluster"])
@@ -82,7 +74,7 @@ def find_duplicate_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) ->
         "own.block = first.block AND own.text_start = first.text_start"
         " AND own.start < first.end AND first.start < own.end"
     )
-    later = firsts.join(members).where(f"NOT ({touches_first})")
+    later = firsts.join(members).where(f"is_copy OR NOT ({touches_first})")
     removals = stored(later.select("own.*", "cluster", F.col("first.doc_id").alias("kept_in")))
 
     def spans(_: Block, rows: pa.Table) -> Spans:
@@ -99,33 +91,34 @@ def remove_duplicate_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -
     return as_documents(find_duplicate_paragraphs(docs, threshold).cut, docs)
 
 
-def _windows(block: Block) -> np.ndarray:
-    return window_hashes(words_of(lower_ascii(block.text)).hashes(), PASSAGE_WORDS).values
-
-
-def _paragraphs(block: Block, answers: pa.Table) -> pa.Table:
-    """A block's lines and passages. Only the first of equal ones carries its text."""
+def _paragraphs(block: Block, parcels: pa.Table) -> pa.Table:
+    """A block's lines and passages. Only the first of equal lines and copies carries its text."""
     text = lower_ascii(block.text)
     words = words_of(text)
-    hashes = words.hashes()
-    windows = window_hashes(hashes, PASSAGE_WORDS).values
-    counts = np.ones(len(words.starts), np.int64)
-    counts[hashes.fits(PASSAGE_WORDS)] = read_totals(windows, answers, "counts")
 
     # Each row holds a paragraph's first word, the word after its last, and the same in bytes.
     breaks = lines_of(text).offsets
     line_words = np.searchsorted(words.starts, breaks)
     lines = np.column_stack([line_words[:-1], line_words[1:], breaks[:-1], breaks[1:]])
-    firsts, ends = _passages(counts)
+    firsts, ends = unpack(parcels, "firsts"), unpack(parcels, "ends")
     passages = np.column_stack([firsts, ends, words.starts[firsts], words.ends[ends - 1]])
+    copied = unpack(parcels, "copied").view(bool)
     found = np.concatenate([lines, passages])
-    found = found[first_places(numbered(found[:, 0] << 32 | found[:, 1]))]
-    firsts, ends, starts, stops = found[found[:, 1] - found[:, 0] >= SHINGLE_WORDS].T
+    spans = found[:, 0] << 32 | found[:, 1]
+    chosen = first_places(numbered(spans))
+    chosen = chosen[found[chosen, 1] - found[chosen, 0] >= SHINGLE_WORDS]
+    firsts, ends, starts, stops = found[chosen].T
+    is_line, is_copy = chosen < len(lines), np.isin(spans[chosen], spans[len(lines) :][copied])
 
-    contents = Ragged(hashes.values[ranges(firsts, ends - firsts)], offsets_of(ends - firsts))
-    paragraphs = hash_bytes(contents.to_binary()).view(np.int64)
+    # A paragraph is named by the sum of its shingles, which is cheap however many spans overlap.
+    hashes = words.hashes()
+    sums = np.zeros(len(hashes.values) + 1, np.uint64)
+    sums[1:][hashes.fits(SHINGLE_WORDS)] = scramble(window_hashes(hashes, SHINGLE_WORDS).values)
+    sums = np.cumsum(sums)
+    paragraphs = (sums[ends - SHINGLE_WORDS + 1] - sums[firsts]).view(np.int64)
     texts, data = [None] * len(paragraphs), text.values.tobytes()
-    for place in first_places(numbered(paragraphs)):
+    carriers = np.flatnonzero(is_line | is_copy)
+    for place in carriers[first_places(numbered(paragraphs[carriers]))]:
         texts[place] = data[starts[place] : stops[place]]
     rows = text.row_at(starts)
     return pa.table(
@@ -136,24 +129,13 @@ def _paragraphs(block: Block, answers: pa.Table) -> pa.Table:
             "end": stops - text.offsets[rows],
             "block": np.full(len(rows), block.number),
             "text_start": text.offsets[rows],
+            "is_copy": is_copy,
             "paragraph": paragraphs,
             "text": pa.array(texts, pa.binary()).cast(pa.string()),
         }
     )
 
 
-def _passages(counts: np.ndarray) -> Spans:
-    """The ranges of words that repeat, given how often the window from each word on occurs."""
-    around = np.pad(counts, 1, constant_values=1) * _EDGE_FACTOR
-    rises, falls = np.flatnonzero(counts > around[:-2]), np.flatnonzero(counts > around[2:])
-    edges = np.union1d(rises, falls + PASSAGE_WORDS)
-    firsts, ends = edges[:-1], edges[1:]
-    repeated_before = offsets_of(counts > 1)
-    in_reach = np.maximum(firsts + 1 - PASSAGE_WORDS, 0)
-    covered = repeated_before[firsts + 1] > repeated_before[in_reach]
-    return firsts[covered], ends[covered]
-
-
 def query_paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the paragraphs that came before, and how much it lost."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")

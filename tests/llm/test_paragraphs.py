@@ -61,6 +61,29 @@ def test_later_copies_near_copies_and_pasted_passages_go(spark):
     assert keepers == {(2, 1), (3, 1), (4, 1), (4, 4), (5, 1)}
 
 
+def kept_texts(spark, rows):
+    cut = paragraphs.find_duplicate_paragraphs(documents(spark, rows)).cut
+    return {row.doc_id: row.kept.decode() for row in cut.collect()}
+
+
+def excerpt(text, first, end):
+    return " ".join(text.split(" ")[first:end])
+
+
+def pasted(seed, passage):
+    return f"{prose(f'before {seed}', 30, 'bb')} {seed} {passage} {seed} {prose(seed, 30, 'cc')}"
+
+
+def test_an_excerpt_goes_however_many_copies_its_source_has(spark):
+    cases = []
+    for copies in (25, 2000):
+        source = prose(copies, 200)
+        cases += [(source, source), *[(source, "")] * (copies - 1)]
+        cases.append((pasted(copies, excerpt(source, 70, 135)), pasted(copies, "")))
+    texts, left = zip(*cases)
+    assert kept_texts(spark, enumerate(texts)) == dict(enumerate(left))
+
+
 def test_odd_rows_lose_only_what_came_before(spark):
     rows, passage = odd_documents(), prose("shared", 70)
     almost_a_line = [(20, f"{prose(20, 80)} end"), (21, prose(20, 80))]
