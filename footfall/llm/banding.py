@@ -98,6 +98,28 @@ def cluster_paragraphs(
     return clusters if further.isEmpty() else _clusters(stack(links, further))
 
 
+def similar_pairs(pairs: DataFrame, paragraphs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a ``paragraph`` and an ``other`` that reach the threshold with no go-between."""
+    exact = Fraction(threshold).limit_denominator(10**6)
+
+    def is_similar(*texts: bytes) -> bool:
+        return any(_links([{"cluster": n, "text": text} for n, text in enumerate(texts)], exact))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = map(is_similar, batch["own"].to_pylist(), batch["theirs"].to_pylist())
+            yield batch.select(["paragraph", "other"]).filter(pa.array(similar, pa.bool_()))
+
+    ends = pairs.select(F.explode(F.array("paragraph", "other")).alias("paragraph"))
+    texts = Lookup(ends, ["paragraph"]).narrow(paragraphs).dropDuplicates(["paragraph"])
+    texts = Lookup(texts.select("paragraph", F.col("text").cast("binary")), ["paragraph"])
+    halves = texts.join(pairs).selectExpr("paragraph AS one", "text AS own", "other AS paragraph")
+    both = texts.join(halves).selectExpr(
+        "one AS paragraph", "paragraph AS other", "own", "text AS theirs"
+    )
+    return both.mapInArrow(verify, "paragraph long, other long")
+
+
 def _shingles(text: Ragged) -> Ragged:
     return window_hashes(words_of(text).hashes(), SHINGLE_WORDS)
 

@@ -5,6 +5,9 @@ pasted into the middle of a line, where no line would resemble another. So a str
 more that came before is a paragraph too, wherever it begins and ends, and so is the same span at
 its source (:mod:`footfall.llm.passages`). All paragraphs are clustered by
 :mod:`footfall.llm.banding`, and of each cluster the first in the order of ids stays.
+
+Staggered excerpts chain unlike parts of their source into one cluster. So the source of a passage,
+and a line of it in the same text as the cluster's first, go only if they resemble that very first.
 """
 
 from dataclasses import dataclass
@@ -24,16 +27,17 @@ from footfall.llm.arrays import (
     window_hashes,
     words_of,
 )
-from footfall.llm.banding import SHINGLE_WORDS, THRESHOLD, cluster_paragraphs
+from footfall.llm.banding import SHINGLE_WORDS, THRESHOLD, cluster_paragraphs, similar_pairs
 from footfall.llm.blocks import Block, Blocks, Spans, as_documents, kept_text
 from footfall.llm.documents import read_documents, stored
 from footfall.llm.parcels import unpack
 from footfall.llm.passages import find_passages
 from footfall.operators.lookups import Lookup
+from footfall.operators.relational import stack
 
 _PARAGRAPH_COLUMNS = (
     "doc_id long, text_hash long, start long, end long, block long, text_start long, "
-    "is_copy boolean, paragraph long, text string"
+    "is_line boolean, is_copy boolean, in_source boolean, paragraph long, text string"
 )
 
 
@@ -63,19 +67,25 @@ def find_duplicate_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) ->
 
     row = ["block", "text_start"]
     unnamed = F.isnull("doc_id").alias("unnamed")
-    place = F.struct(unnamed, "doc_id", "text_hash", *row, "start", "end")
+    place = F.struct(unnamed, "doc_id", "text_hash", *row, "start", "end", "paragraph")
+    kinds = ["is_line", "is_copy", "in_source"]
     members = clusters.join(found, "left").select(
-        F.coalesce("cluster", "paragraph").alias("cluster"), place.alias("own"), "is_copy"
+        F.coalesce("cluster", "paragraph").alias("cluster"), place.alias("own"), *kinds
     )
     sizes = members.groupBy("cluster").agg(F.min("own").alias("first"), F.count("*").alias("n"))
     firsts = Lookup(sizes.where(F.col("n") > 1).drop("n"), ["cluster"])
     # A passage can resemble the very line that it lies in, and must not take that one's words.
-    touches_first = (
-        "own.block = first.block AND own.text_start = first.text_start"
-        " AND own.start < first.end AND first.start < own.end"
-    )
+    same_text = "own.block = first.block AND own.text_start = first.text_start"
+    touches_first = f"{same_text} AND own.start < first.end AND first.start < own.end"
     later = firsts.join(members).where(f"is_copy OR NOT ({touches_first})")
-    removals = stored(later.select("own.*", "cluster", F.col("first.doc_id").alias("kept_in")))
+    may_be_chained = F.expr(
+        f"in_source AND NOT is_copy AND (NOT is_line OR {same_text})"
+        " AND own.paragraph != first.paragraph"
+    )
+    other = F.when(may_be_chained, F.col("first.paragraph")).alias("other")
+    kept_in = F.col("first.doc_id").alias("kept_in")
+    removals = stored(later.select("own.*", "cluster", kept_in, other))
+    removals = _confirmed(removals, texts, threshold)
 
     def spans(_: Block, rows: pa.Table) -> Spans:
         base = rows["text_start"].to_numpy()
@@ -91,6 +101,16 @@ def remove_duplicate_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -
     return as_documents(find_duplicate_paragraphs(docs, threshold).cut, docs)
 
 
+def _confirmed(removals: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The removals that name no ``other`` paragraph, or resemble the one that they name."""
+    pair, doubtful = ["paragraph", "other"], removals.where(F.isnotnull("other"))
+    if doubtful.isEmpty():
+        return removals
+    similar = Lookup(similar_pairs(doubtful.select(*pair), texts, threshold), pair)
+    confirmed = similar.join(doubtful, "left_semi").select(removals.columns)
+    return stack(removals.where(F.isnull("other")), confirmed)
+
+
 def _paragraphs(block: Block, parcels: pa.Table) -> pa.Table:
     """A block's lines and passages. Only the first of equal lines and copies carries its text."""
     text = lower_ascii(block.text)
@@ -109,6 +129,8 @@ def _paragraphs(block: Block, parcels: pa.Table) -> pa.Table:
     chosen = chosen[found[chosen, 1] - found[chosen, 0] >= SHINGLE_WORDS]
     firsts, ends, starts, stops = found[chosen].T
     is_line, is_copy = chosen < len(lines), np.isin(spans[chosen], spans[len(lines) :][copied])
+    opens, closes = np.sort(passages[~copied, :2], axis=0).T
+    in_source = np.searchsorted(opens, ends) > np.searchsorted(closes, firsts, "right")
 
     # A paragraph is named by the sum of its shingles, which is cheap however many spans overlap.
     hashes = words.hashes()
@@ -129,7 +151,9 @@ def _paragraphs(block: Block, parcels: pa.Table) -> pa.Table:
             "end": stops - text.offsets[rows],
             "block": np.full(len(rows), block.number),
             "text_start": text.offsets[rows],
+            "is_line": is_line,
             "is_copy": is_copy,
+            "in_source": in_source,
             "paragraph": paragraphs,
             "text": pa.array(texts, pa.binary()).cast(pa.string()),
         }

@@ -84,6 +84,37 @@ def test_an_excerpt_goes_however_many_copies_its_source_has(spark):
     assert kept_texts(spark, enumerate(texts)) == dict(enumerate(left))
 
 
+def words_outside_earlier_windows(texts):
+    seen = set()
+    for words in map(str.split, texts):
+        repeated = set()
+        for place, window in enumerate(zip(*[words[skip:] for skip in range(50)])):
+            if window in seen:
+                repeated.update(range(place, place + 50))
+            seen.add(window)
+        yield [word for place, word in enumerate(words) if place not in repeated]
+
+
+def test_overlapping_and_staggered_excerpts_go_and_their_sources_stay(spark):
+    overlapped, quoted, period = prose("overlapped", 150), prose("quoted", 300), prose("period", 60)
+    two_lines = f"{prose('upper', 100)} \n{prose('lower', 100)}"
+    passages = [excerpt(overlapped, first, first + 60) for first in (0, 30, 60, 62)]
+    passages += [excerpt(two_lines, first, first + 100) for first in range(0, 101, 5)]
+    passages += [excerpt(quoted, 0, 100), quoted]
+    passages += [excerpt(quoted, first, first + 100) for first in range(0, 201, 5)]
+    texts = [overlapped, two_lines, f"thrice {period} {period} {period}"]
+    texts += [pasted(n, passage) for n, passage in enumerate(passages)]
+    kept = kept_texts(spark, enumerate(texts))
+    assert [kept[n].split() for n in sorted(kept)] == list(words_outside_earlier_windows(texts))
+
+
+def test_the_source_of_a_passage_goes_if_it_is_a_near_copy(spark):
+    line = prose("line", 60)
+    edited = with_word(line, 30, "changed")
+    kept = kept_texts(spark, enumerate([line, pasted(1, edited), pasted(2, edited)]))
+    assert kept == {0: line, 1: pasted(1, ""), 2: pasted(2, "")}
+
+
 def test_odd_rows_lose_only_what_came_before(spark):
     rows, passage = odd_documents(), prose("shared", 70)
     almost_a_line = [(20, f"{prose(20, 80)} end"), (21, prose(20, 80))]
