@@ -75,8 +75,9 @@ def fit_mixture(
 ) -> Mixture:
     """Add a ``rate`` to each row of :func:`domain_posteriors`, and draw ``copies`` with that mean.
 
-    ``budget`` is the number of tokens to draw. By default it is that of the corpus, or less if a
-    domain would run short at ``max_rate``. Targets out of reach are approached as far as possible.
+    ``budget`` is the number of tokens to draw, and targets out of reach are approached as far as
+    possible. By default each domain gets its share of the corpus's tokens, capped just below what
+    it can supply at ``max_rate``. A rare domain then falls short alone, and shrinks no other.
 
     A text without words belongs to all domains equally. Equal posteriors get equal rates, and
     repeated rows equal copies. If no domain has a weight, as when nothing was labelled, every rate
@@ -90,9 +91,9 @@ def fit_mixture(
     if wanted.any():
         shares = wanted / wanted.sum()
         if budget is None:
-            reach = _HEADROOM * max_rate * (supply[shares > 0] / shares[shares > 0]).min()
-            budget = min(supply.sum(), reach)
-        targets = budget * shares
+            targets = np.minimum(supply.sum() * shares, _HEADROOM * max_rate * supply)
+        else:
+            targets = budget * shares
         rates, expected = _descend(members, supply, targets, max_rate)
 
     copies = F.floor(F.col("rate") + fraction(F.lit("mixing"), *IDENTITY))

@@ -40,6 +40,18 @@ def test_a_target_out_of_reach_takes_all_that_the_bound_allows(spark):
     assert mixture.expected["books"] < 0.02 * mixture.supply["books"]
 
 
+@pytest.mark.parametrize("max_rate, books", [(1.0, 285_000), (4.0, 490_000)])
+def test_a_rare_domain_does_not_shrink_the_others(spark, max_rate, books):
+    sizes = [699_900, 300_000, 100]
+    rows = [(n, n, size, np.eye(3)[n].tolist()) for n, size in enumerate(sizes)]
+    columns = "doc_id long, text_hash long, n_tokens long, posteriors array<double>"
+    weights = {"web": 50, "books": 49, "code": 1}
+    mixture = mixing.fit_mixture(spark.createDataFrame(rows, columns), DOMAINS, weights, max_rate)
+    expected = pytest.approx([500_000, books, 95 * max_rate], rel=2e-3)
+    assert totals(mixture.rates.collect(), "rate") == expected
+    assert list(mixture.targets.values()) == expected
+
+
 def test_odd_rows_are_drawn_as_often_as_decided(spark):
     rows = odd_documents() + [(100 + n, prose(n, 300, "bb")) for n in range(10)]
     docs = cluttered(documents(spark, rows))
