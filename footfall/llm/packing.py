@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Without weights, the sources beyond this many of the largest share one queue.
+# By default, the sources beyond this many of the largest share one queue.
 MAX_QUEUES = 256
 
 _STRETCH_TOKENS = 2 << 20
@@ -47,6 +47,7 @@ def pack_documents(
     weights: Mapping[str | None, float] | None = None,
     length: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
+    max_queues: int | None = MAX_QUEUES,
 ) -> DataFrame:
     """Cut each document's ids, with ``end_id`` after them, into pieces of sequences.
 
@@ -58,10 +59,17 @@ def pack_documents(
     unnamed sources. Nothing is dropped, so the mixture changes when a source runs out. By default
     the targets are the sources' shares of all tokens, which hold to the very end.
 
+    Without ``weights``, the ``max_queues`` largest sources get a queue each. Further sources are
+    mixed as one queue, together with null: all their tokens are packed, but only their joint share
+    is held in each sequence. None gives every source its own queue; the schedule's time and memory
+    grow with the square of their number.
+
     A null or empty text is the end id alone, and a long one spans many sequences. Every row is
     packed, null ids and repeated rows too; texts that share an id are scattered like any others.
     No documents give no pieces.
     """
+    if max_queues is not None and max_queues < 0:
+        raise ValueError("max_queues must not be negative")
     stored_type = np.dtype("<u2" if max(tokenizer.size - 1, end_id) < 1 << 16 else "<u4")
 
     def encode(texts: pa.Array) -> Columns:
@@ -73,7 +81,7 @@ def pack_documents(
     rank = fraction(doc_id(), "text").alias("rank")
     texts = docs.select(doc_id(), F.col("source").cast("string"), rank, "text")
     encoded = stored(map_texts(texts, encode, "doc_tokens long, ids binary"))
-    sizes = _queue_sizes(encoded, weights)
+    sizes = _queue_sizes(encoded, weights, max_queues)
     if not any(sizes.values()):
         return docs.sparkSession.createDataFrame([], _PIECE_COLUMNS)
     targets = [(weights or sizes).get(source, 0) for source in sizes]
@@ -110,13 +118,15 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
-def _queue_sizes(encoded: DataFrame, weights: Mapping | None) -> dict[str | None, int]:
+def _queue_sizes(
+    encoded: DataFrame, weights: Mapping | None, max_queues: int | None
+) -> dict[str | None, int]:
     """The tokens of each queue by its source, in the order of their turns; the shared one first."""
     tokens = F.sum("doc_tokens").alias("tokens")
     has_own = F.col("source").isin(list(weights)) if weights else F.isnotnull("source")
     sources = encoded.where(has_own).groupBy("source").agg(tokens)
     largest = sources.orderBy(F.desc("tokens"), "source")
-    own = dict(largest.take(len(weights) if weights else MAX_QUEUES))
+    own = dict(largest.collect() if weights or max_queues is None else largest.take(max_queues))
     return {None: (encoded.agg(tokens).first()[0] or 0) - sum(own.values()), **own}
 
 

@@ -103,12 +103,23 @@ def test_every_sequence_meets_the_targets_until_a_source_runs_out(spark):
             assert abs(so_far[source] - 128 * weight * (number + 1)) < 2
 
 
+def test_without_a_bound_each_of_many_sources_keeps_its_share(spark):
+    text = prose("same", 10)
+    rows = [(n, text, f"source {n}") for n in range(packing.MAX_QUEUES + 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    length = 4 * len(rows)
+    pieces = packing.pack_documents(docs, tokenizer(FILE), length=length, max_queues=None).collect()
+    assert_gapless(pieces, length)
+    assert sum(piece.length for piece in pieces) == len(rows) * len(ids_of(text))
+    first = {piece.source: piece.length for piece in pieces if piece.sequence_id == 0}
+    assert len(first) == len(rows)
+
+
 def test_sequences_do_not_depend_on_the_partitioning(spark, monkeypatch):
     def sequences(docs):
-        pieces = packing.pack_documents(docs, tokenizer(FILE), length=500)
+        pieces = packing.pack_documents(docs, tokenizer(FILE), length=500, max_queues=2)
         return packing.assemble(pieces, 500).collect()
 
-    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
     expected = sequences(mixed_sources(spark))
     monkeypatch.setattr(packing, "_STRETCH_TOKENS", 300)
     assert bag(sequences(mixed_sources(spark).repartition(3))) == bag(expected)
