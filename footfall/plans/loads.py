@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.flatten import flatten
+from footfall.operators.lookups import Lookup
 from footfall.operators.relational import stack
 from footfall.schemas import EXPORT
 from footfall.sources import partitions
 from footfall.sources.curated import DATE, CuratedTable, Versions
-from footfall.sources.files import Location
-from footfall.sources.raw import list_exports, read_exports, require_apart
-from footfall.sources.scratch import cleaned_up
+from footfall.sources.files import Location, spelled
+from footfall.sources.raw import file_table, list_exports, read_exports, require_apart
+from footfall.sources.scratch import cleaned_up, materialize
 
 # The version of an export of which the table holds only some dates.
 PARTLY = "partly loaded"
 
+# What a row of a lookup table takes in memory beside its text.
+_ROW_BYTES = 32
+
 
 def unloaded(curated: CuratedTable, addresses: Iterable[str]) -> dict[str, str]:
     """Those of the exports that the table does not hold in full, each with its version."""
@@ -49,23 +53,33 @@ def load_exports(
     if not exports:
         return
     curated.prepare()
-    is_theirs = F.col(EXPORT).isin([Location(curated.spark, file).url() for file in exports])
+    urls = spelled(curated.spark, exports, Location.url)
+    size = sum(len(url.encode()) + _ROW_BYTES for url in urls)
+    named = Lookup(file_table(curated.spark, urls, EXPORT), [EXPORT], size)
     if raw is None:
         raw = read_exports(curated.spark, [file for file, version in exports.items() if version])
-    events = flatten(raw.where(is_theirs), session_param)
+    else:
+        raw = named.join(raw, "left_semi")
+    events = flatten(raw, session_param)
 
     loads = curated.journal.loads()
     dates = {day for file in exports.keys() & loads.keys() for day in loads[file].dates}
     if not dates:
         curated.append(events, exports)
         return
+    events = _read_once(curated, events)
     dates.update(partitions.touched(events, DATE))
     stored = curated.read_with_exports().where(partitions.is_among(DATE, dates))
-    others = stored.where(F.isnull(EXPORT) | ~is_theirs)
-    changed = stack(stored.where(is_theirs), events)
+    others = named.join(stored, "left_anti")
+    changed = stack(named.join(stored, "left_semi"), events)
     curated.replace_dates(stack(others, events), dates, changed, exports)
 
 
+def _read_once(curated: CuratedTable, events: DataFrame) -> DataFrame:
+    """Opening many small exports for each use of their rows costs more than a working copy."""
+    return materialize(curated.without_forgotten(events))
+
+
 @cleaned_up()
 def reload_dates(
     raw_root: str | Sequence[str],

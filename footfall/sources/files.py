@@ -1,12 +1,18 @@
 """Files and folders on any file system that Spark can reach."""
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
+from posixpath import basename, dirname
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# A name that is spelled the same in a path, an address and a URL.
+_PLAIN_NAME = re.compile(r"\w[\w.=-]*", re.ASCII)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -27,27 +33,30 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        # As one text, since asking for each entry would take two calls into the JVM.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = (entry.rpartition("/")[2] for entry in listing.split("\0"))
-        return sorted(name for name in names if name and not name.startswith(("_", ".")))
+        names = (entry.rpartition("/")[2] for entry in self._addresses(system.listStatus(path)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The addresses below this folder that match a pattern such as ``*/part-*``."""
+        system, path = (self / pattern)._resolve()
+        return self._addresses(system.globStatus(path))
 
     def files(self, skip_folder: Callable[[str], bool]) -> Iterator[tuple[str, str]]:
         """The address and :meth:`version` of this file, or of every file below this folder."""
         system, path = self._resolve()
         folders = [path]
         while folders:
-            for status in system.listStatus(folders.pop()):
-                if status.isFile():
-                    yield status.getPath().toString(), _version(status)
-                elif not skip_folder(status.getPath().getName()):
-                    folders.append(status.getPath())
+            statuses = system.listStatus(folders.pop())
+            entries = self._ask_all(statuses, "getPath", "isFile", "getLen", "getModificationTime")
+            for number, (address, is_file, size, time) in enumerate(entries):
+                if is_file == "true":
+                    yield address, _version(size, time)
+                elif not skip_folder(address.rpartition("/")[2]):
+                    folders.append(statuses[number].getPath())
 
     def version(self) -> str | None:
         """Text that changes when this file is written again; none if there is no such file."""
-        system, path = self._resolve()
-        return _version(system.getFileStatus(path)) if system.isFile(path) else None
+        return versions_of(self.spark, [self.path])[self.path]
 
     def holds(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""
@@ -90,11 +99,37 @@ class Location:
         if target.exists() or not system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def take_in(self, files: Mapping[str, "Location"]) -> None:
+        """Move files of the same file system to these paths below this folder, all still free."""
+        system, _ = self._resolve()
+        as_path = self._java("org.apache.hadoop.fs.Path")
+        for folder in set(map(dirname, files)):
+            (self / folder).make_folder()
+        for name, file in files.items():
+            target = as_path((self / name).path)
+            if system.exists(target) or not system.rename(as_path(file.path), target):
+                raise OSError(f"could not move {file.path} to {(self / name).path}")
+
     def remove(self) -> None:
         """Delete this folder. Only for working tables that the same run has written."""
         system, path = self._resolve()
         system.delete(path, True)
 
+    def _addresses(self, statuses: JavaObject) -> list[str]:
+        # As one text, since asking for each entry would take two calls into the JVM.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return _parts(self._java("scala.Predef").genericWrapArray(paths).mkString("\0"))
+
+    def _ask_all(self, statuses: JavaObject, *getters: str) -> Iterator[tuple[str, ...]]:
+        """The answers of each entry as text, in a fixed number of calls into the JVM."""
+        commons = "org.apache.commons.collections4"
+        iterators = self._java(f"{commons}.IteratorUtils")
+        entries = iterators.toList(iterators.getIterator(statuses))
+        asking = self._java(f"{commons}.TransformerUtils").invokerTransformer
+        collect = self._java(f"{commons}.CollectionUtils").collect
+        join = self._java("org.apache.commons.lang3.StringUtils").join
+        return zip(*[_parts(join(collect(entries, asking(name)), "\0")) for name in getters])
+
     def _java(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
 
@@ -103,5 +138,37 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def _version(status: JavaObject) -> str:
-    return f"{status.getLen()} bytes at {status.getModificationTime()}"
+def versions_of(spark: SparkSession, files: Iterable[str]) -> dict[str, str | None]:
+    """The :meth:`Location.version` of each file. No folder is listed."""
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    systems, versions = {}, dict.fromkeys(files)
+    for file in versions:
+        folder, path = dirname(file), as_path(file)
+        if folder not in systems:
+            systems[folder] = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if systems[folder].isFile(path):
+            status = systems[folder].getFileStatus(path)
+            versions[file] = _version(status.getLen(), status.getModificationTime())
+    return versions
+
+
+def spelled(
+    spark: SparkSession, files: Iterable[str], spell: Callable[[Location], str]
+) -> list[str]:
+    """The :meth:`Location.uri` or ``url`` of each file, asked once per folder for plain names."""
+    of_path = cache(lambda path: spell(Location(spark, path)))
+
+    def of_file(file: str) -> str:
+        if _PLAIN_NAME.fullmatch(name := basename(file)):
+            return of_path(f"{file.removesuffix(name)}_").removesuffix("_") + name
+        return of_path(file)
+
+    return [of_file(file) for file in files]
+
+
+def _version(size: int | str, time: int | str) -> str:
+    return f"{size} bytes at {time}"
+
+
+def _parts(joined: str) -> list[str]:
+    return joined.split("\0") if joined else []

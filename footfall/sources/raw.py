@@ -5,8 +5,9 @@ folder is called. So the root is listed here, and Spark is given explicit paths.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,11 @@ def list_exports(spark: SparkSession, root: str | Sequence[str]) -> dict[str, st
     return {address: version for address, version in found if address.endswith(EXPORT_SUFFIX)}
 
 
+def file_table(spark: SparkSession, files: Iterable[str], column: str) -> DataFrame:
+    """One row per file, handed to Spark in one piece."""
+    return spark.createDataFrame(pa.table({column: pa.array(list(files), pa.string())}))
+
+
 def has_hidden_name(address: str) -> bool:
     """Whether Spark refuses to read this file under its own name."""
     return address.rpartition("/")[2].startswith(("_", "."))

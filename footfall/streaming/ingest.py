@@ -5,7 +5,7 @@ They can therefore take over from each other without loading a file twice. A bat
 only once the table is registered and the marts have it, so a restart completes a stopped one.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from posixpath import normpath
@@ -20,8 +20,8 @@ from footfall.plans.loads import load_exports, outdated, unloaded
 from footfall.plans.stages import Reporter, StageReport, log_report, stage
 from footfall.schemas import EXPORT
 from footfall.sources import raw
-from footfall.sources.curated import CuratedTable, Versions
-from footfall.sources.files import Location
+from footfall.sources.curated import CuratedTable
+from footfall.sources.files import Location, versions_of
 from footfall.sources.notices import RAW_BUCKET, SENDER, announcements
 from footfall.streaming.runner import BatchId, StreamRun
 
@@ -136,7 +136,7 @@ def sync_replaced_exports(
     def load(deliveries: DataFrame, _: BatchId) -> None:
         with stage("load changed files", report):
             files = [address for (address,) in deliveries.distinct().collect()]
-            load_exports(curated, outdated(curated, _versions(curated, files)), session_param)
+            load_exports(curated, outdated(curated, versions_of(spark, files)), session_param)
         follow()
 
     def catch_up(once: StreamRun) -> None:
@@ -144,8 +144,7 @@ def sync_replaced_exports(
         known = [file for file in curated.journal.loads() if file.startswith(f"{root}/")]
         queue.make_folder()
         if changed := outdated(curated, dict.fromkeys(known) | raw.list_exports(spark, raw_root)):
-            found = spark.createDataFrame([(file,) for file in changed], _DELIVERY_SCHEMA)
-            found.coalesce(1).write.parquet(queue.path, "append")
+            raw.file_table(spark, changed, "address").coalesce(1).write.parquet(queue.path, "append")
         once.for_each_batch(spark.readStream.schema(_DELIVERY_SCHEMA).parquet(queue.path), load)
         follow()
 
@@ -182,7 +181,7 @@ def _load_new_files(
         with stage("load new files", report):
             files = [unquote(url) for (url,) in rows.select(EXPORT).distinct().collect()]
             if intake.start_over and batch.number == 0:
-                curated.replace(flatten(rows, intake.session_param), _versions(curated, files))
+                curated.replace(flatten(rows, intake.session_param), versions_of(spark, files))
             else:
                 load_exports(curated, unloaded(curated, files), intake.session_param, rows)
         follow()
@@ -193,7 +192,3 @@ def _load_new_files(
     passed_over = filter(raw.has_hidden_name, raw.list_exports(spark, raw_root))
     load_exports(curated, unloaded(curated, passed_over), intake.session_param)
     follow()
-
-
-def _versions(curated: CuratedTable, files: Iterable[str]) -> Versions:
-    return {file: Location(curated.spark, file).version() for file in files}
