@@ -55,6 +55,13 @@ PAGE_GRAIN = (
     "traffic_source",
 )
 
+# Of each grain, the columns that seldom change within a session. Shuffling by these alone keeps a
+# session's events together, and they compress far better than they would apart.
+STEADY_COLUMNS = {
+    FACT_DAILY_EVENTS: [name for name in EVENT_GRAIN if name != "event_name"],
+    FACT_PAGE_PERFORMANCE: [name for name in PAGE_GRAIN if not name.startswith("page_")],
+}
+
 
 def fact_daily_events(events: DataFrame) -> DataFrame:
     """Volume, reach, revenue and engagement by date, event, place, device and channel.

@@ -28,7 +28,14 @@ from footfall.marts.store import Mart, MartStore, Version
 from footfall.marts.users import DIM_USERS, USER_ATTRIBUTES
 from footfall.operators.lookups import Lookup
 from footfall.operators.relational import null_safe_join, stack
-from footfall.plans.refresh import BUILDERS, MARTS, STORED_TABLES, control_totals, refresh_from
+from footfall.plans.refresh import (
+    BUILDERS,
+    MARTS,
+    STORED_TABLES,
+    build_mart,
+    control_totals,
+    refresh_from,
+)
 from footfall.plans.stages import Reporter, log_report, parallel_stages, stage
 from footfall.sources import dataset, partitions
 from footfall.sources.curated import DATE, CuratedTable
@@ -78,7 +85,7 @@ def upsert_sessions(store: MartStore, events: DataFrame, arrival: DataFrame) ->
 
 def store_daily_marts(events: DataFrame, store: MartStore) -> None:
     """Replace both daily marts in full."""
-    store.publish(store.stage_all({mart: build(events) for mart, build in DAILY_BUILDERS.items()}))
+    store.publish(store.stage_all({mart: build_mart(mart, events) for mart in DAILY_BUILDERS}))
 
 
 def refresh_touched_dates(store: MartStore, events: DataFrame, arrival: DataFrame) -> list:
@@ -86,8 +93,8 @@ def refresh_touched_dates(store: MartStore, events: DataFrame, arrival: DataFram
     dates = partitions.touched(arrival, DATE)
     of_those_dates = events.where(partitions.is_among(DATE, dates))
     replacements = [
-        partial(store.stage_dates, mart, dates, build(of_those_dates))
-        for mart, build in DAILY_BUILDERS.items()
+        partial(store.stage_dates, mart, dates, build_mart(mart, of_those_dates))
+        for mart in DAILY_BUILDERS
     ]
     store.publish(together(store.spark, replacements))
     return dates
@@ -133,7 +140,7 @@ def _stage_update(
 
     def update(mart: Mart) -> list[Version]:
         if mart.is_daily:
-            rebuilt = BUILDERS[mart](events.where(partitions.is_among(DATE, dates)))
+            rebuilt = build_mart(mart, events.where(partitions.is_among(DATE, dates)))
             return [store.stage_dates(mart, dates, rebuilt)]
         if mart != DIM_VISITOR_PROFILE:
             return [_stage_upsert(store, mart, visitors, materialize(BUILDERS[mart](theirs)))]

@@ -13,6 +13,7 @@ from footfall.marts.admission import REFUSED_PROFILES, stage_profiles
 from footfall.marts.daily import (
     FACT_DAILY_EVENTS,
     FACT_PAGE_PERFORMANCE,
+    STEADY_COLUMNS,
     fact_daily_events,
     fact_page_performance,
 )
@@ -20,6 +21,7 @@ from footfall.marts.profile import DIM_VISITOR_PROFILE, dim_visitor_profile
 from footfall.marts.sessions import DIM_SESSIONS, dim_sessions
 from footfall.marts.store import Mart, MartStore, Version
 from footfall.marts.users import DIM_USERS, dim_users
+from footfall.operators.gathering import aggregate_gathered
 from footfall.operators.relational import overall, stack, summary_rows
 from footfall.plans.stages import Reporter, log_report, parallel_stages, stage
 from footfall.schemas import no_rows
@@ -36,12 +38,22 @@ BUILDERS = {
 MARTS = (*BUILDERS, DIM_VISITOR_PROFILE)
 STORED_TABLES = (*MARTS, REFUSED_PROFILES)
 
+# About how many events one task of a daily mart aggregates.
+EVENTS_PER_TASK = 500_000
+
+
+def build_mart(mart: Mart, events: DataFrame) -> DataFrame:
+    """The rows of one of the ``BUILDERS``. A daily mart takes a single shuffle of its events."""
+    if mart in STEADY_COLUMNS:
+        return aggregate_gathered(events, STEADY_COLUMNS[mart], BUILDERS[mart], EVENTS_PER_TASK)
+    return BUILDERS[mart](events)
+
 
 def create_marts(events: DataFrame, store: MartStore) -> None:
     """Set up a new store: four marts filled from ``events``, and the profile table still empty."""
     if any(store.current(mart) for mart in MARTS):
         raise ValueError(f"{store.location} already holds marts; refresh them instead")
-    contents = {mart: build(events) for mart, build in BUILDERS.items()}
+    contents = {mart: build_mart(mart, events) for mart in BUILDERS}
     contents[DIM_VISITOR_PROFILE] = no_rows(store.spark, DIM_VISITOR_PROFILE.schema)
     store.publish(store.stage_all(contents))
 
@@ -59,7 +71,7 @@ def refresh_marts(
     def build(mart: Mart) -> list[Version]:
         if mart == DIM_VISITOR_PROFILE:
             return stage_profiles(store, dim_visitor_profile(events), strict)
-        return [store.stage(mart, BUILDERS[mart](events))]
+        return [store.stage(mart, build_mart(mart, events))]
 
     builds = {f"build {mart.name}": partial(build, mart) for mart in MARTS}
     staged = parallel_stages(store.spark, builds, report)

@@ -3,7 +3,8 @@
 Results do not depend on any of them, so a session built elsewhere works too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,19 @@ def build_session(
         if name not in settings and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def unless_set(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a setting this value within the block, unless the session has its own.
+
+    Jobs that run beside the block see the value too, so it must only decide how work is divided.
+    """
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -6,6 +6,7 @@ down, and only then is it applied, so the next job can complete one that was sto
 
 import hashlib
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.events import VISITOR
 from footfall.operators.lookups import Lookup
 from footfall.schemas import CURATED_SCHEMA, EXPORT, column_names, no_rows
+from footfall.session import unless_set
 from footfall.sources import catalog, partitions, scratch
 from footfall.sources.files import Location
 from footfall.sources.journal import Change, Journal, Load
@@ -29,6 +31,9 @@ FILE_NUMBER = "_file_number"
 
 _FORGOTTEN_SCHEMA = f"{VISITOR} string, changed_at timestamp"
 
+# A task sorts the staged rows that it reads by date. This much Parquet is sorted in memory.
+_BYTES_PER_TASK = 16 << 20
+
 DATE = "event_date"
 
 # The columns of the analytics view, in order.
@@ -136,8 +141,10 @@ class CuratedTable:
         laid out anew, by their ``FILE_NUMBER`` in files of ``rows_per_file``.
         """
         self.prepare()
-        self._admitted(events).write.parquet(self._staged.path, "overwrite")
-        spread = partitions.spread_of(self.spark.read.parquet(self._staged.path), DATE, EXPORT)
+        row_groups = {"parquet.block.size": _BYTES_PER_TASK // 2}
+        self._admitted(events).write.options(**row_groups).parquet(self._staged.path, "overwrite")
+        with self._small_reads():
+            spread = partitions.spread_of(self.spark.read.parquet(self._staged.path), DATE, EXPORT)
         change = self._change("rearrange" if changed is None else "replace", spread, exports)
         # An export keeps whatever rows it has on other dates.
         for file, earlier in self.journal.loads().items():
@@ -145,7 +152,7 @@ class CuratedTable:
                 load.dates.extend(day for day in earlier.dates if day not in dates)
         emptied = list(set(dates) - spread.values())
         change = replace(change, emptied=emptied, rows_per_file=rows_per_file)
-        self._commit(change, changed)
+        self._commit(replace(change, is_worth_gathering=spread.is_worth_gathering), changed)
 
     def forgotten(self) -> DataFrame:
         """The visitors whose events no load lets in, each with the time of their withdrawal."""
@@ -194,6 +201,9 @@ class CuratedTable:
     def _staged(self) -> Location:
         return self._location / "_staged" / "rows"
 
+    def _small_reads(self) -> AbstractContextManager:
+        return unless_set(self.spark, "spark.sql.files.maxPartitionBytes", _BYTES_PER_TASK)
+
     def _register(self, dates_since: Callable[[str], catalog.Dates | None]) -> None:
         schema = StructType.fromDDL(CURATED_SCHEMA)
         revision = catalog.Revision(self.journal.state(), dates_since)
@@ -231,8 +241,9 @@ class CuratedTable:
             rows = self.spark.read.parquet(self._staged.path)
             if change.rows_per_file:
                 rows = rows.repartition(DATE, FILE_NUMBER).drop(FILE_NUMBER)
-            gather = not change.rows_per_file
-            partitions.replace_some(rows, self.folder, DATE, gather, change.rows_per_file)
+            gather = change.is_worth_gathering and not change.rows_per_file
+            with self._small_reads():
+                partitions.replace_some(rows, self.folder, DATE, gather, change.rows_per_file)
             partitions.empty_dates(self._location, DATE, change.emptied)
         self.journal.finish()
 

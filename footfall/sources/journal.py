@@ -40,6 +40,7 @@ class Change:
     emptied: Sequence[date | None] = ()
     lists_all_loads: bool = False
     rows_per_file: int = 0
+    is_worth_gathering: bool = True
     files_before: str = ""
     id: str = field(default_factory=lambda: uuid4().hex)
 
