@@ -6,6 +6,7 @@ folder is called. So the root is listed here, and Spark is given explicit paths.
 
 import re
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.relational import stack
 from footfall.schemas import EXPORT, RAW_SCHEMA, no_rows
+from footfall.session import unless_set
 from footfall.sources import catalog, scratch
 from footfall.sources.files import Location
 
@@ -46,12 +48,19 @@ def has_hidden_name(address: str) -> bool:
     return address.rpartition("/")[2].startswith(("_", "."))
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark looks up named files in one task per core instead of one per file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return unless_set(spark, setting, spark.sparkContext.defaultParallelism)
+
+
 def read_exports(spark: SparkSession, addresses: Collection[str]) -> DataFrame:
     """Just these files in the declared schema, with each row's file in the column ``EXPORT``."""
     reader = spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", True)
     parts = [no_rows(spark, f"{RAW_SCHEMA}, {EXPORT} string")]
     if plain := [_readable(spark, file) for file in addresses if not has_hidden_name(file)]:
-        parts.append(with_export(reader.parquet(*plain)))
+        with few_listing_tasks(spark):
+            parts.append(with_export(reader.parquet(*plain)))
     for file in filter(has_hidden_name, addresses):
         own_name = F.lit(Location(spark, file).url())
         parts.append(reader.parquet(_readable(spark, file)).withColumn(EXPORT, own_name))
@@ -73,7 +82,8 @@ def read_raw(spark: SparkSession, root: str | Sequence[str]) -> DataFrame:
 def discover_raw(spark: SparkSession, root: str | Sequence[str]) -> DataFrame:
     """All exports with every field that any of them has. This reads each file's footer."""
     files = [_readable(spark, address) for address in list_exports(spark, root)]
-    return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*files)
+    with few_listing_tasks(spark):
+        return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*files)
 
 
 def register_raw(

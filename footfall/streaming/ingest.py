@@ -187,7 +187,8 @@ def _load_new_files(
         follow()
 
     exports = raw.stream_files(spark, raw_root, files_per_batch=intake.files_per_batch)
-    run.for_each_batch(raw.with_export(exports), load)
+    with raw.few_listing_tasks(spark):
+        run.for_each_batch(raw.with_export(exports), load)
     # No stream delivers a file whose own name Spark takes for hidden.
     passed_over = filter(raw.has_hidden_name, raw.list_exports(spark, raw_root))
     load_exports(curated, unloaded(curated, passed_over), intake.session_param)

@@ -2,6 +2,7 @@
 
 from footfall.sources.files import Location, spelled, versions_of
 from footfall.sources.raw import list_exports
+from footfall.streaming.ingest import ingest_new_files
 from tests.builders import raw_event, write_file
 from tests.costs import jvm_calls
 
@@ -29,3 +30,18 @@ def test_files_are_spelled_alike_together_and_alone(spark, inbox):
     files = [folder + name for folder in folders for name in ("a.parquet", "_b=1", ".c", "d %20#")]
     for spell in (Location.uri, Location.url):
         assert spelled(spark, files, spell) == [spell(Location(spark, file)) for file in files]
+
+
+def test_a_stream_starts_no_task_per_file(spark, curated, inbox, run):
+    def next_job():
+        spark.range(1).collect()
+        return max(tracker.getJobIdsForGroup()) + 1
+
+    tracker = spark.sparkContext.statusTracker()
+    names = write_exports(inbox, 40 + 4 * spark.sparkContext.defaultParallelism)
+    first = next_job()
+    assert ingest_new_files(str(inbox), curated, run).count() == len(names)
+
+    jobs = filter(None, map(tracker.getJobInfo, range(first, next_job())))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < len(names) / 2
