@@ -12,7 +12,7 @@ from footfall.operators.relational import stack
 from footfall.schemas import EXPORT
 from footfall.sources import partitions
 from footfall.sources.curated import DATE, CuratedTable, Versions
-from footfall.sources.files import Location, spelled
+from footfall.sources.files import Location, spelled, versions_of
 from footfall.sources.raw import file_table, list_exports, read_exports, require_apart
 from footfall.sources.scratch import cleaned_up, materialize
 
@@ -23,11 +23,15 @@ PARTLY = "partly loaded"
 _ROW_BYTES = 32
 
 
+def held_in_full(curated: CuratedTable) -> set[str]:
+    """The exports of which the table holds all dates."""
+    curated.prepare()
+    return {file for file, load in curated.journal.loads().items() if load.version != PARTLY}
+
+
 def unloaded(curated: CuratedTable, addresses: Iterable[str]) -> dict[str, str]:
     """Those of the exports that the table does not hold in full, each with its version."""
-    curated.prepare()
-    held = {file for file, load in curated.journal.loads().items() if load.version != PARTLY}
-    versions = {file: Location(curated.spark, file).version() for file in set(addresses) - held}
+    versions = versions_of(curated.spark, set(addresses) - held_in_full(curated))
     return {file: version for file, version in versions.items() if version}
 
 

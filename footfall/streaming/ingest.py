@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from footfall.marts.store import MartStore
 from footfall.operators.flatten import flatten
 from footfall.plans.incremental import update_marts
-from footfall.plans.loads import load_exports, outdated, unloaded
+from footfall.plans.loads import held_in_full, load_exports, outdated, unloaded
 from footfall.plans.stages import Reporter, StageReport, log_report, stage
 from footfall.schemas import EXPORT
 from footfall.sources import raw
 from footfall.sources.curated import CuratedTable
-from footfall.sources.files import Location, versions_of
+from footfall.sources.files import Location, spelled, versions_of
 from footfall.sources.notices import RAW_BUCKET, SENDER, announcements
 from footfall.streaming.runner import BatchId, StreamRun
 
@@ -96,19 +96,22 @@ def load_on_notice(
     The raw root is never listed, so this suits roots with very many files. An announced file that
     is absent is reported and passed over, until another message announces it.
     """
-    follow = _follower(raw_root, curated, store, strict, report)
-    root = Location(curated.spark, raw_root)
+    spark, follow = curated.spark, _follower(raw_root, curated, store, strict, report)
+    root = Location(spark, raw_root)
 
     def load(announced: DataFrame, _: BatchId) -> None:
-        present = []
-        for (key,) in announced.select("file_path").distinct().collect():
-            # Another spelling of a path, or one that leaves the root, names no export.
-            if normpath(f"/{key.lstrip('/')}") == f"/{key}" and (root / key).version():
-                present.append((root / key).uri())
-            else:
+        keys = [key for (key,) in announced.select("file_path").distinct().collect()]
+        # Another spelling of a path, or one that leaves the root, names no export.
+        paths = {k: (root / k).path for k in keys if normpath(f"/{k.lstrip('/')}") == f"/{k}"}
+        addresses = dict(zip(paths, spelled(spark, paths.values(), Location.uri)))
+        versions = versions_of(spark, addresses.values())
+        present = {file for file, version in versions.items() if version}
+        for key in keys:
+            if addresses.get(key) not in present:
                 report(StageReport(f"load {key}", "absent"))
         with stage("load announced files", report):
-            load_exports(curated, unloaded(curated, present), session_param)
+            new = {file: versions[file] for file in present - held_in_full(curated)}
+            load_exports(curated, new, session_param)
         follow()
 
     run.for_each_batch(announcements(notices, sender, bucket), load)

@@ -1,8 +1,9 @@
 """What each further export file costs a job."""
 
+from footfall.schemas import NOTICE_SCHEMA
 from footfall.sources.files import Location, spelled, versions_of
-from footfall.sources.raw import list_exports
-from footfall.streaming.ingest import ingest_new_files
+from footfall.sources.raw import list_exports, stream_files
+from footfall.streaming.ingest import ingest_new_files, load_on_notice
 from tests.builders import raw_event, write_file
 from tests.costs import jvm_calls
 
@@ -45,3 +46,18 @@ def test_a_stream_starts_no_task_per_file(spark, curated, inbox, run):
     jobs = filter(None, map(tracker.getJobInfo, range(first, next_job())))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) < len(names) / 2
+
+
+def test_an_announced_file_is_looked_up_once(spark, curated, store, inbox, run, tmp_path):
+    names = write_exports(inbox, 3)
+    origin = {"notice_source": "object.store", "detail_type": "Object Created"}
+    details = [{"bucket": {"name": "raw-exports"}, "object": {"key": name}} for name in names]
+    notices = [{**origin, "detail": detail} for detail in details]
+    write_file(tmp_path / "notices/a.parquet", notices, NOTICE_SCHEMA)
+    stream = stream_files(spark, str(tmp_path / "notices"), NOTICE_SCHEMA)
+    with jvm_calls() as calls:
+        load_on_notice(stream, str(inbox), curated, store, run)
+
+    assert curated.read().count() == len(names)
+    # The path is passed once to be looked up and once to be read.
+    assert sum(f"/{names[0]}\n" in call for call in calls) == 2
