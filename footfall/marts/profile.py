@@ -109,7 +109,7 @@ def _days(events: DataFrame) -> Part:
 
 def _habits(events: DataFrame) -> Part:
     """Each habit is found on its own, so the city need not lie in the country."""
-    values = tally_steady(events, [VISITOR], list(HABITS.values()))
+    values = tally_steady(events, [VISITOR], list(HABITS.values()), many_keys=True)
     return values, [mode_of(column).alias(name) for name, column in HABITS.items()]
 
 

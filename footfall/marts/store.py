@@ -155,6 +155,11 @@ class MartStore:
         """Whether each of the marts has been published at some time."""
         return all(self.current(mart) for mart in marts)
 
+    def is_by_date(self, mart: Mart) -> bool:
+        """Whether the mart's current version has one folder per date."""
+        current = self.current(mart)
+        return current is not None and _is_by_date(current)
+
     def superseded(self, mart: Mart) -> list[str]:
         """The folders of the mart that readers no longer use."""
         return [folder.path for folder in self._spare_folders(mart)]
@@ -190,8 +195,7 @@ class MartStore:
 
     def _partition(self, mart: Mart) -> str | None:
         """The column by which the mart's next version is laid out, if any."""
-        current = self.current(mart)
-        return mart.date_column if self.by_date or current and _is_by_date(current) else None
+        return mart.date_column if self.by_date or self.is_by_date(mart) else None
 
     def _publish(self, version: Version) -> None:
         if version.dates is None:

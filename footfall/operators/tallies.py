@@ -38,12 +38,17 @@ def tally(
     )
 
 
-def tally_steady(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+def tally_steady(
+    rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], many_keys: bool = False
+) -> DataFrame:
     """A :func:`tally` of attributes that come in few combinations, such as device and place.
 
     Equal combinations are counted first, so few rows are left to multiply by the attributes.
+    With ``many_keys``, each key's combinations meet before that, which saves shuffling the product.
     """
     combinations = rows.groupBy(*keys, *attributes).count()
+    if many_keys:
+        combinations = combinations.repartition(*keys)
     return tally(combinations, keys, [observation(name) for name in attributes], F.col("count"))
 
 

@@ -143,7 +143,9 @@ def _stage_update(
             rebuilt = build_mart(mart, events.where(partitions.is_among(DATE, dates)))
             return [store.stage_dates(mart, dates, rebuilt)]
         if mart != DIM_VISITOR_PROFILE:
-            return [_stage_upsert(store, mart, visitors, materialize(BUILDERS[mart](theirs)))]
+            rebuilt = build_mart(mart, theirs)
+            recomputed = materialize(rebuilt) if store.is_by_date(mart) else rebuilt
+            return [_stage_upsert(store, mart, visitors, recomputed)]
         recency = day_spans(latest)
         still_refused = visitors.join(store.read(REFUSED_PROFILES), "left_anti")
         profiles = stack(dim_visitor_profile(theirs), still_refused).withColumns(recency)
@@ -168,8 +170,12 @@ def _stage_upsert(store: MartStore, mart: Mart, keys: Lookup, recomputed: DataFr
     """Stage the dates on which the stored rows of the ``keys`` differ from ``recomputed``.
 
     Most sessions of a returning visitor come out as they were, and their dates keep their files.
+    A mart that has no folders per date yet is written in full, so its rows are not compared.
     """
     stored = store.read(mart)
+    if not store.is_by_date(mart):
+        kept = keys.join(stored, "left_anti")
+        return replace(store, by_date=True).stage(mart, stack(kept, recomputed))
     # Neither side repeats a row, so one that is seen once is lost, gained or changed.
     seen = stack(keys.join(stored, "left_semi"), recomputed).groupBy(*stored.columns).count()
     dates = partitions.touched(seen.where(F.col("count") == 1), mart.date_column)

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.gathering import aggregate_gathered
+from footfall.operators.tallies import tally_steady
 from footfall.plans import refresh
-from footfall.plans.incremental import DAILY_BUILDERS
+from footfall.plans.incremental import DAILY_BUILDERS, update_marts
 from footfall.sources import partitions
 from tests.builders import at, bag, event, frame
+from tests.runs import assert_marts_hold
 
 
 @pytest.mark.parametrize("mart", DAILY_BUILDERS, ids=lambda mart: mart.name)
@@ -46,3 +48,23 @@ def test_dates_that_are_rewritten_in_order_are_not_shuffled(spark, curated, monk
     curated.replace_dates(kept, [at(day=day).date() for day in days], frame(spark, [event("a")]))
     assert bag(curated.read()) == expected
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_steady_tally_shuffles_no_multiplied_rows(spark, capsys):
+    events = frame(spark, [event(platform="web", geo_city=city) for city in ("a", "a", None)])
+    counted = tally_steady(events, ["user_pseudo_id"], ["platform", "geo_city"], many_keys=True)
+    counted.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Generate")[0]
+    expected = [("v", "platform", "web", 3), ("v", "geo_city", "a", 2), ("v", "geo_city", None, 1)]
+    assert bag(counted) == dict.fromkeys(expected, 1)
+
+
+def test_marts_that_are_written_in_full_are_not_compared_first(spark, curated, store, monkeypatch):
+    history, arrival = [event("a"), event("b", day=1), event(None)], [event("a"), event("c")]
+    curated.replace(frame(spark, history))
+    refresh.refresh_from(curated, store)
+    curated.append(frame(spark, arrival))
+
+    monkeypatch.delattr(partitions, "touched")
+    update_marts(curated, store)
+    assert_marts_hold(store, frame(spark, history + arrival))
