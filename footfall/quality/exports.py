@@ -9,10 +9,14 @@ from footfall.functions.events import RAW_REVENUE, VISITOR
 from footfall.functions.numbers import money, ratio, total
 from footfall.functions.params import INTEGER, event_param, has_repeated_key, param_keys
 from footfall.functions.times import parse_compact_date
+from footfall.operators.gathering import aggregate_gathered
 from footfall.operators.relational import null_safe_join
 from footfall.sources import dataset, scratch
 from footfall.sources.raw import discover_raw, require_apart
 
+# About how many nested rows one task holds in memory while it compares them.
+RAW_ROWS_PER_TASK = 100_000
+
 
 def event_param_catalog(raw: DataFrame) -> DataFrame:
     """The parameter keys that each event type sends, with their slots and their coverage."""
@@ -66,6 +70,15 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def _without_repeats(raw: DataFrame) -> DataFrame:
+    """A fingerprint only chooses the task; whole rows decide, so a collision loses no event."""
+    marked = raw.withColumn("_fingerprint", F.xxhash64("*"))
+    kept = aggregate_gathered(
+        marked, ["_fingerprint"], lambda rows: rows.distinct(), RAW_ROWS_PER_TASK
+    )
+    return kept.drop("_fingerprint")
+
+
 def drop_repeated_events(
     spark: SparkSession, raw_root: str | Sequence[str], target: str
 ) -> DataFrame:
@@ -76,7 +89,7 @@ def drop_repeated_events(
     """
     require_apart(spark, raw_root, target)
     raw = discover_raw(spark, raw_root)
-    raw.distinct().write.parquet(target)
+    _without_repeats(raw).write.parquet(target)
     written = spark.read.schema(raw.schema).parquet(target)
 
     keys, revenue = ["event_date", "event_name"], total(money(RAW_REVENUE))

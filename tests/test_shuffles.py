@@ -1,5 +1,6 @@
 """Jobs over the whole table shuffle no more than they must, in tasks of a bounded size."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +8,9 @@ from footfall.operators.gathering import aggregate_gathered
 from footfall.operators.tallies import tally_steady
 from footfall.plans import refresh
 from footfall.plans.incremental import DAILY_BUILDERS, update_marts
+from footfall.quality import exports
 from footfall.sources import partitions
-from tests.builders import at, bag, event, frame
+from tests.builders import at, bag, event, frame, raw_event, write_file
 from tests.runs import assert_marts_hold
 
 
@@ -68,3 +70,15 @@ def test_marts_that_are_written_in_full_are_not_compared_first(spark, curated, s
     monkeypatch.delattr(partitions, "touched")
     update_marts(curated, store)
     assert_marts_hold(store, frame(spark, history + arrival))
+
+
+def test_repeats_are_dropped_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "RAW_ROWS_PER_TASK", 50)
+    different = [raw_event(second=second, usd=0.0) for second in range(600)]
+    repeats = [*different[:20], *[different[0]] * 500, raw_event(second=30, usd=-0.0)]
+    write_file(tmp_path / "raw/a.parquet", different + repeats)
+
+    (day,) = exports.drop_repeated_events(spark, f"{tmp_path}/raw", f"{tmp_path}/kept").collect()
+    assert (day.events, day.kept) == (1121, 600)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("kept/*.parquet")]
+    assert max(sizes) < 100
