@@ -5,8 +5,8 @@ down, and only then is it applied, so the next job can complete one that was sto
 """
 
 import hashlib
-from collections.abc import Callable, Collection, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
@@ -31,8 +31,10 @@ FILE_NUMBER = "_file_number"
 
 _FORGOTTEN_SCHEMA = f"{VISITOR} string, changed_at timestamp"
 
-# A task sorts the staged rows that it reads by date. This much Parquet is sorted in memory.
+# A task sorts the rows that it reads by date. This much Parquet is sorted in memory.
 _BYTES_PER_TASK = 16 << 20
+# What opening a file counts for. With Spark's 4 MB, small exports would take nearly all the tasks.
+_BYTES_PER_OPENING = 64 << 10
 
 DATE = "event_date"
 
@@ -110,11 +112,13 @@ class CuratedTable:
         """Make ``events`` the whole table. It stays as it was until all of them are written."""
         stopped = self._complete_pending()
         events = self._admitted(events)
-        spread = partitions.spread_of(events, DATE, EXPORT)
+        with self._small_reads():
+            spread = partitions.spread_of(events, DATE, EXPORT)
         files_before = stopped.files_before if stopped else self._digest_of_files()
         change = replace(self._change("rebuild", spread, exports), files_before=files_before)
         self.journal.begin(change)
-        partitions.replace_some(events, self.folder, DATE, spread.is_worth_gathering)
+        with self._small_reads():
+            partitions.replace_some(events, self.folder, DATE, spread.is_worth_gathering)
         partitions.empty_dates(self._location, DATE, self.dates().keys() - spread.values())
         self.journal.finish()
 
@@ -201,8 +205,13 @@ class CuratedTable:
     def _staged(self) -> Location:
         return self._location / "_staged" / "rows"
 
-    def _small_reads(self) -> AbstractContextManager:
-        return unless_set(self.spark, "spark.sql.files.maxPartitionBytes", _BYTES_PER_TASK)
+    @contextmanager
+    def _small_reads(self) -> Iterator[None]:
+        with (
+            unless_set(self.spark, "spark.sql.files.maxPartitionBytes", _BYTES_PER_TASK),
+            unless_set(self.spark, "spark.sql.files.openCostInBytes", _BYTES_PER_OPENING),
+        ):
+            yield
 
     def _register(self, dates_since: Callable[[str], catalog.Dates | None]) -> None:
         schema = StructType.fromDDL(CURATED_SCHEMA)

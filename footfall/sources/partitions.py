@@ -5,7 +5,7 @@ from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.schemas import column_names, no_rows
@@ -104,13 +104,16 @@ def spread_of(rows: DataFrame, partition: str, origin: str) -> Spread:
     Exports mostly come date by date, and then a shuffle moves every row to save few files. It pays
     if each task holds a little of many dates, and costs next to nothing for a small load.
     """
+    # A task writes one file per partition, however many origins it reads.
+    same_file = Window.partitionBy("task", partition).orderBy(origin)
     origins = (
-        rows.groupBy(F.spark_partition_id(), origin, partition)
+        rows.groupBy(F.spark_partition_id().alias("task"), origin, partition)
         .agg(F.count("*").alias("rows"))
+        .withColumn("opens_file", F.row_number().over(same_file) == 1)
         .groupBy(origin)
         .agg(
             F.collect_set(F.struct(partition))[partition].alias("partitions"),
-            F.count("*").alias("files"),
+            F.count_if("opens_file").alias("files"),
             F.sum("rows").alias("rows"),
         )
         .collect()

@@ -1,8 +1,14 @@
 """What each further export file costs a job."""
 
+from hashlib import sha256
+
+from pyspark.sql import functions as F
+
+from footfall.operators.flatten import flatten
 from footfall.schemas import NOTICE_SCHEMA
+from footfall.sources import partitions
 from footfall.sources.files import Location, spelled, versions_of
-from footfall.sources.raw import list_exports, stream_files
+from footfall.sources.raw import list_exports, read_exports, stream_files
 from footfall.streaming.ingest import ingest_new_files, load_on_notice
 from tests.builders import raw_event, write_file
 from tests.costs import jvm_calls
@@ -61,3 +67,25 @@ def test_an_announced_file_is_looked_up_once(spark, curated, store, inbox, run,
     assert curated.read().count() == len(names)
     # The path is passed once to be looked up and once to be read.
     assert sum(f"/{names[0]}\n" in call for call in calls) == 2
+
+
+def test_many_exports_of_one_date_are_not_taken_for_scattered(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_FILE", 100)
+    columns = {"day": F.floor(F.col("id") / 100), "export": F.col("id").cast("string")}
+    rows = spark.range(200, numPartitions=2).withColumns(columns)
+    spread = partitions.spread_of(rows, "day", "export")
+    assert spread.by_origin == {str(number): [number // 100] for number in range(200)}
+    assert not spread.is_worth_gathering
+
+
+def test_small_exports_do_not_crowd_the_large_ones_into_one_task(spark, curated, inbox):
+    cores = spark.sparkContext.defaultParallelism
+    write_exports(inbox, 8 * cores)
+    logins = [sha256(str(number).encode()).hexdigest() for number in range(8000)]
+    for name in "abcd":
+        write_file(inbox / f"{name}.parquet", [raw_event("large", user_id=own) for own in logins])
+
+    events = flatten(read_exports(spark, list_exports(spark, str(inbox))))
+    curated.replace(events.withColumn("stream_id", F.spark_partition_id().cast("string")))
+    tasks = bag(curated.read().where("user_pseudo_id = 'large'").select("stream_id"))
+    assert tasks.total() == 4 * len(logins) and len(tasks) >= min(cores // 2, 4)
