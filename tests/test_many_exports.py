@@ -5,12 +5,13 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from footfall.operators.flatten import flatten
+from footfall.plans.loads import reload_dates
 from footfall.schemas import NOTICE_SCHEMA
 from footfall.sources import partitions
 from footfall.sources.files import Location, spelled, versions_of
 from footfall.sources.raw import list_exports, read_exports, stream_files
 from footfall.streaming.ingest import ingest_new_files, load_on_notice
-from tests.builders import raw_event, write_file
+from tests.builders import at, bag, event, frame, raw_event, write_file
 from tests.costs import jvm_calls
 
 
@@ -89,3 +90,20 @@ def test_small_exports_do_not_crowd_the_large_ones_into_one_task(spark, curated,
     curated.replace(events.withColumn("stream_id", F.spark_partition_id().cast("string")))
     tasks = bag(curated.read().where("user_pseudo_id = 'large'").select("stream_id"))
     assert tasks.total() == 4 * len(logins) and len(tasks) >= min(cores // 2, 4)
+
+
+def test_a_reload_does_not_open_the_exports_again(spark, curated, inbox, monkeypatch):
+    def spoil_and_measure(*arguments):
+        # The export is deliberately corrupted once its rows are staged.
+        (inbox / name).write_bytes(b"not Parquet")
+        return spread_of(*arguments)
+
+    (name,), spread_of = write_exports(inbox, 1), partitions.spread_of
+    curated.replace(frame(spark, [event("old")]))
+    before = curated.journal.state()
+    monkeypatch.setattr(partitions, "spread_of", spoil_and_measure)
+    reload_dates(str(inbox), curated, [at().date()])
+
+    assert bag(curated.read().select("user_pseudo_id")) == {(name,): 1}
+    changed = curated.journal.visitors(curated.journal.since(before))
+    assert bag(changed) == {("old",): 1, (name,): 1}
