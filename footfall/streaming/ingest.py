@@ -147,7 +147,8 @@ def sync_replaced_exports(
         known = [file for file in curated.journal.loads() if file.startswith(f"{root}/")]
         queue.make_folder()
         if changed := outdated(curated, dict.fromkeys(known) | raw.list_exports(spark, raw_root)):
-            raw.file_table(spark, changed, "address").coalesce(1).write.parquet(queue.path, "append")
+            found = raw.file_table(spark, changed, "address")
+            found.coalesce(1).write.parquet(queue.path, "append")
         once.for_each_batch(spark.readStream.schema(_DELIVERY_SCHEMA).parquet(queue.path), load)
         follow()
 
